@@ -49,10 +49,14 @@ def stop_pct(atr_pct: str, atrs: str, strategy: Strategy) -> str:
     return decimal_product(f"-100 * {atrs}", positive_or(atr_pct, strategy.usual_atr_pct))
 
 
-def position_reason(profit: str, stop: str, days_held: str, max_days: str) -> str:
-    """The exit bits that depend on the purchase rather than on the chart."""
-    stopped = f"IF({profit} <= {stop}, {Reason.STOP_LOSS}, 0)"
-    return f"({stopped} + IF({days_held} >= {max_days}, {Reason.MAX_HOLD}, 0))"
+def stop_bit(profit: str, stop: str) -> str:
+    """The exit bit of a holding whose profit has fallen to its stop."""
+    return f"IF({profit} <= {stop}, {Reason.STOP_LOSS}, 0)"
+
+
+def age_bit(days_held: str, max_days: str) -> str:
+    """The exit bit of a holding that has reached the holding limit."""
+    return f"IF({days_held} >= {max_days}, {Reason.MAX_HOLD}, 0)"
 
 
 def net_return(entry: str, exit_price: str, strategy: Strategy) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from barmill.functions.formulas import derive, literal
 from barmill.operators.adjust import factors
 from barmill.operators.calendar import TradingCalendar
-from barmill.operators.keyed import insert_missing, upsert
+from barmill.operators.keyed import insert_missing, sized, upsert
 from barmill.operators.quality import store_profile
 from barmill.runtime import materialize, materialize_measured
 from barmill.sources import legacy
@@ -37,7 +37,8 @@ class Delivery:
         bars, seen = materialize_measured(
             bars, n_rows="count(*)", dates="sort_array(collect_set(tradedate))"
         )
-        return cls(source, bars, seen["n_rows"], TradingCalendar(tuple(seen["dates"])))
+        n_rows, dates = seen["n_rows"], TradingCalendar(tuple(seen["dates"]))
+        return cls(source, sized(bars, n_rows), n_rows, dates)
 
     def __bool__(self) -> bool:
         return self.n_rows > 0

@@ -21,6 +21,7 @@ from barmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+REPLAY_TRADING_DAYS = 90
 RESULT_SCHEMA = """account_id BIGINT, run_date DATE, source STRING, n_picks BIGINT,
                    n_holdings BIGINT, n_pending BIGINT, n_trades BIGINT, total_assets DOUBLE"""
 
@@ -71,7 +72,7 @@ def run_daily(
 def replay_days(
     warehouse: Warehouse,
     through: date,
-    days: int,
+    days: int = REPLAY_TRADING_DAYS,
     strategy: Strategy = Strategy(),
     keep: Retention = Retention(),
 ) -> list[date]:

@@ -7,10 +7,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill.functions.formulas import derive, literal
-from barmill.operators.breakouts import FETCHED_RULE, latest_breakouts
+from barmill.operators.breakouts import latest_breakouts
 from barmill.operators.keyed import missing_from
 from barmill.runtime import materialize
-from barmill.settings import BOOTSTRAP_DAYS, BreakoutRule
+from barmill.settings import BOOTSTRAP_DAYS, FETCHED_BREAKOUT_RULE, BreakoutRule
 from barmill.sources import fetched
 from barmill.sources.tables import FETCHED, FETCHED_SERIES, MASTER
 from barmill.sources.warehouse import Warehouse, append, replace
@@ -23,7 +23,7 @@ def run_breakout_day(
     source_dir: str,
     output_dir: str,
     run_date: date,
-    rule: BreakoutRule = FETCHED_RULE,
+    rule: BreakoutRule = FETCHED_BREAKOUT_RULE,
 ) -> DataFrame:
     """Load what is new, then write and return the breakout report, even if nothing was loaded."""
     warehouse = Warehouse(spark, output_dir, seed=source_dir)

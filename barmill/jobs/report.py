@@ -27,7 +27,7 @@ def write_daily_report(warehouse: Warehouse, market: Market, signals: DataFrame)
         lambda: materialize(reports.pick_lists(signals, market.strategy).where("list_name = 'all'")),
         lambda: reports.open_orders(books.orders),
     )
-    closed = books.after_close(closing)
+    closed = books.after_close(closing, market)
     results = performance(closed.accounts, closed.history, market.strategy)
     sections = {
         "picks": picks.drop("list_name"),

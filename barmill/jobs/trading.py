@@ -87,8 +87,8 @@ def close_accounts(warehouse: Warehouse, market: Market) -> DataFrame:
     """Close the books for today and return each account's closing figures."""
     books = read_books(warehouse)
     closing = materialize(books.closing_figures(market))
-    if market.day:
-        warehouse.publish(*_rewrite(books.after_close(closing), "accounts", "holdings", "history"))
+    closed = books.after_close(closing, market)
+    warehouse.publish(*_rewrite(closed, "accounts", "holdings", "history"))
     return closing
 
 
@@ -104,23 +104,18 @@ def run_trading_day(
         return warehouse.read(DAY_SUMMARY)
     spark, strategy = warehouse.spark, market.strategy
 
-    books = read_books(warehouse).upgraded(strategy.opening_cash, market.day or date.today())
-    accounts, picks = concurrently(
+    (books, sales, outcomes), picks = concurrently(
         spark,
-        lambda: materialize(books.accounts),
+        lambda: _sell_and_fill(read_books(warehouse), market),
         lambda: materialize(screens.picks(signals, strategy)),
     )
-    books = dataclasses.replace(books, accounts=accounts)
-    sales = materialize(books.due_sales(market))
-    books = books.after_sales(sales)
-    outcomes = materialize(books.order_outcomes(market))
-    books = books.after_fills(outcomes, market).after_ordering(picks, market)
+    books = books.after_ordering(picks, market)
     orders, closing = concurrently(
         spark,
         lambda: materialize(books.orders),
         lambda: materialize(books.closing_figures(market)),
     )
-    books = dataclasses.replace(books, orders=orders).after_close(closing)
+    books = dataclasses.replace(books, orders=orders).after_close(closing, market)
 
     warehouse.publish(
         *_rewrite(books.pruned(keep), *_BOOKS),
@@ -131,6 +126,16 @@ def run_trading_day(
     return warehouse.read(DAY_SUMMARY)
 
 
+def _sell_and_fill(books: Books, market: Market) -> tuple[Books, DataFrame, DataFrame]:
+    """The upgraded books after today's trades, with the sales and the orders' outcomes."""
+    books = books.upgraded(market.strategy.opening_cash, market.day or date.today())
+    books = dataclasses.replace(books, accounts=materialize(books.accounts))
+    sales = materialize(books.due_sales(market))
+    books = books.after_sales(sales)
+    outcomes = materialize(books.order_outcomes(market))
+    return books.after_fills(outcomes, market), sales, outcomes
+
+
 def _summary(
     books: Books, closing: DataFrame, sales: DataFrame, outcomes: DataFrame, market: Market
 ) -> DataFrame:

@@ -5,7 +5,7 @@ settings under study, so they are computed once. Each signal then takes along th
 bars within which it is decided under every setting, and is traded along that path without a join.
 """
 
-from dataclasses import asdict, dataclass, fields
+from dataclasses import dataclass, fields
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from barmill.codes import Reason
 from barmill.functions.formulas import array_of, derive, named, struct_of
 from barmill.functions.trading import (
+    age_bit,
     chase_ceiling,
     fill_kind,
     fill_price,
     limit_price,
     net_return,
-    position_reason,
     profit_pct,
+    stop_bit,
     stop_pct,
 )
 from barmill.operators.adjust import adjusted_candles
@@ -51,10 +52,14 @@ class Grid:
             (True,),
         )
 
+    def values(self, setting: str) -> str:
+        """SQL for the array of one setting's values."""
+        return array_of(getattr(self, setting))
+
     def expand(self, rows: DataFrame, *settings: str) -> DataFrame:
         """Repeat each row for every combination of the named settings."""
         for name in settings:
-            rows = derive(rows, **{name: f"explode({array_of(asdict(self)[name])})"})
+            rows = derive(rows, **{name: f"explode({self.values(name)})"})
         return rows
 
 
@@ -74,7 +79,7 @@ def grid_trades(
 ) -> DataFrame:
     """One row per signal and setting. The entry is null if unfilled, the exit also if still open."""
     entered = _with_entry(grid.expand(_signal_paths(bars, calendar, grid, strategy), "alpha"), strategy)
-    exited = _with_exit(grid.expand(entered, "beta", "max_hold_days", "extra_exits"), strategy)
+    exited = _with_exits(entered, grid, strategy)
     # A shorter validity doesn't change a trade; it only decides whether there is one.
     trade = {
         "entry_date": "entry.tradedate",
@@ -170,19 +175,30 @@ def _with_entry(signals: DataFrame, strategy: Strategy) -> DataFrame:
     )
 
 
-def _with_exit(entries: DataFrame, strategy: Strategy) -> DataFrame:
-    """Add the first bar of the path with a reason to sell, `exit`, and its `exit_reason`."""
-    trend_bits = Reason.BELOW_MA20 + Reason.BELOW_MID_BAND
+def _with_exits(entries: DataFrame, grid: Grid, strategy: Strategy) -> DataFrame:
+    """Repeat each entry for every exit setting, with its `exit` bar and `exit_reason`.
 
-    def reason(bar: str) -> str:
-        own = position_reason(
-            profit_pct(f"{bar}.close", "base"),
-            "stop",
-            f"datediff({bar}.tradedate, entry.tradedate)",
-            "max_hold_days",
-        )
-        return f"IF(extra_exits, {bar}.chart_reason, {bar}.chart_reason & {trend_bits}) + {own}"
+    The path is searched once per value of a setting; a combination exits at the earliest find.
+    """
+    trend_bits = Reason.BELOW_MA20 + Reason.BELOW_MID_BAND
 
-    stopped = derive(entries, stop=stop_pct("atr_pct", "beta", strategy))
-    exited = derive(stopped, exit=f"get(filter(path, bar -> {reason('bar')} > 0), 0)")
-    return derive(exited, exit_reason=reason("exit"))
+    def bits(bar: str) -> dict[str, str]:
+        """The exit bits on a bar that each setting governs."""
+        stop = stop_pct("atr_pct", "beta", strategy)
+        return {
+            "beta": stop_bit(profit_pct(f"{bar}.close", "base"), stop),
+            "max_hold_days": age_bit(f"datediff({bar}.tradedate, entry.tradedate)", "max_hold_days"),
+            "extra_exits": f"IF(extra_exits, {bar}.chart_reason, {bar}.chart_reason & {trend_bits})",
+        }
+
+    finds = {}
+    for name, reason in bits("bar").items():
+        position = f"array_position(transform(path, bar -> {reason} > 0) || array(true), true)"
+        find = struct_of(**{name: name, f"{name}_at": position})
+        finds[f"{name}_finds"] = f"transform({grid.values(name)}, {name} -> {find})"
+    combined = derive(entries, **finds)
+    for column in finds:
+        combined = combined.selectExpr("*", f"inline_outer({column})")
+    earliest = f"least({', '.join(f'{name}_at' for name in bits('bar'))})"
+    exited = derive(combined, exit=f"try_element_at(path, int({earliest}))")
+    return derive(exited, exit_reason=f"IF(exit IS NULL, NULL, {' + '.join(bits('exit').values())})")

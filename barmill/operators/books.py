@@ -11,11 +11,11 @@ from barmill.codes import Reason, Side, Status
 from barmill.functions.exact import cents
 from barmill.functions.formulas import derive, literal, named
 from barmill.operators import allocation, exits, retention, valuation
-from barmill.operators.keyed import insert_missing, upsert
+from barmill.operators.keyed import insert_missing, upsert_within
 from barmill.operators.market import Market
 from barmill.operators.orders import expire_overdue, orders_for, price_check
 from barmill.settings import Retention
-from barmill.sources.tables import HOLDING_KEY, ORDER_KEY
+from barmill.sources.tables import HISTORY_KEY, HOLDING_KEY, ORDER_KEY
 
 
 @dataclass(frozen=True)
@@ -99,27 +99,25 @@ class Books:
     def after_ordering(self, picks: DataFrame, market: Market) -> Self:
         """Expire overdue orders and order the day's picks."""
         placed = orders_for(picks, self.accounts, self.holdings)
-        orders = expire_overdue(self.orders, market)
-        # New orders are dated today, so only today's stored orders need to meet them.
-        dated_today = f"signal_date <=> {market.today}"
-        todays = upsert(orders.where(dated_today), placed, ORDER_KEY)
-        return replace(self, orders=orders.where(f"NOT ({dated_today})").unionByName(todays))
+        stored = expire_overdue(self.orders, market)
+        orders = upsert_within(stored, placed, ORDER_KEY, f"signal_date = {market.today}")
+        return replace(self, orders=orders)
 
     def closing_figures(self, market: Market) -> DataFrame:
         """Each account's value at today's close."""
         valued = valuation.portfolio(self.holdings, market)
         return valuation.closing_figures(self.accounts, valued, self.history, market)
 
-    def after_close(self, closing: DataFrame) -> Self:
+    def after_close(self, closing: DataFrame, market: Market) -> Self:
         """Drop holdings below one lot, update the assets and record the day in the history."""
-        assets = closing.selectExpr("account_id", "total_assets", "nav_date AS updated_at")
-        accounts = self.accounts.drop("total_assets", "updated_at").join(assets, "account_id")
+        if market.day is None:
+            return self
         closed_day = closing.select(*self.history.columns)
         return replace(
             self,
-            accounts=accounts.select(*self.accounts.columns),
+            accounts=derive(closing, updated_at="nav_date").select(*self.accounts.columns),
             holdings=self.holdings.where(valuation.HAS_A_LOT),
-            history=upsert(self.history, closed_day, ["account_id", "nav_date"]),
+            history=upsert_within(self.history, closed_day, HISTORY_KEY, f"nav_date = {market.today}"),
         )
 
     def pruned(self, keep: Retention) -> Self:

@@ -7,12 +7,9 @@ from barmill.functions.formulas import all_of, derive, named
 from barmill.functions.series import earlier, over_bars
 from barmill.operators.adjust import adjusted_closes
 from barmill.operators.ranking import top_per_group
-from barmill.settings import BreakoutRule
+from barmill.settings import FETCHED_BREAKOUT_RULE, BreakoutRule
 
-# The older source states amounts in whole currency instead of thousands.
-FETCHED_RULE = BreakoutRule(min_amount=30_000_000.0)
-
-# Its adjusted prices have more than two decimals, so they are counted in finer units than cents.
+# The older source's prices have more than two decimals, so they count in finer units than cents.
 _FETCHED_UNITS = 10**8
 
 
@@ -28,15 +25,13 @@ def is_breakout(rule: BreakoutRule) -> str:
     )
 
 
-def with_shares(bars: DataFrame) -> DataFrame:
-    """Add `shares`, the volume as a whole number of hundredths."""
-    return derive(bars, shares=cents("volume"))
-
-
 def with_recent_totals(bars: DataFrame, rule: BreakoutRule) -> DataFrame:
-    """Add the sums behind the mean price and volume, and the close before that span."""
+    """Add the sums behind the mean price and volume, and the close before that span.
+
+    `close` must be a whole number of some unit; `shares` is the volume in whole hundredths.
+    """
     return derive(
-        bars,
+        derive(bars, shares=cents("volume")),
         close_sum=over_bars("sum(close)", rule.bars),
         shares_sum=over_bars("sum(shares)", rule.bars),
         volume_bars=over_bars("count(shares)", rule.bars),
@@ -51,7 +46,7 @@ def breakout_history(bars: DataFrame, rule: BreakoutRule = BreakoutRule()) -> Da
     )
 
 
-def latest_breakouts(fetched: DataFrame, rule: BreakoutRule = FETCHED_RULE) -> DataFrame:
+def latest_breakouts(fetched: DataFrame, rule: BreakoutRule = FETCHED_BREAKOUT_RULE) -> DataFrame:
     """The strongest breakouts on the last day of the older source's forward-adjusted bars."""
     last_day = fetched.selectExpr("max(bar_date)").scalar()
     bars = fetched.select(
@@ -95,9 +90,9 @@ def overlap(signal_picks: DataFrame, breakout_picks: DataFrame) -> DataFrame:
 
 
 def _strongest(bars: DataFrame, rule: BreakoutRule) -> DataFrame:
-    """Each day's best breakouts among bars whose `close` is a whole number of some unit."""
+    """Each day's best breakouts by momentum."""
     scored = derive(
-        with_recent_totals(with_shares(bars), rule).where(is_breakout(rule)),
+        with_recent_totals(bars, rule).where(is_breakout(rule)),
         momentum_pct=f"{half_away(change('close', 'old_close', 10_000))} / 100",
         volume_ratio=f"{half_away('try_divide(100 * shares * volume_bars, shares_sum)')} / 100",
     )

@@ -8,7 +8,7 @@ from barmill.functions.exact import cents, times
 from barmill.functions.formulas import derive, named
 from barmill.functions.indicators import MEAN, MEAN_BARS
 from barmill.functions.series import Indicator, over_earlier_days
-from barmill.functions.trading import position_reason, profit_pct, stop_pct
+from barmill.functions.trading import age_bit, profit_pct, stop_bit, stop_pct
 from barmill.operators.adjust import adjusted_closes
 from barmill.operators.indicators import with_indicators
 from barmill.operators.keyed import lookup
@@ -54,17 +54,13 @@ def exit_signals(holdings: DataFrame, market: Market) -> DataFrame:
         "symbol", "close", "hfq_close", "chart_mean", *named(chart_reason=chart_reason(strategy))
     )
     held = lookup(holdings.where(f"buy_date < {market.today}"), charts, ["symbol"], "inner")
-    own_reason = position_reason(
-        "pnl_pct",
-        stop_pct("atr_pct_buy", str(strategy.stop_atrs), strategy),
-        f"datediff({market.today}, buy_date)",
-        str(strategy.max_hold_days),
-    )
+    stopped = stop_bit("pnl_pct", stop_pct("atr_pct_buy", str(strategy.stop_atrs), strategy))
+    aged = age_bit(f"datediff({market.today}, buy_date)", str(strategy.max_hold_days))
     return derive(held, pnl_pct=profit_pct("hfq_close", PURCHASE_BASE)).select(
         *HOLDING_KEY,
         *named(last_close="close / 100", ma20="chart_mean / 100"),
         "pnl_pct",
-        *named(reason=f"chart_reason + {own_reason}"),
+        *named(reason=f"chart_reason + {stopped} + {aged}"),
         "shares",
     )
 

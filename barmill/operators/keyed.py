@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from barmill.functions.formulas import derive, named
 
+BROADCAST_ROWS = 250_000
+
 
 def keep_last(rows: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
     """The row with the greatest `sequence` per key; rows that share one must be copies.
@@ -20,11 +22,23 @@ def keep_first(rows: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
     return _keep("min", rows, key, sequence)
 
 
+def sized(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Have joins broadcast narrow rows if their counted number is small, and else shuffle them."""
+    return rows.hint("broadcast" if n_rows <= BROADCAST_ROWS else "merge")
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
-    """Incoming rows replace stored ones whole, or are added. Columns that they lack become null."""
+    """Incoming rows replace stored ones whole, or are added. Columns they lack become null."""
     return stored.join(incoming, key, "left_anti").unionByName(incoming, allowMissingColumns=True)
 
 
+def upsert_within(stored: DataFrame, incoming: DataFrame, key: list[str], scope: str) -> DataFrame:
+    """Like `upsert`, if all incoming keys meet a condition: other stored rows bypass the join."""
+    in_scope = f"({scope}) IS TRUE"
+    merged = upsert(stored.where(in_scope), incoming, key)
+    return stored.where(f"NOT {in_scope}").unionByName(merged)
+
+
 def missing_from(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
     """The incoming rows whose key isn't stored yet."""
     return incoming.join(stored, key, "left_anti")

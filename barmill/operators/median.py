@@ -1,6 +1,7 @@
 """Exact medians of a few very large groups."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barmill.functions.formulas import derive, named
 from barmill.runtime import materialize_measured
@@ -10,6 +11,7 @@ SORTABLE_ROWS = 50_000
 
 # Rises with the value and needs no bounds: even steps near 0, logarithmic ones far from it.
 _OPENING_BUCKET = f"floor(signum(value) * log1p(abs(value)) * {BUCKETS})"
+_IN_BRACKET = "value >= low AND value <= high"
 
 
 def exact_median(
@@ -19,7 +21,9 @@ def exact_median(
 
     Spark's own `median` holds all distinct values of a group in one buffer. Here each pass over
     the rows builds a small histogram and keeps only the buckets that contain the middle ranks,
-    until these are few enough to sort. `rows` is read at least twice, so it should be cheap to read.
+    until they hold few enough values to sort. `rows` is read at least twice, so it should be cheap
+    to read. Up to two rows per group are broadcast, so the groups must come from a fixed set, such
+    as years.
     """
     values = rows.select(*group, *named(value=value))
     candidates = derive(values, low="double('-inf')", below="0L", total="CAST(NULL AS BIGINT)")
@@ -29,7 +33,7 @@ def exact_median(
             _middle_buckets(candidates, group, bucket),
             crowded=f"count_if(n > {sortable_rows} AND low < high)",
         )
-        candidates = values.join(brackets, group).where("value >= low AND value <= high")
+        candidates = values.join(F.broadcast(brackets), group).where(_IN_BRACKET)
         if not seen["crowded"]:
             break
         bucket = f"width_bucket(value, low, high, {BUCKETS})"

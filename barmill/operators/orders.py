@@ -96,35 +96,25 @@ def first_fills(
     """Add to each order whether the unadjusted bars of its valid days fill it.
 
     `outcome` is "touch" or "strong_open" with `fill_date` and `fill_price`, or "expired" from its
-    `expiry_date` on, or still "pending". Orders meet their bars by symbol and day, which spreads a
-    popular symbol, and they are shuffled only once.
+    `expiry_date` on, or still "pending". Orders meet one valid day's bars at a time, by symbol and
+    day, which spreads a popular symbol and never multiplies an order.
     """
-    valid_days = strategy.valid_trading_days
     quotes = bars.select(
-        "symbol",
-        *named(
-            day_no=calendar.ordinal("tradedate"),
-            bar=struct_of(tradedate="tradedate", open=cents("open"), low=cents("low")),
-        ),
-    )
-    upcoming = (
-        derive(quotes, signal_no=f"explode(sequence(day_no - {valid_days}, day_no - 1))")
-        .groupBy("symbol", "signal_no")
-        .agg(*named(bars="sort_array(collect_list(bar))"))
-    )
-    dated = derive(_with_terms(orders, strategy), signal_no=calendar.ordinal("signal_date"))
-    kind = fill_kind("limit", "ceiling", "bar.open", "bar.low")
-    matched = derive(
-        lookup(dated, upcoming, ["symbol", "signal_no"]),
-        bar=f"get(filter(bars, bar -> {kind} IS NOT NULL), 0)",
-        expiry_date=calendar.day_at(f"signal_no + {valid_days + 1}"),
+        "symbol", *named(day_no=calendar.ordinal("tradedate"), open=cents("open"), low=cents("low"))
     )
-    return derive(matched, kind=kind).select(
+    kind = fill_kind("limit", "ceiling", "open", "low")
+    fill = struct_of(kind="kind", day_no="day_no", price=fill_price("kind", "limit", "open"))
+    matched = derive(_with_terms(orders, strategy), day_no=calendar.ordinal("signal_date"), fill="NULL")
+    for _ in range(strategy.valid_trading_days):
+        quoted = derive(matched, day_no="day_no + 1").join(quotes, ["symbol", "day_no"], "left")
+        first_fill = f"coalesce(fill, IF(kind IS NULL, NULL, {fill}))"
+        matched = derive(derive(quoted, kind=kind), fill=first_fill).drop("open", "low")
+    return derive(matched, expiry_date=calendar.day_at("day_no + 1")).select(
         *orders.columns,
         *named(
-            outcome="coalesce(kind, IF(expiry_date IS NULL, 'pending', 'expired'))",
-            fill_date="bar.tradedate",
-            fill_price=f"{fill_price('kind', 'limit', 'bar.open')} / 100",
+            outcome="coalesce(fill.kind, IF(expiry_date IS NULL, 'pending', 'expired'))",
+            fill_date=calendar.day_at("fill.day_no"),
+            fill_price="fill.price / 100",
         ),
         "expiry_date",
     )

@@ -31,7 +31,7 @@ def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str], rank:
     The rows are sorted into slices of even size. A row's number is its place in its slice plus the
     group's rows in earlier slices, and only those counts meet. Group columns must not be null.
     """
-    placed = derive(_sorted_slices(rows, group, order), **{rank: "place"})
+    placed = derive(_sorted_slices(rows, group, order), **{rank: "_place"})
     return _across_slices(placed, group, rank, "INT")
 
 
@@ -39,7 +39,7 @@ def mean_ranked(rows: DataFrame, group: Sequence[str], value: str, rank: str) ->
     """Like `numbered` by ascending `value`, but equal values share the mean of their numbers."""
     # Equal values lie next to each other in one slice, so this window needs no shuffle.
     ties = Window.partitionBy(*group, value)
-    middle = (F.min("place").over(ties) + F.max("place").over(ties)) / 2
+    middle = (F.min("_place").over(ties) + F.max("_place").over(ties)) / 2
     placed = _sorted_slices(rows, group, [value]).withColumn(rank, middle)
     return _across_slices(placed, group, rank, "DOUBLE")
 
@@ -52,18 +52,18 @@ def _sort_key(term: str) -> Column:
 def _sorted_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     keys = [_sort_key(term) for term in (*group, *order)]
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return derive(ordered, slice="spark_partition_id()", place="monotonically_increasing_id()")
+    return derive(ordered, _slice="spark_partition_id()", _place="monotonically_increasing_id()")
 
 
 def _across_slices(placed: DataFrame, group: Sequence[str], rank: str, sql_type: str) -> DataFrame:
     # The slice bounds come from a sample, so both readers must see one stored result.
     placed = materialize(placed)
-    running = f"sum(n) OVER (PARTITION BY {', '.join(group)} ORDER BY slice)"
+    running = f"sum(n) OVER (PARTITION BY {', '.join(group)} ORDER BY _slice)"
     shifts = (
-        placed.groupBy(*group, "slice")
-        .agg(*named(n="count(*)", first_place="min(place)"))
-        .select(*group, "slice", *named(shift=f"{running} - n - first_place + 1"))
+        placed.groupBy(*group, "_slice")
+        .agg(*named(n="count(*)", first_place="min(_place)"))
+        .select(*group, "_slice", *named(_shift=f"{running} - n - first_place + 1"))
     )
-    shifted = placed.join(shifts, [*group, "slice"])
-    ranked = derive(shifted, **{rank: f"CAST({rank} + shift AS {sql_type})"})
-    return ranked.drop("slice", "place", "shift")
+    shifted = placed.join(shifts, [*group, "_slice"])
+    ranked = derive(shifted, **{rank: f"CAST({rank} + _shift AS {sql_type})"})
+    return ranked.drop("_slice", "_place", "_shift")

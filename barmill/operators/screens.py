@@ -10,6 +10,7 @@ from barmill.functions.indicators import (
     BAND_POSITION,
     DEVIATION,
     MEAN,
+    MEAN_BARS,
     MOMENTUM,
     RELATIVE_VOLUME,
     rose_twice,
@@ -53,9 +54,14 @@ def signal_indicators(strategy: Strategy) -> tuple[Indicator, ...]:
     return (*_SQUEEZE_INDICATORS, macd.trailing(strategy.chart_lookback_days))
 
 
-def is_signal(strategy: Strategy) -> str:
-    """SQL for whether a bar passes the whole screen."""
-    conditions = [_IS_CANDIDATE, f"n_bars >= {strategy.signal_min_bars}", "macd > macd_1"]
+def is_signal(strategy: Strategy, quote: str = "raw_close") -> str:
+    """SQL for whether a bar passes the whole screen and its `quote` can price an order."""
+    conditions = [
+        _IS_CANDIDATE,
+        f"n_bars >= {strategy.signal_min_bars}",
+        "macd > macd_1",
+        f"{quote} > 0",
+    ]
     if strategy.skip_growth_boards:
         conditions.append(f"NOT {on_growth_board('symbol')}")
     return all_of(conditions)
@@ -77,8 +83,11 @@ def squeeze_candidates(market: Market) -> DataFrame:
 
 def latest_signals(market: Market) -> DataFrame:
     """Today's signals, found and priced on forward-adjusted bars."""
-    recent = market.forward_bars(market.strategy.trend_lookback_days)
-    signals = _signals(recent, "close", market.strategy)
+    strategy = market.strategy
+    # If the chart's lookback must hold all bars that the trend conditions read, older ones are moot.
+    deep_enough = strategy.signal_min_bars >= MEAN_BARS + 2
+    days = max(strategy.chart_lookback_days, 0 if deep_enough else strategy.trend_lookback_days)
+    signals = _signals(market.forward_bars(days), "close", strategy)
     return signals.where(f"tradedate = {market.today}")
 
 
@@ -139,7 +148,7 @@ def _signals(bars: DataFrame, quote: str, strategy: Strategy) -> DataFrame:
     if strategy.full_candle_catalogue:
         indicators.append(catalogue.catalogue("n_bars"))
         patterns = f"concat({catalogue.names_pointing(1)}, {patterns})"
-    passing = with_indicators(bars, *indicators).where(is_signal(strategy))
+    passing = with_indicators(bars, *indicators).where(is_signal(strategy, quote))
     return passing.select(
         *BAR_KEY,
         *named(

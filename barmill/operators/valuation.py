@@ -77,6 +77,7 @@ def closing_figures(
         "IF(total > 0, 100 * invested / total, 0) AS position_pct",
         "IF(total > 0, 100 * cash / total, 100) AS cash_pct",
         "coalesce(n_holdings, 0) AS n_holdings",
+        "init_capital",
     )
 
 

@@ -11,9 +11,10 @@ from barmill.streaming.replay import Replay
 
 
 def stream_upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store after the feed has arrived in no particular order, with each bar's version."""
+    """The store, with each bar's version, after the feed has arrived as it was once received."""
     warehouse, replay = Warehouse.scratch(spark, data_dir), Replay(spark)
-    inbox = replay.parquet_inbox(warehouse.read(tables.FEED), replay.by_hash("ingest_seq"))
+    feed, received = warehouse.read(tables.FEED), "CAST(received_at AS DATE)"
+    inbox = replay.parquet_inbox(feed, replay.by_date(received, TradingCalendar.of(feed, received)))
     replay.run(lambda: bars.follow_feed(warehouse, inbox))
     return warehouse.read(BARS).select(*BAR_KEY, *NUMBERS, "ingest_seq")
 

@@ -97,7 +97,8 @@ def daily_order_book_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_account_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's booked closing figures for the latest day."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    return trading.close_accounts(warehouse, latest_market(spark, data_dir)).drop("n_holdings")
+    closing = trading.close_accounts(warehouse, latest_market(spark, data_dir))
+    return closing.drop("n_holdings", "init_capital")
 
 
 def daily_strategy_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,3 +80,7 @@ class Retention:
     orders: int = 10_000
     history_dates: int = 2_000
     trade_dates: int = 500
+
+
+# The older source states amounts in whole currency instead of thousands.
+FETCHED_BREAKOUT_RULE = BreakoutRule(min_amount=30_000_000.0)

@@ -22,6 +22,7 @@ LINES_PER_CHUNK = 1_000_000
 # A field and its comma; commas between double quotes belong to the field.
 _FIELD = literal(r'((?:"[^"]*+"|[^",]++)*+),')
 _QUOTED = literal(r'(?s)\A"(.*)"\z')
+_PADDING = literal(r'["\s]')
 _FIELDS = f"""IF(contains(data_line, '"'),
     transform(regexp_extract_all(data_line || ',', {_FIELD}),
               field -> replace(regexp_replace(field, {_QUOTED}, '$1'), '""', '"')),
@@ -30,26 +31,36 @@ _FIELDS = f"""IF(contains(data_line, '"'),
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Replace the two texts of each line by a `verdict` and, if that is "ok", a typed bar."""
-    texts = {name: _field(name) for name in (*BAR_KEY, *NUMBERS)}
+    texts = {name: _field(name) for name in NUMBERS}
     for name, default in {"adjclose": _field("close"), "volume": "'0'", "amount": "'0'"}.items():
         texts[name] = f"IF({_in_header(name)}, {texts[name]}, {default})"
+    # Parsed one by one, the numbers would generate a method too long for the JVM to compile.
     typed = derive(
-        derive(derive(lines, fields=_FIELDS), **texts),
-        tradedate=parsing.iso_date("tradedate"),
-        **{name: round_even(parsing.number(name), STORED_DECIMALS[name]) for name in NUMBERS},
+        derive(lines, fields=_FIELDS),
+        numbers=f"transform(array({', '.join(texts.values())}), text -> {parsing.number('text')})",
+        day=_field("tradedate"),
+        symbol=_field("symbol"),
+        complete=all_of(map(_in_header, REQUIRED)),
+        overlong="size(fields) > size(split(header_line, ','))",
     )
     judged = derive(
-        typed,
+        derive(typed, tradedate=parsing.iso_date("day")),
         verdict=f"""CASE
-            WHEN NOT {all_of(map(_in_header, REQUIRED))} THEN 'missing_column'
-            WHEN size(fields) > regexp_count(header_line, ',') + 1 THEN 'extra_fields'
+            WHEN NOT complete THEN 'missing_column'
+            WHEN overlong THEN 'extra_fields'
             WHEN tradedate IS NULL OR NOT {symbols.is_named("symbol")} THEN 'bad_key'
-            WHEN NOT {all_of(f"{price} IS NOT NULL" for price in PRICES)} THEN 'bad_price'
+            WHEN NOT {all_of(f"{_number(price)} IS NOT NULL" for price in PRICES)} THEN 'bad_price'
             ELSE 'ok' END""",
     )
-    carried = [name for name in lines.columns if name not in ("header_line", "data_line")]
-    bar = {name: f"IF(verdict = 'ok', {name}, NULL)" for name in (*BAR_KEY, *NUMBERS)}
-    return with_symbol(judged, "symbol").select(*carried, "verdict", *named(**bar))
+    bar = {
+        **{name: name for name in BAR_KEY},
+        **{name: round_even(_number(name), STORED_DECIMALS[name]) for name in NUMBERS},
+    }
+    return with_symbol(judged, "symbol").select(
+        *(name for name in lines.columns if name not in ("header_line", "data_line")),
+        "verdict",
+        *named(**{name: f"IF(verdict = 'ok', {value}, NULL)" for name, value in bar.items()}),
+    )
 
 
 def latest_bars(parsed: DataFrame) -> DataFrame:
@@ -76,19 +87,21 @@ def lines_of(text: DataFrame) -> DataFrame:
     `file_name=...` count as that one file. This is how `write_files` lays them out.
     """
     placed = derive(text, position="monotonically_increasing_id()")
-    headers = (
-        placed.where("block = 0")
-        .groupBy("path")
-        .agg(*named(first_line="min_by(value, position)"))
-        .select("*", *named(file_name=_file_name("path"), numbered="first_line LIKE 'line\\_seq,%'"))
+    first_lines = (
+        placed.where("block = 0").groupBy("path").agg(*named(first_line="min_by(value, position)"))
+    )
+    headers = derive(
+        derive(first_lines, numbered="startswith(first_line, 'line_seq,')"),
+        header_line=f"lower(regexp_replace({_without_number('first_line')}, {_PADDING}, ''))",
+        file_name=_file_name("path"),
     )
     lines = lookup(placed, headers, ["path"], "inner").where("value != first_line")
     return lines.select(
         *named(
             line_seq="IF(numbered, try_cast(substring_index(value, ',', 1) AS BIGINT), NULL)",
-            header_line=_without_number("first_line"),
             data_line=_without_number("value"),
         ),
+        "header_line",
         "file_name",
         "block",
         "position",
@@ -116,6 +129,10 @@ def _field(name: str) -> str:
     return f"get(fields, find_in_set('{name}', header_line) - 1)"
 
 
+def _number(name: str) -> str:
+    return f"numbers[{NUMBERS.index(name)}]"
+
+
 def _without_number(line: str) -> str:
     return f"IF(numbered, substring({line}, instr({line}, ',') + 1), {line})"
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 BAR_KEY = ["symbol", "tradedate"]
+HISTORY_KEY = ["account_id", "nav_date"]
 HOLDING_KEY = ["account_id", "symbol"]
 ORDER_KEY = ["account_id", "symbol", "signal_date"]
 
@@ -29,6 +30,7 @@ ORDER_EVENTS = "order_events"
 WAITING_ORDERS = "waiting_orders"
 EARLY_BARS = "early_bars"
 MATCHED_DATES = "matched_dates"
+RECENT_CLOSES = "recent_closes"
 BREAKOUT_ALERTS = "breakout_alerts"
 STOP_ALERTS = "stop_alerts"
 DRAWDOWNS = "account_drawdowns"
@@ -76,6 +78,7 @@ SCHEMAS = {
                        signal_close DOUBLE, signal_strength DOUBLE""",
     EARLY_BARS: "symbol STRING, tradedate DATE, open DOUBLE, low DOUBLE",
     MATCHED_DATES: "tradedate DATE, signal_date DATE",
+    RECENT_CLOSES: "symbol STRING, tradedate DATE, close DOUBLE, volume DOUBLE, amount DOUBLE",
     BREAKOUT_ALERTS: """symbol STRING, tradedate DATE, price DOUBLE, ma20 DOUBLE, vma20 DOUBLE,
                         momentum_pct DOUBLE""",
     STOP_ALERTS: """account_id BIGINT, symbol STRING, alert_date DATE, price DOUBLE, pnl_pct DOUBLE,

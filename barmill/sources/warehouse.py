@@ -94,7 +94,7 @@ class Warehouse:
             return empty_table(self.spark, SCHEMAS[table])
         entry = self._state["tables"][table]
         wanted = entry["folders"] if partitions is None else set(map(str, partitions))
-        paths = [f"{self.root}/{path}" for part, path in entry["folders"].items() if part in wanted]
+        paths = [self._path(path) for part, path in entry["folders"].items() if part in wanted]
         if not paths:
             return empty_table(self.spark, entry["schema"])
         reader = self.spark.read.schema(entry["schema"]).option("recursiveFileLookup", True)
@@ -115,6 +115,21 @@ class Warehouse:
             self._versions.move(draft, f"{self._versions.path}/{state['version']:010d}.json")
             self._state = state
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced tables and of stopped jobs, which housekeeping may remove."""
+        tables = self._state["tables"]
+        in_use = {path for entry in tables.values() for path in entry["folders"].values()}
+        partly_in_use = {path.rpartition("/")[0] for path in in_use}
+        entries = {
+            f"{parent}/{name}"
+            for parent in {*tables, *partly_in_use}
+            for name in Folder(self.spark, self._path(parent)).names()
+        }
+        return [self._path(folder) for folder in sorted(entries - in_use - partly_in_use)]
+
+    def _path(self, folder: str) -> str:
+        return f"{self.root}/{folder}"
+
     def _store(self, write: Write) -> dict[str, Any]:
         """Write the rows to a fresh folder and describe the table as it will be."""
         rows, token = write.rows, uuid.uuid4().hex
@@ -126,12 +141,12 @@ class Warehouse:
             rows = self.read(write.table).unionByName(rows)
 
         if write.partition_column:
-            rows.write.partitionBy(write.partition_column).parquet(f"{self.root}/{folder}")
-            names = Folder(self.spark, f"{self.root}/{folder}").names()
+            rows.write.partitionBy(write.partition_column).parquet(self._path(folder))
+            names = Folder(self.spark, self._path(folder)).names()
             added = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
             rows = rows.drop(write.partition_column)
         else:
-            rows.write.parquet(f"{self.root}/{folder}")
+            rows.write.parquet(self._path(folder))
             added = {token: folder}
         schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in rows.dtypes)
         return {"schema": schema, "folders": {**kept, **added}}

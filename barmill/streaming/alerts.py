@@ -1,19 +1,16 @@
 """Alerts on a stream of daily bars. Batches must follow date order; rows within one need not."""
 
-from collections.abc import Callable, Iterable, Iterator
-
-import numpy as np
-import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from barmill.functions.exact import change
+from barmill.functions.formulas import derive
+from barmill.functions.series import later
 from barmill.operators.adjust import adjusted_closes
-from barmill.operators.breakouts import is_breakout, with_shares
+from barmill.operators.breakouts import is_breakout, with_recent_totals
 from barmill.operators.exits import first_stops
 from barmill.operators.keyed import missing_from
+from barmill.runtime import materialize
 from barmill.settings import BreakoutRule, Strategy
 from barmill.sources.tables import (
     BAR_KEY,
@@ -21,16 +18,13 @@ from barmill.sources.tables import (
     BREAKOUT_ALERTS,
     HOLDING_KEY,
     HOLDINGS,
+    RECENT_CLOSES,
     STOP_ALERTS,
     stream_table,
 )
-from barmill.sources.warehouse import Warehouse, Write, append
+from barmill.sources.warehouse import Warehouse, Write, append, replace
 from barmill.streaming.sink import publish_batches
 
-_RECENT_BARS = "closes ARRAY<DOUBLE>, shares ARRAY<DOUBLE>"
-_BARS_WITH_TOTALS = """symbol STRING, tradedate DATE, close DOUBLE, amount DOUBLE, shares DOUBLE,
-                       close_sum DOUBLE, shares_sum DOUBLE, volume_bars BIGINT, old_close DOUBLE"""
-
 
 def watch_breakouts(
     warehouse: Warehouse,
@@ -38,21 +32,31 @@ def watch_breakouts(
     rule: BreakoutRule = BreakoutRule(),
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append an alert for every breakout. Spark's state store keeps each symbol's last few bars."""
-    bars = with_shares(adjusted_closes(stream_table(warehouse.spark, inbox, BARS))).drop("volume")
-    with_totals = bars.groupBy("symbol").applyInPandasWithState(
-        _recent_totals(rule.bars), _BARS_WITH_TOTALS, _RECENT_BARS, "append", GroupStateTimeout.NoTimeout
-    )
-    alerts = with_totals.where(is_breakout(rule)).selectExpr(
-        *BAR_KEY,
-        "close / 100 AS price",
-        f"close_sum / {100 * rule.bars} AS ma20",
-        "shares_sum / (100 * volume_bars) AS vma20",
-        f"{change('close', 'old_close', 100)} AS momentum_pct",
-    )
-    return publish_batches(
-        alerts, warehouse, "breakouts", lambda batch: [append(BREAKOUT_ALERTS, batch)], interval
-    )
+    """Append an alert for every breakout.
+
+    Streams have no windows that count rows. So each symbol's last few closes are carried over in a
+    table, and each batch runs the batch rule on them and the new bars. A daily batch touches every
+    symbol anyway, and this stays in the JVM, unlike a stateful function called once per symbol.
+    """
+
+    def writes_for(batch: DataFrame) -> list[Write]:
+        carried = warehouse.read(RECENT_CLOSES)
+        bars = derive(carried, is_new="false").union(derive(adjusted_closes(batch), is_new="true"))
+        marked = derive(bars, is_recent=f"{later('tradedate', rule.bars)} IS NULL")
+        judged = derive(with_recent_totals(marked, rule), alert=f"is_new AND {is_breakout(rule)}")
+        kept = materialize(judged.where("alert OR is_recent"))
+        alerts = kept.where("alert").selectExpr(
+            *BAR_KEY,
+            "close / 100 AS price",
+            f"close_sum / {100 * rule.bars} AS ma20",
+            "shares_sum / (100 * volume_bars) AS vma20",
+            f"{change('close', 'old_close', 100)} AS momentum_pct",
+        )
+        recent = kept.where("is_recent").select(*carried.columns)
+        return [append(BREAKOUT_ALERTS, alerts), replace(RECENT_CLOSES, recent)]
+
+    stream = stream_table(warehouse.spark, inbox, BARS)
+    return publish_batches(stream, warehouse, "breakouts", writes_for, interval)
 
 
 def watch_stops(
@@ -69,25 +73,3 @@ def watch_stops(
 
     stream = stream_table(warehouse.spark, inbox, BARS)
     return publish_batches(stream, warehouse, "stops", writes_for, interval)
-
-
-def _recent_totals(span: int) -> Callable[..., Iterator[pd.DataFrame]]:
-    """The streaming form of `with_recent_totals`: streams have no windows that count rows."""
-
-    def update(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        bars = pd.concat(chunks).sort_values("tradedate")
-        earlier = state.get if state.exists else np.full((2, span), np.nan)
-        series = np.hstack([earlier, [bars["close"].to_numpy(), bars["shares"].to_numpy()]])
-        state.update(tuple(series[:, -span:].tolist()))
-        closes, shares = sliding_window_view(series[:, 1:], span, axis=1)
-        yield pd.DataFrame(
-            {
-                **{name: column.to_numpy() for name, column in bars.items()},
-                "close_sum": np.nansum(closes, axis=1),
-                "shares_sum": np.nansum(shares, axis=1),
-                "volume_bars": np.isfinite(shares).sum(axis=1),
-                "old_close": series[0, :-span],
-            }
-        )
-
-    return update

@@ -4,8 +4,6 @@ Files may come in any order and no row is too late. So there is no watermark; in
 remembers each bar's version, and an older version never replaces a newer one.
 """
 
-import dataclasses
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -84,4 +82,4 @@ def _merge_newer(warehouse: Warehouse, delivery: Delivery, *version: str) -> lis
             AND {version_of("held")} > {version_of("offered")}"""
     )
     newer = delivery.bars.alias("offered").join(versioned.alias("held"), outdated, "left_anti")
-    return merge_writes(warehouse, dataclasses.replace(delivery, bars=materialize(newer)))
+    return merge_writes(warehouse, Delivery.of(delivery.source, newer))
