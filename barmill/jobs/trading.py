@@ -67,7 +67,7 @@ def fill_orders(warehouse: Warehouse, market: Market) -> DataFrame:
     """Book today's fills and return the outcome of every open order."""
     if not _is_booked(warehouse, ORDER_OUTCOMES, market):
         books = read_books(warehouse)
-        outcomes = materialize(books.order_outcomes(market))
+        outcomes = books.order_outcomes(market)
         warehouse.publish(
             *_rewrite(books.after_fills(outcomes, market), "accounts", "holdings", "orders", "trades"),
             replace(ORDER_OUTCOMES, outcomes),
@@ -132,7 +132,7 @@ def _sell_and_fill(books: Books, market: Market) -> tuple[Books, DataFrame, Data
     books = dataclasses.replace(books, accounts=materialize(books.accounts))
     sales = materialize(books.due_sales(market))
     books = books.after_sales(sales)
-    outcomes = materialize(books.order_outcomes(market))
+    outcomes = books.order_outcomes(market)
     return books.after_fills(outcomes, market), sales, outcomes
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from barmill.codes import Status
-from barmill.functions.exact import cents, micros, positive_or, round_even
+from barmill.functions.exact import micros, positive_or, round_even
 from barmill.functions.formulas import derive, named, struct_of
 from barmill.functions.trading import Purchase, risk_weight
 from barmill.operators.keyed import lookup
@@ -80,7 +80,8 @@ def allocate(
     Gives every order of a known account its `outcome`, `cash_after` and `new_status`, and the
     filled ones their price, shares and fee. Only a fill changes an account's wallet, and there are
     at most `max_holdings` fills. So the few wallets are found first, and then all orders are judged
-    in parallel, each against the wallet that was current at its place in the sequence.
+    in parallel, each against the wallet that was current at its place in the sequence. The result
+    is materialized, since booking reads it several times.
     """
     bids = materialize(_bids(checked, strategy))
     wallets = _wallet_trails(bids, _wallets(capacity, strategy), strategy, orders_per_pass)
@@ -101,7 +102,7 @@ def allocate(
     )
     sized = derive(judged, shares=f"IF(outcome = 'filled', {purchase.shares}, NULL)")
     spent = f"coalesce({purchase.gross('shares')} + {purchase.fee('shares')}, 0)"
-    return sized.select(
+    outcomes = sized.select(
         *ORDER_KEY,
         "outcome",
         *named(fill_price="IF(outcome = 'filled', fill_price, NULL)"),
@@ -117,6 +118,7 @@ def allocate(
         ),
         "buy_price_hfq",
     )
+    return materialize(outcomes)
 
 
 def outcome_counts(outcomes: DataFrame, strategy: Strategy) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql.streaming import DataStreamReader
 from barmill.functions import parsing, symbols
 from barmill.functions.exact import round_even
 from barmill.functions.formulas import all_of, derive, literal, named
-from barmill.operators.keyed import lookup
+from barmill.operators.keyed import sized
 from barmill.operators.listings import with_symbol
 from barmill.operators.ranking import top_per_group
+from barmill.runtime import materialize_measured
 from barmill.sources.tables import BAR_KEY, NUMBERS, PRICES, STORED_DECIMALS
 
 REQUIRED = ("tradedate", "symbol", "high", "low", "open", "close")
@@ -90,12 +91,13 @@ def lines_of(text: DataFrame) -> DataFrame:
     first_lines = (
         placed.where("block = 0").groupBy("path").agg(*named(first_line="min_by(value, position)"))
     )
-    headers = derive(
+    described = derive(
         derive(first_lines, numbered="startswith(first_line, 'line_seq,')"),
         header_line=f"lower(regexp_replace({_without_number('first_line')}, {_PADDING}, ''))",
         file_name=_file_name("path"),
     )
-    lines = lookup(placed, headers, ["path"], "inner").where("value != first_line")
+    headers, seen = materialize_measured(described, n_files="count(*)")
+    lines = placed.join(sized(headers, seen["n_files"]), "path").where("value != first_line")
     return lines.select(
         *named(
             line_seq="IF(numbered, try_cast(substring_index(value, ',', 1) AS BIGINT), NULL)",

@@ -83,7 +83,7 @@ def crowded_dir(spark, tmp_path_factory) -> str:
     staged = write_tables(
         tmp_path_factory.mktemp("staged"),
         stock_prices=[row for symbol in symbols for row in series(symbol, [10.0] * 3)],
-        virtual_portfolio=[holding(n, symbol, 10.0) for n, symbol in enumerate(chosen)],
+        virtual_portfolio=[holding(n, symbol, n / 100) for n, symbol in enumerate(chosen)],
         pending_orders=[order(-n, symbol, 10.0) for n, symbol in enumerate(chosen)],
     )
     folder = tmp_path_factory.mktemp("crowded")

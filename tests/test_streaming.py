@@ -6,7 +6,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from barmill.operators.calendar import TradingCalendar
 from barmill.sources import tables
 from barmill.sources.tables import BARS, read_table
 from barmill.sources.warehouse import Warehouse
