@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import SparkSession
 
 from barmill.functions.dates import EXCHANGE_ZONE, target_date
-from barmill.jobs import daily, fetch
+from barmill.jobs import daily, fetch, trading
 from barmill.plans.directory import all_queries
 from barmill.runtime import build_session
 from barmill.settings import FETCHED_BREAKOUT_RULE, BreakoutRule, Retention, Strategy
@@ -65,6 +65,13 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _open(spark: SparkSession, args: argparse.Namespace) -> int:
+    warehouse = Warehouse(spark, args.warehouse, args.source)
+    ids = spark.createDataFrame([(number,) for number in args.accounts], "account_id BIGINT")
+    trading.open_accounts(warehouse, ids, target_date(args.at), args.settings.strategy)
+    return 0
+
+
 def _breakout(spark: SparkSession, args: argparse.Namespace) -> int:
     rule = args.settings.fetched_breakout
     report = fetch.run_breakout_day(spark, args.source, args.warehouse, args.on, rule)
@@ -124,6 +131,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--csv", help="folder of CSV files to load if the feed fails")
     command.set_defaults(run=_daily)
 
+    command = commands.add_parser("open", parents=[timed], help="open new accounts")
+    command.add_argument("accounts", type=int, nargs="+", metavar="ID")
+    command.set_defaults(run=_open)
+
     command = commands.add_parser("replay", parents=[timed], help="trade past days in order")
     command.add_argument("--days", type=int, default=daily.REPLAY_TRADING_DAYS)
     command.set_defaults(run=_replay)

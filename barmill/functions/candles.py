@@ -1,4 +1,4 @@
-"""Candle patterns of bars whose prices are in cents: five bullish shapes and six classic families."""
+"""Five bullish candle shapes and six classic families, on bars whose prices are in cents."""
 
 from barmill.functions.series import BAR_NUMBER, Indicator, earlier, over_bars
 

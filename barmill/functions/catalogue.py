@@ -134,7 +134,9 @@ _STEPPED_OPENS = (
 )
 _CLOSES_ON_LOWS = "{a.lower} < {a.tiny} AND {b.lower} < {b.tiny} AND {c.lower} < {c.tiny}"
 _RECOVERY = "{c.white} AND {c.long} AND {c.close} > {a.close} + 0.3 * {a.body}"
-_GAP_PULLBACK = _GAP_UP + " AND {b.white} AND {c.black} AND {c.open} > {b.open} AND {c.open} < {b.close}"
+_GAP_PULLBACK = (
+    _GAP_UP + " AND {b.white} AND {c.black} AND {c.open} > {b.open} AND {c.open} < {b.close}"
+)
 
 _MORNING_STAR = _bullish(_LONG_FALL, "{b.short}", _GAP_DOWN, _RECOVERY)
 _MORNING_DOJI_STAR = _bullish(_LONG_FALL, "{b.doji}", _GAP_DOWN, _RECOVERY)
@@ -148,7 +150,9 @@ PATTERNS: dict[str, Pattern] = {
     "doji": _bullish("{a.doji}"),
     "dragonfly_doji": _bullish("{a.doji} AND {a.upper} < {a.tiny} AND {a.lower} > {a.tiny}"),
     "gravestone_doji": _bullish("{a.doji} AND {a.lower} < {a.tiny} AND {a.upper} > {a.tiny}"),
-    "high_wave": _two_sided("{a.white} AND {a.short}", "least({a.upper}, {a.lower}) > 2 * {a.body}"),
+    "high_wave": _two_sided(
+        "{a.white} AND {a.short}", "least({a.upper}, {a.lower}) > 2 * {a.body}"
+    ),
     "long_legged_doji": _bullish("{a.doji} AND greatest({a.upper}, {a.lower}) > {a.shadow}"),
     "long_line": _two_sided(_LONG_RISE, "greatest({a.upper}, {a.lower}) < {a.shadow}"),
     "marubozu": _two_sided(_LONG_RISE, "{a.shaven}"),
@@ -159,7 +163,7 @@ PATTERNS: dict[str, Pattern] = {
     "short_line": _two_sided(
         "{a.white} AND {a.short} AND greatest({a.upper}, {a.lower}) < {a.shadow}"
     ),
-    "spinning_top": _two_sided("{a.white} AND {a.short} AND least({a.upper}, {a.lower}) > {a.body}"),
+    "spinning_top": _two_sided("{a.white} AND {a.short}", "least({a.upper}, {a.lower}) > {a.body}"),
     "takuri": _bullish("{a.doji} AND {a.upper} < {a.tiny} AND {a.lower} > 2 * {a.shadow}"),
     # Two candles
     "counterattack_line": _two_sided(
@@ -173,7 +177,9 @@ PATTERNS: dict[str, Pattern] = {
     "harami": _two_sided(_LONG_FALL, "{b.short}", _BODY_INSIDE),
     "harami_cross": _two_sided(_LONG_FALL, "{b.doji}", _BODY_INSIDE),
     "homing_pigeon": _bullish(_LONG_FALL, "{b.black} AND {b.short}", _BODY_INSIDE),
-    "in_neck": _bearish(_OPENS_BELOW, "{b.close} >= {a.close} AND {b.close} <= {a.close} + {a.same}"),
+    "in_neck": _bearish(
+        _OPENS_BELOW, "{b.close} >= {a.close} AND {b.close} <= {a.close} + {a.same}"
+    ),
     "inverted_hammer": _bullish(_UPTURNED_UMBRELLA, _GAP_DOWN),
     "kicking": _two_sided(_KICK),
     "kicking_by_length": _KICK_BY_LENGTH + _mirror(_KICK_BY_LENGTH),

@@ -59,7 +59,7 @@ BAND_POSITION = "IF(std20 > 0, (close - ma20 + 2 * std20) / (4 * std20), 0)"
 
 
 def rose_twice(column: str) -> Indicator:
-    """`<column>_rising`: another indicator's column rose strictly on this bar and the one before."""
+    """`<column>_rising`: another indicator's column rose strictly on the last two bars."""
     return (
         {},
         {},

@@ -1,6 +1,7 @@
 """Codes and numbers as the text that reports show."""
 
 from barmill.codes import Reason, Side
+from barmill.functions.exact import decimal_product
 
 
 def side(trade_type: str) -> str:
@@ -16,7 +17,8 @@ def reason_text(reason: str) -> str:
 
 def fixed(value: str, decimals: int) -> str:
     """The value with exactly that many decimals; decimal halves go to even."""
-    return f"CAST(CAST(bround({value}, {decimals}) AS DECIMAL(38, {decimals})) AS STRING)"
+    units = f"CAST(rint({decimal_product(value, str(10**decimals))}) AS BIGINT)"
+    return f"CAST({units} * {10**-decimals:.{decimals}f} AS STRING)"
 
 
 def signed_percent(percent: str) -> str:

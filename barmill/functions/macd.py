@@ -107,7 +107,7 @@ def _per_line(name: str, formula: Callable[[str, float], str]) -> dict[str, str]
 
 
 def _moves(block_filter: str, line: str, days: int) -> str:
-    """Each earlier bar contributes the move that leaves it, so none from before the series counts."""
+    """Each earlier bar adds the move that leaves it, so none from before the series counts."""
     return over_earlier_days(f"sum(IF({block_filter}, next_move / scale_{line}, 0))", days)
 
 

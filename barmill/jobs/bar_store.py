@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from barmill.functions.formulas import derive, literal
 from barmill.operators.adjust import factors
 from barmill.operators.calendar import TradingCalendar
-from barmill.operators.keyed import insert_missing, sized, upsert
+from barmill.operators.keyed import insert_missing, upsert
 from barmill.operators.quality import store_profile
 from barmill.runtime import materialize, materialize_measured
 from barmill.sources import legacy
@@ -37,8 +37,7 @@ class Delivery:
         bars, seen = materialize_measured(
             bars, n_rows="count(*)", dates="sort_array(collect_set(tradedate))"
         )
-        n_rows, dates = seen["n_rows"], TradingCalendar(tuple(seen["dates"]))
-        return cls(source, sized(bars, n_rows), n_rows, dates)
+        return cls(source, bars, seen["n_rows"], TradingCalendar(tuple(seen["dates"])))
 
     def __bool__(self) -> bool:
         return self.n_rows > 0
@@ -65,21 +64,23 @@ def merge(warehouse: Warehouse, delivery: Delivery) -> Delivery:
         last_written=literal(dates.last),
     )
     warehouse.publish(replace(LAST_LOAD, record))
-    log.info("wrote %d bars on %d dates, %s to %s", delivery.n_rows, len(dates), dates.first, dates.last)
+    log.info("wrote %d bars from %s to %s", delivery.n_rows, dates.first, dates.last)
     return delivery
 
 
 def merge_writes(warehouse: Warehouse, delivery: Delivery) -> list[Write]:
-    """The writes that upsert a delivery. Years that it doesn't touch are neither read nor written."""
+    """The writes that upsert a delivery. Other years are neither read nor written."""
     if not delivery:
         return []
     if warehouse.has(FACTORS):
         known_factors = warehouse.read(FACTORS, delivery.years)
     else:
         known_factors = _completed_factors(warehouse)
+    known_bars = warehouse.read(BARS, delivery.years)
+    new_factors = factors(delivery.bars, delivery.source)
     return [
-        by_year(BARS, upsert(warehouse.read(BARS, delivery.years), delivery.bars, BAR_KEY)),
-        by_year(FACTORS, upsert(known_factors, factors(delivery.bars, delivery.source), BAR_KEY)),
+        by_year(BARS, upsert(known_bars, delivery.bars, BAR_KEY, delivery.n_rows)),
+        by_year(FACTORS, upsert(known_factors, new_factors, BAR_KEY, delivery.n_rows)),
     ]
 
 
@@ -111,10 +112,11 @@ def migrate(warehouse: Warehouse, old_table: str = BARS) -> bool:
 
 
 def by_year(table: str, rows: DataFrame) -> Write:
-    """Replace the years in which the rows lie. Files are in date order, so date filters skip pages."""
+    """Replace the years in which the rows lie. Date order lets date filters skip pages."""
     ordered = derive(rows, year="year(tradedate)").sortWithinPartitions("year", "tradedate")
     return replace_partitions(table, ordered, "year")
 
 
 def _completed_factors(warehouse: Warehouse) -> DataFrame:
-    return insert_missing(warehouse.read(FACTORS), factors(warehouse.read(BARS), "backfill"), BAR_KEY)
+    from_bars = factors(warehouse.read(BARS), "backfill")
+    return insert_missing(warehouse.read(FACTORS), from_bars, BAR_KEY)

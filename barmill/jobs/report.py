@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from barmill.jobs.trading import read_books
 from barmill.operators import reports, valuation
 from barmill.operators.market import Market
-from barmill.operators.performance import net_value_curve, performance
+from barmill.operators.performance import net_value_curve
 from barmill.runtime import concurrently, materialize
 from barmill.sources.warehouse import Warehouse, replace
 
@@ -24,21 +24,20 @@ def write_daily_report(warehouse: Warehouse, market: Market, signals: DataFrame)
     closing, picks, open_orders = concurrently(
         warehouse.spark,
         lambda: materialize(books.closing_figures(market)),
-        lambda: materialize(reports.pick_lists(signals, market.strategy).where("list_name = 'all'")),
+        lambda: materialize(reports.pick_lists(signals, market.strategy)),
         lambda: reports.open_orders(books.orders),
     )
-    closed = books.after_close(closing, market)
-    results = performance(closed.accounts, closed.history, market.strategy)
     sections = {
-        "picks": picks.drop("list_name"),
+        "picks": picks.where("list_name = 'all'").drop("list_name"),
         "orders": open_orders,
         "trades": reports.statement_lines(books.trades.where(f"trade_date = {market.today}")),
         "holdings": valuation.portfolio(books.holdings, market),
-        "key_figures": closing.join(results, "account_id"),
-        "net_value": net_value_curve(closed.history, books.accounts),
+        "key_figures": books.key_figures(closing, market),
+        "net_value": net_value_curve(books.after_close(closing, market).history, books.accounts),
     }
-    warehouse.publish(*(replace(report_table(market, name), rows) for name, rows in sections.items()))
-    return _summary({name: warehouse.read(report_table(market, name)) for name in sections})
+    tables = {section: report_table(market, section) for section in sections}
+    warehouse.publish(*(replace(tables[section], rows) for section, rows in sections.items()))
+    return _summary({section: warehouse.read(table) for section, table in tables.items()})
 
 
 def write_statements(trades: DataFrame, folder: str) -> DataFrame:
@@ -47,15 +46,14 @@ def write_statements(trades: DataFrame, folder: str) -> DataFrame:
     A statement is a folder of CSV files. Read in name order, they are sorted by account, side and
     symbol; a busy day simply spans several files.
     """
-    lines = reports.statement_lines(trades)
     order = ["trade_date", "account_id", "trade_type", "symbol"]
     # An explicit number keeps the many small statements from being coalesced into one writer.
     writers = int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = lines.repartitionByRange(writers, *order).sortWithinPartitions(*order)
-    ordered.drop("trade_type").write.partitionBy("trade_date").csv(
+    ordered = trades.repartitionByRange(writers, *order, "price").sortWithinPartitions(*order)
+    reports.statement_lines(ordered).write.partitionBy("trade_date").csv(
         folder, header=True, ignoreLeadingWhiteSpace=False
     )
-    return lines.drop("trade_type")
+    return reports.statement_lines(trades)
 
 
 def _summary(written: dict[str, DataFrame]) -> DataFrame:

@@ -56,5 +56,5 @@ def self_check(warehouse: Warehouse, signals: DataFrame) -> DataFrame:
     if not found.n_rows:
         log.error("the bar store is empty")
     elif not found.n_signals:
-        log.warning("the screen finds no signal; %d of %d bars have volume", found.volume_ok, found.n_rows)
+        log.warning("the screen finds no signal in a store with %s", found.asDict())
     return record

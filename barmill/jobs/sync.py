@@ -30,12 +30,16 @@ def sync_full_history(warehouse: Warehouse, target: date) -> Delivery:
     return merge(warehouse, delivery)
 
 
-def sync_recent_window(warehouse: Warehouse, target: date, days: int = SYNC_TRADING_DAYS) -> Delivery:
-    """Merge the feed's bars of the last calendar dates up to `target`; older corrections are left."""
+def sync_recent_window(
+    warehouse: Warehouse, target: date, days: int = SYNC_TRADING_DAYS
+) -> Delivery:
+    """Merge the feed's bars of the last trading days up to `target`, but no older corrections."""
     return merge(warehouse, Delivery.of("feed", recent_feed_bars(warehouse, target, days)))
 
 
-def recent_feed_bars(warehouse: Warehouse, target: date, days: int = SYNC_TRADING_DAYS) -> DataFrame:
+def recent_feed_bars(
+    warehouse: Warehouse, target: date, days: int = SYNC_TRADING_DAYS
+) -> DataFrame:
     """The clean feed bars on exactly the calendar's last `days` dates up to `target`."""
     window = TradingCalendar.of(warehouse.read(CALENDAR), "cal_date").through(target).newest(days)
     rows = _feed_between(warehouse, window.first, target)
@@ -67,4 +71,4 @@ def _feed_between(warehouse: Warehouse, first: date | None, last: date) -> DataF
 
 def _check_convention(rows: DataFrame) -> None:
     if years := sorted(year for (year,) in suspicious_years(rows).collect()):
-        log.warning("median adjclose/close is below 1 in %s: is the feed still back-adjusted?", years)
+        log.warning("median adjclose/close is below 1 in %s: is the feed back-adjusted?", years)

@@ -21,7 +21,7 @@ from barmill.operators.reports import with_counts
 from barmill.runtime import concurrently, materialize
 from barmill.settings import Retention, Strategy
 from barmill.sources.tables import ACCOUNTS, HISTORY, HOLDINGS, ORDERS, TRADES
-from barmill.sources.warehouse import Warehouse, Write, replace
+from barmill.sources.warehouse import Warehouse, Write, append, replace
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ _BOOKS = {
 
 
 def read_books(warehouse: Warehouse) -> Books:
-    """The five account tables in their current layout; absent tables are empty, absent columns null."""
+    """The five account tables in the current layout: empty if absent, null in absent columns."""
     return Books(**{book: warehouse.read(table) for book, table in _BOOKS.items()})
 
 
@@ -50,13 +50,23 @@ def upgrade_books(warehouse: Warehouse, opened_on: date, strategy: Strategy = St
     warehouse.publish(*_rewrite(books, *_BOOKS))
 
 
+def open_accounts(
+    warehouse: Warehouse, ids: DataFrame, opened_on: date, strategy: Strategy = Strategy()
+) -> None:
+    """Open an account with the opening cash for each `account_id` that has none yet."""
+    books = read_books(warehouse).with_accounts(ids, strategy.opening_cash, opened_on)
+    warehouse.publish(*_rewrite(books, "accounts"))
+
+
 def sell(warehouse: Warehouse, market: Market) -> DataFrame:
     """Book today's sales and return them."""
     if not _is_booked(warehouse, SALES, market):
-        books = read_books(warehouse)
+        books = _without_past_trades(warehouse)
         sales = materialize(books.due_sales(market))
+        books = books.after_sales(sales)
         warehouse.publish(
-            *_rewrite(books.after_sales(sales), "accounts", "holdings", "trades"),
+            *_rewrite(books, "accounts", "holdings"),
+            append(TRADES, books.trades),
             replace(SALES, sales),
             marks=_booked(SALES, market),
         )
@@ -66,10 +76,12 @@ def sell(warehouse: Warehouse, market: Market) -> DataFrame:
 def fill_orders(warehouse: Warehouse, market: Market) -> DataFrame:
     """Book today's fills and return the outcome of every open order."""
     if not _is_booked(warehouse, ORDER_OUTCOMES, market):
-        books = read_books(warehouse)
+        books = _without_past_trades(warehouse)
         outcomes = books.order_outcomes(market)
+        books = books.after_fills(outcomes, market)
         warehouse.publish(
-            *_rewrite(books.after_fills(outcomes, market), "accounts", "holdings", "orders", "trades"),
+            *_rewrite(books, "accounts", "holdings", "orders"),
+            append(TRADES, books.trades),
             replace(ORDER_OUTCOMES, outcomes),
             replace(OUTCOME_COUNTS, outcome_counts(outcomes, market.strategy)),
             marks=_booked(ORDER_OUTCOMES, market),
@@ -154,6 +166,12 @@ def _summary(
     )
 
 
+def _without_past_trades(warehouse: Warehouse) -> Books:
+    """Books whose ledger will hold only new trades, which can then be appended."""
+    books = read_books(warehouse)
+    return dataclasses.replace(books, trades=books.trades.limit(0))
+
+
 def _rewrite(books: Books, *names: str) -> list[Write]:
     return [replace(_BOOKS[name], getattr(books, name)) for name in names]
 

@@ -39,7 +39,10 @@ def adjusted_closes(bars: DataFrame) -> DataFrame:
 def adjusted_candles(bars: DataFrame) -> DataFrame:
     """Back-adjusted bars in cents, with their ratio and the stored prices as `raw_*`."""
     raw = bars.select(
-        *BAR_KEY, *named(**_RATIO, **{f"raw_{name}": cents(name) for name in OHLC}), "volume", "amount"
+        *BAR_KEY,
+        *named(**_RATIO, **{f"raw_{name}": cents(name) for name in OHLC}),
+        "volume",
+        "amount",
     )
     return derive(raw, **{name: half_away(f"raw_{name} * ratio_num / ratio_den") for name in OHLC})
 
@@ -52,7 +55,7 @@ def back_adjusted(bars: DataFrame) -> DataFrame:
 
 
 def latest_ratios(bars: DataFrame, *within: str) -> DataFrame:
-    """Per symbol (and further columns), the date and ratio of its last bar with a positive close."""
+    """Per symbol (and further columns), the date and ratio of its last positive close."""
     usable = bars.where("close > 0").select(*BAR_KEY, *within, *named(**_RATIO))
     return keep_last(usable, ["symbol", *within], "tradedate")
 
@@ -67,7 +70,9 @@ def adjusted_window(bars: DataFrame, window: TradingCalendar) -> DataFrame:
     )
     candles = adjusted_candles(bars.where(window.spans("tradedate")))
     backward = {f"hfq_{name}": f"{name} / 100" for name in OHLC}
-    forward = {f"qfq_{name}": f"{half_away(f'{name} * last_den / last_num')} / 100" for name in OHLC}
+    forward = {
+        f"qfq_{name}": half_away(f"{name} * last_den / last_num") + " / 100" for name in OHLC
+    }
     return candles.join(last, "symbol", "left").select(
         *BAR_KEY,
         *named(**backward, **forward),

@@ -77,8 +77,9 @@ def signal_trades(
 def grid_trades(
     bars: DataFrame, calendar: TradingCalendar, grid: Grid, strategy: Strategy = Strategy()
 ) -> DataFrame:
-    """One row per signal and setting. The entry is null if unfilled, the exit also if still open."""
-    entered = _with_entry(grid.expand(_signal_paths(bars, calendar, grid, strategy), "alpha"), strategy)
+    """One row per signal and setting. An unfilled one has no entry, an open one no exit."""
+    signals = _signal_paths(_series(bars, calendar, strategy), grid)
+    entered = _with_entry(grid.expand(signals, "alpha"), strategy)
     exited = _with_exits(entered, grid, strategy)
     # A shorter validity doesn't change a trade; it only decides whether there is one.
     trade = {
@@ -118,15 +119,16 @@ def trade_chains(trades: DataFrame) -> DataFrame:
     return listed.selectExpr("symbol", f"posexplode({chain}) AS (position, link)").selectExpr(
         "symbol",
         "position + 1 AS trade_no",
-        *(f"link.trade.{name}" for name in ("signal_date", "entry_date", "exit_date", "net_return")),
+        "link.trade.signal_date",
+        "link.trade.entry_date",
+        "link.trade.exit_date",
+        "link.trade.net_return",
         "link.growth",
     )
 
 
-def _signal_paths(
-    bars: DataFrame, calendar: TradingCalendar, grid: Grid, strategy: Strategy
-) -> DataFrame:
-    """One row per signal, with the bars that could fill it and the `path` of bars that follow it."""
+def _series(bars: DataFrame, calendar: TradingCalendar, strategy: Strategy) -> DataFrame:
+    """One row per symbol with its `bars` in order and its `signals`."""
     tape = with_indicators(
         adjusted_candles(bars), *signal_indicators(strategy), *chart_indicators(strategy)
     )
@@ -141,14 +143,19 @@ def _signal_paths(
         **{name: name for name in ("raw_close", "close", "range_sum", "range_bars")},
     )
     # One bar a day keeps a symbol's arrays small, and the bars are already partitioned by symbol.
-    series = (
-        judged.select("symbol", *named(bar=bar, signal=f"IF({is_signal(strategy)}, {signal}, NULL)"))
+    return (
+        derive(judged, bar=bar, signal=f"IF({is_signal(strategy)}, {signal}, NULL)")
         .groupBy("symbol")
         .agg(*named(bars="sort_array(collect_list(bar))", signals="collect_list(signal)"))
     )
-    marked = derive(series, weak=f"transform(bars, bar -> bar.chart_reason & {Reason.BELOW_MA20} != 0)")
 
-    # After the last possible fill, the first close below the mean or the holding limit ends any trade.
+
+def _signal_paths(series: DataFrame, grid: Grid) -> DataFrame:
+    """One row per signal, with the bars that could fill it and the `path` that follows it."""
+    below_mean = f"bar.chart_reason & {Reason.BELOW_MA20} != 0"
+    marked = derive(series, weak=f"transform(bars, bar -> {below_mean})")
+
+    # After the last possible fill, a close below the mean or the holding limit ends any trade.
     wait, hold = max(grid.valid_days), max(1, *grid.max_hold_days)
     until_weak = f"array_position(slice(weak, bar_no + {wait + 1}, {hold}), true)"
     paths = derive(
@@ -185,10 +192,12 @@ def _with_exits(entries: DataFrame, grid: Grid, strategy: Strategy) -> DataFrame
     def bits(bar: str) -> dict[str, str]:
         """The exit bits on a bar that each setting governs."""
         stop = stop_pct("atr_pct", "beta", strategy)
+        days_held = f"datediff({bar}.tradedate, entry.tradedate)"
+        chart = f"{bar}.chart_reason"
         return {
             "beta": stop_bit(profit_pct(f"{bar}.close", "base"), stop),
-            "max_hold_days": age_bit(f"datediff({bar}.tradedate, entry.tradedate)", "max_hold_days"),
-            "extra_exits": f"IF(extra_exits, {bar}.chart_reason, {bar}.chart_reason & {trend_bits})",
+            "max_hold_days": age_bit(days_held, "max_hold_days"),
+            "extra_exits": f"IF(extra_exits, {chart}, {chart} & {trend_bits})",
         }
 
     finds = {}
@@ -201,4 +210,5 @@ def _with_exits(entries: DataFrame, grid: Grid, strategy: Strategy) -> DataFrame
         combined = combined.selectExpr("*", f"inline_outer({column})")
     earliest = f"least({', '.join(f'{name}_at' for name in bits('bar'))})"
     exited = derive(combined, exit=f"try_element_at(path, int({earliest}))")
-    return derive(exited, exit_reason=f"IF(exit IS NULL, NULL, {' + '.join(bits('exit').values())})")
+    all_bits = " + ".join(bits("exit").values())
+    return derive(exited, exit_reason=f"IF(exit IS NULL, NULL, {all_bits})")

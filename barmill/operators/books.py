@@ -14,6 +14,7 @@ from barmill.operators import allocation, exits, retention, valuation
 from barmill.operators.keyed import insert_missing, upsert_within
 from barmill.operators.market import Market
 from barmill.operators.orders import expire_overdue, orders_for, price_check
+from barmill.operators.performance import performance
 from barmill.settings import Retention
 from barmill.sources.tables import HISTORY_KEY, HOLDING_KEY, ORDER_KEY
 
@@ -28,23 +29,24 @@ class Books:
     trades: DataFrame
     history: DataFrame
 
-    def upgraded(self, opening_cash: float, opened_on: date) -> Self:
-        """Untyped orders become buys, and an account that only other tables know is opened."""
-        others = (self.holdings, self.orders, self.trades, self.history)
-        mentioned = reduce(DataFrame.union, (table.select("account_id") for table in others))
+    def with_accounts(self, ids: DataFrame, opening_cash: float, opened_on: date) -> Self:
+        """Open an account for each `account_id` that has none."""
         cash = literal(float(opening_cash))
         opened = derive(
-            mentioned.distinct(),
+            ids.select("account_id").distinct(),
             init_capital=cash,
             total_assets=cash,
             available_cash=cash,
             updated_at=literal(opened_on),
         )
-        return replace(
-            self,
-            accounts=insert_missing(self.accounts, opened, ["account_id"]),
-            orders=derive(self.orders, trade_type=f"coalesce(trade_type, {Side.BUY})"),
-        )
+        return replace(self, accounts=insert_missing(self.accounts, opened, ["account_id"]))
+
+    def upgraded(self, opening_cash: float, opened_on: date) -> Self:
+        """Untyped orders become buys, and an account that only other tables know is opened."""
+        others = (self.holdings, self.orders, self.trades, self.history)
+        mentioned = reduce(DataFrame.union, (table.select("account_id") for table in others))
+        orders = derive(self.orders, trade_type=f"coalesce(trade_type, {Side.BUY})")
+        return replace(self.with_accounts(mentioned, opening_cash, opened_on), orders=orders)
 
     def due_sales(self, market: Market) -> DataFrame:
         """Today's sales. An account sells nothing before it has closed a first day."""
@@ -113,13 +115,20 @@ class Books:
         if market.day is None:
             return self
         closed_day = closing.select(*self.history.columns)
+        today = f"nav_date = {market.today}"
         return replace(
             self,
             accounts=derive(closing, updated_at="nav_date").select(*self.accounts.columns),
             holdings=self.holdings.where(valuation.HAS_A_LOT),
-            history=upsert_within(self.history, closed_day, HISTORY_KEY, f"nav_date = {market.today}"),
+            history=upsert_within(self.history, closed_day, HISTORY_KEY, today),
         )
 
+    def key_figures(self, closing: DataFrame, market: Market) -> DataFrame:
+        """Each account's closing figures with its performance up to and including today."""
+        closed = self.after_close(closing, market)
+        results = performance(closed.accounts, closed.history, market.strategy)
+        return closing.drop("init_capital").join(results, "account_id")
+
     def pruned(self, keep: Retention) -> Self:
         """Apply the three retention rules."""
         return replace(

@@ -51,7 +51,10 @@ def latest_breakouts(fetched: DataFrame, rule: BreakoutRule = FETCHED_BREAKOUT_R
     last_day = fetched.selectExpr("max(bar_date)").scalar()
     bars = fetched.select(
         *named(
-            symbol="code", tradedate="bar_date", price="close", close=f"rint(close * {_FETCHED_UNITS})"
+            symbol="code",
+            tradedate="bar_date",
+            price="close",
+            close=f"rint(close * {_FETCHED_UNITS})",
         ),
         "volume",
         "amount",

@@ -70,7 +70,8 @@ def sales(holdings: DataFrame, sellers: DataFrame, market: Market) -> DataFrame:
 
     A suspended symbol is sold at its latest forward-adjusted close.
     """
-    due = exit_signals(holdings, market).where("reason > 0").join(sellers, "account_id", "left_semi")
+    signalled = exit_signals(holdings, market).where("reason > 0")
+    due = signalled.join(sellers, "account_id", "left_semi")
     priced = derive(
         due.join(market.closing_prices(), "symbol", "left"),
         gross=f"shares * coalesce(raw_close, {cents('last_close')})",
@@ -105,7 +106,9 @@ def first_stops(holdings: DataFrame, bars: DataFrame, strategy: Strategy = Strat
     return derive(at_risk, bar=f"explode(slice(filter(closes, bar -> {hit}), 1, 1))").select(
         *HOLDING_KEY,
         *named(
-            alert_date="bar.tradedate", price="bar.close / 100", pnl_pct=profit_pct("bar.close", "base")
+            alert_date="bar.tradedate",
+            price="bar.close / 100",
+            pnl_pct=profit_pct("bar.close", "base"),
         ),
         "stop_pct",
     )

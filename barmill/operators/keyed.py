@@ -22,14 +22,20 @@ def keep_first(rows: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
     return _keep("min", rows, key, sequence)
 
 
-def sized(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Have joins broadcast narrow rows if their counted number is small, and else shuffle them."""
-    return rows.hint("broadcast" if n_rows <= BROADCAST_ROWS else "merge")
+def sized(rows: DataFrame, n_rows: int | None) -> DataFrame:
+    """A side of a join: broadcast if its counted rows are few, else (or if uncounted) shuffled."""
+    return rows.hint("broadcast" if n_rows is not None and n_rows <= BROADCAST_ROWS else "merge")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
-    """Incoming rows replace stored ones whole, or are added. Columns they lack become null."""
-    return stored.join(incoming, key, "left_anti").unionByName(incoming, allowMissingColumns=True)
+def upsert(
+    stored: DataFrame, incoming: DataFrame, key: list[str], n_incoming: int | None = None
+) -> DataFrame:
+    """Incoming rows replace stored ones whole, or are added. Columns they lack become null.
+
+    If they are known to be few, the stored rows needn't be shuffled.
+    """
+    kept = stored.join(sized(incoming.select(*key), n_incoming), key, "left_anti")
+    return kept.unionByName(incoming, allowMissingColumns=True)
 
 
 def upsert_within(stored: DataFrame, incoming: DataFrame, key: list[str], scope: str) -> DataFrame:

@@ -48,7 +48,9 @@ def exit_reasons(trades: DataFrame) -> DataFrame:
     """Per month and exit bit, the sales in which it took part; bit 0 stands for none."""
     sales = trades.where(f"trade_type = {Side.SELL} AND trade_date IS NOT NULL").distinct()
     masked = derive(
-        sales, month_start="trunc(trade_date, 'month')", bits=f"coalesce(reason, 0) & {sum(EXIT_REASONS)}"
+        sales,
+        month_start="trunc(trade_date, 'month')",
+        bits=f"coalesce(reason, 0) & {sum(EXIT_REASONS)}",
     )
     return (
         derive(masked, reason_bit=f"explode({array_of([0, *EXIT_REASONS])})")
@@ -88,7 +90,7 @@ def reconciliation(trades: DataFrame, holdings: DataFrame) -> DataFrame:
 
 
 def daily_valuation(trades: DataFrame, bars: DataFrame) -> DataFrame:
-    """Each account's open positions by the ledger, valued on every trading day at the latest close."""
+    """Each account's open positions by the ledger, valued daily at the latest known close."""
     calendar = TradingCalendar.of(bars)
     last_day = len(calendar)
     changes = (

@@ -72,7 +72,9 @@ class Market:
         return _index_trend(self.bars, self.strategy).selectExpr(newest).scalar()
 
 
-def regime(bars: DataFrame, calendar: TradingCalendar, strategy: Strategy = Strategy()) -> DataFrame:
+def regime(
+    bars: DataFrame, calendar: TradingCalendar, strategy: Strategy = Strategy()
+) -> DataFrame:
     """For every trading day, the index's latest means and the position limit that follows."""
     trend = derive(_index_trend(bars, strategy), day_no=calendar.ordinal("tradedate"))
     known = carried_forward(trend, ["symbol"], "day_no", len(calendar)).drop(*BAR_KEY)
@@ -89,7 +91,7 @@ def regime(bars: DataFrame, calendar: TradingCalendar, strategy: Strategy = Stra
 
 
 def breadth(bars: DataFrame, strategy: Strategy = Strategy()) -> DataFrame:
-    """Per day and board, and for "all" boards: rising, falling and above-mean shares, and turnover."""
+    """Per day and board, and for "all": the rising, falling and above-mean shares, and turnover."""
     shares = bars.where(f"symbol != {literal(strategy.index_symbol)}")
     measures = {
         "n_bars": "count(*)",

@@ -8,7 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from barmill.codes import Status
-from barmill.functions.exact import change
+from barmill.functions.exact import change, round_even
 from barmill.functions.formulas import derive, literal, named, struct_of
 from barmill.functions.indicators import RANGE_BARS
 from barmill.functions.series import BAR_NUMBER, BY_DATE, earlier, later, over_bars
@@ -57,20 +57,22 @@ def signal_weights(bars: DataFrame, strategy: Strategy = Strategy()) -> DataFram
 def fill_probabilities(
     orders: DataFrame, cutoff: date, strategy: Strategy = Strategy()
 ) -> DataFrame:
-    """For each order from `cutoff` on, its chance of a fill as learned from the decided earlier ones.
+    """For each order from `cutoff` on, its chance of a fill as learned from decided earlier ones.
 
     A logistic model of the two things that decide a fill: how far the limit lies below the close,
     and whether the signal is strong enough to be bought at the open.
     """
     discount = "100 * (1 - planned_buy_price / signal_close)"
     usual_discount = f"100 * {strategy.limit_atrs} * coalesce(atr_pct, {strategy.usual_atr_pct})"
+    was_filled = f"CASE status WHEN {Status.FILLED} THEN true WHEN {Status.EXPIRED} THEN false END"
     described = derive(
         orders,
-        was_filled=f"CASE status WHEN {Status.FILLED} THEN true WHEN {Status.EXPIRED} THEN false END",
+        was_filled=was_filled,
         strong=f"IF(signal_strength >= {strategy.strong_signal}, 1D, 0D)",
         discount=f"IF(signal_close > 0, {discount}, {usual_discount})",
     )
-    graded = derive(described, discount=f"rint(10 * least(greatest(discount, 0), {MAX_DISCOUNT_PCT})) / 10")
+    bounded = f"least(greatest(discount, 0), {MAX_DISCOUNT_PCT})"
+    graded = derive(described, discount=round_even(bounded, 1))
     featured = derive(graded, strong_discount="strong * discount")
     training = featured.where(f"signal_date < {literal(cutoff)} AND was_filled IS NOT NULL")
     weights = _logistic_weights(training, ["strong", "discount", "strong_discount"], "was_filled")
@@ -96,7 +98,9 @@ def range_forecasts(bars: DataFrame, cutoff: date) -> DataFrame:
         widest = f"greatest({', '.join(scales)}) + 1"
         forecast = f"greatest(least(exp({linear_score(weights)}) - {RANGE_OFFSET}, {widest}), 0)"
     scored = derive(_range_examples(bars).where(f"tradedate >= {literal(cutoff)}"), **logs)
-    return scored.select(*BAR_KEY, "actual_range", "baseline_range", *named(predicted_range=forecast))
+    return scored.select(
+        *BAR_KEY, "actual_range", "baseline_range", *named(predicted_range=forecast)
+    )
 
 
 def _range_examples(bars: DataFrame) -> DataFrame:

@@ -104,7 +104,8 @@ def first_fills(
     )
     kind = fill_kind("limit", "ceiling", "open", "low")
     fill = struct_of(kind="kind", day_no="day_no", price=fill_price("kind", "limit", "open"))
-    matched = derive(_with_terms(orders, strategy), day_no=calendar.ordinal("signal_date"), fill="NULL")
+    signal_day = calendar.ordinal("signal_date")
+    matched = derive(_with_terms(orders, strategy), day_no=signal_day, fill="NULL")
     for _ in range(strategy.valid_trading_days):
         quoted = derive(matched, day_no="day_no + 1").join(quotes, ["symbol", "day_no"], "left")
         first_fill = f"coalesce(fill, IF(kind IS NULL, NULL, {fill}))"

@@ -42,9 +42,10 @@ def performance(
             )
         )
     )
-    known = accounts.join(records, "account_id", "left").fillna(0, ["n_days", "sharpe", "max_drawdown"])
+    known = accounts.join(records, "account_id", "left").fillna(0, records.columns)
     grown = derive(known, growth="IF(init_capital > 0, total_assets / init_capital, NULL)")
-    annual = f"CASE WHEN n_days < 2 THEN 0 WHEN growth >= 0 THEN pow(growth, {year} / n_days) - 1 END"
+    annual = f"""CASE WHEN n_days < 2 THEN 0
+                      WHEN growth >= 0 THEN pow(growth, {year} / n_days) - 1 END"""
     return derive(grown, annual_return=annual).selectExpr(
         "account_id",
         "n_days",

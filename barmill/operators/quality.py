@@ -1,6 +1,6 @@
 """Checks of the feed and of the bar store."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -88,7 +88,7 @@ def fetch_plan(
         spans,
         fetch_mode=f"""CASE WHEN last_date IS NULL THEN 'bootstrap'
                             WHEN last_date < {day} THEN 'incremental' ELSE 'current' END""",
-        fetch_from=f"""CASE WHEN last_date IS NULL THEN {literal(target - timedelta(BOOTSTRAP_DAYS))}
+        fetch_from=f"""CASE WHEN last_date IS NULL THEN date_sub({day}, {BOOTSTRAP_DAYS})
                             WHEN last_date < {day} THEN date_add(last_date, 1) END""",
     )
     due = calendar.through(target).days_after("date_sub(fetch_from, 1)")
@@ -96,7 +96,7 @@ def fetch_plan(
 
 
 def ratio_medians(feed: DataFrame) -> DataFrame:
-    """Per year the exact median of adjclose/close, which back-adjusted closes keep at 1 or above."""
+    """Per year the exact median of adjclose/close; back-adjusted closes keep it at 1 or above."""
     ratios = materialize(_feed_ratios(feed))
     sizes = ratios.groupBy("bar_year").agg(*named(n_rows="count(*)"))
     medians = exact_median(ratios, ["bar_year"], "ratio", "median_ratio")
@@ -184,7 +184,7 @@ def liquidity_cutoffs(
 
 def _feed_ratios(feed: DataFrame) -> DataFrame:
     """`bar_year` and `ratio` of every delivery that has both."""
-    usable = f"bar_time IS NOT NULL AND {is_finite('adjclose')} AND {is_finite('close')} AND close != 0"
+    usable = all_of(["bar_time IS NOT NULL", "close != 0", *map(is_finite, ("adjclose", "close"))])
     ratios = feed.where(usable).selectExpr(
         "ingest_seq", "year(bar_time) AS bar_year", "double(adjclose) / double(close) AS ratio"
     )

@@ -15,7 +15,7 @@ _DEPENDENT = 1e-11
 
 @dataclass(frozen=True)
 class LinearFit:
-    """`weights` maps "intercept" and each feature to its coefficient; none if they aren't unique."""
+    """`weights` maps "intercept" and each feature to its coefficient, if the fit is unique."""
 
     n_examples: int
     weights: dict[str, float] | None = None

@@ -59,7 +59,7 @@ def open_orders(orders: DataFrame) -> DataFrame:
 
 
 def statement_lines(trades: DataFrame) -> DataFrame:
-    """Every dated trade with readable side, reasons, lots and return; `trade_type` stays for sorting."""
+    """Every dated trade with readable side, reasons, lots and return."""
     fee_note = f"IF(fee > 0, concat(' (fee ', {labels.fixed('fee', 2)}, ')'), '')"
     return with_board(trades.where("trade_date IS NOT NULL")).selectExpr(
         "account_id",
@@ -71,7 +71,6 @@ def statement_lines(trades: DataFrame) -> DataFrame:
         f"coalesce({whole_lots('shares')}, 0) AS shown_shares",
         f"{labels.reason_text('reason')} || {fee_note} AS reason_text",
         f"coalesce({labels.signed_percent('pnl_pct')}, '') AS pnl_text",
-        "trade_type",
     )
 
 

@@ -10,7 +10,8 @@ from barmill.operators.ranking import top_per_group
 def newest_orders(orders: DataFrame, n: int) -> DataFrame:
     """The first `n` orders: open ones before all others, then the newest."""
     keep_order = ["is_open DESC", "signal_date DESC", "symbol"]
-    kept = top_per_group(derive(orders, is_open=IS_OPEN), ["account_id"], keep_order, n, "keep_rank")
+    marked = derive(orders, is_open=IS_OPEN)
+    kept = top_per_group(marked, ["account_id"], keep_order, n, "keep_rank")
     return kept.select(*orders.columns, "keep_rank")
 
 

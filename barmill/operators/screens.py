@@ -84,7 +84,7 @@ def squeeze_candidates(market: Market) -> DataFrame:
 def latest_signals(market: Market) -> DataFrame:
     """Today's signals, found and priced on forward-adjusted bars."""
     strategy = market.strategy
-    # If the chart's lookback must hold all bars that the trend conditions read, older ones are moot.
+    # If the chart's lookback must hold all bars that the trend needs, older ones don't matter.
     deep_enough = strategy.signal_min_bars >= MEAN_BARS + 2
     days = max(strategy.chart_lookback_days, 0 if deep_enough else strategy.trend_lookback_days)
     signals = _signals(market.forward_bars(days), "close", strategy)
@@ -123,8 +123,10 @@ def pick_streaks(
     counts = signals.groupBy("signal_date").agg(*named(n_signals="count(*)"))
     # Within an unbroken run, the day's ordinal and the pick's number grow in step.
     pick_no = "row_number() OVER (PARTITION BY symbol ORDER BY signal_date)"
-    runs = derive(daily_picks(signals, strategy), run=f"{calendar.ordinal('signal_date')} - {pick_no}")
-    streaks = derive(runs, streak="row_number() OVER (PARTITION BY symbol, run ORDER BY signal_date)")
+    day_no = calendar.ordinal("signal_date")
+    runs = derive(daily_picks(signals, strategy), run=f"{day_no} - {pick_no}")
+    place_in_run = "row_number() OVER (PARTITION BY symbol, run ORDER BY signal_date)"
+    streaks = derive(runs, streak=place_in_run)
     return streaks.join(counts, "signal_date").select(
         "signal_date", "pick_rank", *shown, "n_signals", "streak"
     )

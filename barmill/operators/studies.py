@@ -30,7 +30,7 @@ _RESULTS = {
 
 
 def sweep_results(trades: DataFrame, grid: Grid) -> DataFrame:
-    """One row per setting of the grid with the results of its `grid_trades`, even if it has none."""
+    """One row per setting of the grid with the results of its `grid_trades`, if it has any."""
     settings = grid.expand(trades.sparkSession.range(1, numPartitions=1), *SETTINGS).drop("id")
     return (
         trades.unionByName(settings, allowMissingColumns=True)

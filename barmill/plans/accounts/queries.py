@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmill.jobs import report
+from barmill.jobs import report, trading
 from barmill.operators import ledger, performance, reports, retention, screens, valuation
 from barmill.plans.common import latest_market, stored_bars
-from barmill.runtime import scratch_folder
+from barmill.runtime import materialize, scratch_folder
 from barmill.settings import Retention
 from barmill.sources.tables import ACCOUNTS, HISTORY, HOLDINGS, ORDERS, TRADES, read_table
 from barmill.sources.warehouse import Warehouse, replace
@@ -13,7 +13,8 @@ from barmill.sources.warehouse import Warehouse, replace
 
 def portfolio_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holding on the latest day in whole lots, with cost, profit, days held and advice."""
-    return valuation.portfolio(read_table(spark, data_dir, HOLDINGS), latest_market(spark, data_dir))
+    holdings = read_table(spark, data_dir, HOLDINGS)
+    return valuation.portfolio(holdings, latest_market(spark, data_dir))
 
 
 def symbol_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,13 @@ def account_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.performance(accounts, history)
 
 
+def account_key_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The head of each account's report: the latest day's close and the performance with it."""
+    market = latest_market(spark, data_dir)
+    books = trading.read_books(Warehouse.scratch(spark, data_dir))
+    return books.key_figures(materialize(books.closing_figures(market)), market)
+
+
 def net_value_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's net value, running peak and drawdown by date."""
     accounts, history = read_table(spark, data_dir, ACCOUNTS), read_table(spark, data_dir, HISTORY)

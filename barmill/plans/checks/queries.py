@@ -45,7 +45,7 @@ def sync_range_plan(spark: SparkSession, data_dir: str, target: date = PLAN_TARG
 
 
 def feed_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year, whether the feed's adjusted closes look back-adjusted, by their exact median ratio."""
+    """Per year, whether the feed's closes look back-adjusted, by their exact median ratio."""
     return quality.ratio_medians(read_table(spark, data_dir, FEED))
 
 

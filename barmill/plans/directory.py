@@ -1,6 +1,7 @@
 """Finding the ready-made queries, and their DuckDB statements, by name."""
 
 import inspect
+import pkgutil
 import re
 from collections.abc import Callable
 from importlib import import_module
@@ -8,7 +9,9 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-SUBJECTS = ("loading", "checks", "prices", "screening", "trading", "accounts", "research", "streams")
+from barmill import plans
+
+SUBJECTS = tuple(module.name for module in pkgutil.iter_modules(plans.__path__) if module.ispkg)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -19,7 +19,7 @@ FETCH_RUNS = (date(2025, 6, 20), date(2025, 6, 22), date(2025, 6, 27), date(2025
 
 
 def clean_feed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last usable version of every bar in the raw feed, rounded and under its canonical symbol."""
+    """The last usable version of every bar in the raw feed, rounded, under its canonical symbol."""
     return feed.clean_bars(read_table(spark, data_dir, tables.FEED)).drop("ingest_seq")
 
 

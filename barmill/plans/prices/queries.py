@@ -16,7 +16,8 @@ def back_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_adjusted_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rebuilt table of recent back- and forward-adjusted bars."""
-    return screening.rebuild_adjusted(Warehouse.scratch(spark, data_dir)).adjusted.drop("last_ratio")
+    rebuilt = screening.rebuild_adjusted(Warehouse.scratch(spark, data_dir))
+    return rebuilt.adjusted.drop("last_ratio")
 
 
 def month_end_adjustment_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def market_regime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and board, how many shares rose, fell or stand above their mean, and their turnover."""
+    """Per day and board, how many shares rose, fell or stand above their mean, and the turnover."""
     return market.breadth(stored_bars(spark, data_dir))
 
 

@@ -51,7 +51,8 @@ def fill_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_first_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every order ever placed, whether and when the market would have filled it."""
     bars = stored_bars(spark, data_dir)
-    matched = orders.first_fills(read_table(spark, data_dir, ORDERS), bars, TradingCalendar.of(bars))
+    placed = read_table(spark, data_dir, ORDERS)
+    matched = orders.first_fills(placed, bars, TradingCalendar.of(bars))
     return matched.select(*ORDER_KEY, "outcome", "fill_date", "fill_price")
 
 
@@ -83,7 +84,8 @@ def daily_exit_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_order_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booked outcome of every open order, served in sequence within each account's limits."""
-    outcomes = trading.fill_orders(Warehouse.scratch(spark, data_dir), latest_market(spark, data_dir))
+    warehouse = Warehouse.scratch(spark, data_dir)
+    outcomes = trading.fill_orders(warehouse, latest_market(spark, data_dir))
     return outcomes.drop(*_HOLDING_DETAILS)
 
 
@@ -119,5 +121,6 @@ def _checked_orders(spark: SparkSession, data_dir: str, market: Market) -> DataF
 
 
 def _capacity(spark: SparkSession, data_dir: str, market: Market) -> DataFrame:
-    accounts, holdings = read_table(spark, data_dir, ACCOUNTS), read_table(spark, data_dir, HOLDINGS)
+    accounts = read_table(spark, data_dir, ACCOUNTS)
+    holdings = read_table(spark, data_dir, HOLDINGS)
     return allocation.buying_capacity(accounts, holdings, market)

@@ -65,7 +65,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def latest_bars(parsed: DataFrame) -> DataFrame:
-    """The last valid line of each bar. Without line numbers, files count in order of their names."""
+    """The last valid line of each bar. Without line numbers, files count in name order."""
     arrival = ("line_seq", "file_name", "block", "position")
     latest_first = [f"{name} DESC" for name in arrival if name in parsed.columns]
     winners = top_per_group(parsed.where("verdict = 'ok'"), BAR_KEY, latest_first, 1, "recency")

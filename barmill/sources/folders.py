@@ -20,7 +20,7 @@ class Folder:
         self._system.mkdirs(self._entry())
 
     def names(self) -> list[str]:
-        """The sorted names of the entries, without the hidden ones; none if the folder is absent."""
+        """The sorted names of the visible entries; none if the folder is absent."""
         if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._system.listStatus(self._entry()))

@@ -17,7 +17,9 @@ _EXTREMES = f"""aggregate(days, {struct_of(peak="days[0].total_assets", worst="0
                           (so_far, day) -> {struct_of(peak=_PEAK, worst=_WORST)})"""
 
 
-def track_drawdowns(warehouse: Warehouse, inbox: str, interval: str | None = None) -> StreamingQuery:
+def track_drawdowns(
+    warehouse: Warehouse, inbox: str, interval: str | None = None
+) -> StreamingQuery:
     """Upsert each account's latest value, peak and maximum drawdown as its closing rows arrive.
 
     A late row can change the drawdown of every later date, so the state holds an account's whole

@@ -27,7 +27,9 @@ def follow_feed(warehouse: Warehouse, inbox: str, interval: str | None = None) -
     return publish_batches(stream, warehouse, "feed", writes_for, interval)
 
 
-def follow_csv_files(warehouse: Warehouse, inbox: str, interval: str | None = None) -> StreamingQuery:
+def follow_csv_files(
+    warehouse: Warehouse, inbox: str, interval: str | None = None
+) -> StreamingQuery:
     """Upsert bars and factors from the CSV files that arrive in `inbox`, and log each file."""
 
     def writes_for(text: DataFrame) -> list[Write]:

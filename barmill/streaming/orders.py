@@ -43,15 +43,19 @@ def match_orders(
         waiting, early = warehouse.read(WAITING_ORDERS), warehouse.read(EARLY_BARS)
         orders = waiting.union(batch.where("signal_date IS NOT NULL").select(*waiting.columns))
         bars = early.union(batch.where("tradedate IS NOT NULL").select(*early.columns))
+        known_dates = warehouse.read(MATCHED_DATES)
         dates, seen = materialize_measured(
-            warehouse.read(MATCHED_DATES).union(batch.select("tradedate", "signal_date")).distinct(),
+            known_dates.union(batch.select(*known_dates.columns)).distinct(),
             trading_days="sort_array(collect_set(tradedate))",
             last_signal="max(signal_date)",
         )
         calendar = TradingCalendar(tuple(seen["trading_days"]))
         matched = materialize(first_fills(orders, bars, calendar, strategy))
         events = matched.where("outcome != 'pending'").select(
-            *ORDER_KEY, "outcome", *named(event_date="coalesce(fill_date, expiry_date)"), "fill_price"
+            *ORDER_KEY,
+            "outcome",
+            *named(event_date="coalesce(fill_date, expiry_date)"),
+            "fill_price",
         )
         # Waiting orders have met all bars so far; only orders yet to come can need some of them.
         if seen["last_signal"]:

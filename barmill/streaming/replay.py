@@ -43,7 +43,7 @@ class Replay:
         return inbox
 
     def run(self, start_job: Callable[[], StreamingQuery]) -> None:
-        """Deliver each batch and let the job work it off; it resumes from its checkpoint each time."""
+        """Deliver each batch and start the job, which resumes from its checkpoint every time."""
         for batch in (f"batch={number}" for number in range(self._batches)):
             for staged, inbox in self._routes:
                 if batch in staged.names():

@@ -13,11 +13,13 @@ from tests.builders import LAST_DAY, account, weekdays
 
 DAYS = [day for day in weekdays(215) if day not in (date(2025, 5, 1), date(2025, 6, 24))]
 FEED_DAYS = [*DAYS[-170::9], *(LAST_DAY + timedelta(n) for n in (-3, 0, 1, 3, 4))]
-BOARDS = ("600{}.SH", "688{}.SH", "300{}.SZ", "301{}.SZ", "002{}.SZ", "920{}.BJ", "920{}", "XQ.123{}")
+BUY_DATES = [None, *(LAST_DAY - timedelta(n) for n in (0, 1, 9, 199, 200))]
+BOARDS = "600{}.SH 688{}.SH 300{}.SZ 301{}.SZ 002{}.SZ 920{}.BJ 920{} XQ.123{}".split()
 JUNK_NUMBERS = (
     *("", "N/A", "inf", "NaN", "1e999", "1d", "0x1p3", "1,5", "1.2.3", "--", "5元", "."),
     *("-1", "0", " 7.5 ", "+.5", "3.", "1.25e+01", "1.005", "0.125", "2.675", "2.5"),
 )
+JUNK_DATES = ("2025-02-30", "2025-6-2", "", "2025-06-30T00", "2025")
 HEADERS = {
     "plain.csv": "tradedate,symbol,high,low,open,close,adjclose,volume,amount",
     "a b+c%20.csv": "symbol,remark,close,open,low,high,tradedate",
@@ -89,7 +91,7 @@ def _walk(rng: random.Random, symbol: str, days: list[date], close: int, step: i
         }
         if rng.random() < 0.06:
             column = rng.choice(names.NUMBERS)
-            bar[column] = rng.choice([0, None]) if column in names.NUMBERS[4:] else rng.choice([0, -1])
+            bar[column] = rng.choice([0, None] if column in names.NUMBERS[4:] else [0, -1])
         bars.append(bar)
     return bars
 
@@ -132,7 +134,7 @@ def _csv_lines(rng: random.Random, bars: list[dict]) -> list[dict]:
         if rng.random() < 0.5:
             values[rng.choice(names.NUMBERS)] = rng.choice(JUNK_NUMBERS)
         if rng.random() < 0.1:
-            values["tradedate"] = rng.choice(["2025-02-30", "2025-6-2", "", "2025-06-30T00", "2025"])
+            values["tradedate"] = rng.choice(JUNK_DATES)
         fields = [values[name] for name in header.split(",")]
         quoted = [
             '"' + field.replace('"', '""') + '"' if "," in field or rng.random() < 0.1 else field
@@ -151,7 +153,8 @@ def _legacy(rng: random.Random) -> list[dict]:
         halves = [1.005, 0.125, -0.125, 2.675, -19.955, 2.5, -0.001, 1e17, None]
         stamp = datetime.combine(rng.choice(DAYS), time(rng.choice([0, 15, 23])))
         row = {name: rng.choice(halves) for name in names.NUMBERS}
-        row |= {"symbol": rng.choice(["A", "b ", "", None]), "tradedate": rng.choice([stamp] * 9 + [None])}
+        row["symbol"] = rng.choice(["A", "b ", "", None])
+        row["tradedate"] = rng.choice([stamp] * 9 + [None])
         rows += [row] * rng.randint(1, 2)
     return rows
 
@@ -162,7 +165,8 @@ def _fetched(rng: random.Random, codes: list[str]) -> list[dict]:
         for position, day in enumerate([*DAYS[-75:], date(2025, 6, 30)]):
             # Without forward-adjusted bars on the first run's last day, the next run revisits it.
             for flag in "113" if day == date(2025, 6, 20) else "122":
-                row = dict.fromkeys(("open", "high", "low", "close"), f"{8 + position * 0.0125:.4f}")
+                price = f"{8 + position * 0.0125:.4f}"
+                row = dict.fromkeys(("open", "high", "low", "close"), price)
                 row |= {"volume": "900" if day == LAST_DAY else "200", "amount": "31005000.00"}
                 row["bar_date"] = str(day)
                 if rng.random() < 0.15:
@@ -183,7 +187,7 @@ def _books(rng: random.Random, bars: list[dict]) -> dict[str, list[dict]]:
                 {
                     "account_id": owner,
                     "symbol": rng.choice([bar["symbol"]] * 9 + [f"{bar['symbol']}?"]),
-                    "buy_date": rng.choice([None, *(LAST_DAY - timedelta(n) for n in (0, 1, 9, 199, 200))]),
+                    "buy_date": rng.choice(BUY_DATES),
                     "buy_price": bar["open"],
                     "buy_price_hfq": rng.choice([round(base, 2)] * 4 + [None, 0]),
                     "shares": rng.choice([0, 50, 100, 100, 150, 250, 500]),

@@ -49,7 +49,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         ]
 
     pairs = zip(sorted(actual, key=sort_key), sorted(expected, key=sort_key), strict=True)
-    differing = [(got, want) for got, want in pairs if not all(_same(got[n], want[n]) for n in names)]
+    differing = [
+        (got, want) for got, want in pairs if not all(_same(got[n], want[n]) for n in names)
+    ]
     assert not differing, f"{len(differing)} of {len(expected)} rows differ, first: {differing[0]}"
 
 

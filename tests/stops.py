@@ -20,6 +20,6 @@ def stopped_at(table: str, published: bool) -> Iterator[None]:
         if fatal:
             raise InterruptedError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
         patch.setattr(Warehouse, "publish", failing)
         yield

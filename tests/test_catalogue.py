@@ -27,8 +27,20 @@ BULLISH = {
     "hammer": [FALL, (98, 100, 92, 100)],
     "homing_pigeon": [FALL, (106, 107, 103, 104)],
     "inverted_hammer": [FALL, (95, 103, 95, 97)],
-    "ladder_bottom": [FALL, (104, 105, 96, 97), (99, 100, 92, 93), (93, 97, 91, 91), (95, 101, 94, 100)],
-    "mat_hold": [RISE, (114, 115, 111, 112), (112, 113, 109, 110), (110, 111, 107, 108), (109, 118, 108, 117)],
+    "ladder_bottom": [
+        FALL,
+        (104, 105, 96, 97),
+        (99, 100, 92, 93),
+        (93, 97, 91, 91),
+        (95, 101, 94, 100),
+    ],
+    "mat_hold": [
+        RISE,
+        (114, 115, 111, 112),
+        (112, 113, 109, 110),
+        (110, 111, 107, 108),
+        (109, 118, 108, 117),
+    ],
     "matching_low": [FALL, (105, 106, 99, 100)],
     "morning_doji_star": [FALL, (97, 99, 95, 97), (98, 108, 97, 107)],
     "morning_star": [FALL, (96, 99, 95, 98), (98, 108, 97, 107)],
@@ -108,6 +120,10 @@ def drawn(symbol: str, candles: list[tuple]) -> list[dict]:
     ]
 
 
+def summed_up(names: list[str]) -> tuple[str, int]:
+    return " | ".join(names[:3]) or "none", min(len(names), 5)
+
+
 @pytest.fixture(scope="module")
 def found(spark) -> dict[str, set]:
     """Per drawing, the patterns and directions that end on its last bar."""
@@ -122,7 +138,8 @@ def found(spark) -> dict[str, set]:
 
 def test_all_61_patterns_are_drawn_in_each_of_their_directions():
     assert len(PATTERNS) == 61
-    assert set(DRAWINGS) == {(name, shape.direction) for name in PATTERNS for shape in PATTERNS[name]}
+    directions = {(name, shape.direction) for name in PATTERNS for shape in PATTERNS[name]}
+    assert set(DRAWINGS) == directions
 
 
 @pytest.mark.parametrize("key", DRAWINGS, ids=str)
@@ -144,8 +161,8 @@ def test_readings_sum_up_the_occurrences_and_shapes(spark, awkward_dir):
     for row in readings:
         bulls, bears = ([n for n in PATTERNS if (*row[:2], n, side) in seen] for side in (1, -1))
         bulls += [name for name, flag in shapes[row[:2]].items() if flag is True]
-        assert (row.bull_text, row.bull_score) == (" | ".join(bulls[:3]) or "none", min(len(bulls), 5))
-        assert (row.bear_text, row.bear_score) == (" | ".join(bears[:3]) or "none", min(len(bears), 5))
+        assert (row.bull_text, row.bull_score) == summed_up(bulls)
+        assert (row.bear_text, row.bear_score) == summed_up(bears)
 
 
 def test_the_catalogue_can_feed_the_pick_texts(spark, awkward_dir):

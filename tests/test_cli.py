@@ -3,7 +3,7 @@
 import pytest
 
 from barmill import cli
-from barmill.sources.tables import DRAWDOWNS, HISTORY, read_table
+from barmill.sources.tables import ACCOUNTS, DRAWDOWNS, HISTORY, read_table
 from barmill.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_statement
 
@@ -14,21 +14,23 @@ def shared_session(spark, monkeypatch):
 
 
 def test_a_query_is_written_to_a_new_folder(spark, tiny_dir, tmp_path):
-    assert cli.main(["query", "market_regime", "--data", tiny_dir, "--output", f"{tmp_path}/out"]) == 0
+    folders = ["--data", tiny_dir, "--output", f"{tmp_path}/out"]
+    assert cli.main(["query", "market_regime", *folders]) == 0
     assert_matches_statement(spark.read.parquet(f"{tmp_path}/out"), "market_regime", tiny_dir)
 
 
 def test_a_settings_file_changes_the_run(spark, awkward_dir, tmp_path):
     (tmp_path / "settings.toml").write_text("[fetched_breakout]\ntop_n = 1\n")
     folders = ["--source", awkward_dir, "--warehouse", str(tmp_path)]
-    cli.main(["breakout", *folders, "--on", "2025-06-27", "--settings", f"{tmp_path}/settings.toml"])
+    settings = ["--settings", f"{tmp_path}/settings.toml"]
+    cli.main(["breakout", *folders, *settings, "--on", "2025-06-27"])
     assert Warehouse(spark, str(tmp_path)).read("breakout_reports/2025-06-27").count() == 1
 
 
 def test_a_misspelled_setting_is_refused(tmp_path, capsys):
     (tmp_path / "settings.toml").write_text("[strategy]\ntopn = 1\n")
     with pytest.raises(SystemExit):
-        cli.main(["daily", "--source", "a", "--warehouse", "b", "--settings", f"{tmp_path}/settings.toml"])
+        cli.main(["daily", "--source=a", "--warehouse=b", f"--settings={tmp_path}/settings.toml"])
     assert "topn" in capsys.readouterr().err
 
 
@@ -36,6 +38,13 @@ def test_the_daily_run_fails_without_bars(empty_dir, tmp_path):
     assert cli.main(["daily", "--source", empty_dir, "--warehouse", str(tmp_path)]) == 1
 
 
+def test_accounts_are_opened_once(spark, empty_dir, tmp_path):
+    for accounts in (["1", "2"], ["2", "3", "3"]):
+        cli.main(["open", *accounts, "--source", empty_dir, "--warehouse", str(tmp_path)])
+    opened = Warehouse(spark, str(tmp_path)).read(ACCOUNTS).select("account_id", "available_cash")
+    assert sorted(opened.collect()) == [(1, 100_000), (2, 100_000), (3, 100_000)]
+
+
 def test_a_stream_works_off_its_inbox(spark, tiny_dir, tmp_path):
     read_table(spark, tiny_dir, HISTORY).write.parquet(f"{tmp_path}/inbox")
     folders = ["--source", tiny_dir, "--warehouse", str(tmp_path), "--inbox", f"{tmp_path}/inbox"]

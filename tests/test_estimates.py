@@ -31,12 +31,15 @@ def test_signal_weights_equal_a_direct_least_squares_fit(spark, folder, request)
     gain = examples.pop("gain")
     weights, (residual,), _, _ = np.linalg.lstsq(examples, gain)
     fit = {"n_examples": len(gain), "r_squared": 1 - residual / (len(gain) * gain.var(ddof=0))}
-    expected = [{"term": term, "weight": w, **fit} for term, w in zip(examples, weights, strict=True)]
+    terms = zip(examples.columns, weights, strict=True)
+    expected = [{"term": term, "weight": weight, **fit} for term, weight in terms]
     assert_same_rows(rows_of(research.learn_signal_weights(spark, data_dir)), expected)
 
 
 def test_a_fit_that_is_not_unique_has_no_weights(spark):
-    examples = spark.range(50).selectExpr("id / 7 AS a", "1 - id / 21 AS b", "0.1D AS flat", "sin(id) AS y")
+    examples = spark.range(50).selectExpr(
+        "id / 7 AS a", "1 - id / 21 AS b", "0.1D AS flat", "sin(id) AS y"
+    )
     assert least_squares(examples, ["a", "b"], "y").weights is None
     assert least_squares(examples, ["a", "flat"], "y").weights is None
     assert least_squares(examples.limit(1), ["a"], "y").weights is None
@@ -57,12 +60,17 @@ def test_fill_probabilities_rank_and_match_held_out_orders(spark, sample_dir):
 
 def test_fill_probabilities_ignore_the_status_of_scored_orders(spark):
     rng, limits = random.Random(4), (9.95, 9.5)
-    past = [
-        order(n, "A", limits[n % 2], 60, signal_close=10.0, status=1 + (rng.random() < 0.1 + n % 2 * 0.8))
-        for n in range(400)
-    ]
+
+    def status(n: int) -> int:
+        """Nine in ten near limits fill, and one in ten far ones."""
+        return 2 if rng.random() < (0.1, 0.9)[n % 2] else 1
+
+    past = [order(n, "A", limits[n % 2], 60, signal_close=10, status=status(n)) for n in range(400)]
     recent = [order(n, "A", limits[n % 2], signal_close=10.0, status=n % 3) for n in range(6)]
-    odd = [order(9, "A", 1e12, signal_close=0.01, atr_pct=-1e300), order(10, "A", 0, signal_close=0)]
+    odd = [
+        order(9, "A", 1e12, signal_close=0.01, atr_pct=-1e300),
+        order(10, "A", 0, signal_close=0),
+    ]
     scored = models.fill_probabilities(frame(spark, ORDERS, past + recent + odd), date(2025, 6, 1))
     chance = {row.account_id: row.fill_probability for row in scored.collect()}
     assert chance[0] == chance[2] == chance[4] == pytest.approx(0.9, abs=0.05)
@@ -99,7 +107,8 @@ def test_range_examples_and_baseline_on_odd_bars(spark, awkward_dir):
 def test_a_range_forecast_does_not_see_its_own_bar_or_later_ones(spark, awkward_dir):
     bars, changed_from = read_table(spark, awkward_dir, BARS), "DATE'2025-06-02'"
     wider = bars.selectExpr(
-        "* EXCEPT (high)", f"IF(tradedate >= {changed_from} AND high >= close, high + 5, high) AS high"
+        "* EXCEPT (high)",
+        f"IF(tradedate >= {changed_from} AND high >= close, high + 5, high) AS high",
     )
     forecasts = (
         models.range_forecasts(rows, research.RANGE_MODEL_CUTOFF)
@@ -127,7 +136,8 @@ def test_feed_profile_of_a_large_feed_is_close_and_ignores_repeats(spark):
         "make_timestamp_ntz(2025, 6, 2 + id % 3, 15, 0, 0) AS bar_time",
     )
     once = quality.feed_profile(feed).where("period_label = 'all'").first()
-    twice = quality.feed_profile(feed.union(feed).repartition(3)).where("period_label = 'all'").first()
+    repeated = feed.union(feed).repartition(3)
+    twice = quality.feed_profile(repeated).where("period_label = 'all'").first()
     assert once[2:] == twice[2:] == pytest.approx((50_000, 150_000), rel=0.05)
 
 

@@ -47,7 +47,8 @@ def test_lots_round_to_the_even_multiple(evaluate):
 
 
 def test_numbers_are_decimal_or_exponent_notation(evaluate):
-    assert evaluate(parsing.number, [" 7.5 ", "+.5", "3.", "-1", "1.25e+01"]) == [7.5, 0.5, 3, -1, 12.5]
+    numbers = {" 7.5 ": 7.5, "+.5": 0.5, "3.": 3, "-1": -1, "1.25e+01": 12.5}
+    assert evaluate(parsing.number, numbers) == list(numbers.values())
     # Made-up junk, much of which a plain cast would accept
     junk = ["", "inf", "NaN", "1e999", "1d", "2f", "0x1p3", "1,5", "1\n", ".", "١"]
     assert evaluate(parsing.number, junk) == [None] * len(junk)

@@ -28,13 +28,15 @@ def decades() -> list[dict]:
 
 
 def test_full_history_macd_equals_the_recursion_over_decades(spark, decades):
-    found = indicators.full_history_macd(frame(spark, BARS, decades)).orderBy("tradedate").toPandas()
+    bars = frame(spark, BARS, decades)
+    found = indicators.full_history_macd(bars).orderBy("tradedate").toPandas()
     expected = recursive_macd(pd.Series([row["close"] for row in decades]))
     pd.testing.assert_frame_equal(found[expected.columns], expected, rtol=1e-11, atol=1e-10)
 
 
 def test_trailing_macd_equals_a_fresh_recursion_per_bar(spark, decades):
-    found = {row.tradedate: row for row in indicators.trailing_macd(frame(spark, BARS, decades)).collect()}
+    bars = frame(spark, BARS, decades)
+    found = {row.tradedate: row for row in indicators.trailing_macd(bars).collect()}
     prices = pd.Series({row["tradedate"]: row["close"] for row in decades})
     for day in prices.index[2::37]:
         own = recursive_macd(prices[day - timedelta(60) : day])

@@ -29,7 +29,8 @@ def lopsided() -> pd.DataFrame:
 
 def test_numbering_across_slices_equals_one_sort(spark, lopsided):
     with session_settings(spark, MANY_SLICES):
-        rows = ranking.numbered(spark.createDataFrame(lopsided), ["team"], ["score DESC", "id"], "n")
+        order = ["score DESC", "id"]
+        rows = ranking.numbered(spark.createDataFrame(lopsided), ["team"], order, "n")
         found = {row.id: row.n for row in rows.collect()}
     in_order = lopsided.sort_values(["score", "id"], ascending=[False, True])
     assert found == (in_order.groupby("team").cumcount() + 1).to_dict()
@@ -67,6 +68,6 @@ def test_merges_of_keyed_tables(spark):
 
 
 def test_the_winning_version_keeps_its_nulls(spark):
-    versions = spark.sql("SELECT * FROM VALUES (1, 5, 9.0D), (1, 7, NULL), (1, 7, NULL) t(id, seq, x)")
+    versions = spark.sql("VALUES (1, 5, 9.0D), (1, 7, NULL), (1, 7, NULL) AS t(id, seq, x)")
     assert keyed.keep_last(versions, ["id"], "seq").collect() == [(1, 7, None)]
     assert keyed.keep_first(versions, ["id"], "seq").collect() == [(1, 5, 9.0)]

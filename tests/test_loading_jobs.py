@@ -63,7 +63,7 @@ def test_a_median_ratio_below_one_is_reported(spark, tmp_path, caplog, adjusted,
     seed = write_tables(
         tmp_path,
         trade_calendar=[{"cal_date": LAST_DAY}],
-        feature_bars=[delivery(n, LAST_DAY, 10.0, adjclose=value) for n, value in enumerate(adjusted)],
+        feature_bars=[delivery(price, LAST_DAY, 10.0, adjclose=price) for price in adjusted],
     )
     sync.sync_full_history(Warehouse.scratch(spark, seed), LAST_DAY)
     assert ("below 1 in [2025]" in caplog.text) == warned
@@ -90,7 +90,8 @@ def test_plain_csv_files_load_by_their_own_headers_even_when_split(spark, tmp_pa
     warehouse = Warehouse.scratch(spark)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
         sync.load_csv_folder(warehouse, str(tmp_path))
-    stored = warehouse.read(BARS).orderBy("tradedate").select("close", "adjclose", "volume", "file_name")
+    in_order = warehouse.read(BARS).orderBy("tradedate")
+    stored = in_order.select("close", "adjclose", "volume", "file_name")
     assert stored.collect() == [(199, 199, 0, "a.csv"), (7.5, 7.5, 0, "b.csv")]
     assert "'missing_column': 1" in caplog.text and "'bad_price': 1" in caplog.text
 
@@ -106,7 +107,8 @@ def test_migration_sets_aside_key_breakers_and_runs_once(spark, tmp_path):
     def old(symbol, hour, close):
         return {"symbol": symbol, "tradedate": datetime(2023, 5, 4, hour), "close": close}
 
-    rows = [old("A", 0, 1.001), old("A", 23, 1.004), old("B", 0, 1.0), old("B", 9, None), old(None, 0, 1)]
+    agreeing = [old("A", 0, 1.001), old("A", 23, 1.004)]
+    rows = [*agreeing, old("B", 0, 1.0), old("B", 9, None), old(None, 0, 1)]
     pq.write_table(arrow_table(LEGACY_BARS, rows), tmp_path / f"{BARS}.parquet")
     warehouse = Warehouse.scratch(spark, str(tmp_path))
     assert bar_store.migrate(warehouse)
@@ -117,7 +119,8 @@ def test_migration_sets_aside_key_breakers_and_runs_once(spark, tmp_path):
 
 
 def test_a_current_store_is_not_migrated(spark, tmp_path):
-    warehouse = Warehouse.scratch(spark, write_tables(tmp_path, stock_prices=[bar("A", LAST_DAY, 1)]))
+    seed = write_tables(tmp_path, stock_prices=[bar("A", LAST_DAY, 1)])
+    warehouse = Warehouse.scratch(spark, seed)
     assert not bar_store.migrate(warehouse)
     assert not warehouse.has(BARS)
 

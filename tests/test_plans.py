@@ -69,10 +69,11 @@ def test_short_lists_are_cut_before_the_shuffle(spark, tiny_dir, plan_of, name):
 
 def test_only_counted_small_deliveries_are_broadcast(spark, plan_of):
     stored, incoming = spark.range(10), spark.range(5)
-    small = keyed.upsert(stored, keyed.sized(incoming, keyed.BROADCAST_ROWS), ["id"])
-    large = keyed.upsert(stored, keyed.sized(incoming, keyed.BROADCAST_ROWS + 1), ["id"])
+    small = keyed.upsert(stored, incoming, ["id"], keyed.BROADCAST_ROWS)
+    large = keyed.upsert(stored, incoming, ["id"], keyed.BROADCAST_ROWS + 1)
+    uncounted = keyed.upsert(stored, incoming, ["id"])
     assert "BroadcastHashJoin" in plan_of(small)
-    assert "Broadcast" not in plan_of(large)
+    assert "Broadcast" not in plan_of(large) + plan_of(uncounted)
 
 
 @pytest.fixture(scope="module")

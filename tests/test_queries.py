@@ -20,7 +20,8 @@ def results(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[dic
     def run(name: str, data_dir: str) -> list[dict]:
         return rows_of(QUERIES[name](spark, data_dir))
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["folder"]): pool.submit(

@@ -54,7 +54,9 @@ def test_csv_files_count_once_even_if_their_chunks_arrive_apart(spark, awkward_d
     replay = Replay(spark)
     lines = read_table(spark, awkward_dir, tables.CSV_LINES)
     inbox = replay.csv_inbox(lines, replay.by_hash("line_seq"))
-    run_with_crashes(replay, BARS, lambda: bars.follow_csv_files(Warehouse(spark, str(tmp_path)), inbox))
+    run_with_crashes(
+        replay, BARS, lambda: bars.follow_csv_files(Warehouse(spark, str(tmp_path)), inbox)
+    )
     log = bars.load_log(Warehouse(spark, str(tmp_path)))
     assert_matches_statement(log, "stream_csv_files", awkward_dir)
 
@@ -73,7 +75,8 @@ def test_orders_match_once_whichever_stream_is_ahead(spark, awkward_dir, reopen,
     )
     events, waiting = reopen().read(tables.ORDER_EVENTS), reopen().read(tables.WAITING_ORDERS)
     assert_matches_statement(events, "stream_match_orders", awkward_dir)
-    assert events.count() + waiting.count() == reopen().read(tables.ORDERS).where("status = 0").count()
+    placed = reopen().read(tables.ORDERS).where("status = 0")
+    assert events.count() + waiting.count() == placed.count()
 
 
 @pytest.mark.parametrize(
@@ -94,7 +97,8 @@ def test_late_closing_rows_correct_the_drawdown(spark, awkward_dir, reopen):
     replay = Replay(spark)
     inbox = replay.parquet_inbox(reopen().read(tables.HISTORY), "2 - month(nav_date) % 3")
     run_with_crashes(replay, tables.DRAWDOWNS, lambda: accounts.track_drawdowns(reopen(), inbox))
-    assert_matches_statement(reopen().read(tables.DRAWDOWNS), "stream_account_drawdown", awkward_dir)
+    drawdowns = reopen().read(tables.DRAWDOWNS)
+    assert_matches_statement(drawdowns, "stream_account_drawdown", awkward_dir)
 
 
 def test_with_an_interval_a_job_keeps_watching(spark, tmp_path: Path):

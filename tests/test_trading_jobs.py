@@ -13,7 +13,16 @@ from barmill.jobs import daily, report, screening, trading
 from barmill.operators.market import Market
 from barmill.plans.common import RUN_TIME
 from barmill.settings import Retention
-from barmill.sources.tables import ACCOUNTS, BARS, FEED, HISTORY, HOLDINGS, ORDERS, TRADES, read_table
+from barmill.sources.tables import (
+    ACCOUNTS,
+    BARS,
+    FEED,
+    HISTORY,
+    HOLDINGS,
+    ORDERS,
+    TRADES,
+    read_table,
+)
 from barmill.sources.warehouse import Warehouse
 from tests import awkward_market
 from tests.builders import LAST_DAY, account, arrow_table, bar, holding, order, series, write_tables
@@ -45,7 +54,7 @@ def small_books(spark, tmp_path) -> Warehouse:
 def test_a_trading_day_worked_out_by_hand(small_books):
     market = Market.latest(small_books.read(BARS))
     trading.run_trading_day(small_books, market, screening.find_signals(market))
-    # 1,000 shares sell for 9,000 less a fee of 9. Half of a 20,000 budget buys 400 shares for 8,004.
+    # 1,000 shares sell for 9,000 less a fee of 9. Half a budget of 20,000 buys 400 for 8,004.
     cash, assets = 90_987, 90_987 + 400 * 21
     assert contents(small_books, *BOOKS) == {
         ACCOUNTS: {(1, 100_000, assets, cash, LAST_DAY): 1},
@@ -67,7 +76,8 @@ def test_single_steps_book_nothing_twice(small_books):
 
     def run_steps():
         steps = (trading.sell, trading.fill_orders, trading.close_accounts)
-        return [step(small_books, market).collect() for step in steps], contents(small_books, *BOOKS)
+        results = [step(small_books, market).collect() for step in steps]
+        return results, contents(small_books, *BOOKS)
 
     first = run_steps()
     assert run_steps() == first
@@ -120,7 +130,8 @@ def test_the_daily_run_chooses_its_source(spark, tmp_path, situation):
         tables[FEED] = []
     else:
         tables[BARS].append(bar("OLD", date(1990, 1, 1), 1.0))
-    expected_from, source = (write_tables(tmp_path / name, **tables) for name in ("plain", "source"))
+    expected_from = write_tables(tmp_path / "plain", **tables)
+    source = write_tables(tmp_path / "source", **tables)
     if situation == "broken feed":
         Path(source, f"{FEED}.parquet").write_text("made-up bytes that are no Parquet file")
     summary = daily.run_daily(spark, source, f"{tmp_path}/warehouse", RUN_TIME)
@@ -142,7 +153,8 @@ def test_replayed_days_keep_cash_ledger_and_history_in_step(spark, tmp_path):
     assert sorted(row.nav_date for row in warehouse.read(HISTORY).collect()) == traded
     trades = warehouse.read(TRADES).collect()
     flows = sum(t.shares * t.price * (1 if t.trade_type else -1) - t.fee for t in trades)
-    assert trades and warehouse.read(ACCOUNTS).first().available_cash == pytest.approx(100_000 + flows)
+    assert trades
+    assert warehouse.read(ACCOUNTS).first().available_cash == pytest.approx(100_000 + flows)
 
 
 def test_a_second_report_replaces_the_first(small_books):

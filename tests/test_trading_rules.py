@@ -38,7 +38,8 @@ def test_price_check_at_its_edges(spark):
         order(8, "A", 5.1, days_ago=0),
     ]
     holdings = frame(spark, HOLDINGS, [holding(6, "A", 5.0)])
-    checked = orders.price_check(frame(spark, ORDERS, open_orders), holdings, flat_market(spark, {"A": 5.1}))
+    market = flat_market(spark, {"A": 5.1})
+    checked = orders.price_check(frame(spark, ORDERS, open_orders), holdings, market)
     assert {row.account_id: row.verdict for row in checked.collect()} == {
         1: "touch",
         2: "expired",
@@ -95,7 +96,8 @@ def test_the_index_s_trend_limits_the_position(spark, latest, follow, ratio):
     bars = frame(spark, BARS, series("000001.SH", [151.0] * 15 + [latest] * 5))
     market = Market.latest(bars, Strategy(follow_market_regime=follow))
     accounts, holdings = frame(spark, ACCOUNTS, [account(1)]), frame(spark, HOLDINGS, [])
-    assert allocation.buying_capacity(accounts, holdings, market).first().capacity == 100_000 * ratio
+    capacity = allocation.buying_capacity(accounts, holdings, market)
+    assert capacity.first().capacity == 100_000 * ratio
 
 
 def test_stop_and_holding_limit_at_their_edges(spark):
