@@ -10,20 +10,37 @@ MEAN_BARS = 20
 RANGE_BARS = 14
 VOLUME_BARS = 5
 
-MEAN: Indicator = (
-    {"ma20": over_bars("avg(close)", MEAN_BARS), "prev_close": earlier("close")},
-)
+_SUM = {"bar_no": BAR_NUMBER, "close_sum": over_bars("sum(close)", MEAN_BARS)}
+_VARIANCE = {"bar_no": BAR_NUMBER, "variance": over_bars("var_samp(close)", MEAN_BARS)}
+_N = f"least(bar_no, {MEAN_BARS})"
+
+MEAN: Indicator = ({**_SUM, "prev_close": earlier("close")}, {"ma20": f"close_sum / {_N}"})
+
+DEVIATION: Indicator = (_VARIANCE, {"std20": "sqrt(variance)"})
 
-# n*(n-1) times the variance of n whole numbers is whole. Rounding that product removes the noise
-# of the running computation, so that equal variances compare equal.
-_PAIRS = f"(least(bar_no, {MEAN_BARS}) * (least(bar_no, {MEAN_BARS}) - 1))"
-DEVIATION: Indicator = (
-    {"bar_no": BAR_NUMBER, "variance": over_bars("var_samp(close)", MEAN_BARS)},
-    {"std20": f"sqrt(try_divide(rint(variance * {_PAIRS}), {_PAIRS}))"},
+# Equal deviations must never count as a rise, so the test is done in whole numbers. In a full
+# frame, the deviation rises if the new close lies further from the mean of the other closes than
+# the dropped one did. While the frame still grows, n*(n-1) times the variance is a whole number.
+_OTHERS = "(close_sum - close)"
+_DEVIATION_ROSE = f"""IF(bar_no > {MEAN_BARS},
+    abs({MEAN_BARS - 1} * close - {_OTHERS}) > abs({MEAN_BARS - 1} * dropped - {_OTHERS}),
+    bar_no > 2 AND pow(bar_no * close - close_sum, 2) > rint(variance * bar_no * (bar_no - 1)))"""
+
+# Whether the mean, and the deviation, rose strictly on both this bar and the one before
+TREND: Indicator = (
+    {**_SUM, **_VARIANCE, "dropped": earlier("close", MEAN_BARS)},
+    {
+        "mean_rose": "close > coalesce(dropped, close_sum / bar_no)",
+        "deviation_rose": _DEVIATION_ROSE,
+    },
+    {
+        "mean_rising": f"mean_rose AND {earlier('mean_rose')}",
+        "bands_widening": f"deviation_rose AND {earlier('deviation_rose')}",
+    },
 )
 
 ATR: Indicator = (
-    {"prev_close": earlier("close")},
+    {"bar_no": BAR_NUMBER, "prev_close": earlier("close")},
     {
         "true_range": """greatest(high - low,
                                   abs(high - coalesce(prev_close, close)),
@@ -31,7 +48,7 @@ ATR: Indicator = (
     },
     {
         "range_sum": over_bars("sum(true_range)", RANGE_BARS),
-        "range_bars": over_bars("count(*)", RANGE_BARS),
+        "range_bars": f"least(bar_no, {RANGE_BARS})",
     },
     {"atr14": "range_sum / range_bars"},
 )
@@ -56,13 +73,3 @@ RELATIVE_VOLUME: Indicator = (
 
 # Where the close lies between the lower band (0) and the upper band (1).
 BAND_POSITION = "IF(std20 > 0, (close - ma20 + 2 * std20) / (4 * std20), 0)"
-
-
-def rose_twice(column: str) -> Indicator:
-    """`<column>_rising`: another indicator's column rose strictly on the last two bars."""
-    return (
-        {},
-        {},
-        {f"{column}_1": earlier(column), f"{column}_2": earlier(column, 2)},
-        {f"{column}_rising": f"{column} > {column}_1 AND {column}_1 > {column}_2"},
-    )

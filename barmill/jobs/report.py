@@ -1,6 +1,7 @@
 """Written reports: every account's daily report, and the ledger as daily statements."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barmill.jobs.trading import read_books
 from barmill.operators import reports, valuation
@@ -49,7 +50,9 @@ def write_statements(trades: DataFrame, folder: str) -> DataFrame:
     order = ["trade_date", "account_id", "trade_type", "symbol"]
     # An explicit number keeps the many small statements from being coalesced into one writer.
     writers = int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = trades.repartitionByRange(writers, *order, "price").sortWithinPartitions(*order)
+    # The last key lets even very many copies of one trade spread over several writers.
+    spread = trades.repartitionByRange(writers, *order, F.spark_partition_id())
+    ordered = spread.sortWithinPartitions(*order)
     reports.statement_lines(ordered).write.partitionBy("trade_date").csv(
         folder, header=True, ignoreLeadingWhiteSpace=False
     )

@@ -6,8 +6,7 @@ from barmill.codes import Side, Status
 from barmill.functions import macd
 from barmill.functions.exact import cents, times
 from barmill.functions.formulas import derive, named, struct_of
-from barmill.functions.indicators import MEAN_BARS, RELATIVE_VOLUME
-from barmill.functions.series import over_bars
+from barmill.functions.indicators import MEAN, MEAN_BARS, RELATIVE_VOLUME
 from barmill.functions.trading import chase_ceiling, fill_kind, fill_price
 from barmill.operators.calendar import TradingCalendar
 from barmill.operators.indicators import with_indicators
@@ -65,10 +64,7 @@ def confirmations(market: Market) -> DataFrame:
     """Per symbol with a bar today: "confirmed", or the first quality check that it fails."""
     strategy = market.strategy
     days = strategy.confirm_lookback_days
-    close_sum = {"close_sum": over_bars("sum(close)", MEAN_BARS)}
-    tape = with_indicators(
-        market.forward_bars(days), RELATIVE_VOLUME, macd.trailing(days), (close_sum,)
-    )
+    tape = with_indicators(market.forward_bars(days), MEAN, RELATIVE_VOLUME, macd.trailing(days))
     usual_volume = times("prior_shares", strategy.confirm_volume_share)
     confirmation = f"""CASE
         WHEN n_bars < {MEAN_BARS} THEN 'short_history'

@@ -13,7 +13,7 @@ from barmill.functions.indicators import (
     MEAN_BARS,
     MOMENTUM,
     RELATIVE_VOLUME,
-    rose_twice,
+    TREND,
 )
 from barmill.functions.series import Indicator
 from barmill.functions.symbols import on_growth_board
@@ -31,19 +31,11 @@ BEST_FIRST = ["total_score DESC", "symbol"]
 ATR_PCT = "rint(range_sum * 10000 / (range_bars * close)) / 10000"
 STRENGTH = round_even(f"100 * macd / close + volume_ratio + {BAND_POSITION}", 2)
 
-_SQUEEZE_INDICATORS = (
-    MEAN,
-    DEVIATION,
-    ATR,
-    MOMENTUM,
-    RELATIVE_VOLUME,
-    rose_twice("ma20"),
-    rose_twice("std20"),
-)
+_SQUEEZE_INDICATORS = (MEAN, DEVIATION, TREND, ATR, MOMENTUM, RELATIVE_VOLUME)
 _CONDITIONS = {
     "vol_ok": "volume > prior_volume",
-    "ma_ok": "ma20_rising",
-    "band_ok": "std20_rising",
+    "ma_ok": "mean_rising",
+    "band_ok": "bands_widening",
     "close_ok": "close > 0",
 }
 _IS_CANDIDATE = all_of([*_CONDITIONS.values(), "volume > 0"])
@@ -135,9 +127,7 @@ def pick_streaks(
 def funnel(closes: DataFrame) -> DataFrame:
     """Per date, how many bars (closes in cents, and volumes) pass each condition on its own."""
     passing = {name: f"count_if({condition})" for name, condition in _CONDITIONS.items()}
-    tape = with_indicators(
-        closes, MEAN, DEVIATION, RELATIVE_VOLUME, rose_twice("ma20"), rose_twice("std20")
-    )
+    tape = with_indicators(closes, TREND, RELATIVE_VOLUME)
     return tape.groupBy("tradedate").agg(
         *named(n_bars="count(*)", vol_null="count_if(volume IS NULL)", **passing)
     )

@@ -52,9 +52,10 @@ def test_prices_that_became_constant_give_exactly_zero(spark):
     assert indicators.bands(bars).where(today).first()[2:] == (10.1, 0, 10.1, 10.1, 0, 0)
 
 
-def test_a_repeating_cycle_never_counts_as_a_rise(spark):
+@pytest.mark.parametrize("highest_cents", [99_999, 10**12])
+def test_a_repeating_cycle_never_counts_as_a_rise(spark, highest_cents):
     rng = random.Random(5)
-    cycle = [rng.randint(100, 99_999) / 100 for _ in range(20)]
+    cycle = [rng.randint(100, highest_cents) / 100 for _ in range(20)]
     closes = adjust.adjusted_closes(frame(spark, BARS, series("A", cycle * 5)))
     settled = screens.funnel(closes).orderBy("tradedate").collect()[20:]
     assert {(row.ma_ok, row.band_ok) for row in settled} == {(0, 0)}
