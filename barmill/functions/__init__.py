@@ -1,5 +1,7 @@
 """Row and window formulas, written as Spark SQL expressions.
 
 Each function takes column names or expressions and returns an expression, ready for `selectExpr`,
-`where`, `F.expr` or the helpers in `formulas`. All of them run inside the JVM.
+`where`, `F.expr` or the helpers in `formulas`. All of them run inside the JVM. They are text
+because Spark parses a whole formula in one call, whereas every operator of a `Column` costs several
+calls from Python, which adds up to seconds for a screen.
 """

@@ -170,13 +170,12 @@ def _with_entry(signals: DataFrame, strategy: Strategy) -> DataFrame:
     """Add the `entry` bar, its `entry_price` and that price back-adjusted, the `base`."""
 
     def kind(bar: str) -> str:
-        return fill_kind("limit", "ceiling", f"{bar}.raw_open", f"{bar}.raw_low")
+        return fill_kind("limit_price", "ceiling", f"{bar}.raw_open", f"{bar}.raw_low")
 
-    limited = derive(signals, limit=limit_price("raw_close", "alpha", strategy))
+    limited = derive(signals, limit_price=limit_price("raw_close", "alpha", strategy))
     entered = derive(limited, entry=f"get(filter(valid_bars, bar -> {kind('bar')} IS NOT NULL), 0)")
-    priced = derive(entered, entry_price=fill_price(kind("entry"), "limit", "entry.raw_open"))
     return derive(
-        priced,
+        derive(entered, entry_price=fill_price(kind("entry"), "limit_price", "entry.raw_open")),
         base="rint(entry_price * entry.ratio_num / entry.ratio_den)",
         path="filter(path, bar -> bar.tradedate > entry.tradedate)",
     )
@@ -187,28 +186,29 @@ def _with_exits(entries: DataFrame, grid: Grid, strategy: Strategy) -> DataFrame
 
     The path is searched once per value of a setting; a combination exits at the earliest find.
     """
-    trend_bits = Reason.BELOW_MA20 + Reason.BELOW_MID_BAND
-
-    def bits(bar: str) -> dict[str, str]:
-        """The exit bits on a bar that each setting governs."""
-        stop = stop_pct("atr_pct", "beta", strategy)
-        days_held = f"datediff({bar}.tradedate, entry.tradedate)"
-        chart = f"{bar}.chart_reason"
-        return {
-            "beta": stop_bit(profit_pct(f"{bar}.close", "base"), stop),
-            "max_hold_days": age_bit(days_held, "max_hold_days"),
-            "extra_exits": f"IF(extra_exits, {chart}, {chart} & {trend_bits})",
-        }
-
+    rules = _exit_bits("bar", strategy)
     finds = {}
-    for name, reason in bits("bar").items():
-        position = f"array_position(transform(path, bar -> {reason} > 0) || array(true), true)"
-        find = struct_of(**{name: name, f"{name}_at": position})
-        finds[f"{name}_finds"] = f"transform({grid.values(name)}, {name} -> {find})"
+    for setting, bits in rules.items():
+        # The appended hit lies beyond the path, where it stands for "never".
+        position = f"array_position(transform(path, bar -> {bits} > 0) || array(true), true)"
+        find = f"struct({setting} AS {setting}, {position} AS {setting}_at)"
+        finds[f"{setting}_finds"] = f"transform({grid.values(setting)}, {setting} -> {find})"
     combined = derive(entries, **finds)
     for column in finds:
         combined = combined.selectExpr("*", f"inline_outer({column})")
-    earliest = f"least({', '.join(f'{name}_at' for name in bits('bar'))})"
+
+    earliest = f"least({', '.join(f'{setting}_at' for setting in rules)})"
     exited = derive(combined, exit=f"try_element_at(path, int({earliest}))")
-    all_bits = " + ".join(bits("exit").values())
-    return derive(exited, exit_reason=f"IF(exit IS NULL, NULL, {all_bits})")
+    reason = " + ".join(_exit_bits("exit", strategy).values())
+    return derive(exited, exit_reason=f"IF(exit IS NULL, NULL, {reason})")
+
+
+def _exit_bits(bar: str, strategy: Strategy) -> dict[str, str]:
+    """Per exit setting, SQL for the bits that it governs on a bar of a trade's path."""
+    chart = f"{bar}.chart_reason"
+    trend_bits = Reason.BELOW_MA20 + Reason.BELOW_MID_BAND
+    return {
+        "beta": stop_bit(profit_pct(f"{bar}.close", "base"), stop_pct("atr_pct", "beta", strategy)),
+        "max_hold_days": age_bit(f"datediff({bar}.tradedate, entry.tradedate)", "max_hold_days"),
+        "extra_exits": f"IF(extra_exits, {chart}, {chart} & {trend_bits})",
+    }

@@ -9,7 +9,6 @@ from barmill.functions.formulas import derive, named
 from barmill.functions.indicators import MEAN, MEAN_BARS
 from barmill.functions.series import Indicator, over_earlier_days
 from barmill.functions.trading import age_bit, profit_pct, stop_bit, stop_pct
-from barmill.operators.adjust import adjusted_closes
 from barmill.operators.indicators import with_indicators
 from barmill.operators.keyed import lookup
 from barmill.operators.market import Market
@@ -89,9 +88,9 @@ def sales(holdings: DataFrame, sellers: DataFrame, market: Market) -> DataFrame:
     )
 
 
-def first_stops(holdings: DataFrame, bars: DataFrame, strategy: Strategy = Strategy()) -> DataFrame:
-    """Per holding, the earliest of the bars after its purchase that closes at or below its stop."""
-    series = adjusted_closes(bars).groupBy("symbol").agg(
+def first_stops(holdings: DataFrame, closes: DataFrame, strategy: Strategy) -> DataFrame:
+    """Per holding, the earliest of some `adjusted_closes` after its purchase that hits its stop."""
+    series = closes.groupBy("symbol").agg(
         *named(lowest="min(close)", closes="sort_array(collect_list(struct(tradedate, close)))")
     )
     guarded = derive(

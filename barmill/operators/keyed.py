@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from barmill.functions.formulas import derive, named
 
-BROADCAST_ROWS = 250_000
+BROADCAST_ROWS = 100_000
 
 
 def keep_last(rows: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:

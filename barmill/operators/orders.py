@@ -37,7 +37,7 @@ def price_check(orders: DataFrame, holdings: DataFrame, market: Market) -> DataF
     quoted = derive(
         lookup(waiting.join(held, HOLDING_KEY, "left"), quotes, ["symbol"]),
         trade_gap=market.calendar.days_after("signal_date"),
-        kind=fill_kind("limit", "ceiling", "open", "low"),
+        kind=fill_kind("limit_price", "ceiling", "open", "low"),
     )
     judged = derive(
         quoted,
@@ -48,7 +48,7 @@ def price_check(orders: DataFrame, holdings: DataFrame, market: Market) -> DataF
             WHEN {unconfirmed} THEN 'skip_confirm'
             ELSE coalesce(kind, 'skip_no_touch') END""",
     )
-    return derive(judged, price=fill_price("verdict", "limit", "open")).select(
+    return derive(judged, price=fill_price("verdict", "limit_price", "open")).select(
         *ORDER_KEY,
         "trade_gap",
         "verdict",
@@ -98,8 +98,8 @@ def first_fills(
     quotes = bars.select(
         "symbol", *named(day_no=calendar.ordinal("tradedate"), open=cents("open"), low=cents("low"))
     )
-    kind = fill_kind("limit", "ceiling", "open", "low")
-    fill = struct_of(kind="kind", day_no="day_no", price=fill_price("kind", "limit", "open"))
+    kind = fill_kind("limit_price", "ceiling", "open", "low")
+    fill = struct_of(kind="kind", day_no="day_no", price=fill_price("kind", "limit_price", "open"))
     signal_day = calendar.ordinal("signal_date")
     matched = derive(_with_terms(orders, strategy), day_no=signal_day, fill="NULL")
     for _ in range(strategy.valid_trading_days):
@@ -144,10 +144,10 @@ def orders_for(picks: DataFrame, accounts: DataFrame, holdings: DataFrame) -> Da
 
 
 def _with_terms(orders: DataFrame, strategy: Strategy) -> DataFrame:
-    """Add the `limit` and the `ceiling` for a strong open, in cents."""
+    """Add the `limit_price` and the `ceiling` for a strong open, in cents."""
     signal_close = cents("coalesce(signal_close, planned_buy_price)")
     return derive(
         orders,
-        limit=cents("planned_buy_price"),
+        limit_price=cents("planned_buy_price"),
         ceiling=chase_ceiling(signal_close, "coalesce(signal_strength, 0)", strategy),
     )

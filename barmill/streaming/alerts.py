@@ -39,9 +39,9 @@ def watch_breakouts(
     symbol anyway, and this stays in the JVM, unlike a stateful function called once per symbol.
     """
 
-    def writes_for(batch: DataFrame) -> list[Write]:
+    def writes_for(closes: DataFrame) -> list[Write]:
         carried = warehouse.read(RECENT_CLOSES)
-        bars = derive(carried, is_new="false").union(derive(adjusted_closes(batch), is_new="true"))
+        bars = derive(carried, is_new="false").union(derive(closes, is_new="true"))
         marked = derive(bars, is_recent=f"{later('tradedate', rule.bars)} IS NULL")
         judged = derive(with_recent_totals(marked, rule), alert=f"is_new AND {is_breakout(rule)}")
         kept = materialize(judged.where("alert OR is_recent"))
@@ -55,7 +55,7 @@ def watch_breakouts(
         recent = kept.where("is_recent").select(*carried.columns)
         return [append(BREAKOUT_ALERTS, alerts), replace(RECENT_CLOSES, recent)]
 
-    stream = stream_table(warehouse.spark, inbox, BARS)
+    stream = adjusted_closes(stream_table(warehouse.spark, inbox, BARS))
     return publish_batches(stream, warehouse, "breakouts", writes_for, interval)
 
 
@@ -67,9 +67,9 @@ def watch_stops(
 ) -> StreamingQuery:
     """Append one alert per holding, when a bar first closes at or below its stop."""
 
-    def writes_for(bars: DataFrame) -> list[Write]:
+    def writes_for(closes: DataFrame) -> list[Write]:
         watched = missing_from(warehouse.read(STOP_ALERTS), warehouse.read(HOLDINGS), HOLDING_KEY)
-        return [append(STOP_ALERTS, first_stops(watched, bars, strategy))]
+        return [append(STOP_ALERTS, first_stops(watched, closes, strategy))]
 
-    stream = stream_table(warehouse.spark, inbox, BARS)
+    stream = adjusted_closes(stream_table(warehouse.spark, inbox, BARS))
     return publish_batches(stream, warehouse, "stops", writes_for, interval)

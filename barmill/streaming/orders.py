@@ -67,7 +67,12 @@ def match_orders(
             replace(MATCHED_DATES, dates),
         ]
 
-    spark = warehouse.spark
-    open_orders = stream_table(spark, order_inbox, ORDERS).where(IS_OPEN)
-    both = open_orders.unionByName(stream_table(spark, bar_inbox, BARS), allowMissingColumns=True)
+    def needed(stream: DataFrame, table: str) -> DataFrame:
+        return stream.select(*warehouse.read(table).columns)
+
+    open_orders = stream_table(warehouse.spark, order_inbox, ORDERS).where(IS_OPEN)
+    new_bars = stream_table(warehouse.spark, bar_inbox, BARS)
+    both = needed(open_orders, WAITING_ORDERS).unionByName(
+        needed(new_bars, EARLY_BARS), allowMissingColumns=True
+    )
     return publish_batches(both, warehouse, "order_matching", writes_for, interval)
