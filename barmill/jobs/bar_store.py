@@ -1,7 +1,8 @@
 """Upkeep of the bar store and its factor table, both partitioned by calendar year."""
 
+import dataclasses
 import logging
-from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from barmill.operators.adjust import factors
 from barmill.operators.calendar import TradingCalendar
 from barmill.operators.keyed import insert_missing, upsert
 from barmill.operators.quality import store_profile
-from barmill.runtime import materialize, materialize_measured
+from barmill.runtime import materialize, materialize_measured, scratch_folder
 from barmill.sources import legacy
 from barmill.sources.tables import BAR_KEY, BARS, FACTORS, SCHEMAS, empty_table
 from barmill.sources.warehouse import Warehouse, Write, replace, replace_partitions
@@ -22,7 +23,7 @@ LAST_LOAD = "last_load"
 QUARANTINE = "quarantined_bars"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Delivery:
     """Clean bars from one source, one per key, ready to be merged. It is false if it has none."""
 
@@ -47,24 +48,40 @@ class Delivery:
         """The partitions that the delivery touches."""
         return {day.year for day in self.dates.days}
 
-
-def merge(warehouse: Warehouse, delivery: Delivery) -> Delivery:
-    """Replace or add the delivered bars and their factors, and record the store's new profile."""
+    def split_by_year(self) -> dict[int, Self]:
+        """One delivery per year, oldest first, each keeping `n_rows` as an upper bound.
+
+        The years are written apart, so that merging one doesn't read all the others.
+        """
+        spark = self.bars.sparkSession
+        folder = scratch_folder(spark)
+        derive(self.bars, year="year(tradedate)").write.partitionBy("year").parquet(folder)
+        return {
+            year: dataclasses.replace(
+                self,
+                bars=spark.read.schema(self.bars.schema).parquet(f"{folder}/year={year}"),
+                dates=TradingCalendar(tuple(day for day in self.dates.days if day.year == year)),
+            )
+            for year in sorted(self.years)
+        }
+
+
+def merge(warehouse: Warehouse, delivery: Delivery, progress: str | None = None) -> Delivery:
+    """Replace or add the delivered bars and their factors, and record the store's new profile.
+
+    Given the name of a `progress` mark, an existing store is updated year by year, and until all
+    are done the mark holds the year to resume with. A new store must be published whole.
+    """
     if not delivery:
         log.error("no usable bar arrived from the %s source", delivery.source)
         return delivery
-    warehouse.publish(*merge_writes(warehouse, delivery))
-    dates = delivery.dates
-    record = derive(
-        store_profile(warehouse.read(BARS)),
-        source=literal(delivery.source),
-        rows_written=f"bigint({delivery.n_rows})",
-        dates_written=str(len(dates)),
-        first_written=literal(dates.first),
-        last_written=literal(dates.last),
-    )
-    warehouse.publish(replace(LAST_LOAD, record))
-    log.info("wrote %d bars from %s to %s", delivery.n_rows, dates.first, dates.last)
+    if progress and warehouse.has(BARS):
+        parts = delivery.split_by_year()
+        for year, next_year in pairwise([*parts, None]):
+            warehouse.publish(*merge_writes(warehouse, parts[year]), marks={progress: next_year})
+    else:
+        warehouse.publish(*merge_writes(warehouse, delivery))
+    _record(warehouse, delivery)
     return delivery
 
 
@@ -120,3 +137,17 @@ def by_year(table: str, rows: DataFrame) -> Write:
 def _completed_factors(warehouse: Warehouse) -> DataFrame:
     from_bars = factors(warehouse.read(BARS), "backfill")
     return insert_missing(warehouse.read(FACTORS), from_bars, BAR_KEY)
+
+
+def _record(warehouse: Warehouse, delivery: Delivery) -> None:
+    dates = delivery.dates
+    record = derive(
+        store_profile(warehouse.read(BARS)),
+        source=literal(delivery.source),
+        rows_written=f"bigint({delivery.n_rows})",
+        dates_written=str(len(dates)),
+        first_written=literal(dates.first),
+        last_written=literal(dates.last),
+    )
+    warehouse.publish(replace(LAST_LOAD, record))
+    log.info("wrote %d bars from %s to %s", delivery.n_rows, dates.first, dates.last)

@@ -19,15 +19,22 @@ log = logging.getLogger(__name__)
 
 
 def sync_full_history(warehouse: Warehouse, target: date) -> Delivery:
-    """Merge the feed's bars from the calendar's first date through `target`."""
-    first = TradingCalendar.of(warehouse.read(CALENDAR), "cal_date").first
+    """Merge the feed's bars from the calendar's first date through `target`.
+
+    After a stop, a run for the same target continues with the first year that wasn't published.
+    """
+    progress = f"full_sync/{target}"
+    if unfinished_year := warehouse.mark(progress):
+        first = date(unfinished_year, 1, 1)
+    else:
+        first = TradingCalendar.of(warehouse.read(CALENDAR), "cal_date").first
     rows = _feed_between(warehouse, first, target)
     delivery, _ = concurrently(
         warehouse.spark,
         lambda: Delivery.of("feed", feed.clean_bars(rows)),
         lambda: _check_convention(rows),
     )
-    return merge(warehouse, delivery)
+    return merge(warehouse, delivery, progress)
 
 
 def sync_recent_window(

@@ -101,14 +101,18 @@ class Warehouse:
         return reader.parquet(*paths)
 
     def publish(self, *writes: Write, marks: Mapping[str, Any] | None = None) -> None:
-        """Carry out the writes side by side, then switch to all of them and the marks at once."""
+        """Carry out the writes side by side, then switch to all of them and the marks at once.
+
+        A mark of None is forgotten.
+        """
         entries = concurrently(self.spark, *(partial(self._store, write) for write in writes))
         written = {write.table: entry for write, entry in zip(writes, entries, strict=True)}
         with self._switching:
+            all_marks = {**self._state["marks"], **(marks or {})}
             state = {
                 "version": self._state["version"] + 1,
                 "tables": {**self._state["tables"], **written},
-                "marks": {**self._state["marks"], **(marks or {})},
+                "marks": {name: value for name, value in all_marks.items() if value is not None},
             }
             draft = f"_{uuid.uuid4().hex}"
             self._versions.write_text(draft, json.dumps(state, indent=1))

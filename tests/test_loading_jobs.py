@@ -1,6 +1,8 @@
 """The jobs that load and repair the bar tables: repeats, stops and what they report."""
 
+from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -42,7 +44,9 @@ def test_a_stopped_sync_can_be_repeated(spark, awkward_dir, tmp_path, published)
     assert (record.rows_written, record.n_rows) == (delivered.n_rows, stored.count())
 
 
-def test_a_recent_sync_leaves_the_files_of_other_years_alone(spark, tmp_path):
+@pytest.fixture
+def two_years(spark, tmp_path) -> Warehouse:
+    """A synced store with one bar in 2024 and one in 2025."""
     old_day = date(2024, 3, 1)
     seed = write_tables(
         tmp_path / "seed",
@@ -51,11 +55,25 @@ def test_a_recent_sync_leaves_the_files_of_other_years_alone(spark, tmp_path):
     )
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), seed)
     sync.sync_full_history(warehouse, LAST_DAY)
+    return warehouse
+
+
+def rewritten_years(warehouse: Warehouse, job: Callable) -> list[int]:
     before = {year: warehouse.read(BARS, [year]).inputFiles() for year in (2024, 2025)}
-    assert sync.sync_recent_window(warehouse, LAST_DAY, days=1).dates.days == (LAST_DAY,)
-    assert warehouse.read(BARS, [2024]).inputFiles() == before[2024]
-    assert warehouse.read(BARS, [2025]).inputFiles() != before[2025]
+    job(warehouse, LAST_DAY)
     assert warehouse.read(BARS).count() == warehouse.read(FACTORS).count() == 2
+    return [year for year in before if warehouse.read(BARS, [year]).inputFiles() != before[year]]
+
+
+def test_a_recent_sync_leaves_the_files_of_other_years_alone(two_years):
+    assert rewritten_years(two_years, partial(sync.sync_recent_window, days=1)) == [2025]
+
+
+def test_a_stopped_full_sync_resumes_with_the_next_year(two_years):
+    with stopped_at(BARS, published=True):
+        sync.sync_full_history(two_years, LAST_DAY)
+    assert rewritten_years(two_years, sync.sync_full_history) == [2025]
+    assert rewritten_years(two_years, sync.sync_full_history) == [2024, 2025]
 
 
 @pytest.mark.parametrize(("adjusted", "warned"), [((5, 14), True), ((5, 15), False)])
