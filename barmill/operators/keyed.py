@@ -22,9 +22,19 @@ def keep_first(rows: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
     return _keep("min", rows, key, sequence)
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """A side of a join that is never broadcast.
+
+    Spark goes by file sizes. These say too little about bars, which compress to a few bytes each,
+    and nothing about rows that an `explode` multiplies.
+    """
+    return rows.hint("merge")
+
+
 def sized(rows: DataFrame, n_rows: int | None) -> DataFrame:
-    """A side of a join: broadcast if its counted rows are few, else (or if uncounted) shuffled."""
-    return rows.hint("broadcast" if n_rows is not None and n_rows <= BROADCAST_ROWS else "merge")
+    """A side of a join that is broadcast only if its rows were counted and are few."""
+    few = n_rows is not None and n_rows <= BROADCAST_ROWS
+    return rows.hint("broadcast") if few else shuffled(rows)
 
 
 def upsert(
@@ -47,7 +57,7 @@ def upsert_within(stored: DataFrame, incoming: DataFrame, key: list[str], scope:
 
 def missing_from(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
     """The incoming rows whose key isn't stored yet."""
-    return incoming.join(stored, key, "left_anti")
+    return incoming.join(shuffled(stored), key, "left_anti")
 
 
 def insert_missing(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:

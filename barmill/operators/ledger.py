@@ -6,7 +6,7 @@ from barmill.codes import EXIT_REASONS, Side
 from barmill.functions.exact import cents
 from barmill.functions.formulas import array_of, derive, named
 from barmill.operators.calendar import TradingCalendar
-from barmill.operators.keyed import carried_forward
+from barmill.operators.keyed import carried_forward, shuffled
 from barmill.sources.tables import HOLDING_KEY
 
 _IS_BUY = f"trade_type = {Side.BUY}"
@@ -108,8 +108,7 @@ def daily_valuation(trades: DataFrame, bars: DataFrame) -> DataFrame:
         "symbol", *named(day_no=calendar.ordinal("tradedate"), close=cents("close"))
     )
     prices = carried_forward(derive(quotes, quoted_no="day_no"), ["symbol"], "day_no", last_day)
-    # Spark doesn't foresee how far both sides fan out, so it must not pick one for a broadcast.
-    valued = positions.join(prices.hint("merge"), ["symbol", "day_no"], "left")
+    valued = positions.join(shuffled(prices), ["symbol", "day_no"], "left")
     figures = {
         "n_positions": "count(*)",
         "n_unpriced": "count_if(close IS NULL)",

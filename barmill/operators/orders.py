@@ -10,7 +10,7 @@ from barmill.functions.indicators import MEAN, MEAN_BARS, RELATIVE_VOLUME
 from barmill.functions.trading import chase_ceiling, fill_kind, fill_price
 from barmill.operators.calendar import TradingCalendar
 from barmill.operators.indicators import with_indicators
-from barmill.operators.keyed import lookup
+from barmill.operators.keyed import lookup, shuffled
 from barmill.operators.market import Market
 from barmill.settings import Strategy
 from barmill.sources.tables import HOLDING_KEY, ORDER_KEY
@@ -103,7 +103,8 @@ def first_fills(
     signal_day = calendar.ordinal("signal_date")
     matched = derive(_with_terms(orders, strategy), day_no=signal_day, fill="NULL")
     for _ in range(strategy.valid_trading_days):
-        quoted = derive(matched, day_no="day_no + 1").join(quotes, ["symbol", "day_no"], "left")
+        next_day = derive(matched, day_no="day_no + 1")
+        quoted = next_day.join(shuffled(quotes), ["symbol", "day_no"], "left")
         first_fill = f"coalesce(fill, IF(kind IS NULL, NULL, {fill}))"
         matched = derive(derive(quoted, kind=kind), fill=first_fill).drop("open", "low")
     return derive(matched, expiry_date=calendar.day_at("day_no + 1")).select(

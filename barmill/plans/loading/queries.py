@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barmill.jobs import bar_store, fetch, sync
 from barmill.operators import adjust, listings
+from barmill.operators.keyed import shuffled
 from barmill.plans.common import SYNC_TARGET
 from barmill.runtime import scratch_folder
 from barmill.sources import csv_files, feed, fetched, tables
@@ -45,7 +46,7 @@ def sync_full_history(spark: SparkSession, data_dir: str, target: date = SYNC_TA
     sync.sync_full_history(warehouse, target)
     if not warehouse.has(FACTORS):
         bar_store.backfill_factors(warehouse)
-    store = warehouse.read(BARS).join(warehouse.read(FACTORS), BAR_KEY, "left")
+    store = warehouse.read(BARS).join(shuffled(warehouse.read(FACTORS)), BAR_KEY, "left")
     return store.select(*BAR_KEY, *NUMBERS, "hfq_factor")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from barmill.functions.exact import round_away
 from barmill.functions.formulas import named
+from barmill.operators.keyed import missing_from
 from barmill.sources.tables import BAR_KEY, NUMBERS, STORED_DECIMALS
 
 
@@ -33,7 +34,7 @@ def keyed_bars(rows: DataFrame) -> DataFrame:
 def key_breakers(rows: DataFrame, bars: DataFrame) -> DataFrame:
     """The converted rows that `keyed_bars` left out, with the `fault` found in each."""
     keyless = rows.where("symbol IS NULL OR tradedate IS NULL")
-    conflicting = rows.dropna(subset=BAR_KEY).join(bars, BAR_KEY, "left_anti")
+    conflicting = missing_from(bars, rows.dropna(subset=BAR_KEY), BAR_KEY)
     return keyless.selectExpr("*", "'missing_key' AS fault").unionByName(
         conflicting.selectExpr("*", "'conflict' AS fault")
     )

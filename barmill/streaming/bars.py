@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barmill.functions.formulas import named
 from barmill.jobs.bar_store import Delivery, merge_writes
+from barmill.operators.keyed import shuffled
 from barmill.runtime import materialize
 from barmill.sources import csv_files, feed
 from barmill.sources.tables import BARS, FEED, LOADED_FILES, stream_table
@@ -83,5 +84,6 @@ def _merge_newer(warehouse: Warehouse, delivery: Delivery, *version: str) -> lis
         f"""held.symbol = offered.symbol AND held.tradedate = offered.tradedate
             AND {version_of("held")} > {version_of("offered")}"""
     )
-    newer = delivery.bars.alias("offered").join(versioned.alias("held"), outdated, "left_anti")
+    held = shuffled(versioned).alias("held")
+    newer = delivery.bars.alias("offered").join(held, outdated, "left_anti")
     return merge_writes(warehouse, Delivery.of(delivery.source, newer))
