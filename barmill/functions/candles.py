@@ -1,6 +1,6 @@
 """Five bullish candle shapes and six classic families, on bars whose prices are in cents."""
 
-from barmill.functions.series import BAR_NUMBER, Indicator, earlier, over_bars
+from barmill.functions.series import BAR_NUMBER, Indicator, earlier, over_bars, sum_of_bars
 
 _EARLIER_CANDLES = {
     "bar_no": BAR_NUMBER,
@@ -22,7 +22,7 @@ BULLISH_SHAPES = {
                          AND 200 * abs(close - prev_close) < prev_close""",
     "three_up": """bar_no >= 3 AND close > open AND prev_close > prev_open AND close_2 > open_2
                    AND close > prev_close AND prev_close > close_2""",
-    "low_propeller": """close != open AND close < ma10
+    "low_propeller": """close != open AND close * least(bar_no, 10) < sum_of_10
                         AND least(high - greatest(open, close), least(open, close) - low)
                             > 1.5 * abs(close - open)""",
     "rounded_bottom": """bar_no >= 15 AND trough < left_rim AND trough <= right_rim
@@ -34,7 +34,7 @@ BULLISH_SHAPES = {
 BULLISH: Indicator = (
     {
         **_EARLIER_CANDLES,
-        "ma10": over_bars("avg(close)", 10),
+        "sum_of_10": sum_of_bars("close", 10),
         "close_14": earlier("close", 14),
         "left_rim": over_bars("min(close)", 3, skip=12),
         "trough": over_bars("min(close)", 9, skip=3),

@@ -4,39 +4,56 @@ Frames count bars, not days, and use fewer bars at the start of a series.
 """
 
 from barmill.functions.exact import cents, change
-from barmill.functions.series import BAR_NUMBER, Indicator, earlier, over_bars
+from barmill.functions.series import BAR_NUMBER, Indicator, count_of_bars, earlier, sum_of_bars
 
 MEAN_BARS = 20
 RANGE_BARS = 14
 VOLUME_BARS = 5
 
-_SUM = {"bar_no": BAR_NUMBER, "close_sum": over_bars("sum(close)", MEAN_BARS)}
-_VARIANCE = {"bar_no": BAR_NUMBER, "variance": over_bars("var_samp(close)", MEAN_BARS)}
-_N = f"least(bar_no, {MEAN_BARS})"
 
-MEAN: Indicator = ({**_SUM, "prev_close": earlier("close")}, {"ma20": f"close_sum / {_N}"})
+def mean_volume(bars: int, skip: int = 0) -> str:
+    """The mean of the non-null volumes. They are summed as shares, which are whole numbers."""
+    shares = sum_of_bars(cents("volume"), bars, skip)
+    return f"try_divide({shares}, 100 * {count_of_bars('volume', bars, skip)})"
 
-DEVIATION: Indicator = (_VARIANCE, {"std20": "sqrt(variance)"})
 
-# Equal deviations must never count as a rise, so the test is done in whole numbers. In a full
-# frame, the deviation rises if the new close lies further from the mean of the other closes than
-# the dropped one did. While the frame still grows, n*(n-1) times the variance is a whole number.
-_OTHERS = "(close_sum - close)"
-_DEVIATION_ROSE = f"""IF(bar_no > {MEAN_BARS},
-    abs({MEAN_BARS - 1} * close - {_OTHERS}) > abs({MEAN_BARS - 1} * dropped - {_OTHERS}),
-    bar_no > 2 AND pow(bar_no * close - close_sum, 2) > rint(variance * bar_no * (bar_no - 1)))"""
+def rose_twice(column: str) -> Indicator:
+    """`<column>_rising`: another indicator's column rose strictly on the last two bars."""
+    return (
+        {},
+        {},
+        {f"{column}_1": earlier(column), f"{column}_2": earlier(column, 2)},
+        {f"{column}_rising": f"{column} > {column}_1 AND {column}_1 > {column}_2"},
+    )
 
-# Whether the mean, and the deviation, rose strictly on both this bar and the one before
-TREND: Indicator = (
-    {**_SUM, **_VARIANCE, "dropped": earlier("close", MEAN_BARS)},
-    {
-        "mean_rose": "close > coalesce(dropped, close_sum / bar_no)",
-        "deviation_rose": _DEVIATION_ROSE,
-    },
-    {
-        "mean_rising": f"mean_rose AND {earlier('mean_rose')}",
-        "bands_widening": f"deviation_rose AND {earlier('deviation_rose')}",
-    },
+
+_FRAME = {"frame_bars": count_of_bars("close", MEAN_BARS)}
+
+MEAN: Indicator = (
+    {**_FRAME, "close_sum": sum_of_bars("close", MEAN_BARS), "prev_close": earlier("close")},
+    {"ma20": "close_sum / frame_bars"},
+)
+
+# n*(n-1) times the variance is n times the sum of squares less the squared sum. That is a whole
+# number, so equal deviations compare equal. As squares could outgrow a double's 53 bits, each close
+# is split into a coarse and a fine part.
+_UNIT = 65_536
+_COARSE = f"rint(close * {1 / _UNIT})"
+_FINE = f"(close - {_COARSE} * {_UNIT})"
+_PARTS = {
+    "coarse": _COARSE,
+    "fine": _FINE,
+    "coarse_squares": f"{_COARSE} * {_COARSE}",
+    "mixed_products": f"{_COARSE} * {_FINE}",
+    "fine_squares": f"{_FINE} * {_FINE}",
+}
+_SPREAD = f"""(frame_bars * coarse_squares - coarse * coarse) * {_UNIT**2}
+              + (frame_bars * mixed_products - coarse * fine) * {2 * _UNIT}
+              + (frame_bars * fine_squares - fine * fine)"""
+
+DEVIATION: Indicator = (
+    {**_FRAME, **{name: sum_of_bars(part, MEAN_BARS) for name, part in _PARTS.items()}},
+    {"std20": f"sqrt(try_divide(abs({_SPREAD}), frame_bars * (frame_bars - 1)))"},
 )
 
 ATR: Indicator = (
@@ -47,7 +64,7 @@ ATR: Indicator = (
                                   abs(low - coalesce(prev_close, close)))"""
     },
     {
-        "range_sum": over_bars("sum(true_range)", RANGE_BARS),
+        "range_sum": sum_of_bars("true_range", RANGE_BARS),
         "range_bars": f"least(bar_no, {RANGE_BARS})",
     },
     {"atr14": "range_sum / range_bars"},
@@ -55,19 +72,16 @@ ATR: Indicator = (
 
 MOMENTUM: Indicator = (
     {"close_5": earlier("close", 5), "close_20": earlier("close", 20)},
+    {},
+    {},
     {
         "ret_5d": f"IF(close_5 > 0, {change('close', 'close_5')}, 0)",
         "ret_20d": f"IF(close_20 > 0, {change('close', 'close_20')}, 0)",
     },
 )
 
-# Volumes are summed in hundredths of a lot, which are whole shares.
 RELATIVE_VOLUME: Indicator = (
-    {
-        "prior_shares": over_bars(f"sum({cents('volume')})", VOLUME_BARS, skip=1),
-        "prior_volume_bars": over_bars("count(volume)", VOLUME_BARS, skip=1),
-    },
-    {"prior_volume": "try_divide(prior_shares, 100 * prior_volume_bars)"},
+    {"prior_volume": mean_volume(VOLUME_BARS, skip=1)},
     {"volume_ratio": "IF(prior_volume > 0, volume / prior_volume, 1)"},
 )
 

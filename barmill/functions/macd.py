@@ -1,45 +1,31 @@
-"""MACD as plain window sums instead of a row-by-row recursion.
+"""MACD as running sums instead of a row-by-row recursion.
 
 An exponential mean that starts at the first price trails the price by a *gap*: the sum of all
 price moves so far, each multiplied by `decay ** age` (the latest move has age 1). MACD and its
 histogram are fixed linear combinations of the gaps of the three spans. Since
-`decay ** (t - k) = decay ** t / decay ** k`, a gap is an ordinary sum of scaled moves. Bars are
-numbered within blocks so that the scales stay in the range of doubles on series of any length.
-Constant prices have no moves and give exactly 0.
+`decay ** (t - k) = decay ** t / decay ** k`, a gap is an ordinary sum of scaled moves, and a
+restart just leaves out the moves before it. Constant prices have no moves and give exactly 0.
+
+`max_bars` must be at least the length of the longest series; the number of trading days will do.
 """
 
 from collections.abc import Callable
 
-from barmill.functions.series import (
-    BAR_NUMBER,
-    BY_DATE,
-    Indicator,
-    earlier,
-    later,
-    over_earlier_days,
-)
+from barmill.functions.series import BAR_NUMBER, Indicator, earlier, later, sum_of_earlier_days
 
 SPANS = {"fast": 12, "slow": 26, "signal": 9}
 DECAY = {line: 1 - 2 / (span + 1) for line, span in SPANS.items()}
 
-# A move that is a whole block old weighs less than 1e-34, far below the precision of a double.
-_HISTORY_BLOCK = 1024
+# Each block of bars has a sum of its own, which keeps the scales below 1e194 on any series.
+_BLOCK_BARS = 2000
 
 
-def trailing(days: int) -> Indicator:
+def trailing(days: int, max_bars: int) -> Indicator:
     """MACD restarted, for every bar, `days` calendar days before it.
 
     Adds `n_bars` (the length of that series), `macd` and `hist`, and the earlier values of the
     same series: `macd_1`, `hist_1` and `hist_2`, null where it is too short.
     """
-    # A series reaches back into one earlier block at most, so even and odd blocks are summed apart.
-    block = days + 1
-
-    def gap(line: str, decay: float) -> str:
-        even, odd, carry = f"even_sum_{line}", f"odd_sum_{line}", decay**block
-        both = f"IF(odd_block, {odd} + {carry} * {even}, {even} + {carry} * {odd})"
-        return f"coalesce(scale_{line} * {both}, 0)"
-
     return (
         {
             "bar_no": BAR_NUMBER,
@@ -47,19 +33,10 @@ def trailing(days: int) -> Indicator:
             "prev_close": earlier("close"),
             "close_2": earlier("close", 2),
         },
-        {
-            "odd_block": f"bar_no DIV {block} % 2 = 1",
-            "next_move": "next_close - close",
-            **_per_line("scale", lambda _, decay: f"pow({decay}, bar_no % {block})"),
-        },
-        {
-            "n_bars": f"CAST({over_earlier_days('count(*)', days)} + 1 AS INT)",
-            **_per_line("even_sum", lambda line, _: _moves("NOT odd_block", line, days)),
-            **_per_line("odd_sum", lambda line, _: _moves("odd_block", line, days)),
-        },
-        _per_line("gap", gap),
-        _per_line("gap_1", lambda line, decay: f"gap_{line} / {decay} - (close - prev_close)"),
-        _per_line("gap_2", lambda line, decay: f"gap_1_{line} / {decay} - (prev_close - close_2)"),
+        _scaled_moves(max_bars),
+        {"n_bars": f"int({sum_of_earlier_days('1D', days)}) + 1", **_gaps(max_bars, days)},
+        _one_bar_back("gap_1", "gap", move="close - prev_close"),
+        _one_bar_back("gap_2", "gap_1", move="prev_close - close_2"),
         {
             "macd": _macd("gap"),
             "macd_1": f"IF(n_bars > 1, {_macd('gap_1')}, NULL)",
@@ -70,28 +47,12 @@ def trailing(days: int) -> Indicator:
     )
 
 
-def full_history() -> Indicator:
+def full_history(max_bars: int) -> Indicator:
     """`ema12`, `ema26`, `macd`, `macd_signal` and `hist` from each symbol's first bar on."""
-    within_block = "PARTITION BY symbol, block ORDER BY tradedate ROWS UNBOUNDED PRECEDING"
-    before = f"{BY_DATE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-    def own_block(line: str, decay: float) -> str:
-        return f"{decay} * scale_{line} * sum(move / scale_{line}) OVER ({within_block})"
-
-    def carried(line: str, decay: float) -> str:
-        at_block_end = f"IF(bar_no % {_HISTORY_BLOCK} = {_HISTORY_BLOCK - 1}, own_{line}, NULL)"
-        return f"{decay} * scale_{line} * last({at_block_end}, true) OVER ({before})"
-
     return (
-        {"bar_no": BAR_NUMBER, "prev_close": earlier("close")},
-        {
-            "block": f"bar_no DIV {_HISTORY_BLOCK}",
-            "move": "coalesce(close - prev_close, 0)",
-            **_per_line("scale", lambda _, decay: f"pow({decay}, bar_no % {_HISTORY_BLOCK})"),
-        },
-        _per_line("own", own_block),
-        _per_line("carried", carried),
-        _per_line("gap", lambda line, _: f"own_{line} + coalesce(carried_{line}, 0)"),
+        {"bar_no": BAR_NUMBER, "next_close": later("close")},
+        _scaled_moves(max_bars),
+        _gaps(max_bars, days=None),
         {
             "ema12": "close - gap_fast",
             "ema26": "close - gap_slow",
@@ -106,9 +67,34 @@ def _per_line(name: str, formula: Callable[[str, float], str]) -> dict[str, str]
     return {f"{name}_{line}": formula(line, decay) for line, decay in DECAY.items()}
 
 
-def _moves(block_filter: str, line: str, days: int) -> str:
-    """Each earlier bar adds the move that leaves it, so none from before the series counts."""
-    return over_earlier_days(f"sum(IF({block_filter}, next_move / scale_{line}, 0))", days)
+def _block_starts(max_bars: int) -> range:
+    return range(0, max_bars + 1, _BLOCK_BARS)
+
+
+def _scaled_moves(max_bars: int) -> dict[str, str]:
+    """Per line and block, the move that leaves a bar of that block, divided by its scale."""
+    return {
+        f"move_{line}_{start}": f"""IF(bar_no >= {start} AND bar_no < {start + _BLOCK_BARS},
+                                       (next_close - close) * pow({decay}, {start}D - bar_no), 0)"""
+        for line, decay in DECAY.items()
+        for start in _block_starts(max_bars)
+    }
+
+
+def _gaps(max_bars: int, days: int | None) -> dict[str, str]:
+    def gap(line: str, decay: float) -> str:
+        return " + ".join(
+            f"pow({decay}, greatest(bar_no - {start}D, 0))"
+            f" * {sum_of_earlier_days(f'move_{line}_{start}', days)}"
+            for start in _block_starts(max_bars)
+        )
+
+    return _per_line("gap", gap)
+
+
+def _one_bar_back(name: str, gap: str, move: str) -> dict[str, str]:
+    """The gaps of the same series before its latest move."""
+    return _per_line(name, lambda line, decay: f"{gap}_{line} * {1 / decay} - ({move})")
 
 
 def _macd(gap: str) -> str:

@@ -29,6 +29,28 @@ def over_bars(aggregate: str, bars: int, skip: int = 0) -> str:
     return f"{aggregate} OVER ({BY_DATE} {frame})"
 
 
-def over_earlier_days(aggregate: str, days: int) -> str:
-    """An aggregate of the bars on the `days` calendar days before the current one."""
-    return f"{aggregate} OVER ({BY_DATE} RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING)"
+def sum_of_bars(whole: str, bars: int, skip: int = 0) -> str:
+    """Like `over_bars` for the sum of whole numbers, at a cost that doesn't grow with `bars`.
+
+    Spark adds up a sliding frame anew for every row, but carries a running total forward. So this
+    is the difference of two running totals, which is exact for whole numbers.
+    """
+    return f"({_running(whole, 'ROWS', skip)} - {_running(whole, 'ROWS', skip + bars)})"
+
+
+def count_of_bars(value: str, bars: int, skip: int = 0) -> str:
+    """The number of non-null values in the frame of `sum_of_bars`."""
+    return sum_of_bars(f"nvl2({value}, 1D, 0D)", bars, skip)
+
+
+def sum_of_earlier_days(value: str, days: int | None) -> str:
+    """The sum over the bars of the `days` calendar days before the current one, or of all days."""
+    all_earlier = _running(value, "RANGE", 1)
+    if days is None:
+        return all_earlier
+    return f"({all_earlier} - {_running(value, 'RANGE', days + 1)})"
+
+
+def _running(value: str, unit: str, back: int) -> str:
+    frame = f"{unit} BETWEEN UNBOUNDED PRECEDING AND {back} PRECEDING"
+    return f"coalesce(sum({value}) OVER ({BY_DATE} {frame}), 0)"

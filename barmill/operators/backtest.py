@@ -130,9 +130,16 @@ def trade_chains(trades: DataFrame) -> DataFrame:
 def _series(bars: DataFrame, calendar: TradingCalendar, strategy: Strategy) -> DataFrame:
     """One row per symbol with its `bars` in order and its `signals`."""
     tape = with_indicators(
-        adjusted_candles(bars), *signal_indicators(strategy), *chart_indicators(strategy)
+        adjusted_candles(bars),
+        *signal_indicators(strategy, max_bars=len(calendar)),
+        *chart_indicators(strategy, max_bars=len(calendar)),
+    )
+    judged = derive(
+        tape,
+        day_no=calendar.ordinal("tradedate"),
+        chart_reason=chart_reason(strategy),
+        is_signal=is_signal(strategy),
     )
-    judged = derive(tape, day_no=calendar.ordinal("tradedate"), chart_reason=chart_reason(strategy))
     bar = "struct(tradedate, day_no, raw_open, raw_low, ratio_num, ratio_den, close, chart_reason)"
     signal = struct_of(
         signal_date="tradedate",
@@ -143,10 +150,11 @@ def _series(bars: DataFrame, calendar: TradingCalendar, strategy: Strategy) -> D
         **{name: name for name in ("raw_close", "close", "range_sum", "range_bars")},
     )
     # One bar a day keeps a symbol's arrays small, and the bars are already partitioned by symbol.
-    return (
-        derive(judged, bar=bar, signal=f"IF({is_signal(strategy)}, {signal}, NULL)")
-        .groupBy("symbol")
-        .agg(*named(bars="sort_array(collect_list(bar))", signals="collect_list(signal)"))
+    return judged.groupBy("symbol").agg(
+        *named(
+            bars=f"sort_array(collect_list({bar}))",
+            signals=f"collect_list({signal}) FILTER (WHERE is_signal)",
+        )
     )
 
 

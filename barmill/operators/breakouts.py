@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from barmill.functions.exact import cents, change, half_away, times
 from barmill.functions.formulas import all_of, derive, named
-from barmill.functions.series import earlier, over_bars
+from barmill.functions.series import count_of_bars, earlier, sum_of_bars
 from barmill.operators.adjust import adjusted_closes
 from barmill.operators.ranking import top_per_group
 from barmill.settings import FETCHED_BREAKOUT_RULE, BreakoutRule
@@ -32,9 +32,9 @@ def with_recent_totals(bars: DataFrame, rule: BreakoutRule) -> DataFrame:
     """
     return derive(
         derive(bars, shares=cents("volume")),
-        close_sum=over_bars("sum(close)", rule.bars),
-        shares_sum=over_bars("sum(shares)", rule.bars),
-        volume_bars=over_bars("count(shares)", rule.bars),
+        close_sum=sum_of_bars("close", rule.bars),
+        shares_sum=sum_of_bars("shares", rule.bars),
+        volume_bars=count_of_bars("shares", rule.bars),
         old_close=earlier("close", rule.bars),
     )
 

@@ -7,7 +7,7 @@ from barmill.functions import candles, catalogue, macd
 from barmill.functions.exact import cents, times
 from barmill.functions.formulas import derive, named
 from barmill.functions.indicators import MEAN, MEAN_BARS
-from barmill.functions.series import Indicator, over_earlier_days
+from barmill.functions.series import Indicator, sum_of_earlier_days
 from barmill.functions.trading import age_bit, profit_pct, stop_bit, stop_pct
 from barmill.operators.indicators import with_indicators
 from barmill.operators.keyed import lookup
@@ -19,18 +19,17 @@ from barmill.sources.tables import HOLDING_KEY
 PURCHASE_BASE = cents("coalesce(buy_price_hfq, buy_price)")
 
 
-def chart_indicators(strategy: Strategy) -> tuple[Indicator, ...]:
+def chart_indicators(strategy: Strategy, max_bars: int) -> tuple[Indicator, ...]:
     """What `chart_reason` needs to know about a bar, from the chart's lookback only."""
     days = strategy.chart_lookback_days
     patterns = catalogue.catalogue if strategy.full_candle_catalogue else candles.classic
-    short_mean = "(coalesce(earlier_sum, 0) + close) / n_bars"
     chart_mean = (
         {},
         {},
-        {"earlier_sum": over_earlier_days("sum(close)", days)},
-        {"chart_mean": f"IF(n_bars >= {MEAN_BARS}, ma20, {short_mean})"},
+        {"earlier_sum": sum_of_earlier_days("close", days)},
+        {"chart_mean": f"IF(n_bars >= {MEAN_BARS}, ma20, (earlier_sum + close) / n_bars)"},
     )
-    return MEAN, macd.trailing(days), patterns("n_bars"), chart_mean
+    return MEAN, macd.trailing(days, max_bars), patterns("n_bars"), chart_mean
 
 
 def chart_reason(strategy: Strategy) -> str:
@@ -47,8 +46,9 @@ def chart_reason(strategy: Strategy) -> str:
 def exit_signals(holdings: DataFrame, market: Market) -> DataFrame:
     """The `reason` bits of each holding bought before today, by its symbol's latest recent bar."""
     strategy = market.strategy
-    recent = market.forward_bars(strategy.chart_lookback_days)
-    latest = with_indicators(recent, *chart_indicators(strategy)).where("next_close IS NULL")
+    days = strategy.chart_lookback_days
+    indicators = chart_indicators(strategy, max_bars=days + 1)
+    latest = with_indicators(market.forward_bars(days), *indicators).where("next_close IS NULL")
     charts = latest.select(
         "symbol", "close", "hfq_close", "chart_mean", *named(chart_reason=chart_reason(strategy))
     )

@@ -16,15 +16,19 @@ from barmill.functions.indicators import (
     MOMENTUM,
     RELATIVE_VOLUME,
     VOLUME_BARS,
+    mean_volume,
 )
-from barmill.functions.series import Indicator, over_bars
+from barmill.functions.series import Indicator
 from barmill.operators.adjust import adjusted_candles, adjusted_closes, in_currency
+from barmill.operators.calendar import TradingCalendar
 from barmill.settings import Strategy
 from barmill.sources.tables import BAR_KEY
 
 
 def with_indicators(bars: DataFrame, *indicators: Indicator) -> DataFrame:
     """Add the indicators' columns to bars in cents, taking their steps together."""
+    # Sorting first keeps Spark from computing the frames' inputs early and shuffling them too.
+    bars = bars.repartition("symbol").sortWithinPartitions(*BAR_KEY)
     for steps in zip_longest(*indicators, fillvalue={}):
         bars = derive(bars, **ChainMap(*steps))
     return bars
@@ -56,23 +60,22 @@ def bands(bars: DataFrame) -> DataFrame:
 
 def volume_and_momentum(bars: DataFrame) -> DataFrame:
     """Trailing returns, mean volumes, and the volume relative to the bars before."""
-    volumes = {
-        "vol_ma5": over_bars("avg(volume)", VOLUME_BARS),
-        "vol_ma20": over_bars("avg(volume)", MEAN_BARS),
-    }
+    volumes = {"vol_ma5": mean_volume(VOLUME_BARS), "vol_ma20": mean_volume(MEAN_BARS)}
     tape = with_indicators(adjusted_closes(bars), MOMENTUM, RELATIVE_VOLUME, (volumes,))
     return tape.select(*BAR_KEY, "ret_5d", "ret_20d", *volumes, "volume_ratio")
 
 
 def trailing_macd(bars: DataFrame, days: int = Strategy.chart_lookback_days) -> DataFrame:
     """MACD as the strategy sees it: restarted some calendar days before every bar."""
-    return with_indicators(adjusted_closes(bars), macd.trailing(days)).selectExpr(
+    lines = macd.trailing(days, max_bars=len(TradingCalendar.of(bars)))
+    return with_indicators(adjusted_closes(bars), lines).selectExpr(
         *BAR_KEY, "n_bars", *in_currency("macd", "macd_1", "hist", "hist_1", "hist_2")
     )
 
 
 def full_history_macd(bars: DataFrame) -> DataFrame:
     """Exponential means and MACD from each symbol's first bar on."""
-    return with_indicators(adjusted_closes(bars), macd.full_history()).selectExpr(
+    lines = macd.full_history(max_bars=len(TradingCalendar.of(bars)))
+    return with_indicators(adjusted_closes(bars), lines).selectExpr(
         *BAR_KEY, *in_currency("ema12", "ema26", "macd", "macd_signal", "hist")
     )

@@ -13,6 +13,7 @@ from barmill.functions.formulas import derive, literal, named, struct_of
 from barmill.functions.indicators import RANGE_BARS
 from barmill.functions.series import BAR_NUMBER, BY_DATE, earlier, later, over_bars
 from barmill.operators.adjust import adjusted_candles
+from barmill.operators.calendar import TradingCalendar
 from barmill.operators.indicators import with_indicators
 from barmill.operators.regression import least_squares, linear_score
 from barmill.operators.screens import ATR_PCT, STRENGTH, is_signal, signal_indicators
@@ -30,7 +31,8 @@ RANGE_OFFSET = 0.01  # keeps the logarithm of a flat bar finite
 def signal_weights(bars: DataFrame, strategy: Strategy = Strategy()) -> DataFrame:
     """A linear model of a signal's return over the next bars: one row per term."""
     ahead = {"later_close": later("close", SIGNAL_HORIZON)}
-    tape = with_indicators(adjusted_candles(bars), *signal_indicators(strategy), (ahead,))
+    indicators = signal_indicators(strategy, max_bars=len(TradingCalendar.of(bars)))
+    tape = with_indicators(adjusted_candles(bars), *indicators, (ahead,))
     examples = derive(
         tape.where(f"{is_signal(strategy)} AND later_close > 0"),
         atr_pct=ATR_PCT,

@@ -6,7 +6,8 @@ from barmill.codes import Side, Status
 from barmill.functions import macd
 from barmill.functions.exact import cents, times
 from barmill.functions.formulas import derive, named, struct_of
-from barmill.functions.indicators import MEAN, MEAN_BARS, RELATIVE_VOLUME
+from barmill.functions.indicators import MEAN, MEAN_BARS, VOLUME_BARS
+from barmill.functions.series import count_of_bars, sum_of_bars
 from barmill.functions.trading import chase_ceiling, fill_kind, fill_price
 from barmill.operators.calendar import TradingCalendar
 from barmill.operators.indicators import with_indicators
@@ -64,7 +65,12 @@ def confirmations(market: Market) -> DataFrame:
     """Per symbol with a bar today: "confirmed", or the first quality check that it fails."""
     strategy = market.strategy
     days = strategy.confirm_lookback_days
-    tape = with_indicators(market.forward_bars(days), MEAN, RELATIVE_VOLUME, macd.trailing(days))
+    volumes = {
+        "prior_shares": sum_of_bars(cents("volume"), VOLUME_BARS, skip=1),
+        "prior_volume_bars": count_of_bars("volume", VOLUME_BARS, skip=1),
+    }
+    lines = macd.trailing(days, max_bars=days + 1)
+    tape = with_indicators(market.forward_bars(days), MEAN, lines, (volumes,))
     usual_volume = times("prior_shares", strategy.confirm_volume_share)
     confirmation = f"""CASE
         WHEN n_bars < {MEAN_BARS} THEN 'short_history'

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from barmill.functions.formulas import derive
+from barmill.operators.keyed import shuffled
 from barmill.operators.orders import IS_OPEN
 from barmill.operators.ranking import top_per_group
 
@@ -28,7 +29,7 @@ def newest_trades(trades: DataFrame, n: int) -> DataFrame:
     account_day = ["account_id", "trade_date"]
     dated = trades.where("trade_date IS NOT NULL")
     days = derive(dated.select(*account_day).distinct(), date_rank=_newest_first("trade_date"))
-    kept = dated.join(days.where(f"date_rank <= {n}"), account_day)
+    kept = dated.join(shuffled(days.where(f"date_rank <= {n}")), account_day)
     return trades.where("trade_date IS NULL").unionByName(kept, allowMissingColumns=True)
 
 

@@ -13,7 +13,7 @@ from barmill.functions.indicators import (
     MEAN_BARS,
     MOMENTUM,
     RELATIVE_VOLUME,
-    TREND,
+    rose_twice,
 )
 from barmill.functions.series import Indicator
 from barmill.functions.symbols import on_growth_board
@@ -31,19 +31,20 @@ BEST_FIRST = ["total_score DESC", "symbol"]
 ATR_PCT = "rint(range_sum * 10000 / (range_bars * close)) / 10000"
 STRENGTH = round_even(f"100 * macd / close + volume_ratio + {BAND_POSITION}", 2)
 
-_SQUEEZE_INDICATORS = (MEAN, DEVIATION, TREND, ATR, MOMENTUM, RELATIVE_VOLUME)
+_CONDITION_INDICATORS = (MEAN, DEVIATION, RELATIVE_VOLUME, rose_twice("ma20"), rose_twice("std20"))
+_SQUEEZE_INDICATORS = (*_CONDITION_INDICATORS, ATR, MOMENTUM)
 _CONDITIONS = {
     "vol_ok": "volume > prior_volume",
-    "ma_ok": "mean_rising",
-    "band_ok": "bands_widening",
+    "ma_ok": "ma20_rising",
+    "band_ok": "std20_rising",
     "close_ok": "close > 0",
 }
 _IS_CANDIDATE = all_of([*_CONDITIONS.values(), "volume > 0"])
 
 
-def signal_indicators(strategy: Strategy) -> tuple[Indicator, ...]:
+def signal_indicators(strategy: Strategy, max_bars: int) -> tuple[Indicator, ...]:
     """What `is_signal` needs to know about a bar."""
-    return (*_SQUEEZE_INDICATORS, macd.trailing(strategy.chart_lookback_days))
+    return (*_SQUEEZE_INDICATORS, macd.trailing(strategy.chart_lookback_days, max_bars))
 
 
 def is_signal(strategy: Strategy, quote: str = "raw_close") -> str:
@@ -79,13 +80,15 @@ def latest_signals(market: Market) -> DataFrame:
     # If the chart's lookback must hold all bars that the trend needs, older ones don't matter.
     deep_enough = strategy.signal_min_bars >= MEAN_BARS + 2
     days = max(strategy.chart_lookback_days, 0 if deep_enough else strategy.trend_lookback_days)
-    signals = _signals(market.forward_bars(days), "close", strategy)
+    signals = _signals(market.forward_bars(days), "close", strategy, max_bars=days + 1)
     return signals.where(f"tradedate = {market.today}")
 
 
-def signal_history(bars: DataFrame, strategy: Strategy = Strategy()) -> DataFrame:
+def signal_history(
+    bars: DataFrame, calendar: TradingCalendar, strategy: Strategy = Strategy()
+) -> DataFrame:
     """The signals of every day in one pass, found on back-adjusted bars, in that day's prices."""
-    signals = _signals(adjusted_candles(bars), "raw_close", strategy)
+    signals = _signals(adjusted_candles(bars), "raw_close", strategy, max_bars=len(calendar))
     return signals.withColumnsRenamed({"tradedate": "signal_date", "close": "signal_close"})
 
 
@@ -127,15 +130,15 @@ def pick_streaks(
 def funnel(closes: DataFrame) -> DataFrame:
     """Per date, how many bars (closes in cents, and volumes) pass each condition on its own."""
     passing = {name: f"count_if({condition})" for name, condition in _CONDITIONS.items()}
-    tape = with_indicators(closes, TREND, RELATIVE_VOLUME)
+    tape = with_indicators(closes, *_CONDITION_INDICATORS)
     return tape.groupBy("tradedate").agg(
         *named(n_bars="count(*)", vol_null="count_if(volume IS NULL)", **passing)
     )
 
 
-def _signals(bars: DataFrame, quote: str, strategy: Strategy) -> DataFrame:
+def _signals(bars: DataFrame, quote: str, strategy: Strategy, max_bars: int) -> DataFrame:
     """The bars that pass the screen, with `close` and the limit in the prices of column `quote`."""
-    indicators = [*signal_indicators(strategy), candles.BULLISH]
+    indicators = [*signal_indicators(strategy, max_bars), candles.BULLISH]
     patterns = candles.bullish_names()
     if strategy.full_candle_catalogue:
         indicators.append(catalogue.catalogue("n_bars"))

@@ -32,13 +32,15 @@ def signal_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every signal that the screen gives on any day of the history."""
-    return screens.signal_history(stored_bars(spark, data_dir))
+    bars = stored_bars(spark, data_dir)
+    return screens.signal_history(bars, TradingCalendar.of(bars))
 
 
 def top_picks_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best signals of every day, and for how many days in a row each symbol was picked."""
     bars = stored_bars(spark, data_dir)
-    return screens.pick_streaks(screens.signal_history(bars), TradingCalendar.of(bars))
+    calendar = TradingCalendar.of(bars)
+    return screens.pick_streaks(screens.signal_history(bars, calendar), calendar)
 
 
 def breakout_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +50,5 @@ def breakout_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the picks that the main screen and the breakout screen share."""
-    bars = stored_bars(spark, data_dir)
-    signal_picks = screens.daily_picks(screens.signal_history(bars))
-    return breakouts.overlap(signal_picks, breakouts.breakout_history(bars))
+    signal_picks = screens.daily_picks(signal_history(spark, data_dir))
+    return breakouts.overlap(signal_picks, breakout_history(spark, data_dir))

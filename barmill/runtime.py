@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A trading day compiles several hundred small classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM never compiles longer methods, so Spark must split the widest projections.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",

@@ -7,6 +7,7 @@ import pytest
 from barmill.codes import Reason
 from barmill.functions.catalogue import PATTERNS
 from barmill.operators import exits, patterns, screens
+from barmill.operators.calendar import TradingCalendar
 from barmill.operators.market import Market
 from barmill.settings import Strategy
 from barmill.sources.tables import BARS, HOLDINGS, read_table
@@ -168,7 +169,8 @@ def test_readings_sum_up_the_occurrences_and_shapes(spark, awkward_dir):
 def test_the_catalogue_can_feed_the_pick_texts(spark, awkward_dir):
     bars = read_table(spark, awkward_dir, BARS)
     texts = {row[:2]: row.bull_text for row in patterns.candle_readings(bars).collect()}
-    signals = screens.signal_history(bars, Strategy(full_candle_catalogue=True)).collect()
+    strategy = Strategy(full_candle_catalogue=True)
+    signals = screens.signal_history(bars, TradingCalendar.of(bars), strategy).collect()
     assert signals and all(row.kline_pattern == texts[row[:2]] for row in signals)
 
 

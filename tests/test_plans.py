@@ -57,6 +57,16 @@ def test_filters_reach_the_files(spark, tiny_dir, plan_of, name, pushed):
         assert pushed in plan_of(QUERIES[name](spark, tiny_dir))
 
 
+@pytest.mark.parametrize(
+    "name", ["signal_history", "parameter_sweep", "holding_exit_signals", "parse_csv_bars"]
+)
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, tiny_dir, capsys, name):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        QUERIES[name](spark, tiny_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_only_needed_columns_are_read(spark, tiny_dir, plan_of):
     plan = plan_of(QUERIES["bollinger_bands"](spark, tiny_dir))
     assert "ReadSchema: struct<symbol:string,tradedate:date,close:double,adjclose:double>" in plan

@@ -6,6 +6,7 @@ import pytest
 
 from barmill.codes import Reason, Status
 from barmill.operators import allocation, exits, orders, screens
+from barmill.operators.calendar import TradingCalendar
 from barmill.operators.market import Market
 from barmill.settings import Strategy
 from barmill.sources.tables import ACCOUNTS, BARS, HOLDINGS, ORDERS, read_table
@@ -18,6 +19,10 @@ def flat_market(spark, closes: dict[str, float], strategy: Strategy = Strategy()
     return Market.latest(frame(spark, BARS, bars), strategy)
 
 
+def signal_history(bars, strategy: Strategy = Strategy()):
+    return screens.signal_history(bars, TradingCalendar.of(bars), strategy)
+
+
 def allocated(spark, market, accounts, open_orders, held=(), **options) -> dict:
     holdings = frame(spark, HOLDINGS, held)
     checked = orders.price_check(frame(spark, ORDERS, open_orders), holdings, market)
@@ -115,14 +120,14 @@ def test_stop_and_holding_limit_at_their_edges(spark):
 
 def test_growth_boards_can_be_left_out_of_the_screen(spark, awkward_dir):
     bars = read_table(spark, awkward_dir, BARS)
-    everything = set(screens.signal_history(bars).collect())
-    cautious = set(screens.signal_history(bars, Strategy(skip_growth_boards=True)).collect())
+    everything = set(signal_history(bars).collect())
+    cautious = set(signal_history(bars, Strategy(skip_growth_boards=True)).collect())
     assert cautious == {row for row in everything if row.symbol[:3] not in ("300", "301", "688")}
     assert cautious != everything
 
 
 def test_no_signal_depends_on_later_bars(spark, awkward_dir):
     bars, cutoff = read_table(spark, awkward_dir, BARS), LAST_DAY - timedelta(45)
-    known_then = screens.signal_history(bars.where(f"tradedate <= '{cutoff}'"))
-    in_hindsight = screens.signal_history(bars).where(f"signal_date <= '{cutoff}'")
+    known_then = signal_history(bars.where(f"tradedate <= '{cutoff}'"))
+    in_hindsight = signal_history(bars).where(f"signal_date <= '{cutoff}'")
     assert set(known_then.collect()) == set(in_hindsight.collect()) != set()
