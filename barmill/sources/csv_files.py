@@ -119,8 +119,10 @@ def write_files(lines: DataFrame, folder: str, *subfolders: str) -> None:
     position = f"row_number() OVER (PARTITION BY {', '.join(layout)} ORDER BY line_seq)"
     header = f"IF({position} = 1, concat('line_seq,', header_line, '\\n'), '')"
     chunked = derive(lines, chunk=f"line_seq DIV {LINES_PER_CHUNK}")
-    text = chunked.select(*layout, *named(value=f"concat({header}, line_seq, ',', data_line)"))
-    text.write.partitionBy(*layout).text(folder)
+    text = derive(chunked, value=f"concat({header}, line_seq, ',', data_line)")
+    # Left to itself, the writer may sort by folder only, which need not keep the header first.
+    in_order = text.sortWithinPartitions(*layout, "line_seq").select(*layout, "value")
+    in_order.write.partitionBy(*layout).text(folder)
 
 
 def _in_header(name: str) -> str:
