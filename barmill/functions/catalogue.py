@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from string import Formatter
 
 from barmill.functions.formulas import all_of, array_of, struct_of
-from barmill.functions.series import BAR_NUMBER, Indicator, earlier, over_bars
+from barmill.functions.series import BAR_NUMBER, Indicator, earlier, sum_of_bars
 
 YARDSTICK_BARS = 10
 _LETTERS = "abcde"
@@ -340,6 +340,9 @@ def catalogue(bars_seen: str = "bar_no") -> Indicator:
     A pattern and its yardsticks may use only the latest `bars_seen` bars.
     """
 
+    def mean_before(length: str, bars: int) -> str:
+        return f"{sum_of_bars(length, bars, skip=1)} / {bars}"
+
     def direction(pattern: Pattern) -> str:
         cases = (f"WHEN {shape.test(bars_seen)} THEN {shape.direction}" for shape in pattern)
         return f"CASE {' '.join(cases)} ELSE 0 END"
@@ -347,9 +350,9 @@ def catalogue(bars_seen: str = "bar_no") -> Indicator:
     return (
         {
             "bar_no": BAR_NUMBER,
-            "usual_body": over_bars("avg(abs(close - open))", YARDSTICK_BARS, skip=1),
-            "usual_range": over_bars("avg(high - low)", YARDSTICK_BARS, skip=1),
-            "recent_range": over_bars("avg(high - low)", YARDSTICK_BARS // 2, skip=1),
+            "usual_body": mean_before("abs(close - open)", YARDSTICK_BARS),
+            "usual_range": mean_before("high - low", YARDSTICK_BARS),
+            "recent_range": mean_before("high - low", YARDSTICK_BARS // 2),
         },
         {"candle_0": struct_of(**_MEASURES)},
         {f"candle_{back}": earlier("candle_0", back) for back in range(1, len(_LETTERS))},

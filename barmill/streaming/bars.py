@@ -5,15 +5,14 @@ remembers each bar's version, and an older version never replaces a newer one.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barmill.functions.formulas import named
 from barmill.jobs.bar_store import Delivery, merge_writes
-from barmill.operators.keyed import shuffled
-from barmill.runtime import materialize
+from barmill.operators.keyed import shuffled, sized
+from barmill.runtime import materialize, materialize_measured
 from barmill.sources import csv_files, feed
-from barmill.sources.tables import BARS, FEED, LOADED_FILES, stream_table
+from barmill.sources.tables import BAR_KEY, BARS, FEED, LOADED_FILES, stream_table
 from barmill.sources.warehouse import Warehouse, Write, append
 from barmill.streaming.sink import publish_batches
 
@@ -74,16 +73,20 @@ def load_log(warehouse: Warehouse) -> DataFrame:
 
 
 def _merge_newer(warehouse: Warehouse, delivery: Delivery, *version: str) -> list[Write]:
-    """Merge the delivered bars, except those of which the store has a greater version."""
+    """Merge the delivered bars, except those of which the store has a greater version.
 
-    def version_of(side: str) -> str:
-        return f"struct({', '.join(f'{side}.{column}' for column in version)})"
+    Only keys and versions are compared; outdated bars are rare, and then simply left out.
+    """
 
-    versioned = warehouse.read(BARS, delivery.years).dropna(how="all", subset=list(version))
-    outdated = F.expr(
-        f"""held.symbol = offered.symbol AND held.tradedate = offered.tradedate
-            AND {version_of("held")} > {version_of("offered")}"""
+    def versions(bars: DataFrame, name: str) -> DataFrame:
+        return bars.selectExpr(*BAR_KEY, f"struct({', '.join(version)}) AS {name}")
+
+    stored = warehouse.read(BARS, delivery.years).dropna(how="all", subset=list(version))
+    compared = versions(delivery.bars, "offered").join(shuffled(versions(stored, "held")), BAR_KEY)
+    outdated, seen = materialize_measured(
+        compared.where("held > offered").select(*BAR_KEY), n="count(*)"
     )
-    held = shuffled(versioned).alias("held")
-    newer = delivery.bars.alias("offered").join(held, outdated, "left_anti")
-    return merge_writes(warehouse, Delivery.of(delivery.source, newer))
+    if seen["n"]:
+        newer = delivery.bars.join(sized(outdated, seen["n"]), BAR_KEY, "left_anti")
+        delivery = Delivery.of(delivery.source, newer)
+    return merge_writes(warehouse, delivery)
