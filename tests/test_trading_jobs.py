@@ -123,6 +123,19 @@ def test_a_stopped_daily_run_ends_like_an_unbroken_one(spark, awkward_dir, tmp_p
     assert contents(stopped, *tables) == contents(unbroken, *tables)
 
 
+def test_the_next_daily_run_continues_from_the_published_books(spark, awkward_dir, tmp_path):
+    def assets_after_run(run_time) -> dict[int, float]:
+        summary = daily.run_daily(spark, awkward_dir, str(tmp_path), run_time)
+        return {row.account_id: row.total_assets for row in summary.collect()}
+
+    on_friday, on_monday = assets_after_run(RUN_TIME - timedelta(3)), assets_after_run(RUN_TIME)
+    history = Warehouse(spark, str(tmp_path)).read(HISTORY)
+    for day, assets in {"2025-06-27": on_friday, "2025-06-30": on_monday}.items():
+        closes = history.where(f"nav_date = '{day}'").select("account_id", "total_assets")
+        assert dict(closes.collect()) == assets
+    assert on_friday != on_monday
+
+
 @pytest.mark.parametrize("situation", ["broken feed", "complete store"])
 def test_the_daily_run_chooses_its_source(spark, tmp_path, situation):
     tables = awkward_market.tables(seed=2)
