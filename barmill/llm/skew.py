@@ -21,9 +21,9 @@ def salted_join(
 ) -> DataFrame:
     """Join `rows` with a `table` that has one row per key.
 
-    The rows of a frequent key are dealt out by their column `spread`, and the table's row is sent
-    to each share. Only the hashes of the HOT_KEYS most frequent keys are broadcast; any other key
-    has less than a thousandth of the rows. `rows` is read twice, so it should be stored or cheap.
+    The rows of a frequent key are dealt out by the columns listed in `spread`, and the table's row
+    is sent to each share. Only the hashes of the HOT_KEYS most frequent keys are broadcast; any
+    other has less than a thousandth of the rows. `rows` is read twice, so it should be stored.
     """
     key = F.xxhash64(*on)
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(shuffle_partitions(rows)))
