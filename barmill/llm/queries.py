@@ -4,13 +4,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.functions.formulas import derive, named
-from barmill.llm import exact_dedup, mixing, packing, secret_scan, sharding, simhash
+from barmill.llm import (
+    exact_dedup,
+    mixing,
+    neighbours,
+    packing,
+    secret_scan,
+    sharding,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
 from barmill.llm.corpus import read, texts
 from barmill.llm.tokens import read_tokenizer
 from barmill.operators.keyed import shuffled
 
 SOURCE_WEIGHTS = (3, 1, 2)
 TOKENIZER = "byte_bpe_50k.json"
+HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
 # What `exact_copy_groups` returns, stated for DuckDB.
 EXACT_COPY_GROUPS_SQL = r"""
@@ -30,6 +41,12 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive(found, fingerprint="lower(lpad(hex(fingerprint), 16, '0'))")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest among all embeddings, for each one whose id is divisible by 20."""
+    embeddings = read(spark, data_dir, "embeddings")
+    return neighbours.nearest(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays for it, when whitespace is ignored."""
     return exact_dedup.copy_groups(read(spark, data_dir, "documents"))
@@ -46,6 +63,19 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when all repeated strings of 400 bytes are removed."""
+    return substring_dedup.remove_repeats(read(spark, data_dir, "documents"), 400).select(
+        "doc_id",
+        "n_bytes",
+        *named(
+            n_removed="n_bytes - length(kept)",
+            n_spans="bigint(size(spans))",
+            kept_sha256="sha2(kept, 256)",
+        ),
+    )
+
+
 def secrets_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets, counted and listed as kind:start:end.
 
@@ -99,3 +129,16 @@ def shard_slots(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         *named(grown_shard="CAST(NULL AS INT)"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was held out from learning."""
+    docs = read(spark, data_dir, "documents")
+    scores = toxicity_model(docs, read(spark, data_dir, "labels")).score(docs)
+    predicted = named(predicted=f"int(score >= {toxicity.THRESHOLD})")
+    return scores.select("doc_id", *named(held_out=HELD_OUT), "score", *predicted)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A model that has not seen the fifth of the labels on which it is to be judged."""
+    return toxicity.fit(docs, labels.where(f"NOT {HELD_OUT}"))

@@ -53,7 +53,7 @@ def shard(docs: DataFrame, n_shards: int = 8, seed: int = 0, leeway: float = 0.0
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of `shard` to a new folder. Each shard's files, by name, are in slot order."""
+    """Write the result of `shard` to a new folder. A shard's files, by name, are in slot order."""
     ordered = materialize(sharded).repartitionByRange("shard", "slot")
     ordered.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
@@ -71,7 +71,7 @@ def _range_of(splitters: Sequence[str]) -> Column:
 
     @F.pandas_udf("int")
     def search(keys: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(table, keys.to_numpy().astype("S"), "right"), dtype="int32")
+        return pd.Series(table.searchsorted(keys.to_numpy().astype("S"), "right"), dtype="int32")
 
     return search("key") if splitters else F.lit(0)
 

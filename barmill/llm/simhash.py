@@ -67,7 +67,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         for batch in batches:
             encoded = batch["text"].cast(pa.large_binary())
             prints = [_fingerprint(text.as_py(), shingle_words) for text in encoded]
-            yield batch.select(["doc_id"]).append_column("fingerprint", pa.array(prints, pa.int64()))
+            yield batch.set_column(1, "fingerprint", pa.array(prints, pa.int64()))
 
     return texts(docs).mapInArrow(per_batch, "doc_id LONG, fingerprint LONG")
 

@@ -24,7 +24,8 @@ def prose(seed: int, n_words: int) -> str:
     """Words of random syllables; different seeds give unrelated texts."""
     draws = random.Random(seed)
     syllables = "ba de fi go hu ka le mi no pu ra se ti vo wé zü".split()
-    return " ".join("".join(draws.choices(syllables, k=draws.randint(1, 4))) for _ in range(n_words))
+    words = ("".join(draws.choices(syllables, k=draws.randint(1, 4))) for _ in range(n_words))
+    return " ".join(words)
 
 
 def odd_rows(long_words: int = 60_000) -> list[tuple]:

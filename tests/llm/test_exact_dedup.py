@@ -25,9 +25,9 @@ ROWS = [
 def by_dictionary(rows):
     groups = defaultdict(list)
     for doc_id, text in with_ids(rows):
-        groups[re.sub("[ \t-\r]", "", text)].append((-len(text), doc_id))
+        groups[re.sub("[ \t-\r]", "", text).encode()].append((-len(text), doc_id))
     return sorted(
-        (doc_id, min(group)[1], len(group), doc_id == min(group)[1], sha256(key.encode()).hexdigest())
+        (doc_id, min(group)[1], len(group), doc_id == min(group)[1], sha256(key).hexdigest())
         for key, group in groups.items()
         for _, doc_id in group
     )
