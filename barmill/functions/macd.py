@@ -1,4 +1,4 @@
-"""MACD as running sums instead of a row-by-row recursion.
+"""MACD as window sums instead of a row-by-row recursion.
 
 An exponential mean that starts at the first price trails the price by a *gap*: the sum of all
 price moves so far, each multiplied by `decay ** age` (the latest move has age 1). MACD and its

@@ -30,27 +30,20 @@ def over_bars(aggregate: str, bars: int, skip: int = 0) -> str:
 
 
 def sum_of_bars(whole: str, bars: int, skip: int = 0) -> str:
-    """Like `over_bars` for the sum of whole numbers, at a cost that doesn't grow with `bars`.
+    """The sum of whole numbers in the frame of `over_bars`; 0 if it has none.
 
-    Spark adds up a sliding frame anew for every row, but carries a running total forward. So this
-    is the difference of two running totals, which is exact for whole numbers.
+    Each frame is added up by itself. A difference of running totals would be cheaper, but would let
+    one absurd value blur all later sums.
     """
-    return f"({_running(whole, 'ROWS', skip)} - {_running(whole, 'ROWS', skip + bars)})"
+    return f"coalesce({over_bars(f'sum({whole})', bars, skip)}, 0)"
 
 
 def count_of_bars(value: str, bars: int, skip: int = 0) -> str:
-    """The number of non-null values in the frame of `sum_of_bars`."""
-    return sum_of_bars(f"nvl2({value}, 1D, 0D)", bars, skip)
+    """The number of non-null values in the frame of `over_bars`."""
+    return over_bars(f"count({value})", bars, skip)
 
 
 def sum_of_earlier_days(value: str, days: int | None) -> str:
     """The sum over the bars of the `days` calendar days before the current one, or of all days."""
-    all_earlier = _running(value, "RANGE", 1)
-    if days is None:
-        return all_earlier
-    return f"({all_earlier} - {_running(value, 'RANGE', days + 1)})"
-
-
-def _running(value: str, unit: str, back: int) -> str:
-    frame = f"{unit} BETWEEN UNBOUNDED PRECEDING AND {back} PRECEDING"
+    frame = f"RANGE BETWEEN {'UNBOUNDED' if days is None else days} PRECEDING AND 1 PRECEDING"
     return f"coalesce(sum({value}) OVER ({BY_DATE} {frame}), 0)"

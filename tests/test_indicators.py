@@ -52,6 +52,19 @@ def test_prices_that_became_constant_give_exactly_zero(spark):
     assert indicators.bands(bars).where(today).first()[2:] == (10.1, 0, 10.1, 10.1, 0, 0)
 
 
+@pytest.mark.parametrize(("adjclose", "volume"), [(1e12, 1e17), (1e300, 1e307)])
+def test_an_outlier_leaves_no_trace_once_it_has_left_the_frame(spark, adjclose, volume):
+    rng = random.Random(4)
+    closes = [round(10 + rng.random(), 2) for _ in range(100)]
+    clean, spoilt = series("clean", closes), series("spoilt", closes)
+    spoilt[20].update(adjclose=adjclose, volume=volume)
+    bars = frame(spark, BARS, clean + spoilt)
+    tables = (indicators.bands, indicators.true_ranges, indicators.volume_and_momentum)
+    for table in (*tables, indicators.trailing_macd):
+        one, other = table(bars).where(f"tradedate = '{LAST_DAY}'").drop("symbol").collect()
+        assert one == other
+
+
 @pytest.mark.parametrize("highest_cents", [99_999, 10**12])
 def test_a_repeating_cycle_never_counts_as_a_rise(spark, highest_cents):
     rng = random.Random(5)
