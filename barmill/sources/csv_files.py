@@ -82,23 +82,22 @@ def read_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFr
 
 
 def lines_of(text: DataFrame) -> DataFrame:
-    """Pair the lines of `read_text` with their file's header, dropping the headers themselves.
+    """Pair the lines of `read_text` with their file's header, which is its first line only.
 
     A first column called `line_seq` numbers lines across files, and the chunks in a folder called
     `file_name=...` count as that one file. This is how `write_files` lays them out.
     """
     placed = derive(text, position="monotonically_increasing_id()")
-    first_lines = (
-        placed.where("block = 0").groupBy("path").agg(*named(first_line="min_by(value, position)"))
-    )
+    first = named(first_line="min_by(value, position)", first_position="min(position)")
+    first_lines = placed.where("block = 0").groupBy("path").agg(*first)
     described = derive(
         derive(first_lines, numbered="startswith(first_line, 'line_seq,')"),
         header_line=f"lower(regexp_replace({_without_number('first_line')}, {_PADDING}, ''))",
         file_name=_file_name("path"),
     )
     headers, seen = materialize_measured(described, n_files="count(*)")
-    lines = placed.join(sized(headers, seen["n_files"]), "path").where("value != first_line")
-    return lines.select(
+    lines = placed.join(sized(headers, seen["n_files"]), "path")
+    return lines.where("position != first_position").select(
         *named(
             line_seq="IF(numbered, try_cast(substring_index(value, ',', 1) AS BIGINT), NULL)",
             data_line=_without_number("value"),
