@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.formulas import derive, named
-from barmill.runtime import materialize
+from barmill.operators.keyed import lookup, sized
+from barmill.runtime import materialize, materialize_measured
+
+SORTABLE_ROWS = 100_000
 
 
 def top_per_group(
@@ -15,33 +18,64 @@ def top_per_group(
     """The first `n` rows of each group, numbered from 1 in the column `rank`.
 
     `order` holds column names, each optionally followed by " DESC". For small `n`, Spark keeps
-    only each task's first rows before the shuffle; beyond its threshold, `numbered` takes over.
+    only each task's first rows before the shuffle. Beyond its threshold the groups are counted, and
+    those with more than `n` rows are left to `numbered`.
     """
-    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        ranked = numbered(rows, group, order, rank)
-    else:
-        window = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)}"
-        ranked = derive(rows, **{rank: f"row_number() OVER ({window})"})
-    return ranked.where(f"{rank} <= {n}")
-
-
-def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str], rank: str) -> DataFrame:
-    """Like `row_number()`, without bringing a group together in one task.
+    if n <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return _windowed(rows, group, order, rank).where(f"{rank} <= {n}")
+    counted = rows.groupBy(*group).count().where(f"count > {n}").select(*group)
+    oversized, seen = materialize_measured(counted, n="count(*)")
+    if not seen["n"]:
+        return _windowed(rows, group, order, rank)
+    large, small = (rows.join(sized(oversized, seen["n"]), group, how) for how in ("semi", "anti"))
+    trimmed = numbered(large, group, order, rank).where(f"{rank} <= {n}")
+    return _windowed(small, group, order, rank).unionByName(trimmed)
+
+
+def numbered(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    rank: str,
+    n_rows: int | None = None,
+    sql_type: str = "INT",
+) -> DataFrame:
+    """Like `row_number()`, without bringing a group together in one task unless `n_rows` are few.
 
     The rows are sorted into slices of even size. A row's number is its place in its slice plus the
     group's rows in earlier slices, and only those counts meet. Group columns must not be null.
     """
-    placed = derive(_sorted_slices(rows, group, order), **{rank: "_place"})
-    return _across_slices(placed, group, rank, "INT")
+    if n_rows is not None and n_rows <= SORTABLE_ROWS:
+        return derive(_windowed(rows, group, order, rank), **{rank: f"{sql_type}({rank})"})
+    keys = [_sort_key(term) for term in (*group, *order)]
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    placed = _sliced(derive(ordered, _place="monotonically_increasing_id()"))
+    shifts = _shifts(placed, group, "count(*)", _first="min(_place)")
+    number = f"{sql_type}(_place - _first + _shift + 1)"
+    ranked = derive(placed.join(shifts, [*group, "_slice"]), **{rank: number})
+    return ranked.drop("_slice", "_place", "_shift", "_first")
+
+
+def mean_ranked(rows: DataFrame, group: Sequence[str], **values: str) -> DataFrame:
+    """Add, per keyword, the ascending rank of a column; equal values share their mean rank.
+
+    Only the distinct values are sorted, so a very common one never meets in one task. `rows` is
+    read once per rank and once more, so it should be stored.
+    """
+    ranked = rows
+    for rank, value in values.items():
+        key = [*group, value]
+        counted = _sliced(rows.groupBy(*key).agg(*named(_n="count(*)")).repartitionByRange(*key))
+        shifted = counted.join(_shifts(counted, group, "sum(_n)"), [*group, "_slice"])
+        through = f"sum(_n) OVER (PARTITION BY {', '.join(group)}, _slice ORDER BY {value})"
+        middles = shifted.select(*key, *named(**{rank: f"_shift + {through} - (_n - 1) / 2"}))
+        ranked = lookup(ranked, middles, key, "inner")
+    return ranked
 
 
-def mean_ranked(rows: DataFrame, group: Sequence[str], value: str, rank: str) -> DataFrame:
-    """Like `numbered` by ascending `value`, but equal values share the mean of their numbers."""
-    # Equal values lie next to each other in one slice, so this window needs no shuffle.
-    ties = Window.partitionBy(*group, value)
-    middle = (F.min("_place").over(ties) + F.max("_place").over(ties)) / 2
-    placed = _sorted_slices(rows, group, [value]).withColumn(rank, middle)
-    return _across_slices(placed, group, rank, "DOUBLE")
+def _windowed(rows: DataFrame, group: Sequence[str], order: Sequence[str], rank: str) -> DataFrame:
+    window = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)}"
+    return derive(rows, **{rank: f"row_number() OVER ({window})"})
 
 
 def _sort_key(term: str) -> Column:
@@ -49,21 +83,13 @@ def _sort_key(term: str) -> Column:
     return F.desc(name) if direction == "DESC" else F.asc(name)
 
 
-def _sorted_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    keys = [_sort_key(term) for term in (*group, *order)]
-    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return derive(ordered, _slice="spark_partition_id()", _place="monotonically_increasing_id()")
-
-
-def _across_slices(placed: DataFrame, group: Sequence[str], rank: str, sql_type: str) -> DataFrame:
-    # The slice bounds come from a sample, so both readers must see one stored result.
-    placed = materialize(placed)
-    running = f"sum(n) OVER (PARTITION BY {', '.join(group)} ORDER BY _slice)"
-    shifts = (
-        placed.groupBy(*group, "_slice")
-        .agg(*named(n="count(*)", first_place="min(_place)"))
-        .select(*group, "_slice", *named(_shift=f"{running} - n - first_place + 1"))
-    )
-    shifted = placed.join(shifts, [*group, "_slice"])
-    ranked = derive(shifted, **{rank: f"CAST({rank} + _shift AS {sql_type})"})
-    return ranked.drop("_slice", "_place", "_shift")
+def _sliced(ranged: DataFrame) -> DataFrame:
+    # The slice bounds come from a sample, so all readers must see one stored result.
+    return materialize(derive(ranged, _slice="spark_partition_id()"))
+
+
+def _shifts(sliced: DataFrame, group: Sequence[str], size: str, **others: str) -> DataFrame:
+    """Per group and slice, as `_shift`: the `size` of the group's earlier slices."""
+    running = f"sum(_size) OVER (PARTITION BY {', '.join(group)} ORDER BY _slice)"
+    sizes = sliced.groupBy(*group, "_slice").agg(*named(_size=size, **others))
+    return derive(sizes, _shift=f"{running} - _size").drop("_size")

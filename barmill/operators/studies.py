@@ -133,8 +133,7 @@ def momentum_rank_correlation(bars: DataFrame, strategy: Strategy = Strategy())
         .where("before > 0 AND close > 0 AND after > 0")
         .selectExpr("tradedate", "close / before AS momentum", "after / close AS outcome")
     )
-    for measure, rank in {"momentum": "x", "outcome": "y"}.items():
-        pairs = mean_ranked(pairs, ["tradedate"], measure, rank).drop(measure)
+    pairs = mean_ranked(pairs, ["tradedate"], x="momentum", y="outcome")
     defined = "count(*) >= 3 AND min(x) < max(x) AND min(y) < max(y)"
     pearson = "try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y)))"
     return pairs.groupBy("tradedate").agg(

@@ -38,7 +38,7 @@ def test_numbering_across_slices_equals_one_sort(spark, lopsided):
 
 def test_ties_share_their_mean_rank_across_slices(spark, lopsided):
     with session_settings(spark, MANY_SLICES):
-        rows = ranking.mean_ranked(spark.createDataFrame(lopsided), ["team"], "score", "n")
+        rows = ranking.mean_ranked(spark.createDataFrame(lopsided), ["team"], n="score")
         found = {row.id: row.n for row in rows.collect()}
     assert found == lopsided.groupby("team")["score"].rank().to_dict()
 
@@ -49,6 +49,18 @@ def test_top_rows_are_the_same_below_and_above_spark_s_threshold(spark, lopsided
     assert {row.id for row in rows.collect()} == set(lopsided.groupby("team").tail(n)["id"])
 
 
+def test_only_oversized_groups_are_sorted_in_slices(spark, lopsided, monkeypatch):
+    sliced, numbered = set(), ranking.numbered
+
+    def watched(rows, *arguments):
+        sliced.update(row.team for row in rows.collect())
+        return numbered(rows, *arguments)
+
+    monkeypatch.setattr(ranking, "numbered", watched)
+    ranking.top_per_group(spark.createDataFrame(lopsided), ["team"], ["id"], 1200, "place")
+    assert sliced == {0}
+
+
 @pytest.mark.parametrize("sortable_rows", [1, 50_000])
 def test_median_is_exact_however_often_the_histogram_narrows(spark, lopsided, sortable_rows):
     medians = exact_median(spark.createDataFrame(lopsided), ["team"], "score", "m", sortable_rows)
