@@ -98,27 +98,32 @@ def first_fills(
     """Add to each order whether the unadjusted bars of its valid days fill it.
 
     `outcome` is "touch" or "strong_open" with `fill_date` and `fill_price`, or "expired" from its
-    `expiry_date` on, or still "pending". Orders meet one valid day's bars at a time, by symbol and
-    day, which spreads a popular symbol and never multiplies an order.
+    `expiry_date` on, or still "pending". The quotes that follow each symbol and day are gathered
+    first, so the orders pass one join, which can split a popular symbol.
     """
-    quotes = bars.select(
-        "symbol", *named(day_no=calendar.ordinal("tradedate"), open=cents("open"), low=cents("low"))
+    n_days, signal_day = strategy.valid_trading_days, calendar.ordinal("signal_date")
+    earliest, latest = orders.selectExpr(f"min({signal_day})", f"max({signal_day})").collect()[0]
+    needed = TradingCalendar(calendar.days[earliest : 0 if latest is None else latest + n_days])
+    quote = struct_of(tradedate="tradedate", open=cents("open"), low=cents("low"))
+    following = (
+        bars.where(needed.spans("tradedate"))
+        .selectExpr("*", f"explode(sequence(1, {n_days})) AS back")
+        .groupBy("symbol", *named(day_no=f"{calendar.ordinal('tradedate')} - back"))
+        .agg(*named(quotes=f"sort_array(collect_list({quote}))"))
     )
-    kind = fill_kind("limit_price", "ceiling", "open", "low")
-    fill = struct_of(kind="kind", day_no="day_no", price=fill_price("kind", "limit_price", "open"))
-    signal_day = calendar.ordinal("signal_date")
-    matched = derive(_with_terms(orders, strategy), day_no=signal_day, fill="NULL")
-    for _ in range(strategy.valid_trading_days):
-        next_day = derive(matched, day_no="day_no + 1")
-        quoted = next_day.join(shuffled(quotes), ["symbol", "day_no"], "left")
-        first_fill = f"coalesce(fill, IF(kind IS NULL, NULL, {fill}))"
-        matched = derive(derive(quoted, kind=kind), fill=first_fill).drop("open", "low")
-    return derive(matched, expiry_date=calendar.day_at("day_no + 1")).select(
+    kind = fill_kind("limit_price", "ceiling", "quote.open", "quote.low")
+    placed = derive(_with_terms(orders, strategy), day_no=signal_day)
+    matched = derive(
+        lookup(placed, shuffled(following), ["symbol", "day_no"]),
+        quote=f"get(filter(quotes, quote -> {kind} IS NOT NULL), 0)",
+        expiry_date=calendar.day_at(f"day_no + {n_days + 1}"),
+    )
+    return derive(matched, kind=kind).select(
         *orders.columns,
         *named(
-            outcome="coalesce(fill.kind, IF(expiry_date IS NULL, 'pending', 'expired'))",
-            fill_date=calendar.day_at("fill.day_no"),
-            fill_price="fill.price / 100",
+            outcome="coalesce(kind, IF(expiry_date IS NULL, 'pending', 'expired'))",
+            fill_date="quote.tradedate",
+            fill_price=f"{fill_price('kind', 'limit_price', 'quote.open')} / 100",
         ),
         "expiry_date",
     )
