@@ -1,6 +1,5 @@
 """The market side of a trading day: adjusted bars, signals and the check of the store."""
 
-import dataclasses
 import logging
 from datetime import date
 
@@ -27,7 +26,8 @@ def rebuild_adjusted(
     """Replace the table of recent adjusted bars, and return the market that reads from it."""
     market = Market.latest(warehouse.read(BARS), strategy, as_of)
     warehouse.publish(replace(ADJUSTED, market.adjusted))
-    return dataclasses.replace(market, adjusted=warehouse.read(ADJUSTED))
+    market.adjusted = warehouse.read(ADJUSTED)
+    return market
 
 
 def find_signals(market: Market) -> DataFrame:
@@ -41,16 +41,19 @@ def find_signals(market: Market) -> DataFrame:
 
 
 def publish_signals(warehouse: Warehouse, signals: DataFrame) -> DataFrame:
-    """Rank today's signals and write them."""
+    """Rank the result of `find_signals` and write it."""
     warehouse.publish(replace(SIGNALS, screens.ranked(signals)))
     return warehouse.read(SIGNALS)
 
 
-def self_check(warehouse: Warehouse, signals: DataFrame) -> DataFrame:
+def self_check(
+    warehouse: Warehouse, signals: DataFrame, profile: DataFrame | None = None
+) -> DataFrame:
     """Record the store's profile and today's number of signals, and complain if either is empty."""
+    if profile is None:
+        profile = store_profile(warehouse.read(BARS))
     n_signals = signals.selectExpr("count(*)").scalar()
-    profile = store_profile(warehouse.read(BARS)).withColumn("n_signals", n_signals)
-    warehouse.publish(replace(SELF_CHECK, profile))
+    warehouse.publish(replace(SELF_CHECK, profile.withColumn("n_signals", n_signals)))
     record = warehouse.read(SELF_CHECK)
     found = record.first()
     if not found.n_rows:

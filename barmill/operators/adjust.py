@@ -11,7 +11,8 @@ from barmill.functions.exact import cents, half_away
 from barmill.functions.formulas import derive, literal, named
 from barmill.functions.series import earlier
 from barmill.operators.calendar import TradingCalendar
-from barmill.operators.keyed import carried_forward, keep_last
+from barmill.operators.keyed import carried_forward, keep_last, sized
+from barmill.runtime import materialize, materialize_measured
 from barmill.sources.tables import BAR_KEY
 
 OHLC = ("open", "high", "low", "close")
@@ -60,15 +61,31 @@ def latest_ratios(bars: DataFrame, *within: str) -> DataFrame:
     return keep_last(usable, ["symbol", *within], "tradedate")
 
 
-def adjusted_window(bars: DataFrame, window: TradingCalendar) -> DataFrame:
-    """The bars within a span of days, back- and forward-adjusted, in currency.
+def current_ratios(bars: DataFrame, recent: str) -> DataFrame:
+    """The last ratio of each symbol that has a bar meeting the date condition `recent`.
 
-    A symbol whose `last_ratio` is missing or 0 has null there and no forward-adjusted prices.
+    Older bars are searched only if some symbol has no positive close among the recent ones.
     """
-    last = latest_ratios(bars).selectExpr(
-        "symbol", "nullif(ratio_num, 0) AS last_num", "ratio_den AS last_den"
+    usable_date = "IF(close > 0, tradedate, NULL)"
+    newest = {name: f"max_by({value}, {usable_date})" for name, value in _RATIO.items()}
+    ratios, seen = materialize_measured(
+        bars.where(recent).groupBy("symbol").agg(*named(**newest)),
+        n_missing="count_if(ratio_den IS NULL)",
     )
-    candles = adjusted_candles(bars.where(window.spans("tradedate")))
+    if not seen["n_missing"]:
+        return ratios
+    missing = sized(ratios.where("ratio_den IS NULL"), seen["n_missing"])
+    older = latest_ratios(bars.where(f"NOT {recent}").join(missing, "symbol", "semi"))
+    return materialize(ratios.where("ratio_den IS NOT NULL").union(older.select(*ratios.columns)))
+
+
+def both_adjustments(bars: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Bars back- and forward-adjusted by their `current_ratios`, in currency.
+
+    A symbol whose `last_ratio` is missing or 0 has null there and no forward-adjusted prices.
+    """
+    last = ratios.selectExpr("symbol", "nullif(ratio_num, 0) AS last_num", "ratio_den AS last_den")
+    candles = adjusted_candles(bars)
     backward = {f"hfq_{name}": f"{name} / 100" for name in OHLC}
     forward = {
         f"qfq_{name}": half_away(f"{name} * last_den / last_num") + " / 100" for name in OHLC

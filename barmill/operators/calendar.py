@@ -26,7 +26,8 @@ class TradingCalendar:
     @classmethod
     def of(cls, rows: DataFrame, column: str = "tradedate") -> Self:
         """The calendar that a date column implies."""
-        return cls(tuple(rows.selectExpr(f"sort_array(collect_set({column}))").collect()[0][0]))
+        days = rows.selectExpr(column).dropna().distinct().collect()
+        return cls(tuple(sorted(day for (day,) in days)))
 
     def __len__(self) -> int:
         return len(self.days)

@@ -28,10 +28,14 @@ from barmill.sources.tables import BAR_KEY
 def with_indicators(bars: DataFrame, *indicators: Indicator) -> DataFrame:
     """Add the indicators' columns to bars in cents, taking their steps together."""
     # Sorting first keeps Spark from computing the frames' inputs early and shuffling them too.
-    bars = bars.repartition("symbol").sortWithinPartitions(*BAR_KEY)
+    return more_indicators(bars.repartition("symbol").sortWithinPartitions(*BAR_KEY), *indicators)
+
+
+def more_indicators(tape: DataFrame, *indicators: Indicator) -> DataFrame:
+    """Add further indicators to a result of `with_indicators`, in the order that it has."""
     for steps in zip_longest(*indicators, fillvalue={}):
-        bars = derive(bars, **ChainMap(*steps))
-    return bars
+        tape = derive(tape, **ChainMap(*steps))
+    return tape
 
 
 def true_ranges(bars: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,13 @@ from barmill.functions.exact import cents, times
 from barmill.functions.formulas import derive, literal, named
 from barmill.functions.indicators import MEAN, MEAN_BARS
 from barmill.functions.series import BAR_NUMBER, over_bars
-from barmill.operators.adjust import ADJUSTED_CLOSE, OHLC, adjusted_closes, adjusted_window
+from barmill.operators.adjust import (
+    ADJUSTED_CLOSE,
+    OHLC,
+    adjusted_closes,
+    both_adjustments,
+    current_ratios,
+)
 from barmill.operators.calendar import TradingCalendar
 from barmill.operators.indicators import with_indicators
 from barmill.operators.keyed import carried_forward
@@ -22,13 +29,14 @@ SHORT_MEAN_BARS = 5
 FULL_POSITION = "1.0D"
 
 
-@dataclass(frozen=True)
+@dataclass
 class Market:
-    """The stored bars as the strategy sees them on their latest day."""
+    """The stored bars as the strategy sees them on their latest day.
+
+    The day, the calendar and the adjustment ratios are each found once, and only when needed.
+    """
 
     bars: DataFrame
-    calendar: TradingCalendar
-    adjusted: DataFrame
     strategy: Strategy
 
     @classmethod
@@ -36,16 +44,25 @@ class Market:
         cls, bars: DataFrame, strategy: Strategy = Strategy(), as_of: date | None = None
     ) -> Self:
         """The market on the last trading day, or the last one not after `as_of`."""
-        if as_of:
-            bars = bars.where(f"tradedate <= {literal(as_of)}")
-        calendar = TradingCalendar.of(bars)
-        window = calendar.newest(strategy.adjusted_trading_days)
-        return cls(bars, calendar, adjusted_window(bars, window), strategy)
+        return cls(bars.where(f"tradedate <= {literal(as_of)}") if as_of else bars, strategy)
 
-    @property
+    @cached_property
+    def calendar(self) -> TradingCalendar:
+        """All trading days."""
+        return TradingCalendar.of(self.bars)
+
+    @cached_property
     def day(self) -> date | None:
         """The latest trading day; none for an empty store."""
-        return self.calendar.last
+        if self._knows("calendar"):
+            return self.calendar.last
+        return self.bars.selectExpr("max(tradedate)").collect()[0][0]
+
+    @cached_property
+    def adjusted(self) -> DataFrame:
+        """The newest trading days' bars with both adjustments. A stored copy may be assigned."""
+        window = self.calendar.newest(self.strategy.adjusted_trading_days).spans("tradedate")
+        return both_adjustments(self.bars.where(window), current_ratios(self.bars, window))
 
     @property
     def today(self) -> str:
@@ -60,9 +77,11 @@ class Market:
 
     def forward_bars(self, days_back: int) -> DataFrame:
         """Forward-adjusted bars from some calendar days back on, with `hfq_close`, in cents."""
-        recent = f"tradedate >= date_sub({self.today}, {days_back}) AND last_ratio IS NOT NULL"
+        # The adjusted window spans at least as many calendar days as it has trading days.
+        inside = days_back <= self.strategy.longest_lookback < self.strategy.adjusted_trading_days
+        source = self._recent if inside and not self._knows("adjusted") else self.adjusted
         prices = {name: cents(f"qfq_{name}") for name in OHLC}
-        return self.adjusted.where(recent).select(
+        return source.where(f"{self._since(days_back)} AND last_ratio IS NOT NULL").select(
             *BAR_KEY, *named(**prices, hfq_close=cents("hfq_close")), "volume"
         )
 
@@ -71,6 +90,18 @@ class Market:
         newest = f"coalesce(max_by(position_ratio, tradedate), {FULL_POSITION})"
         return _index_trend(self.bars, self.strategy).selectExpr(newest).scalar()
 
+    @cached_property
+    def _recent(self) -> DataFrame:
+        """As much of `adjusted` as the strategy looks back, which takes no calendar to find."""
+        span = self._since(self.strategy.longest_lookback)
+        return both_adjustments(self.bars.where(span), current_ratios(self.bars, span))
+
+    def _since(self, days_back: int) -> str:
+        return f"(tradedate >= date_sub({self.today}, {days_back}))"
+
+    def _knows(self, name: str) -> bool:
+        return name in vars(self)
+
 
 def regime(
     bars: DataFrame, calendar: TradingCalendar, strategy: Strategy = Strategy()

@@ -20,7 +20,7 @@ from barmill.functions.symbols import on_growth_board
 from barmill.functions.trading import limit_price
 from barmill.operators.adjust import adjusted_candles, in_currency
 from barmill.operators.calendar import TradingCalendar
-from barmill.operators.indicators import with_indicators
+from barmill.operators.indicators import more_indicators, with_indicators
 from barmill.operators.market import Market
 from barmill.operators.ranking import numbered, top_per_group
 from barmill.runtime import materialize
@@ -75,28 +75,38 @@ def squeeze_candidates(market: Market) -> DataFrame:
 
 
 def latest_signals(market: Market) -> DataFrame:
-    """Today's signals, found and priced on forward-adjusted bars."""
-    strategy = market.strategy
-    # If the chart's lookback must hold all bars that the trend needs, older ones don't matter.
-    deep_enough = strategy.signal_min_bars >= MEAN_BARS + 2
-    days = max(strategy.chart_lookback_days, 0 if deep_enough else strategy.trend_lookback_days)
-    signals = _signals(market.forward_bars(days), "close", strategy, max_bars=days + 1)
-    return signals.where(f"tradedate = {market.today}")
+    """Today's signals, found and priced on forward-adjusted bars.
+
+    MACD and candles are worked out only for the symbols that pass the cheaper conditions today.
+    """
+    strategy, today = market.strategy, f"tradedate = {market.today}"
+    days = signal_reach(strategy) or max(strategy.chart_lookback_days, strategy.trend_lookback_days)
+    trends = with_indicators(market.forward_bars(days), *_CONDITION_INDICATORS)
+    passes_today = f"any({today} AND {_IS_CANDIDATE}) OVER (PARTITION BY symbol)"
+    candidates = derive(trends, is_candidate=passes_today).where("is_candidate")
+    lines = macd.trailing(strategy.chart_lookback_days, max_bars=days + 1)
+    tape = more_indicators(candidates, ATR, MOMENTUM, lines, *_candle_indicators(strategy))
+    return _signals(tape.where(today), "close", strategy)
+
+
+def signal_reach(strategy: Strategy) -> int | None:
+    """The days before a signal that can matter to it; None if its trend may reach back further."""
+    return strategy.chart_lookback_days if strategy.signal_min_bars >= MEAN_BARS + 2 else None
 
 
 def signal_history(
     bars: DataFrame, calendar: TradingCalendar, strategy: Strategy = Strategy()
 ) -> DataFrame:
     """The signals of every day in one pass, found on back-adjusted bars, in that day's prices."""
-    signals = _signals(adjusted_candles(bars), "raw_close", strategy, max_bars=len(calendar))
+    indicators = (*signal_indicators(strategy, len(calendar)), *_candle_indicators(strategy))
+    signals = _signals(with_indicators(adjusted_candles(bars), *indicators), "raw_close", strategy)
     return signals.withColumnsRenamed({"tradedate": "signal_date", "close": "signal_close"})
 
 
 def ranked(signals: DataFrame) -> DataFrame:
-    """All of `latest_signals` with their `pick_rank`."""
-    return numbered(signals, ["tradedate"], BEST_FIRST, "pick_rank").select(
-        *signals.columns, "pick_rank"
-    )
+    """All of a stored result of `latest_signals`, with their `pick_rank`."""
+    placed = numbered(signals, ["tradedate"], BEST_FIRST, "pick_rank", n_rows=signals.count())
+    return placed.select(*signals.columns, "pick_rank")
 
 
 def picks(signals: DataFrame, strategy: Strategy = Strategy()) -> DataFrame:
@@ -136,15 +146,17 @@ def funnel(closes: DataFrame) -> DataFrame:
     )
 
 
-def _signals(bars: DataFrame, quote: str, strategy: Strategy, max_bars: int) -> DataFrame:
+def _candle_indicators(strategy: Strategy) -> list[Indicator]:
+    full = [catalogue.catalogue("n_bars")] if strategy.full_candle_catalogue else []
+    return [candles.BULLISH, *full]
+
+
+def _signals(tape: DataFrame, quote: str, strategy: Strategy) -> DataFrame:
     """The bars that pass the screen, with `close` and the limit in the prices of column `quote`."""
-    indicators = [*signal_indicators(strategy, max_bars), candles.BULLISH]
     patterns = candles.bullish_names()
     if strategy.full_candle_catalogue:
-        indicators.append(catalogue.catalogue("n_bars"))
         patterns = f"concat({catalogue.names_pointing(1)}, {patterns})"
-    passing = with_indicators(bars, *indicators).where(is_signal(strategy, quote))
-    return passing.select(
+    return tape.where(is_signal(strategy, quote)).select(
         *BAR_KEY,
         *named(
             close=f"{quote} / 100",

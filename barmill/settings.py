@@ -62,6 +62,11 @@ class Strategy:
     risk_free_rate: float = 0.018
     trading_days_per_year: int = 252
 
+    @property
+    def longest_lookback(self) -> int:
+        """The most days that any rule looks back."""
+        return max(self.trend_lookback_days, self.chart_lookback_days, self.confirm_lookback_days)
+
 
 @dataclass(frozen=True)
 class BreakoutRule:

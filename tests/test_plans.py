@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from barmill.operators import keyed
+from barmill.operators import keyed, ranking
+from barmill.operators.calendar import TradingCalendar
 from barmill.plans.directory import all_queries
 from barmill.sources.tables import BARS, HOLDINGS, ORDERS
 from tests.builders import holding, order, series, session_settings, write_tables
@@ -77,6 +78,33 @@ def test_short_lists_are_cut_before_the_shuffle(spark, tiny_dir, plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(QUERIES[name](spark, tiny_dir)))
 
 
+@pytest.mark.parametrize(
+    "name", ["portfolio_valuation", "account_buying_capacity", "daily_signal_screen"]
+)
+def test_the_latest_day_needs_no_calendar(spark, tiny_dir, monkeypatch, name):
+    monkeypatch.delattr(TradingCalendar, "of")
+    assert QUERIES[name](spark, tiny_dir).collect()
+
+
+def test_confirmations_read_only_recent_bars(spark, tiny_dir, plan_of):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(QUERIES["order_quality_confirm"](spark, tiny_dir))
+    scans = [line for line in plan.splitlines() if f"{BARS}.parquet" in line]
+    assert scans and all("GreaterThanOrEqual(tradedate,2025" in scan for scan in scans)
+
+
+def test_orders_meet_their_valid_days_in_one_join(spark, tiny_dir, plan_of):
+    assert plan_of(QUERIES["order_first_fills"](spark, tiny_dir)).count("Join") == 1
+
+
+def test_a_day_of_mostly_equal_values_is_ranked_in_several_tasks(spark, plan_of):
+    rows = spark.range(9000).selectExpr("id", "id DIV 9000 AS day", "IF(id % 9 = 0, id, 1D) AS x")
+    with session_settings(spark, AT_SCALE):
+        ranked = ranking.mean_ranked(rows, ["day"], rank="x")
+        ranked.collect()
+        assert "skew=true" in plan_of(ranked)
+
+
 def test_only_counted_small_deliveries_are_broadcast(spark, plan_of):
     stored, incoming = spark.range(10), spark.range(5)
     small = keyed.upsert(stored, incoming, ["id"], keyed.BROADCAST_ROWS)
