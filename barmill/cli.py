@@ -57,14 +57,6 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> int:
     return 1 if summary.isEmpty() else 0
 
 
-def _replay(spark: SparkSession, args: argparse.Namespace) -> int:
-    warehouse = Warehouse(spark, args.warehouse, args.source)
-    strategy, keep = args.settings.strategy, args.settings.retention
-    traded = daily.replay_days(warehouse, target_date(args.at), args.days, strategy, keep)
-    print(f"traded {len(traded)} days")
-    return 0
-
-
 def _open(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, args.warehouse, args.source)
     ids = spark.createDataFrame([(number,) for number in args.accounts], "account_id BIGINT")
@@ -115,6 +107,11 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _detach(spark: SparkSession, args: argparse.Namespace) -> int:
+    Warehouse(spark, args.warehouse).detach()
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     now = datetime.now(EXCHANGE_ZONE)
     job = argparse.ArgumentParser(add_help=False)
@@ -135,10 +132,6 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("accounts", type=int, nargs="+", metavar="ID")
     command.set_defaults(run=_open)
 
-    command = commands.add_parser("replay", parents=[timed], help="trade past days in order")
-    command.add_argument("--days", type=int, default=daily.REPLAY_TRADING_DAYS)
-    command.set_defaults(run=_replay)
-
     command = commands.add_parser("breakout", parents=[job], help="the older source's daily run")
     command.add_argument("--on", type=date.fromisoformat, default=now.date(), help="run date")
     command.set_defaults(run=_breakout)
@@ -158,4 +151,8 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("unused", help="list warehouse folders that no table needs now")
     command.add_argument("--warehouse", required=True)
     command.set_defaults(run=_unused)
+
+    command = commands.add_parser("detach", help="copy in what is still read from the source")
+    command.add_argument("--warehouse", required=True)
+    command.set_defaults(run=_detach)
     return parser

@@ -1,21 +1,21 @@
-"""Upkeep of the bar store and its factor table, both partitioned by calendar year."""
+"""Upkeep of the bar store and its factor table, both kept by calendar year and month."""
 
 import dataclasses
 import logging
-from itertools import pairwise
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
-from barmill.functions.formulas import derive, literal
+from barmill.functions.formulas import derive, literal, named
+from barmill.functions.months import month_number
 from barmill.operators.adjust import factors
 from barmill.operators.calendar import TradingCalendar
 from barmill.operators.keyed import insert_missing, upsert
-from barmill.operators.quality import store_profile
+from barmill.operators.quality import PROFILE, store_profile
 from barmill.runtime import materialize, materialize_measured, scratch_folder
 from barmill.sources import legacy
 from barmill.sources.tables import BAR_KEY, BARS, FACTORS, SCHEMAS, empty_table
-from barmill.sources.warehouse import Warehouse, Write, replace, replace_partitions
+from barmill.sources.warehouse import Warehouse, Write, replace, replace_months
 
 log = logging.getLogger(__name__)
 
@@ -44,66 +44,106 @@ class Delivery:
         return self.n_rows > 0
 
     @property
-    def years(self) -> set[int]:
+    def months(self) -> set[int]:
         """The partitions that the delivery touches."""
-        return {day.year for day in self.dates.days}
+        return set(map(month_number, self.dates.days))
 
-    def split_by_year(self) -> dict[int, Self]:
-        """One delivery per year, oldest first, each keeping `n_rows` as an upper bound.
-
-        The years are written apart, so that merging one doesn't read all the others.
-        """
+    def split_by_year(self) -> list[Self]:
+        """One delivery per year, oldest first, written apart so that each is read only once."""
         spark = self.bars.sparkSession
-        folder = scratch_folder(spark)
-        derive(self.bars, year="year(tradedate)").write.partitionBy("year").parquet(folder)
-        return {
-            year: dataclasses.replace(
+        folder, counts = scratch_folder(spark), Observation()
+        years = sorted({day.year for day in self.dates.days})
+        dated = derive(self.bars, year="year(tradedate)")
+        counted = dated.observe(counts, *named(**{str(y): f"count_if(year = {y})" for y in years}))
+        counted.write.partitionBy("year").parquet(folder)
+        return [
+            dataclasses.replace(
                 self,
                 bars=spark.read.schema(self.bars.schema).parquet(f"{folder}/year={year}"),
+                n_rows=counts.get[str(year)],
                 dates=TradingCalendar(tuple(day for day in self.dates.days if day.year == year)),
             )
-            for year in sorted(self.years)
-        }
+            for year in years
+        ]
+
+
+@dataclasses.dataclass(frozen=True)
+class Load:
+    """What a load has written so far, with dates as ISO text. It is false if that is nothing."""
+
+    source: str
+    n_rows: int = 0
+    n_dates: int = 0
+    first: str | None = None
+    last: str | None = None
+
+    def __bool__(self) -> bool:
+        return self.n_rows > 0
+
+    def extended(self, later: Delivery) -> Self:
+        """The load once it has also written a delivery of later dates."""
+        return dataclasses.replace(
+            self,
+            n_rows=self.n_rows + later.n_rows,
+            n_dates=self.n_dates + len(later.dates),
+            first=self.first or later.dates.first.isoformat(),
+            last=later.dates.last.isoformat(),
+        )
+
+
+def merge(warehouse: Warehouse, delivery: Delivery) -> Load:
+    """Replace or add the delivered bars and their factors, and record the load, all at once."""
+    load = Load(delivery.source)
+    if delivery:
+        load = load.extended(delivery)
+        record = _record(load, warehouse.spark.range(1, numPartitions=1).select())
+        warehouse.publish(*merge_writes(warehouse, delivery), record)
+    return _logged(load)
 
 
-def merge(warehouse: Warehouse, delivery: Delivery, progress: str | None = None) -> Delivery:
-    """Replace or add the delivered bars and their factors, and record the store's new profile.
+def merge_by_year(warehouse: Warehouse, delivery: Delivery, progress: str) -> Load:
+    """Like `merge`, one year at a time, and with the store's new profile in the record.
 
-    Given the name of a `progress` mark, an existing store is updated year by year, and until all
-    are done the mark holds the year to resume with. A new store must be published whole.
+    Until that record is published, the mark `progress` holds the `Load` so far. A restart delivers
+    the years after its last date, which may be none.
     """
-    if not delivery:
-        log.error("no usable bar arrived from the %s source", delivery.source)
-        return delivery
-    if progress and warehouse.has(BARS):
-        parts = delivery.split_by_year()
-        for year, next_year in pairwise([*parts, None]):
-            warehouse.publish(*merge_writes(warehouse, parts[year]), marks={progress: next_year})
-    else:
-        warehouse.publish(*merge_writes(warehouse, delivery))
-    _record(warehouse, delivery)
-    return delivery
+    load = Load(**warehouse.mark(progress, {"source": delivery.source}))
+    for year in delivery.split_by_year() if delivery else []:
+        load = load.extended(year)
+        marks = {progress: dataclasses.asdict(load)}
+        warehouse.publish(*merge_writes(warehouse, year), marks=marks)
+    if load:
+        record = _record(load, store_profile(warehouse.read(BARS)))
+        warehouse.publish(record, marks={progress: None})
+    return _logged(load)
 
 
 def merge_writes(warehouse: Warehouse, delivery: Delivery) -> list[Write]:
-    """The writes that upsert a delivery. Other years are neither read nor written."""
+    """The writes that upsert a delivery. Other months are neither read nor written."""
     if not delivery:
         return []
-    if warehouse.has(FACTORS):
-        known_factors = warehouse.read(FACTORS, delivery.years)
-    else:
-        known_factors = _completed_factors(warehouse)
-    known_bars = warehouse.read(BARS, delivery.years)
-    new_factors = factors(delivery.bars, delivery.source)
-    return [
-        by_year(BARS, upsert(known_bars, delivery.bars, BAR_KEY, delivery.n_rows)),
-        by_year(FACTORS, upsert(known_factors, new_factors, BAR_KEY, delivery.n_rows)),
-    ]
+    months, new_factors = delivery.months, factors(delivery.bars, delivery.source)
+
+    def merged(known: DataFrame, new: DataFrame) -> DataFrame:
+        return upsert(known, new, BAR_KEY, delivery.n_rows)
+
+    bars = replace_months(BARS, merged(warehouse.read(BARS, months), delivery.bars), months)
+    if not warehouse.has(FACTORS):
+        return [bars, replace(FACTORS, merged(_completed_factors(warehouse), new_factors))]
+    known_factors = warehouse.read(FACTORS, months)
+    return [bars, replace_months(FACTORS, merged(known_factors, new_factors), months)]
+
+
+def profile_after_load(warehouse: Warehouse) -> DataFrame:
+    """The store's profile right after a load, from that load's record if it has one."""
+    record = warehouse.read(LAST_LOAD)
+    recorded = set(PROFILE) <= set(record.columns)
+    return record.select(*PROFILE) if recorded else store_profile(warehouse.read(BARS))
 
 
 def backfill_factors(warehouse: Warehouse) -> None:
     """Give every stored bar a factor, unless the factor table already has one for it."""
-    warehouse.publish(by_year(FACTORS, _completed_factors(warehouse)))
+    warehouse.publish(replace(FACTORS, _completed_factors(warehouse)))
 
 
 def migrate(warehouse: Warehouse, old_table: str = BARS) -> bool:
@@ -121,33 +161,33 @@ def migrate(warehouse: Warehouse, old_table: str = BARS) -> bool:
     bars = materialize(legacy.keyed_bars(rows))
     layout = empty_table(warehouse.spark, SCHEMAS[BARS])
     warehouse.publish(
-        by_year(BARS, layout.unionByName(bars, allowMissingColumns=True)),
+        replace(BARS, layout.unionByName(bars, allowMissingColumns=True)),
         replace(QUARANTINE, legacy.key_breakers(rows, bars)),
     )
     log.info("migrated %s; rows that break the key are in %s", old_table, QUARANTINE)
     return True
 
 
-def by_year(table: str, rows: DataFrame) -> Write:
-    """Replace the years in which the rows lie. Date order lets date filters skip pages."""
-    ordered = derive(rows, year="year(tradedate)").sortWithinPartitions("year", "tradedate")
-    return replace_partitions(table, ordered, "year")
-
-
 def _completed_factors(warehouse: Warehouse) -> DataFrame:
     from_bars = factors(warehouse.read(BARS), "backfill")
     return insert_missing(warehouse.read(FACTORS), from_bars, BAR_KEY)
 
 
-def _record(warehouse: Warehouse, delivery: Delivery) -> None:
-    dates = delivery.dates
+def _record(load: Load, one_row: DataFrame) -> Write:
     record = derive(
-        store_profile(warehouse.read(BARS)),
-        source=literal(delivery.source),
-        rows_written=f"bigint({delivery.n_rows})",
-        dates_written=str(len(dates)),
-        first_written=literal(dates.first),
-        last_written=literal(dates.last),
+        one_row,
+        source=literal(load.source),
+        rows_written=f"bigint({load.n_rows})",
+        dates_written=str(load.n_dates),
+        first_written=f"DATE'{load.first}'",
+        last_written=f"DATE'{load.last}'",
     )
-    warehouse.publish(replace(LAST_LOAD, record))
-    log.info("wrote %d bars from %s to %s", delivery.n_rows, dates.first, dates.last)
+    return replace(LAST_LOAD, record)
+
+
+def _logged(load: Load) -> Load:
+    if load:
+        log.info("wrote %d bars from %s to %s", load.n_rows, load.first, load.last)
+    else:
+        log.error("no usable bar arrived from the %s source", load.source)
+    return load

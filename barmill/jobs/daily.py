@@ -3,17 +3,14 @@
 import logging
 from datetime import date, datetime
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill.functions.dates import target_date
 from barmill.functions.formulas import literal
 from barmill.jobs import bar_store, screening, sync
-from barmill.jobs.bar_store import Delivery
+from barmill.jobs.bar_store import Load
 from barmill.jobs.report import write_daily_report
 from barmill.jobs.trading import DAY_SUMMARY, run_trading_day
-from barmill.operators.calendar import TradingCalendar
 from barmill.runtime import concurrently
 from barmill.settings import FULL_HISTORY_START, Retention, Strategy
 from barmill.sources.tables import BARS, CSV_LINES, empty_table
@@ -21,7 +18,6 @@ from barmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-REPLAY_TRADING_DAYS = 90
 RESULT_SCHEMA = """account_id BIGINT, run_date DATE, source STRING, n_picks BIGINT,
                    n_holdings BIGINT, n_pending BIGINT, n_trades BIGINT, total_assets DOUBLE"""
 
@@ -39,15 +35,15 @@ def run_daily(
 
     Tables that the warehouse lacks start from those in `source_dir`, or empty. If neither the feed
     nor the CSV source (`csv_folder`, else the delivered lines) has a usable bar, nothing is traded
-    and no rows are returned.
+    and no rows are returned. Any failure other than an unreadable feed stops the run.
     """
     warehouse = Warehouse(spark, output_dir, seed=source_dir)
     no_result = empty_table(spark, RESULT_SCHEMA)
     target = target_date(run_time)
 
     bar_store.migrate(warehouse)
-    delivery = _sync_feed(warehouse, target) or _load_csv(warehouse, csv_folder)
-    if not delivery:
+    load = _sync_feed(warehouse, target) or _load_csv(warehouse, csv_folder)
+    if not load:
         log.error("both sources failed; stopping before trading")
         return no_result
     market = screening.rebuild_adjusted(warehouse, strategy, as_of=target)
@@ -56,49 +52,27 @@ def run_daily(
         return no_result
 
     signals = screening.find_signals(market)
-    summary, *_ = concurrently(
+    concurrently(
         spark,
-        lambda: run_trading_day(warehouse, market, signals, keep),
-        lambda: screening.self_check(warehouse, signals),
+        lambda: run_trading_day(warehouse, market, signals, keep, load.source),
+        lambda: screening.self_check(warehouse, signals, bar_store.profile_after_load(warehouse)),
         lambda: screening.publish_signals(warehouse, signals),
     )
     write_daily_report(warehouse, market, signals)
+    return warehouse.read(DAY_SUMMARY).select(*no_result.columns)
 
-    n_picks = signals.selectExpr(f"least(count(*), {strategy.top_n})").scalar()
-    described = summary.selectExpr("*", f"{literal(delivery.source)} AS source")
-    return described.withColumn("n_picks", n_picks).select(*no_result.columns)
 
-
-def replay_days(
-    warehouse: Warehouse,
-    through: date,
-    days: int = REPLAY_TRADING_DAYS,
-    strategy: Strategy = Strategy(),
-    keep: Retention = Retention(),
-) -> list[date]:
-    """Trade the last `days` stored trading days up to `through` in order, skipping booked ones.
-
-    This gives new books a track record, or catches up after missed runs. Returns the days traded.
-    """
-    calendar = TradingCalendar.of(warehouse.read(BARS)).through(through).newest(days)
-    due = [day for day in calendar.days if day.isoformat() > warehouse.mark(DAY_SUMMARY, "")]
-    for day in due:
-        market = screening.rebuild_adjusted(warehouse, strategy, as_of=day)
-        run_trading_day(warehouse, market, screening.find_signals(market), keep)
-    return due
-
-
-def _sync_feed(warehouse: Warehouse, target: date) -> Delivery | None:
+def _sync_feed(warehouse: Warehouse, target: date) -> Load | None:
     oldest_bars = warehouse.read(BARS).where(f"tradedate <= {literal(FULL_HISTORY_START)}")
     sync_bars = sync.sync_full_history if oldest_bars.isEmpty() else sync.sync_recent_window
     try:
         return sync_bars(warehouse, target)
-    except (PySparkException, Py4JJavaError):
-        log.exception("the feed could not be loaded")
+    except sync.UnreadableFeed:
+        log.exception("the feed could not be read")
         return None
 
 
-def _load_csv(warehouse: Warehouse, folder: str | None) -> Delivery:
+def _load_csv(warehouse: Warehouse, folder: str | None) -> Load:
     log.warning("falling back to the CSV source")
     if folder:
         return sync.load_csv_folder(warehouse, folder)

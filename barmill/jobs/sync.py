@@ -1,12 +1,16 @@
 """Loading the bar store from the main feed or from CSV files."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from barmill.functions.formulas import literal
-from barmill.jobs.bar_store import Delivery, merge
+from barmill.jobs.bar_store import Delivery, Load, merge, merge_by_year
 from barmill.operators.calendar import TradingCalendar
 from barmill.operators.quality import suspicious_years
 from barmill.runtime import concurrently, materialize_measured
@@ -17,31 +21,39 @@ from barmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Spark's error conditions for input files that it cannot read.
+_READ_ERRORS = ("[FAILED_READ_FILE", "[PATH_NOT_FOUND]")
 
-def sync_full_history(warehouse: Warehouse, target: date) -> Delivery:
+
+class UnreadableFeed(Exception):
+    """The feed's files are missing or damaged. Nothing was merged from them."""
+
+
+def sync_full_history(warehouse: Warehouse, target: date) -> Load:
     """Merge the feed's bars from the calendar's first date through `target`.
 
     After a stop, a run for the same target continues with the first year that wasn't published.
     """
     progress = f"full_sync/{target}"
-    if unfinished_year := warehouse.mark(progress):
-        first = date(unfinished_year, 1, 1)
-    else:
-        first = TradingCalendar.of(warehouse.read(CALENDAR), "cal_date").first
-    rows = _feed_between(warehouse, first, target)
-    delivery, _ = concurrently(
-        warehouse.spark,
-        lambda: Delivery.of("feed", feed.clean_bars(rows)),
-        lambda: _check_convention(rows),
-    )
-    return merge(warehouse, delivery, progress)
-
-
-def sync_recent_window(
-    warehouse: Warehouse, target: date, days: int = SYNC_TRADING_DAYS
-) -> Delivery:
+    with _reading_feed():
+        if so_far := warehouse.mark(progress):
+            first = date(date.fromisoformat(so_far["last"]).year + 1, 1, 1)
+        else:
+            first = TradingCalendar.of(warehouse.read(CALENDAR), "cal_date").first
+        rows = _feed_between(warehouse, first, target)
+        delivery, _ = concurrently(
+            warehouse.spark,
+            lambda: Delivery.of("feed", feed.clean_bars(rows)),
+            lambda: _check_convention(rows),
+        )
+    return merge_by_year(warehouse, delivery, progress)
+
+
+def sync_recent_window(warehouse: Warehouse, target: date, days: int = SYNC_TRADING_DAYS) -> Load:
     """Merge the feed's bars of the last trading days up to `target`, but no older corrections."""
-    return merge(warehouse, Delivery.of("feed", recent_feed_bars(warehouse, target, days)))
+    with _reading_feed():
+        delivery = Delivery.of("feed", recent_feed_bars(warehouse, target, days))
+    return merge(warehouse, delivery)
 
 
 def recent_feed_bars(
@@ -53,13 +65,13 @@ def recent_feed_bars(
     return feed.clean_bars(rows).where(window.contains("tradedate"))
 
 
-def load_csv_folder(warehouse: Warehouse, folder: str) -> Delivery:
+def load_csv_folder(warehouse: Warehouse, folder: str) -> Load:
     """Merge the valid lines of all CSV files below a folder."""
     text = csv_files.read_text(warehouse.spark.read, folder)
     return load_csv_lines(warehouse, csv_files.lines_of(text))
 
 
-def load_csv_lines(warehouse: Warehouse, lines: DataFrame) -> Delivery:
+def load_csv_lines(warehouse: Warehouse, lines: DataFrame) -> Load:
     """Merge the valid CSV lines, and log how many were rejected for which reason."""
     counts = {verdict: f"count_if(verdict = '{verdict}')" for verdict in csv_files.REJECTIONS}
     parsed, rejected = materialize_measured(csv_files.parse_lines(lines), **counts)
@@ -68,6 +80,17 @@ def load_csv_lines(warehouse: Warehouse, lines: DataFrame) -> Delivery:
     return merge(warehouse, Delivery.of("csv", csv_files.latest_bars(parsed)))
 
 
+@contextmanager
+def _reading_feed() -> Iterator[None]:
+    """Tell bad input from other failures, such as a cancelled job or a full disk."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if any(condition in str(error) for condition in _READ_ERRORS):
+            raise UnreadableFeed from error
+        raise
+
+
 def _feed_between(warehouse: Warehouse, first: date | None, last: date) -> DataFrame:
     """The feed rows in a range of trade dates, as a filter on the stored timestamp."""
     if first is None:

@@ -11,17 +11,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from barmill.functions.formulas import named
-from barmill.operators import screens
+from barmill.codes import Side
+from barmill.functions.formulas import derive, literal, named
+from barmill.functions.months import in_months, month_number, month_of
+from barmill.operators import retention, screens
 from barmill.operators.allocation import outcome_counts
 from barmill.operators.books import Books
+from barmill.operators.calendar import TradingCalendar
+from barmill.operators.keyed import sized
 from barmill.operators.market import Market
 from barmill.operators.orders import IS_OPEN
 from barmill.operators.reports import with_counts
-from barmill.runtime import concurrently, materialize
+from barmill.runtime import concurrently, materialize, materialize_measured
 from barmill.settings import Retention, Strategy
-from barmill.sources.tables import ACCOUNTS, HISTORY, HOLDINGS, ORDERS, TRADES
-from barmill.sources.warehouse import Warehouse, Write, append, replace
+from barmill.sources.tables import ACCOUNTS, DATED_BY, HISTORY, HOLDINGS, ORDERS, TRADES
+from barmill.sources.warehouse import Warehouse, Write, append, replace, replace_months
 
 log = logging.getLogger(__name__)
 
@@ -76,11 +80,12 @@ def sell(warehouse: Warehouse, market: Market) -> DataFrame:
 def fill_orders(warehouse: Warehouse, market: Market) -> DataFrame:
     """Book today's fills and return the outcome of every open order."""
     if not _is_booked(warehouse, ORDER_OUTCOMES, market):
-        books = _without_past_trades(warehouse)
+        books, months = _with_live_orders(warehouse, _without_past_trades(warehouse), market)
         outcomes = books.order_outcomes(market)
         books = books.after_fills(outcomes, market)
         warehouse.publish(
-            *_rewrite(books, "accounts", "holdings", "orders"),
+            *_rewrite(books, "accounts", "holdings"),
+            replace_months(ORDERS, books.orders, months),
             append(TRADES, books.trades),
             replace(ORDER_OUTCOMES, outcomes),
             replace(OUTCOME_COUNTS, outcome_counts(outcomes, market.strategy)),
@@ -92,80 +97,149 @@ def fill_orders(warehouse: Warehouse, market: Market) -> DataFrame:
 def place_orders(warehouse: Warehouse, market: Market, signals: DataFrame) -> None:
     """Expire overdue orders and order the best of today's signals for every account."""
     picks = materialize(screens.picks(signals, market.strategy))
-    warehouse.publish(*_rewrite(read_books(warehouse).after_ordering(picks, market), "orders"))
+    books, months = _with_live_orders(warehouse, read_books(warehouse), market)
+    warehouse.publish(replace_months(ORDERS, books.after_ordering(picks, market).orders, months))
 
 
 def close_accounts(warehouse: Warehouse, market: Market) -> DataFrame:
     """Close the books for today and return each account's closing figures."""
-    books = read_books(warehouse)
+    books, months = read_books(warehouse), _this_month(market)
     closing = materialize(books.closing_figures(market))
+    books = dataclasses.replace(books, history=warehouse.read(HISTORY, months))
     closed = books.after_close(closing, market)
-    warehouse.publish(*_rewrite(closed, "accounts", "holdings", "history"))
+    warehouse.publish(
+        *_rewrite(closed, "accounts", "holdings"), replace_months(HISTORY, closed.history, months)
+    )
     return closing
 
 
 def run_trading_day(
-    warehouse: Warehouse, market: Market, signals: DataFrame, keep: Retention = Retention()
+    warehouse: Warehouse,
+    market: Market,
+    signals: DataFrame,
+    keep: Retention = Retention(),
+    source: str = "store",
 ) -> DataFrame:
     """Upgrade, sell, fill, order, close and prune, publishing all tables as one state.
 
-    Sales come first so that their cash and places serve the same day's fills. Returns one summary
-    row per account, with counts from before the pruning.
+    Sales come first so that their cash and places serve the same day's fills. Of orders, ledger and
+    history, only the months that change or lose a row are rewritten. Returns one row per account,
+    with counts from before the pruning; the stored summary adds the bars' `source` and `n_picks`.
     """
-    if _is_booked(warehouse, DAY_SUMMARY, market):
-        return warehouse.read(DAY_SUMMARY)
-    spark, strategy = warehouse.spark, market.strategy
+    if not _is_booked(warehouse, DAY_SUMMARY, market):
+        writes = _day_writes(warehouse, market, signals, keep, source)
+        warehouse.publish(*writes, marks=_booked(DAY_SUMMARY, market))
+    return warehouse.read(DAY_SUMMARY).drop("source", "n_picks")
+
 
-    (books, sales, outcomes), picks = concurrently(
+def _day_writes(
+    warehouse: Warehouse, market: Market, signals: DataFrame, keep: Retention, source: str
+) -> list[Write]:
+    spark, strategy, stored = warehouse.spark, market.strategy, read_books(warehouse)
+    standing, (live, live_months), picks = concurrently(
         spark,
-        lambda: _sell_and_fill(read_books(warehouse), market),
+        lambda: materialize(stored.standing(market, keep)),
+        lambda: _with_live_orders(warehouse, stored, market),
         lambda: materialize(screens.picks(signals, strategy)),
     )
-    books = books.after_ordering(picks, market)
+    books, outcomes = _sell_and_fill(live.for_one_day(standing), market)
     orders, closing = concurrently(
         spark,
-        lambda: materialize(books.orders),
-        lambda: materialize(books.closing_figures(market)),
+        lambda: materialize(books.after_ordering(picks, market).orders),
+        lambda: materialize(_closing(books, standing, market)),
     )
-    books = dataclasses.replace(books, orders=orders).after_close(closing, market)
+    this_month = _this_month(market)
+    closed = dataclasses.replace(books, history=warehouse.read(HISTORY, this_month))
+    closed = closed.after_close(closing, market)
 
-    warehouse.publish(
-        *_rewrite(books.pruned(keep), *_BOOKS),
-        replace(OUTCOME_COUNTS, outcome_counts(outcomes, strategy)),
-        replace(DAY_SUMMARY, _summary(books, closing, sales, outcomes, market)),
-        marks=_booked(DAY_SUMMARY, market),
+    settled = stored.orders.where(f"NOT {in_months('signal_date', live_months)}")
+    most_orders = derive(standing, n_orders=f"n_orders + {strategy.top_n}")
+    pruned = concurrently(
+        spark,
+        lambda: _pruned(
+            warehouse,
+            replace_months(ORDERS, orders, live_months),
+            retention.surplus_orders(orders.unionByName(settled), most_orders, keep.orders),
+        ),
+        lambda: _pruned(
+            warehouse,
+            append(TRADES, closed.trades),
+            closing.selectExpr("account_id", "explode(old_trades) AS trade_date"),
+        ),
+        lambda: _pruned(
+            warehouse,
+            replace_months(HISTORY, closed.history, this_month),
+            closing.selectExpr("account_id", "explode(old_closes) AS nav_date"),
+        ),
     )
-    return warehouse.read(DAY_SUMMARY)
+    return [
+        *_rewrite(closed, "accounts", "holdings"),
+        *pruned,
+        replace(OUTCOME_COUNTS, outcome_counts(outcomes, strategy)),
+        replace(DAY_SUMMARY, _summary(closing, orders, picks, source)),
+    ]
 
 
-def _sell_and_fill(books: Books, market: Market) -> tuple[Books, DataFrame, DataFrame]:
-    """The upgraded books after today's trades, with the sales and the orders' outcomes."""
-    books = books.upgraded(market.strategy.opening_cash, market.day or date.today())
-    books = dataclasses.replace(books, accounts=materialize(books.accounts))
-    sales = materialize(books.due_sales(market))
-    books = books.after_sales(sales)
+def _sell_and_fill(books: Books, market: Market) -> tuple[Books, DataFrame]:
+    """The books after today's trades, and the orders' outcomes."""
+    books = books.after_sales(materialize(books.due_sales(market)))
     outcomes = books.order_outcomes(market)
-    return books.after_fills(outcomes, market), sales, outcomes
+    books = books.after_fills(outcomes, market)
+    return dataclasses.replace(books, holdings=materialize(books.holdings)), outcomes
 
 
-def _summary(
-    books: Books, closing: DataFrame, sales: DataFrame, outcomes: DataFrame, market: Market
-) -> DataFrame:
-    counted = with_counts(
-        closing,
-        n_sold=sales,
-        n_bought=outcomes.where("outcome = 'filled'"),
-        n_pending=books.orders.where(IS_OPEN),
-        n_trades=books.trades.where(f"trade_date = {market.today}"),
-    )
-    return counted.select(
+def _summary(closing: DataFrame, orders: DataFrame, picks: DataFrame, source: str) -> DataFrame:
+    return with_counts(closing, n_pending=orders.where(IS_OPEN)).select(
         "account_id",
         *named(run_date="nav_date"),
         *("n_sold", "n_bought", "n_holdings", "n_pending", "n_trades"),
         *("available_cash", "total_assets", "daily_pnl"),
+        *named(source=literal(source)),
+        picks.selectExpr("count(*)").scalar().alias("n_picks"),
     )
 
 
+def _closing(books: Books, standing: DataFrame, market: Market) -> DataFrame:
+    """The closing figures, with the day's numbers of trades and the dates that retention drops."""
+    counted = books.trades.groupBy("account_id").agg(
+        *named(n_new="count(*)", n_sold=f"count_if(trade_type = {Side.SELL})")
+    )
+    activity = standing.join(counted, "account_id", "left").fillna(0, ["n_new", "n_sold"])
+    traded_on = f"IF(n_trades + n_new > 0, {market.today}, NULL)"
+    figures = named(
+        n_bought="n_new - n_sold",
+        old_trades=retention.surplus_dates("trades_at_risk", traded_on),
+        old_closes=retention.surplus_dates("history_at_risk", market.today),
+        n_trades="n_trades + n_new",
+    )
+    activity = activity.select("account_id", "n_sold", *figures)
+    return books.closing_figures(market).join(activity, "account_id")
+
+
+def _pruned(warehouse: Warehouse, write: Write, surplus: DataFrame) -> Write:
+    """The write, extended so that the table also loses the rows that match `surplus`."""
+    surplus, seen = materialize_measured(
+        surplus, n="count(*)", months=f"collect_set({month_of(DATED_BY[write.table])})"
+    )
+    if not seen["n"]:
+        return write
+    further = set(seen["months"]) - write.dropped
+    stored = warehouse.read(write.table, further)
+    kept = stored.unionByName(write.rows).join(sized(surplus, seen["n"]), surplus.columns, "anti")
+    return replace_months(write.table, kept.select(*stored.columns), write.dropped | further)
+
+
+def _with_live_orders(warehouse: Warehouse, books: Books, market: Market) -> tuple[Books, set[int]]:
+    """The books with only the months of orders that today can change, and those months."""
+    live = TradingCalendar.of(books.orders.where(f"{IS_OPEN} OR trade_type IS NULL"), "signal_date")
+    months = {*map(month_number, live.days), *_this_month(market)}
+    return dataclasses.replace(books, orders=warehouse.read(ORDERS, months)), months
+
+
+def _this_month(market: Market) -> set[int]:
+    return {month_number(market.day)} if market.day else set()
+
+
 def _without_past_trades(warehouse: Warehouse) -> Books:
     """Books whose ledger will hold only new trades, which can then be appended."""
     books = read_books(warehouse)

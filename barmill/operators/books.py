@@ -2,14 +2,14 @@
 
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import DataFrame
 
 from barmill.codes import Reason, Side, Status
 from barmill.functions.exact import cents
-from barmill.functions.formulas import derive, literal, named
+from barmill.functions.formulas import derive, literal, named, struct_of
 from barmill.operators import allocation, exits, retention, valuation
 from barmill.operators.keyed import insert_missing, upsert_within
 from barmill.operators.market import Market
@@ -45,8 +45,51 @@ class Books:
         """Untyped orders become buys, and an account that only other tables know is opened."""
         others = (self.holdings, self.orders, self.trades, self.history)
         mentioned = reduce(DataFrame.union, (table.select("account_id") for table in others))
-        orders = derive(self.orders, trade_type=f"coalesce(trade_type, {Side.BUY})")
-        return replace(self.with_accounts(mentioned, opening_cash, opened_on), orders=orders)
+        return self.with_accounts(mentioned, opening_cash, opened_on)._with_typed_orders()
+
+    def standing(self, market: Market, keep: Retention) -> DataFrame:
+        """All that a trading day needs of the past, from one pass over the five tables.
+
+        Each upgraded account has its `n_orders`, its `n_trades` of today so far, its `last_close`
+        before today, and the trade and history dates that retention may have to drop.
+        """
+        today, cash = market.today, literal(float(market.strategy.opening_cash))
+        tables = (
+            self.accounts,
+            self.holdings.select("account_id"),
+            self.orders.selectExpr("account_id", "true AS is_order"),
+            self.trades.select("account_id", "trade_date"),
+            self.history.selectExpr("account_id", "nav_date", "total_assets AS closed_at"),
+        )
+        opening = dict.fromkeys(("init_capital", "total_assets", "available_cash"), cash)
+        opening["updated_at"] = literal(market.day or date.today())
+        earlier = f"IF(nav_date < {today}, nav_date, NULL)"
+
+        def at_risk(day: str, n: int) -> str:
+            return retention.dates_at_risk(f"collect_set(nullif({day}, {today}))", n)
+
+        everything = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+        return everything.groupBy("account_id").agg(
+            *named(
+                **{name: f"coalesce(max({name}), {value})" for name, value in opening.items()},
+                n_orders="count(is_order)",
+                n_trades=f"count_if(trade_date = {today})",
+                last_close=struct_of(
+                    nav_date=f"max({earlier})", total_assets=f"max_by(closed_at, {earlier})"
+                ),
+                trades_at_risk=at_risk("trade_date", keep.trade_dates),
+                history_at_risk=at_risk("nav_date", keep.history_dates),
+            )
+        )
+
+    def for_one_day(self, standing: DataFrame) -> Self:
+        """Upgraded books with an empty ledger, and each account's last close as its history."""
+        return replace(
+            self._with_typed_orders(),
+            accounts=standing.select(*self.accounts.columns),
+            trades=self.trades.limit(0),
+            history=standing.select("account_id", "last_close.*"),
+        )
 
     def due_sales(self, market: Market) -> DataFrame:
         """Today's sales. An account sells nothing before it has closed a first day."""
@@ -129,14 +172,9 @@ class Books:
         results = performance(closed.accounts, closed.history, market.strategy)
         return closing.drop("init_capital").join(results, "account_id")
 
-    def pruned(self, keep: Retention) -> Self:
-        """Apply the three retention rules."""
-        return replace(
-            self,
-            orders=retention.newest_orders(self.orders, keep.orders).drop("keep_rank"),
-            trades=retention.newest_trades(self.trades, keep.trade_dates).drop("date_rank"),
-            history=retention.newest_history(self.history, keep.history_dates).drop("keep_rank"),
-        )
+    def _with_typed_orders(self) -> Self:
+        typed = derive(self.orders, trade_type=f"coalesce(trade_type, {Side.BUY})")
+        return replace(self, orders=typed)
 
     def _paid(self, rows: DataFrame, amount_cents: str) -> DataFrame:
         """The accounts with an amount per row added to their cash."""

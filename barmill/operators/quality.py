@@ -20,21 +20,21 @@ AGREEMENT = 0.005  # numbers closer than this are the same
 QUANTILE_ACCURACY = 1_000  # ranks are off by a thousandth at most
 SKETCH_BITS = 14  # exact up to 16,384 values, then a standard error of 0.8 percent
 
+PROFILE = {
+    "earliest_date": "min(tradedate)",
+    "latest_date": "max(tradedate)",
+    "n_rows": "count(*)",
+    "n_symbols": "count(DISTINCT symbol)",
+    "volume_ok": "count_if(volume > 0)",
+    "adjclose_ok": "count_if(adjclose > 0)",
+    "avg_close": "coalesce(avg(close), 0)",
+    "avg_volume": "coalesce(avg(volume), 0)",
+}
+
 
 def store_profile(bars: DataFrame) -> DataFrame:
     """One row on the size and the health of the whole store."""
-    return bars.agg(
-        *named(
-            earliest_date="min(tradedate)",
-            latest_date="max(tradedate)",
-            n_rows="count(*)",
-            n_symbols="count(DISTINCT symbol)",
-            volume_ok="count_if(volume > 0)",
-            adjclose_ok="count_if(adjclose > 0)",
-            avg_close="coalesce(avg(close), 0)",
-            avg_volume="coalesce(avg(volume), 0)",
-        )
-    )
+    return bars.agg(*named(**PROFILE))
 
 
 def bar_faults(bars: DataFrame) -> DataFrame:

@@ -1,18 +1,21 @@
-"""Pruning of the account tables, per account. Each result carries the rank that decided."""
+"""Pruning of the account tables, per account."""
 
 from pyspark.sql import DataFrame
 
 from barmill.functions.formulas import derive
-from barmill.operators.keyed import shuffled
+from barmill.operators.keyed import shuffled, sized
 from barmill.operators.orders import IS_OPEN
-from barmill.operators.ranking import top_per_group
+from barmill.operators.ranking import numbered, top_per_group
+from barmill.runtime import materialize_measured
+from barmill.sources.tables import ORDER_KEY
+
+_KEEP_ORDER = ["is_open DESC", "signal_date DESC", "symbol"]
 
 
 def newest_orders(orders: DataFrame, n: int) -> DataFrame:
     """The first `n` orders: open ones before all others, then the newest."""
-    keep_order = ["is_open DESC", "signal_date DESC", "symbol"]
     marked = derive(orders, is_open=IS_OPEN)
-    kept = top_per_group(marked, ["account_id"], keep_order, n, "keep_rank")
+    kept = top_per_group(marked, ["account_id"], _KEEP_ORDER, n, "keep_rank")
     return kept.select(*orders.columns, "keep_rank")
 
 
@@ -33,5 +36,34 @@ def newest_trades(trades: DataFrame, n: int) -> DataFrame:
     return trades.where("trade_date IS NULL").unionByName(kept, allowMissingColumns=True)
 
 
+def surplus_orders(orders: DataFrame, accounts: DataFrame, n: int) -> DataFrame:
+    """The keys that `newest_orders` would drop, given a bound `n_orders` for each account.
+
+    The orders of accounts that can't be over the limit are not sorted, or not even read.
+    """
+    crowded, seen = materialize_measured(
+        accounts.where(f"n_orders > {n}").select("account_id", "n_orders"),
+        n_accounts="count(*)",
+        n_orders="sum(n_orders)",
+    )
+    if not seen["n_accounts"]:
+        return orders.select(*ORDER_KEY).limit(0)
+    theirs = orders.join(sized(crowded, seen["n_accounts"]), "account_id", "semi")
+    marked = derive(theirs, is_open=IS_OPEN)
+    ranked = numbered(marked, ["account_id"], _KEEP_ORDER, "place", seen["n_orders"], "BIGINT")
+    return ranked.where(f"place > {n}").select(*ORDER_KEY)
+
+
+def dates_at_risk(dates: str, n: int) -> str:
+    """SQL for the `n`-th newest of an array of distinct dates and all older ones."""
+    return f"slice(sort_array({dates}, false), {n}, size({dates}))"
+
+
+def surplus_dates(at_risk: str, new_date: str) -> str:
+    """SQL for the dates that go once `new_date`, unless it is null, joins `dates_at_risk`."""
+    dates = f"array_compact(array_union({at_risk}, array({new_date})))"
+    return dates_at_risk(dates, 2)
+
+
 def _newest_first(day: str) -> str:
     return f"row_number() OVER (PARTITION BY account_id ORDER BY {day} DESC)"

@@ -13,7 +13,7 @@ from barmill.plans.common import SYNC_TARGET
 from barmill.runtime import scratch_folder
 from barmill.sources import csv_files, feed, fetched, tables
 from barmill.sources.tables import BAR_KEY, BARS, FACTORS, NUMBERS, read_table
-from barmill.sources.warehouse import Warehouse
+from barmill.sources.warehouse import Warehouse, replace
 
 # A first load, a run on a Sunday, a week's increment, and a repeat of that run
 FETCH_RUNS = (date(2025, 6, 20), date(2025, 6, 22), date(2025, 6, 27), date(2025, 6, 27))
@@ -81,7 +81,7 @@ def backfill_adjustment_factors(
     """A factor table that starts from the feed's recent days, completed from the stored bars."""
     warehouse = Warehouse.scratch(spark, data_dir)
     recent = adjust.factors(sync.recent_feed_bars(warehouse, target), "feed")
-    warehouse.publish(bar_store.by_year(FACTORS, recent))
+    warehouse.publish(replace(FACTORS, recent))
     bar_store.backfill_factors(warehouse)
     return warehouse.read(FACTORS)
 

@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Bars compress to a few bytes each, so even a small shuffle is worth all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Listing a table's monthly folders directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.sql.session.timeZone": "UTC",
     # A trading day compiles several hundred small classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "4000",

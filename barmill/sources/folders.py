@@ -15,6 +15,10 @@ class Folder:
         """True if there is a file or a folder at the path."""
         return self._system.exists(self._entry())
 
+    def absolute_path(self) -> str:
+        """The path with its file system, as a job elsewhere would have to name it."""
+        return self._system.makeQualified(self._entry()).toString()
+
     def create(self) -> None:
         """Make the folder unless it is there."""
         self._system.mkdirs(self._entry())

@@ -34,6 +34,22 @@ RECENT_CLOSES = "recent_closes"
 BREAKOUT_ALERTS = "breakout_alerts"
 STOP_ALERTS = "stop_alerts"
 DRAWDOWNS = "account_drawdowns"
+STREAMED_CLOSES = "streamed_closes"
+SIGNAL_HISTORY = "signal_history"
+SIGNAL_CHANGES = "signal_changes"
+BAR_CHECKSUMS = "screened_bar_checksums"
+
+# The tables that a warehouse keeps by month, with the column that dates their rows.
+DATED_BY = {
+    BARS: "tradedate",
+    FACTORS: "tradedate",
+    EARLY_BARS: "tradedate",
+    ORDERS: "signal_date",
+    TRADES: "trade_date",
+    HISTORY: "nav_date",
+    DRAWDOWNS: "last_date",
+    SIGNAL_HISTORY: "signal_date",
+}
 
 
 def _numbers(sql_type: str) -> str:
@@ -85,6 +101,10 @@ SCHEMAS = {
                     stop_pct DOUBLE""",
     DRAWDOWNS: """account_id BIGINT, n_days BIGINT, last_date DATE, last_assets DOUBLE,
                   peak_assets DOUBLE, max_drawdown DOUBLE""",
+    STREAMED_CLOSES: "account_id BIGINT, nav_date DATE, total_assets DOUBLE",
+    SIGNAL_CHANGES: """symbol STRING, signal_date DATE, change_type STRING, old_buy_price DOUBLE,
+                       old_score DOUBLE, old_strength DOUBLE, new_buy_price DOUBLE,
+                       new_score DOUBLE, new_strength DOUBLE""",
 }
 
 

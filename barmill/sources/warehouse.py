@@ -1,9 +1,9 @@
 """A folder of Parquet tables that jobs update all at once or not at all.
 
-Every write goes to a fresh folder. When all writes of a step are complete, one small numbered JSON
-file names the folders that now make up each table. Readers follow the newest such file, so a job
-that stops half-way leaves the earlier state whole. Nothing is overwritten or deleted, and only one
-job at a time may write to a warehouse.
+Every write goes to a fresh folder, divided by year and month if the table is dated. When all writes
+of a step are complete, one small numbered JSON file names the folders that now make up each table.
+Readers follow the newest such file, so a job that stops half-way leaves the earlier state whole.
+Nothing is overwritten or deleted, and only one job at a time may write to a warehouse.
 """
 
 import json
@@ -16,42 +16,46 @@ from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barmill.functions.formulas import derive
+from barmill.functions.months import in_months, month_of
 from barmill.runtime import concurrently, scratch_folder
 from barmill.sources.folders import Folder
-from barmill.sources.tables import SCHEMAS, empty_table, read_table, table_path
+from barmill.sources.tables import DATED_BY, SCHEMAS, empty_table, read_table, table_path
+
+# This many appended folders of one generation are folded into one of the next.
+APPENDS_PER_FOLD = 16
 
 
 @dataclass(frozen=True)
 class Write:
-    """A change to one table; see `replace`, `append` and `replace_partitions`."""
+    """A change to one table: its `dropped` months go, or all if that is None, and the rows come."""
 
     table: str
     rows: DataFrame
-    keeps_others: bool
-    partition_column: str | None = None
+    dropped: frozenset[int] | None
 
 
 def replace(table: str, rows: DataFrame) -> Write:
     """The rows become the whole table."""
-    return Write(table, rows, keeps_others=False)
+    return Write(table, rows, None)
 
 
 def append(table: str, rows: DataFrame) -> Write:
     """The rows are added to the table."""
-    return Write(table, rows, keeps_others=True)
+    return Write(table, rows, frozenset())
 
 
-def replace_partitions(table: str, rows: DataFrame, column: str) -> Write:
-    """The rows replace the partitions in which they lie. `column` only names the partition."""
-    return Write(table, rows, keeps_others=True, partition_column=column)
+def replace_months(table: str, rows: DataFrame, months: Iterable[int]) -> Write:
+    """Some months of a dated table are emptied, and the rows, of any month, are added."""
+    return Write(table, rows, frozenset(months))
 
 
 class Warehouse:
     """The tables below `root`.
 
-    A table that was never published is read from the `seed` folder, which is never written to, or
-    else is empty. Marks are small values, such as the last booked date, that change together with
-    the tables.
+    A table starts as that of the `seed` folder, which is never written to, or else empty. Its rows
+    are read from there until their month or the whole table is replaced. Marks are small values,
+    such as the last booked date, that change together with the tables.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
@@ -79,26 +83,22 @@ class Warehouse:
 
     def seed_path(self, table: str) -> str | None:
         """Where the seed folder holds the table, if it does."""
-        path = table_path(self._seed, table) if self._seed else None
-        return path if path and Folder(self.spark, path).exists() else None
-
-    def read(self, table: str, partitions: Iterable[Any] | None = None) -> DataFrame:
-        """The table's current rows.
-
-        `partitions` restricts a published table to those values of its partition column. A seed
-        is always read whole, so that the first `replace_partitions` carries all of it over.
-        """
-        if not self.has(table):
-            if self.seed_path(table):
-                return read_table(self.spark, self._seed, table)
-            return empty_table(self.spark, SCHEMAS[table])
-        entry = self._state["tables"][table]
-        wanted = entry["folders"] if partitions is None else set(map(str, partitions))
-        paths = [self._path(path) for part, path in entry["folders"].items() if part in wanted]
-        if not paths:
-            return empty_table(self.spark, entry["schema"])
-        reader = self.spark.read.schema(entry["schema"]).option("recursiveFileLookup", True)
-        return reader.parquet(*paths)
+        folder = Folder(self.spark, table_path(self._seed, table)) if self._seed else None
+        return folder.absolute_path() if folder and folder.exists() else None
+
+    def read(self, table: str, months: Iterable[int] | None = None) -> DataFrame:
+        """The table's current rows, or those in some months of a dated table."""
+        entry = self._entry(table)
+        months = None if months is None else set(months)
+        written = self._read_parts(entry["schema"], entry["parts"], months)
+        if not entry["seed"]:
+            return written
+        seeded = read_table(self.spark, entry["seed"], table)
+        if entry["dropped"]:
+            seeded = seeded.where(f"NOT {in_months(DATED_BY[table], entry['dropped'])}")
+        if months is not None:
+            seeded = seeded.where(in_months(DATED_BY[table], months - set(entry["dropped"])))
+        return seeded.unionByName(written) if entry["parts"] else seeded
 
     def publish(self, *writes: Write, marks: Mapping[str, Any] | None = None) -> None:
         """Carry out the writes side by side, then switch to all of them and the marks at once.
@@ -119,38 +119,90 @@ class Warehouse:
             self._versions.move(draft, f"{self._versions.path}/{state['version']:010d}.json")
             self._state = state
 
+    def detach(self) -> None:
+        """Copy in what published tables still read from a seed folder, which may then go."""
+        tables = [table for table, entry in self._state["tables"].items() if entry["seed"]]
+        self.publish(*(replace(table, self.read(table)) for table in tables))
+
     def unused_folders(self) -> list[str]:
-        """The folders of replaced tables and of stopped jobs, which housekeeping may remove."""
+        """The folders of replaced rows and of stopped jobs, which housekeeping may remove."""
         tables = self._state["tables"]
-        in_use = {path for entry in tables.values() for path in entry["folders"].values()}
-        partly_in_use = {path.rpartition("/")[0] for path in in_use}
-        entries = {
-            f"{parent}/{name}"
-            for parent in {*tables, *partly_in_use}
-            for name in Folder(self.spark, self._path(parent)).names()
-        }
-        return [self._path(folder) for folder in sorted(entries - in_use - partly_in_use)]
+        parts = [part for entry in tables.values() for part in entry["parts"]]
+        in_use = {folder for part in parts for folder in part["months"]}
+
+        def unused_below(parent: str) -> Iterable[str]:
+            for name in Folder(self.spark, self._path(parent)).names():
+                if any(folder.startswith(f"{parent}/{name}/") for folder in in_use):
+                    yield from unused_below(f"{parent}/{name}")
+                elif f"{parent}/{name}" not in in_use:
+                    yield self._path(f"{parent}/{name}")
+
+        return sorted(folder for table in tables for folder in unused_below(table))
 
     def _path(self, folder: str) -> str:
         return f"{self.root}/{folder}"
 
+    def _entry(self, table: str) -> dict[str, Any]:
+        """A table's `parts`, one per write, and its `seed` folder with the months `dropped`."""
+        if self.has(table):
+            return self._state["tables"][table]
+        seed = (self.seed_path(table) or "").rpartition("/")[0]
+        return {"schema": SCHEMAS[table], "parts": [], "seed": seed, "dropped": []}
+
+    def _read_parts(self, schema: str, parts: list[dict], months: set[int] | None) -> DataFrame:
+        paths = [
+            self._path(folder)
+            for part in parts
+            for folder, month in part["months"].items()
+            if months is None or month in months
+        ]
+        if not paths:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
     def _store(self, write: Write) -> dict[str, Any]:
         """Write the rows to a fresh folder and describe the table as it will be."""
-        rows, token = write.rows, uuid.uuid4().hex
-        folder = f"{write.table}/{token}"
-        kept = {}
-        if write.keeps_others and self.has(write.table):
-            kept = self._state["tables"][write.table]["folders"]
-        elif write.keeps_others and not write.partition_column and self.seed_path(write.table):
-            rows = self.read(write.table).unionByName(rows)
-
-        if write.partition_column:
-            rows.write.partitionBy(write.partition_column).parquet(self._path(folder))
-            names = Folder(self.spark, self._path(folder)).names()
-            added = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
-            rows = rows.drop(write.partition_column)
+        rows, generation = write.rows, None
+        schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in rows.dtypes)
+        if write.dropped is None:
+            parts, seed, dropped = [], "", []
         else:
+            entry = self._entry(write.table)
+            seed, dropped = entry["seed"], sorted(write.dropped.union(entry["dropped"]))
+            parts = [_without(part, write.dropped) for part in entry["parts"]]
+            if not write.dropped:
+                parts, folded, generation = _folded(parts)
+                rows = rows.unionByName(self._read_parts(schema, folded, None)) if folded else rows
+        parts.append({"generation": generation, "months": self._write_rows(write.table, rows)})
+        parts = [part for part in parts if part["months"]]
+        return {"schema": schema, "parts": parts, "seed": seed, "dropped": dropped if seed else []}
+
+    def _write_rows(self, table: str, rows: DataFrame) -> dict[str, int | None]:
+        """The new folders that hold the rows, each with its month."""
+        folder = f"{table}/{uuid.uuid4().hex}"
+        if table not in DATED_BY:
             rows.write.parquet(self._path(folder))
-            added = {token: folder}
-        schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in rows.dtypes)
-        return {"schema": schema, "folders": {**kept, **added}}
+            return {folder: None}
+        month = month_of(DATED_BY[table])
+        dated = derive(rows, year=f"{month} DIV 100", month=month).hint("rebalance", "month")
+        # Date order lets date filters skip pages.
+        in_order = dated.sortWithinPartitions("year", "month", DATED_BY[table])
+        in_order.write.partitionBy("year", "month").parquet(self._path(folder))
+        return {
+            f"{folder}/{year}/{name}": int(name.removeprefix("month="))
+            for year in Folder(self.spark, self._path(folder)).names()
+            for name in Folder(self.spark, self._path(f"{folder}/{year}")).names()
+        }
+
+
+def _without(part: dict, dropped: frozenset[int]) -> dict:
+    kept = {folder: month for folder, month in part["months"].items() if month not in dropped}
+    return {**part, "months": kept}
+
+
+def _folded(parts: list[dict]) -> tuple[list[dict], list[dict], int]:
+    """The parts that stay, those to be written again with an append, and its generation."""
+    n_kept, generation, n_others = len(parts), 0, APPENDS_PER_FOLD - 1
+    while [part["generation"] for part in parts[:n_kept][-n_others:]] == [generation] * n_others:
+        n_kept, generation = n_kept - n_others, generation + 1
+    return parts[:n_kept], parts[n_kept:], generation

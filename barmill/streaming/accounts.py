@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barmill.functions.formulas import derive, named, struct_of
-from barmill.operators.keyed import upsert
+from barmill.functions.months import month_of
+from barmill.operators.keyed import sized, upsert
 from barmill.operators.performance import drawdown
-from barmill.runtime import materialize
-from barmill.sources.tables import DRAWDOWNS, HISTORY, stream_table
-from barmill.sources.warehouse import Warehouse, Write, replace
+from barmill.runtime import materialize_measured
+from barmill.sources.tables import DRAWDOWNS, HISTORY, STREAMED_CLOSES, stream_table
+from barmill.sources.warehouse import Warehouse, Write, append, replace_months
 from barmill.streaming.sink import publish_batches
 
 _PEAK = "greatest(so_far.peak, day.total_assets)"
 _WORST = f"greatest(so_far.worst, {drawdown('day.total_assets', _PEAK)})"
-_EXTREMES = f"""aggregate(days, {struct_of(peak="days[0].total_assets", worst="0D")},
+_EXTREMES = f"""aggregate(days, {struct_of(peak="peak_assets", worst="max_drawdown")},
                           (so_far, day) -> {struct_of(peak=_PEAK, worst=_WORST)})"""
 
 
@@ -22,25 +23,46 @@ def track_drawdowns(
 ) -> StreamingQuery:
     """Upsert each account's latest value, peak and maximum drawdown as its closing rows arrive.
 
-    A late row can change the drawdown of every later date, so the state holds an account's whole
-    curve. That is one value per date, however busy the account is.
+    Rows that follow an account's last date simply carry its figures on. A late row can change the
+    drawdown of every later date, so all rows are also appended to a table, from which only such
+    accounts are computed anew. The stream itself holds no state.
     """
-    curves = (
-        stream_table(warehouse.spark, inbox, HISTORY)
-        .groupBy("account_id")
-        .agg(*named(days="sort_array(collect_set(struct(nav_date, total_assets)))"))
-    )
-    changed = derive(curves, latest="element_at(days, -1)", extremes=_EXTREMES).selectExpr(
+
+    def writes_for(batch: DataFrame) -> list[Write]:
+        arrived = _curves(batch).join(warehouse.read(DRAWDOWNS), "account_id", "left")
+        arrived, seen = materialize_measured(
+            derive(arrived, late="(days[0].nav_date <= last_date) IS TRUE"),
+            n_accounts="count(*)",
+            n_late="count_if(late)",
+            months=f"collect_set({month_of('last_date')})",
+        )
+        closes = arrived.selectExpr("account_id", "inline(days)")
+        due = arrived.where("NOT late")
+        if seen["n_late"]:
+            late = sized(arrived.where("late").select("account_id"), seen["n_late"])
+            whole = warehouse.read(STREAMED_CLOSES).union(closes).join(late, "account_id", "semi")
+            due = due.unionByName(_curves(whole), allowMissingColumns=True)
+        touched = warehouse.read(DRAWDOWNS, seen["months"])
+        current = upsert(touched, _carried_on(due), ["account_id"], seen["n_accounts"])
+        return [append(STREAMED_CLOSES, closes), replace_months(DRAWDOWNS, current, seen["months"])]
+
+    stream = stream_table(warehouse.spark, inbox, HISTORY)
+    closes = stream.select(*warehouse.read(STREAMED_CLOSES).columns)
+    return publish_batches(closes, warehouse, "drawdowns", writes_for, interval)
+
+
+def _curves(closes: DataFrame) -> DataFrame:
+    days = "sort_array(collect_set(struct(nav_date, total_assets)))"
+    return closes.groupBy("account_id").agg(*named(days=days))
+
+
+def _carried_on(accounts: DataFrame) -> DataFrame:
+    """Each account's figures, which are null for a new one, extended by its `days`."""
+    return derive(accounts, latest="element_at(days, -1)", extremes=_EXTREMES).selectExpr(
         "account_id",
-        "bigint(size(days)) AS n_days",
+        "coalesce(n_days, 0) + size(days) AS n_days",
         "latest.nav_date AS last_date",
         "latest.total_assets AS last_assets",
         "extremes.peak AS peak_assets",
         "extremes.worst AS max_drawdown",
     )
-
-    def writes_for(batch: DataFrame) -> list[Write]:
-        current = upsert(warehouse.read(DRAWDOWNS), materialize(batch), ["account_id"])
-        return [replace(DRAWDOWNS, current)]
-
-    return publish_batches(changed, warehouse, "drawdowns", writes_for, interval, "update")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barmill.functions.formulas import named
 from barmill.jobs.bar_store import Delivery, merge_writes
-from barmill.operators.keyed import shuffled, sized
+from barmill.operators.keyed import sized
 from barmill.runtime import materialize, materialize_measured
 from barmill.sources import csv_files, feed
 from barmill.sources.tables import BAR_KEY, BARS, FEED, LOADED_FILES, stream_table
@@ -81,8 +81,9 @@ def _merge_newer(warehouse: Warehouse, delivery: Delivery, *version: str) -> lis
     def versions(bars: DataFrame, name: str) -> DataFrame:
         return bars.selectExpr(*BAR_KEY, f"struct({', '.join(version)}) AS {name}")
 
-    stored = warehouse.read(BARS, delivery.years).dropna(how="all", subset=list(version))
-    compared = versions(delivery.bars, "offered").join(shuffled(versions(stored, "held")), BAR_KEY)
+    stored = warehouse.read(BARS, delivery.months).where(delivery.dates.contains("tradedate"))
+    held = versions(stored.dropna(how="all", subset=list(version)), "held")
+    compared = held.join(sized(versions(delivery.bars, "offered"), delivery.n_rows), BAR_KEY)
     outdated, seen = materialize_measured(
         compared.where("held > offered").select(*BAR_KEY), n="count(*)"
     )

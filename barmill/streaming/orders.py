@@ -5,10 +5,13 @@ symbol may attract a large share of all orders. Neither suits state that is keye
 waiting orders are a table that each batch joins with its bars.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barmill.functions.formulas import literal, named
+from barmill.functions.months import month_number
 from barmill.operators.calendar import TradingCalendar
 from barmill.operators.orders import IS_OPEN, first_fills
 from barmill.runtime import materialize, materialize_measured
@@ -23,7 +26,7 @@ from barmill.sources.tables import (
     WAITING_ORDERS,
     stream_table,
 )
-from barmill.sources.warehouse import Warehouse, Write, append, replace
+from barmill.sources.warehouse import Warehouse, Write, append, replace, replace_months
 from barmill.streaming.sink import publish_batches
 
 
@@ -36,13 +39,14 @@ def match_orders(
 ) -> StreamingQuery:
     """Append one event per open order when it fills or expires, and then forget the order.
 
-    Each stream must follow date order, but either may run ahead of the other.
+    Each stream must follow date order, but either may run ahead of the other. Bars that come early
+    are appended to a table, whose months are released as the orders pass them.
     """
 
     def writes_for(batch: DataFrame) -> list[Write]:
         waiting, early = warehouse.read(WAITING_ORDERS), warehouse.read(EARLY_BARS)
         orders = waiting.union(batch.where("signal_date IS NOT NULL").select(*waiting.columns))
-        bars = early.union(batch.where("tradedate IS NOT NULL").select(*early.columns))
+        bars = batch.where("tradedate IS NOT NULL").select(*early.columns)
         known_dates = warehouse.read(MATCHED_DATES)
         dates, seen = materialize_measured(
             known_dates.union(batch.select(*known_dates.columns)).distinct(),
@@ -50,7 +54,7 @@ def match_orders(
             last_signal="max(signal_date)",
         )
         calendar = TradingCalendar(tuple(seen["trading_days"]))
-        matched = materialize(first_fills(orders, bars, calendar, strategy))
+        matched = materialize(first_fills(orders, early.union(bars), calendar, strategy))
         events = matched.where("outcome != 'pending'").select(
             *ORDER_KEY,
             "outcome",
@@ -58,12 +62,13 @@ def match_orders(
             "fill_price",
         )
         # Waiting orders have met all bars so far; only orders yet to come can need some of them.
-        if seen["last_signal"]:
-            bars = bars.where(f"tradedate > {literal(seen['last_signal'])}")
+        passed = seen["last_signal"] or date.min
+        ahead = {month_number(day) for day in calendar.days if day > passed}
+        released = set(map(month_number, calendar.days)) - ahead
         return [
             append(ORDER_EVENTS, events),
             replace(WAITING_ORDERS, matched.where("outcome = 'pending'").select(*waiting.columns)),
-            replace(EARLY_BARS, bars),
+            replace_months(EARLY_BARS, bars.where(f"tradedate > {literal(passed)}"), released),
             replace(MATCHED_DATES, dates),
         ]
 

@@ -14,7 +14,6 @@ def publish_batches(
     name: str,
     writes_for: Callable[[DataFrame], list[Write]],
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that publishes the writes for each batch together with the batch's number.
 
@@ -26,14 +25,10 @@ def publish_batches(
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch_id > warehouse.mark(progress, -1):
             warehouse.publish(*writes_for(batch), marks={progress: batch_id})
-        else:
-            # Stateful operators advance only when their output is consumed.
-            batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(publish)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/{progress}")
         .trigger(**trigger)
         .start()

@@ -1,6 +1,6 @@
-"""Stopping a job in the middle, as a crash would."""
+"""Stopping a job in the middle, as a crash would, and seeing which files a job has replaced."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import pytest
@@ -23,3 +23,14 @@ def stopped_at(table: str, published: bool) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
         patch.setattr(Warehouse, "publish", failing)
         yield
+
+
+def files_by_month(warehouse: Warehouse, table: str, months: Iterable[int]) -> dict[int, set[str]]:
+    """The files from which each month of a dated table is read."""
+    return {month: set(warehouse.read(table, [month]).inputFiles()) for month in months}
+
+
+def changed_months(warehouse: Warehouse, table: str, before: dict[int, set[str]]) -> list[int]:
+    """The months whose files differ from an earlier result of `files_by_month`."""
+    after = files_by_month(warehouse, table, before)
+    return [month for month in before if after[month] != before[month]]

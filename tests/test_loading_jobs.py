@@ -22,7 +22,7 @@ from barmill.sources.tables import (
 from barmill.sources.warehouse import Warehouse
 from tests.builders import LAST_DAY, arrow_table, bar, session_settings, write_tables
 from tests.comparison import assert_matches_statement, assert_same_rows, rows_of
-from tests.stops import stopped_at
+from tests.stops import changed_months, files_by_month, stopped_at
 
 
 def delivery(sequence: int, day: date, close: float, **others) -> dict:
@@ -36,44 +36,70 @@ def test_a_stopped_sync_can_be_repeated(spark, awkward_dir, tmp_path, published)
     with stopped_at(BARS, published):
         sync.sync_full_history(Warehouse(spark, str(tmp_path), awkward_dir), date(2025, 6, 30))
     warehouse = Warehouse(spark, str(tmp_path), awkward_dir)
-    delivered = sync.sync_full_history(warehouse, date(2025, 6, 30))
+    sync.sync_full_history(warehouse, date(2025, 6, 30))
     store = warehouse.read(BARS).join(warehouse.read(FACTORS), ["symbol", "tradedate"], "left")
     stored = store.drop("ingest_seq", "file_name", "line_seq", "origin")
     assert_matches_statement(stored, "sync_full_history", awkward_dir)
-    record = warehouse.read(bar_store.LAST_LOAD).first()
-    assert (record.rows_written, record.n_rows) == (delivered.n_rows, stored.count())
+    record, from_feed = warehouse.read(bar_store.LAST_LOAD).first(), store.where("ingest_seq >= 0")
+    assert (record.rows_written, record.n_rows) == (from_feed.count(), stored.count())
+
+
+SYNCED_DAYS = {202403: date(2024, 3, 1), 202505: date(2025, 5, 30), 202506: LAST_DAY}
 
 
 @pytest.fixture
 def two_years(spark, tmp_path) -> Warehouse:
-    """A synced store with one bar in 2024 and one in 2025."""
-    old_day = date(2024, 3, 1)
+    """A store that was never synced, and a feed that corrects each of its three bars."""
     seed = write_tables(
         tmp_path / "seed",
-        trade_calendar=[{"cal_date": old_day}, {"cal_date": LAST_DAY}],
-        feature_bars=[delivery(1, old_day, 5.0), delivery(2, LAST_DAY, 6.0)],
+        stock_prices=[bar("1.SH", day, 4.0) for day in SYNCED_DAYS.values()],
+        trade_calendar=[{"cal_date": day} for day in SYNCED_DAYS.values()],
+        feature_bars=[delivery(n, day, 5.0, adjclose=15.0) for n, day in SYNCED_DAYS.items()],
     )
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), seed)
-    sync.sync_full_history(warehouse, LAST_DAY)
-    return warehouse
+    return Warehouse(spark, str(tmp_path / "warehouse"), seed)
 
 
-def rewritten_years(warehouse: Warehouse, job: Callable) -> list[int]:
-    before = {year: warehouse.read(BARS, [year]).inputFiles() for year in (2024, 2025)}
+def rewritten_months(warehouse: Warehouse, job: Callable) -> list[int]:
+    """The months whose files the job replaces, which must be the same for bars and factors."""
+    before = {table: files_by_month(warehouse, table, SYNCED_DAYS) for table in (BARS, FACTORS)}
     job(warehouse, LAST_DAY)
-    assert warehouse.read(BARS).count() == warehouse.read(FACTORS).count() == 2
-    return [year for year in before if warehouse.read(BARS, [year]).inputFiles() != before[year]]
+    assert warehouse.read(BARS).count() == warehouse.read(FACTORS).count() == 3
+    bars, factors = (changed_months(warehouse, table, files) for table, files in before.items())
+    assert bars == factors
+    return bars
 
 
-def test_a_recent_sync_leaves_the_files_of_other_years_alone(two_years):
-    assert rewritten_years(two_years, partial(sync.sync_recent_window, days=1)) == [2025]
+def test_a_recent_sync_changes_only_its_own_bars_factors_and_files(two_years):
+    bar_store.backfill_factors(two_years)
+    assert rewritten_months(two_years, partial(sync.sync_recent_window, days=1)) == [202506]
+    factors = two_years.read(FACTORS).orderBy("tradedate").select("hfq_factor", "origin")
+    assert factors.collect() == [(1, "backfill"), (1, "backfill"), (3, "feed")]
 
 
-def test_a_stopped_full_sync_resumes_with_the_next_year(two_years):
-    with stopped_at(BARS, published=True):
+@pytest.mark.parametrize(
+    ("table", "published", "left"), [(BARS, True, [202505, 202506]), ("last_load", False, [])]
+)
+def test_a_stopped_first_sync_repeats_no_year_and_counts_all(two_years, table, published, left):
+    with stopped_at(table, published):
         sync.sync_full_history(two_years, LAST_DAY)
-    assert rewritten_years(two_years, sync.sync_full_history) == [2025]
-    assert rewritten_years(two_years, sync.sync_full_history) == [2024, 2025]
+    assert two_years.read(BARS).count() == 3
+    assert rewritten_months(two_years, sync.sync_full_history) == left
+    record = two_years.read(bar_store.LAST_LOAD).first()
+    assert (record.rows_written, record.first_written) == (3, SYNCED_DAYS[202403])
+    assert rewritten_months(two_years, sync.sync_full_history) == list(SYNCED_DAYS)
+
+
+@pytest.mark.parametrize("published", [False, True])
+def test_a_stopped_csv_load_can_be_repeated_and_writes_factors(two_years, tmp_path, published):
+    lines = ["2025-05-30,sh1,9,9,9,8,N/A", "2025-06-26,sh1,9,9,9,8,20", "2025-06-27,sh1,9,9,9,8,16"]
+    csv_file = tmp_path / "bars.csv"
+    csv_file.write_text("\n".join(["tradedate,symbol,high,low,open,close,adjclose", *lines]))
+    with stopped_at(BARS, published):
+        sync.load_csv_folder(two_years, str(csv_file))
+    assert sync.load_csv_folder(two_years, str(csv_file)).n_rows == 2
+    store = two_years.read(BARS).join(two_years.read(FACTORS), ["symbol", "tradedate"], "full")
+    in_order = store.orderBy("tradedate").select("close", "hfq_factor")
+    assert in_order.collect() == [(4, 1), (4, 1), (8, 2.5), (8, 2)]
 
 
 @pytest.mark.parametrize(("adjusted", "warned"), [((5, 14), True), ((5, 15), False)])
@@ -100,7 +126,7 @@ def test_a_sync_without_usable_bars_fails_and_changes_nothing(spark, tmp_path, c
 def test_plain_csv_files_load_by_their_own_headers_even_when_split(spark, tmp_path, caplog):
     header = "tradedate,symbol,high,low,open,close\n"
     revisions = "".join(f"2025-06-26,sh1,9,9,9,{n}\n2025-06-27,sh1,9,9,9,{n}\n" for n in range(200))
-    (tmp_path / "a.csv").write_text(header + revisions + "2025-06-26,sh1,9,9,9,N/A\n")
+    (tmp_path / "a.csv").write_text(header + revisions + header + "2025-06-26,sh1,9,9,9,N/A\n")
     (tmp_path / "b.csv").write_text(
         '"Close",symbol, tradedate,high,low,open\r\n7.5,SH1,2025-06-27,9,9,9\r\n', "utf-8-sig"
     )
@@ -111,7 +137,7 @@ def test_plain_csv_files_load_by_their_own_headers_even_when_split(spark, tmp_pa
     in_order = warehouse.read(BARS).orderBy("tradedate")
     stored = in_order.select("close", "adjclose", "volume", "file_name")
     assert stored.collect() == [(199, 199, 0, "a.csv"), (7.5, 7.5, 0, "b.csv")]
-    assert "'missing_column': 1" in caplog.text and "'bad_price': 1" in caplog.text
+    assert all(f"'{why}': 1" in caplog.text for why in ("missing_column", "bad_price", "bad_key"))
 
 
 def test_lines_survive_the_round_trip_through_files(spark, awkward_dir, tmp_path):

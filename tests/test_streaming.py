@@ -1,6 +1,7 @@
 """The streaming jobs with other batch boundaries, other arrival orders and crashes in between."""
 
 from collections.abc import Callable
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,9 +12,9 @@ from barmill.sources.tables import BARS, read_table
 from barmill.sources.warehouse import Warehouse
 from barmill.streaming import accounts, alerts, bars, orders
 from barmill.streaming.replay import Replay
-from tests.builders import LAST_DAY, arrow_table
+from tests.builders import LAST_DAY, arrow_table, bar, order
 from tests.comparison import assert_matches_statement
-from tests.stops import stopped_at
+from tests.stops import changed_months, files_by_month, stopped_at
 
 # In date order, but with boundaries in the middle of a date and between an order's valid days
 BAR_BATCHES = """CASE WHEN (tradedate, symbol) < (DATE'2025-06-23', '6') THEN 0
@@ -61,6 +62,37 @@ def test_csv_files_count_once_even_if_their_chunks_arrive_apart(spark, awkward_d
     assert_matches_statement(log, "stream_csv_files", awkward_dir)
 
 
+def test_a_plain_file_rewrites_only_its_month_and_logs_a_repeated_header(spark, tmp_path):
+    warehouse, header = Warehouse.scratch(spark), "tradedate,symbol,high,low,open,close\n"
+    (tmp_path / "a.csv").write_text(f"{header}2025-05-30,sh1,9,9,9,9\n2025-06-27,sh1,9,9,9,9\n")
+    bars.follow_csv_files(warehouse, str(tmp_path)).awaitTermination()
+    before = {t: files_by_month(warehouse, t, [202505, 202506]) for t in (BARS, tables.FACTORS)}
+    (tmp_path / "b.csv").write_text(f"{header}2025-06-27,sh1,8,8,8,8\n{header}")
+    bars.follow_csv_files(warehouse, str(tmp_path)).awaitTermination()
+    assert all(changed_months(warehouse, *table) == [202506] for table in before.items())
+    log = bars.load_log(warehouse).select("file_name", "n_ok", "n_rejected", "n_current")
+    assert sorted(log.collect()) == [("a.csv", 2, 0, 1), ("b.csv", 1, 1, 1)]
+
+
+def test_early_bars_are_written_once_and_released_as_the_orders_pass(spark, tmp_path):
+    warehouse = Warehouse.scratch(spark)
+    inboxes = {table: tmp_path / table for table in (tables.ORDERS, BARS)}
+    for inbox in inboxes.values():
+        inbox.mkdir()
+
+    def files_after(table: str, row: dict) -> set[str]:
+        n_arrived = len(list(inboxes[table].iterdir()))
+        pq.write_table(arrow_table(table, [row]), inboxes[table] / f"{n_arrived}.parquet")
+        orders.match_orders(warehouse, *map(str, inboxes.values())).awaitTermination()
+        return set(warehouse.read(tables.EARLY_BARS).inputFiles())
+
+    in_may = files_after(BARS, bar("A", date(2025, 5, 30), 10))
+    in_both = files_after(BARS, bar("A", LAST_DAY, 9))
+    assert in_may and in_may < in_both
+    assert files_after(tables.ORDERS, order(1, "A", 9.5)) == in_both - in_may
+    assert warehouse.read(tables.ORDER_EVENTS).first()[3:] == ("touch", LAST_DAY, 9.5)
+
+
 @pytest.mark.parametrize(
     "order_batches",
     ["0", "CASE WHEN year(signal_date) < 2025 THEN 0 WHEN day(signal_date) < 25 THEN 1 ELSE 2 END"],
@@ -93,9 +125,12 @@ def test_no_alert_is_lost_or_repeated(spark, awkward_dir, reopen, watch, table,
     assert_matches_statement(reopen().read(table), statement, awkward_dir)
 
 
-def test_late_closing_rows_correct_the_drawdown(spark, awkward_dir, reopen):
-    replay = Replay(spark)
-    inbox = replay.parquet_inbox(reopen().read(tables.HISTORY), "2 - month(nav_date) % 3")
+def test_closing_rows_count_once_whether_in_order_late_or_repeated(spark, awkward_dir, reopen):
+    replay, history = Replay(spark), reopen().read(tables.HISTORY)
+    in_order = "int(nav_date > '2025-06-01') + int(nav_date > '2025-06-20')"
+    batch = f"IF(account_id % 2 = 0, {in_order}, 2 - month(nav_date) % 3) AS arrival"
+    repeated = history.where("account_id % 4 = 0").selectExpr("*", "2")
+    inbox = replay.parquet_inbox(history.selectExpr("*", batch).union(repeated), "arrival")
     run_with_crashes(replay, tables.DRAWDOWNS, lambda: accounts.track_drawdowns(reopen(), inbox))
     drawdowns = reopen().read(tables.DRAWDOWNS)
     assert_matches_statement(drawdowns, "stream_account_drawdown", awkward_dir)

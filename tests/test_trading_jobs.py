@@ -1,6 +1,7 @@
 """The jobs that change the books: what they write, and that they book nothing twice."""
 
 import csv
+import dataclasses
 from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
@@ -9,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from barmill.codes import Reason, Side, Status
-from barmill.jobs import daily, report, screening, trading
+from barmill.jobs import bar_store, daily, report, screening, trading
+from barmill.operators import retention
 from barmill.operators.market import Market
 from barmill.plans.common import RUN_TIME
 from barmill.settings import Retention
@@ -25,9 +27,19 @@ from barmill.sources.tables import (
 )
 from barmill.sources.warehouse import Warehouse
 from tests import awkward_market
-from tests.builders import LAST_DAY, account, arrow_table, bar, holding, order, series, write_tables
+from tests.builders import (
+    LAST_DAY,
+    account,
+    arrow_table,
+    bar,
+    holding,
+    order,
+    series,
+    weekdays,
+    write_tables,
+)
 from tests.comparison import assert_matches_statement, assert_same_rows, rows_of
-from tests.stops import stopped_at
+from tests.stops import changed_months, files_by_month, stopped_at
 
 BOOKS = (ACCOUNTS, HOLDINGS, ORDERS, TRADES, HISTORY)
 
@@ -85,15 +97,21 @@ def test_single_steps_book_nothing_twice(small_books):
     assert small_books.read(trading.OUTCOME_COUNTS).first().filled == 1
 
 
-def test_the_trading_day_prunes_after_counting(spark, awkward_dir):
-    warehouse = Warehouse.scratch(spark, awkward_dir)
-    market = Market.latest(warehouse.read(BARS))
-    keep = Retention(orders=7, history_dates=3, trade_dates=2)
-    summary = trading.run_trading_day(warehouse, market, screening.find_signals(market), keep)
+def test_the_trading_day_prunes_by_the_retention_rules_after_counting(spark, awkward_dir):
+    pruned, whole = Warehouse.scratch(spark, awkward_dir), Warehouse.scratch(spark, awkward_dir)
+    market = Market.latest(pruned.read(BARS))
+    signals = screening.find_signals(market)
+    summary = trading.run_trading_day(pruned, market, signals, Retention(7, 3, 2))
     assert_matches_statement(summary, "daily_strategy_run", awkward_dir)
-    for table, column, limit in [(ORDERS, "*", 7), (HISTORY, "*", 3), (TRADES, "trade_date", 2)]:
-        kept = warehouse.read(table).selectExpr("account_id AS owner", column).dropna(thresh=2)
-        assert max(Counter(row.owner for row in kept.distinct().collect()).values()) == limit
+    trading.run_trading_day(whole, market, signals, Retention(10**6, 10**6, 10**6))
+    expected = {
+        ORDERS: retention.newest_orders(whole.read(ORDERS), 7),
+        HISTORY: retention.newest_history(whole.read(HISTORY), 3),
+        TRADES: retention.newest_trades(whole.read(TRADES), 2),
+    }
+    for table, kept in contents(pruned, *expected).items():
+        assert kept == Counter(expected[table].select(*whole.read(table).columns).collect())
+        assert kept.total() < whole.read(table).count()
 
 
 def test_an_upgrade_completes_old_and_absent_tables(spark, tmp_path):
@@ -157,19 +175,63 @@ def test_nothing_is_traded_if_both_sources_fail(spark, small_books, tmp_path):
     assert not any(map(Warehouse(spark, small_books.root).has, BOOKS))
 
 
-def test_replayed_days_keep_cash_ledger_and_history_in_step(spark, tmp_path):
-    bars = awkward_market.tables(seed=1)[BARS]
-    seed = write_tables(tmp_path, stock_prices=bars, account_state=[account(1)])
+def test_a_failed_merge_stops_the_run_instead_of_switching_sources(spark, awkward_dir, tmp_path):
+    merge_writes = bar_store.merge_writes
+
+    def with_full_disk(warehouse, delivery):
+        bars, factors = merge_writes(warehouse, delivery)
+        fails = f"IF('{delivery.source}' = 'feed', raise_error('disk full'), true)"
+        return [dataclasses.replace(bars, rows=bars.rows.where(fails)), factors]
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        patch.setattr(bar_store, "merge_writes", with_full_disk)
+        daily.run_daily(spark, awkward_dir, str(tmp_path), RUN_TIME)
+    assert not any(map(Warehouse(spark, str(tmp_path)).has, (BARS, *BOOKS)))
+    restarted = daily.run_daily(spark, awkward_dir, str(tmp_path), RUN_TIME)
+    assert_matches_statement(restarted, "daily_run", awkward_dir)
+
+
+def test_a_booked_day_keeps_the_source_that_it_was_traded_on(small_books):
+    market = Market.latest(small_books.read(BARS))
+    for source in ("csv", "feed"):
+        trading.run_trading_day(small_books, market, screening.find_signals(market), source=source)
+    assert small_books.read(trading.DAY_SUMMARY).first().source == "csv"
+
+
+def test_further_days_keep_the_books_in_step_and_leave_past_months_alone(spark, tmp_path):
+    january = date(2025, 1, 15)
+    seed = write_tables(
+        tmp_path,
+        stock_prices=awkward_market.tables(seed=1)[BARS],
+        account_state=[account(1)],
+        pending_orders=[order(1, "OLD", 1.0, signal_date=january, status=Status.EXPIRED)],
+        trade_history=[{"account_id": 1, "trade_date": january, "shares": 0, "price": 1, "fee": 0}],
+        account_history=[{"account_id": 1, "nav_date": january, "total_assets": 100_000}],
+    )
     warehouse = Warehouse.scratch(spark, seed)
-    traded = daily.replay_days(warehouse, LAST_DAY, days=3)
-    assert daily.replay_days(warehouse, LAST_DAY, days=3) == []
-    assert sorted(row.nav_date for row in warehouse.read(HISTORY).collect()) == traded
+    trading.upgrade_books(warehouse, january)
+    before = {table: files_by_month(warehouse, table, [202501, 202506]) for table in BOOKS[2:]}
+    for day in weekdays(3):
+        market = screening.rebuild_adjusted(warehouse, as_of=day)
+        trading.run_trading_day(warehouse, market, screening.find_signals(market))
+    assert all(changed_months(warehouse, *table) == [202506] for table in before.items())
+    closed_on = sorted(row.nav_date for row in warehouse.read(HISTORY).collect())
+    assert closed_on == [january, *weekdays(3)]
     trades = warehouse.read(TRADES).collect()
     flows = sum(t.shares * t.price * (1 if t.trade_type else -1) - t.fee for t in trades)
-    assert trades
+    assert flows
     assert warehouse.read(ACCOUNTS).first().available_cash == pytest.approx(100_000 + flows)
 
 
+def test_a_repeated_order_update_changes_nothing(spark, awkward_dir):
+    warehouse = Warehouse.scratch(spark, awkward_dir)
+    market = Market.latest(warehouse.read(BARS))
+    signals = screening.find_signals(market)
+    for _ in range(2):
+        trading.place_orders(warehouse, market, signals)
+    assert_matches_statement(warehouse.read(ORDERS), "daily_order_book_update", awkward_dir)
+
+
 def test_a_second_report_replaces_the_first(small_books):
     market = Market.latest(small_books.read(BARS))
     signals = screening.find_signals(market)

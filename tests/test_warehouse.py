@@ -1,13 +1,15 @@
 """Publishing tables all at once, and the shared folder."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from barmill.functions.months import UNDATED
 from barmill.runtime import materialize, shared_folder
-from barmill.sources.tables import ACCOUNTS, ORDERS
-from barmill.sources.warehouse import Warehouse, append, replace, replace_partitions
+from barmill.sources.tables import ACCOUNTS, ORDERS, TRADES
+from barmill.sources.warehouse import Warehouse, append, replace, replace_months
 from tests.builders import account, frame, write_tables
 
 
@@ -35,15 +37,39 @@ def test_a_failed_write_leaves_every_table_and_mark_as_it_was(spark, tmp_path):
     assert (ids(reopened.read("a")), ids(reopened.read("b")), reopened.mark("day")) == ([0], [0], 1)
 
 
-def test_only_the_partitions_with_new_rows_are_replaced(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path))
-    warehouse.publish(replace_partitions("t", spark.range(4).selectExpr("id", "id % 2 AS p"), "p"))
-    warehouse.publish(replace_partitions("t", spark.sql("SELECT 7L AS id, 1 AS p"), "p"))
-    assert warehouse.read("t").columns == ["id"]
-    assert ids(warehouse.read("t")) == [0, 2, 7]
-    assert ids(warehouse.read("t", [1])) == [7]
-    assert ids(warehouse.read("t", [5])) == []
-    assert [Path(folder).name for folder in warehouse.unused_folders()] == ["p=1"]
+def trades(dates: dict[int, date | None]) -> list[dict]:
+    return [{"account_id": number, "trade_date": day} for number, day in dates.items()]
+
+
+def test_months_are_replaced_one_by_one_and_the_rest_stays_in_the_seed(spark, tmp_path):
+    december, january, february = date(2024, 12, 31), date(2025, 1, 1), date(2025, 2, 1)
+    seeded = trades({1: december, 2: january, 3: february, 4: None})
+    warehouse = Warehouse(spark, f"{tmp_path}/w", write_tables(tmp_path, trade_history=seeded))
+
+    def publish(months: list[int], dates: dict[int, date | None]) -> list[int]:
+        warehouse.publish(replace_months(TRADES, frame(spark, TRADES, trades(dates)), months))
+        return ids(Warehouse(spark, warehouse.root).read(TRADES))
+
+    assert publish([202501], {5: january, 6: february}) == [1, 3, 4, 5, 6]
+    assert ids(warehouse.read(TRADES, [202502, UNDATED])) == [3, 4, 6]
+    assert ids(warehouse.read(TRADES, [202412, 202501])) == [1, 5]
+    assert ids(warehouse.read(TRADES, [])) == []
+    assert publish([202502, UNDATED], {7: None}) == [1, 5, 7]
+    assert [Path(folder).name for folder in warehouse.unused_folders()] == ["month=202502"]
+
+    warehouse.detach()
+    assert ids(warehouse.read(TRADES)) == [1, 5, 7]
+    assert all("/w/" in file for file in warehouse.read(TRADES).inputFiles())
+
+
+def test_appended_folders_are_folded_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("barmill.sources.warehouse.APPENDS_PER_FOLD", 3)
+    warehouse, n_folders = Warehouse(spark, str(tmp_path)), []
+    for number in range(10):
+        warehouse.publish(append(ACCOUNTS, frame(spark, ACCOUNTS, [account(number)])))
+        n_folders.append(len({Path(file).parent for file in warehouse.read(ACCOUNTS).inputFiles()}))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert ids(warehouse.read(ACCOUNTS)) == list(range(10))
 
 
 def test_replaced_rows_stay_readable_and_are_listed_as_unused(spark, tmp_path):
