@@ -1,13 +1,16 @@
-"""Written reports: every account's daily report, and the ledger as daily statements."""
+"""Written reports: each account's daily report, the screens' comparison and daily statements."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.jobs.trading import read_books
 from barmill.operators import reports, valuation
+from barmill.operators.comparison import strategy_comparison
 from barmill.operators.market import Market
 from barmill.operators.performance import net_value_curve
 from barmill.runtime import concurrently, materialize
+from barmill.settings import BreakoutRule, Strategy
+from barmill.sources.tables import BARS
 from barmill.sources.warehouse import Warehouse, replace
 
 
@@ -41,6 +44,17 @@ def write_daily_report(warehouse: Warehouse, market: Market, signals: DataFrame)
     return _summary({section: warehouse.read(table) for section, table in tables.items()})
 
 
+def write_strategy_comparison(
+    warehouse: Warehouse, strategy: Strategy = Strategy(), rule: BreakoutRule = BreakoutRule()
+) -> DataFrame:
+    """Write or replace the latest day's comparison of the screens with the index, and return it."""
+    market = Market.latest(warehouse.read(BARS), strategy)
+    compared = strategy_comparison(market.bars, market.calendar, strategy, rule)
+    table = report_table(market, "strategy_comparison")
+    warehouse.publish(replace(table, compared))
+    return warehouse.read(table)
+
+
 def write_statements(trades: DataFrame, folder: str) -> DataFrame:
     """Write one statement per trade date into a new folder, and return their lines.
 

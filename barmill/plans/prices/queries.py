@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill.jobs import screening
-from barmill.operators import adjust, indicators, market, patterns
+from barmill.operators import adjust, indicators, market, patterns, periods
 from barmill.operators.calendar import TradingCalendar
 from barmill.plans.common import stored_bars
 from barmill.sources.warehouse import Warehouse
@@ -20,6 +20,16 @@ def rebuild_adjusted_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuilt.adjusted.drop("last_ratio")
 
 
+def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly and monthly back-adjusted candles, for charts over longer spans."""
+    return periods.period_bars(stored_bars(spark, data_dir))
+
+
+def price_limit_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that closed at their daily price limit, and how many did so in a row."""
+    return periods.limit_streaks(stored_bars(spark, data_dir))
+
+
 def month_end_adjustment_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's adjustment ratio as known at every month end."""
     return adjust.month_end_ratios(stored_bars(spark, data_dir))

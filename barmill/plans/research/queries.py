@@ -4,11 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barmill.jobs import report
 from barmill.operators import backtest, market, models, studies
 from barmill.operators.backtest import Grid
 from barmill.operators.calendar import TradingCalendar
 from barmill.plans.common import stored_bars
 from barmill.sources.tables import ORDERS, read_table
+from barmill.sources.warehouse import Warehouse
 
 # The models learn from what lies before these dates and are applied to the rest.
 FILL_MODEL_CUTOFF = date(2025, 6, 1)
@@ -47,6 +49,11 @@ def walk_forward_selection(spark: SparkSession, data_dir: str, grid: Grid = Grid
     return studies.walk_forward(backtest.grid_trades(bars, calendar, grid), calendar)
 
 
+def strategy_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written report of what both screens' picks earned a day later, against the index."""
+    return report.write_strategy_comparison(Warehouse.scratch(spark, data_dir))
+
+
 def pattern_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns 1, 5 and 20 bars after each candle pattern, next to those of all bars."""
     return studies.pattern_returns(stored_bars(spark, data_dir))

@@ -1,11 +1,15 @@
 """Queries for the two screens, on the latest day and over the whole history."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from barmill.jobs import screening
+from barmill.jobs import screening, sync
+from barmill.jobs.signal_history import refresh
 from barmill.operators import adjust, breakouts, reports, screens
 from barmill.operators.calendar import TradingCalendar
-from barmill.plans.common import latest_market, stored_bars
+from barmill.plans.common import SYNC_TARGET, latest_market, stored_bars
+from barmill.sources.tables import SIGNAL_CHANGES
 from barmill.sources.warehouse import Warehouse
 
 
@@ -36,6 +40,17 @@ def signal_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return screens.signal_history(bars, TradingCalendar.of(bars))
 
 
+def refresh_signal_history(
+    spark: SparkSession, data_dir: str, target: date = SYNC_TARGET
+) -> DataFrame:
+    """The logged signals that appear, vanish or change when the feed's recent days are synced."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    refresh(warehouse)
+    sync.sync_recent_window(warehouse, target)
+    refresh(warehouse)
+    return warehouse.read(SIGNAL_CHANGES)
+
+
 def top_picks_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best signals of every day, and for how many days in a row each symbol was picked."""
     bars = stored_bars(spark, data_dir)
