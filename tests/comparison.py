@@ -27,6 +27,14 @@ def run_sql(data_dir: str, statement: str) -> list[dict]:
     return [dict(zip(names, row, strict=True)) for row in result.fetchall()]
 
 
+def columns_of(data_dir: str, statement: str) -> list[tuple[str, str]]:
+    """The names and types of a DuckDB statement's columns, in order and as Spark calls them."""
+    described = run_sql(data_dir, f"DESCRIBE FROM (\n{statement})")
+    types = (column["column_type"].lower() for column in described)
+    spark_types = ({"varchar": "string", "integer": "int"}.get(name, name) for name in types)
+    return list(zip((column["column_name"] for column in described), spark_types, strict=True))
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     """A DataFrame's rows as dictionaries."""
     return [row.asDict() for row in frame.collect()]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from barmill.plans.directory import all_queries
-from tests.comparison import STATEMENTS, assert_same_rows, rows_of, run_sql
+from tests.comparison import STATEMENTS, assert_same_rows, columns_of, rows_of, run_sql
 
 QUERIES = all_queries()
 FOLDERS = ("sample_dir", "awkward_dir", "empty_dir")
@@ -17,8 +17,9 @@ FOLDERS = ("sample_dir", "awkward_dir", "empty_dir")
 def results(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[dict[tuple, Future]]:
     """Starts the selected cases side by side, since a small query leaves most cores idle."""
 
-    def run(name: str, data_dir: str) -> list[dict]:
-        return rows_of(QUERIES[name](spark, data_dir))
+    def run(name: str, data_dir: str) -> tuple[list[tuple[str, str]], list[dict]]:
+        result = QUERIES[name](spark, data_dir)
+        return result.dtypes, rows_of(result)
 
     selected = (item for item in request.session.items if "results" in item.fixturenames)
     cases = [item.callspec.params for item in selected]
@@ -35,15 +36,19 @@ def results(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[dic
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_query_returns_what_its_statement_says(name, folder, results, request):
-    expected = run_sql(request.getfixturevalue(folder), STATEMENTS[name])
-    assert_same_rows(results[name, folder].result(), expected)
+    data_dir = request.getfixturevalue(folder)
+    expected = run_sql(data_dir, STATEMENTS[name])
+    columns, rows = results[name, folder].result()
+    assert_same_rows(rows, expected)
+    assert columns == columns_of(data_dir, STATEMENTS[name])
     assert expected or folder == "empty_dir"
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_query_without_statement_copes_with_odd_tables(name, folder, results):
-    assert results[name, folder].result() or folder == "empty_dir"
+    _, rows = results[name, folder].result()
+    assert rows or folder == "empty_dir"
 
 
 @pytest.mark.parametrize("wrong", [[{"x": 1.00001}], [{"x": None}], [{"y": 1.0}], [{"x": 1.0}] * 2])
