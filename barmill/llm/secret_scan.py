@@ -17,9 +17,9 @@ from barmill.runtime import materialize
 
 @dataclass(frozen=True)
 class Detector:
-    """A kind of secret. A match counts if its `value_group` has `min_length` characters.
+    """A kind of secret: the `value_group` that ends a match, if it has `min_length` characters.
 
-    The matches of a `base` detector are always reported, those of others only if they seem live.
+    The secrets of a `base` detector are always reported, those of others only if they seem live.
     """
 
     kind: str
@@ -44,7 +44,7 @@ DETECTORS = (
     Detector("vendor", r"(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[A-Za-z0-9_-]{20,}"),
     Detector("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
     Detector("bearer", r"Bearer\x20([A-Za-z0-9+/_.=-]{20,})", value_group=1),
-    Detector("url", r"://[^\s:@/]{1,64}:([^\s@/]{6,128})@", value_group=1),
+    Detector("url", r"://[^\s:@/]{1,64}:([^\s@/]{6,128})(?=@)", value_group=1),
     Detector("key", r"BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]{40,})", value_group=1),
 )
 
@@ -63,10 +63,10 @@ def findings(
 ) -> DataFrame:
     """Per reported span: doc_id, kind, start, end, value_hash, n_repositories, n_owners, verdict.
 
-    A span is a whole match, leftmost and not overlapping within its kind, in code points with the
-    end excluded. Its verdict is `example` if `copied_owners` hold the value, or several owners in
-    `copied_repositories`; else `placeholder` if it looks made up; else `live`. Values themselves
-    never leave the scanning task, only their SHA-256.
+    Matches are leftmost and don't overlap within a kind. A span covers the secret value alone, in
+    code points with the end excluded. Its verdict is `example` if `copied_owners` hold the value,
+    or several owners in `copied_repositories`; else `placeholder` if it looks made up; else `live`.
+    Values themselves never leave the scanning task, only their SHA-256.
 
     A null owner or repository counts as one of its own. Null and empty texts have no spans, and
     repeated rows count once. Rows without an id are left out, and other columns are ignored.
@@ -105,7 +105,7 @@ def _candidates(rows: DataFrame, detectors: tuple[Detector, ...]) -> DataFrame:
     )
     in_order = Window.partitionBy(*document, "kind").orderBy("number")
     return (
-        matches.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_order))
+        matches.withColumn("end", F.sum("advance").over(in_order))
         .where("counts")
         .withColumn("start", F.col("end") - F.col("length"))
         .select("doc_id", "repository", "owner", "kind", "start", "end", "value_hash", "made_up")
@@ -113,17 +113,17 @@ def _candidates(rows: DataFrame, detectors: tuple[Detector, ...]) -> DataFrame:
 
 
 def _matches(detector: Detector) -> Column:
-    """All matches in a text, each with the length of the gap since the one before."""
+    """All matches in a text, each with the characters by which it ends after the one before."""
     pattern = F.lit(detector.pattern)
 
     def described(part: Column, number: Column) -> Column:
-        value = F.regexp_extract(part["match"], detector.pattern, detector.value_group)
+        value = part["value"]
         variety = F.size(F.array_distinct(F.split(value, "")))
         return F.struct(
             F.lit(detector.kind).alias("kind"),
             number.alias("number"),
-            F.length(part["gap"]).alias("gap"),
-            F.length(part["match"]).alias("length"),
+            (F.length(part["gap"]) + F.length(part["match"])).alias("advance"),
+            F.length(value).alias("length"),
             (F.length(value) >= detector.min_length).alias("counts"),
             F.sha2(value, 256).alias("value_hash"),
             (value.rlike(PLACEHOLDER) | (variety < MIN_DISTINCT_CHARACTERS)).alias("made_up"),
@@ -132,6 +132,7 @@ def _matches(detector: Detector) -> Column:
     parts = F.arrays_zip(
         F.split("text", detector.pattern).alias("gap"),
         F.regexp_extract_all("text", pattern, 0).alias("match"),
+        F.regexp_extract_all("text", pattern, detector.value_group).alias("value"),
     )
     found = F.transform(F.filter(parts, lambda part: part["match"].isNotNull()), described)
     return F.when(F.rlike("text", pattern), found).otherwise(F.array())

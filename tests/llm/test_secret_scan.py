@@ -19,7 +19,7 @@ FRAGMENTS = [
 
 def plain_scan(doc_id, text):
     spans = sorted(
-        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
+        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
         for order, (kind, pattern, group, least) in enumerate(KINDS)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -51,9 +51,9 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     found = findings(documents(spark, rows), repository="doc_id", owner="source")
     summary = found.groupBy("kind", "verdict", "n_owners", "n_repositories", "start").count()
     assert tuples(summary) == [
-        ("assign", "example", 3, 600, 25, 600),
-        ("assign", "placeholder", 1, 1, 0, 1),
-        ("url", "live", 1, 1, 2, 1),
+        ("assign", "example", 3, 600, 31, 600),
+        ("assign", "placeholder", 1, 1, 11, 1),
+        ("url", "live", 1, 1, 9, 1),
         ("vendor", "live", 1, 12, 4, 12),
     ]
 
