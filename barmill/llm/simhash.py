@@ -44,7 +44,8 @@ def near_copies(
         raise ValueError("a fingerprint is cut into 2, 4 or 8 segments")
     prints = materialize(fingerprints(docs, shingle_words))
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    roots = components(_links(nodes, max_distance, segments))
+    # A retried task may pick other links, so they are stored before a shuffle can mix two attempts.
+    roots = components(materialize(_links(nodes, max_distance, segments)))
     classes = nodes.join(shuffled(roots), "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("component_id")
     )
@@ -99,7 +100,7 @@ def _links(nodes: DataFrame, max_distance: int, segments: int) -> DataFrame:
     )
     near = f"bit_count(a.fingerprint ^ b.fingerprint) BETWEEN 1 AND {max_distance}"
     return (
-        probes.join(shuffled(table), ["segment", "bucket"])
+        salted_join(table, probes, ["segment", "bucket"], "tile", rows_per_salt=1)
         .where(f"exists(probing, a -> exists(members, b -> {near}))")
         .select("probing", "members")
         .hint("rebalance")
@@ -121,7 +122,6 @@ def _tiles(nodes: DataFrame, segments: int) -> DataFrame:
         derive(sized, tile=tile)
         .groupBy("segment", "bucket", "tile")
         .agg(*named(members="collect_list(struct(fingerprint, node))"))
-        .drop("tile")
     )
 
 

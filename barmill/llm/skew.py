@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from barmill.operators.keyed import shuffled
 
 HOT_KEYS = 1_000
-ROWS_PER_SALT = 250
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -17,20 +16,25 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread: str,
+    how: str = "inner",
+    rows_per_salt: int = 250,
 ) -> DataFrame:
-    """Join `rows` with a `table` that has one row per key.
+    """An inner or left join of `rows` with a `table`.
 
-    The rows of a frequent key are dealt out by the columns listed in `spread`, and the table's row
-    is sent to each share. Only the hashes of the HOT_KEYS most frequent keys are broadcast; any
+    The rows of a frequent key are dealt out by the columns listed in `spread`, and the table's rows
+    are sent to each share. Only the hashes of the HOT_KEYS most frequent keys are broadcast; any
     other has less than a thousandth of the rows. `rows` is read twice, so it should be stored.
     """
     key = F.xxhash64(*on)
-    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(shuffle_partitions(rows)))
+    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(shuffle_partitions(rows)))
     hot = (
         rows.groupBy(key.alias("_hot"))
         .count()
-        .where(F.col("count") > ROWS_PER_SALT)
+        .where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), "_hot")
         .limit(HOT_KEYS)
         .select("_hot", salts.alias("_salts"))
