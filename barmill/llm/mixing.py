@@ -71,7 +71,7 @@ def plan_mix(
         )
     )
     drawn = derive(sizes, draw=f"xxhash64({seed}L, doc_id)")
-    queued = numbered(drawn, ["key", "size"], ["draw", "doc_id"], "place")
+    queued = numbered(drawn, ["key", "size"], ["draw", "doc_id"], "place", sql_type="BIGINT")
     return salted_join(materialize(queued), quotas, ["key", "size"], "place").select(
         "doc_id",
         "source",
