@@ -158,7 +158,7 @@ def _search(
     index = derive(listed, shard=f"({start} + pmod(xxhash64(vec_id), {size})) DIV {SHARD_ROWS}")
 
     visits = StructType([*queries.schema, *StructType.fromDDL("shard LONG, lists ARRAY<INT>")])
-    visits = materialize(queries.mapInArrow(partial(_visits, space, n_probes, edges), visits))
+    visits = materialize(queries.mapInArrow(partial(_visits, space, n_probes, k, edges), visits))
     blocks = visits.groupBy("shard").agg(*named(n_blocks=f"ceil(count(*) / {BLOCK_QUERIES})"))
     blocks = materialize(blocks)
     asking = salted_join(visits, blocks, ["shard"], "vec_id")
@@ -180,12 +180,17 @@ def _with_lists(space: _Space, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 
 
 def _visits(
-    space: _Space, n_probes: int, edges: np.ndarray, batches: Iterable[pa.RecordBatch]
+    space: _Space, n_probes: int, k: int, edges: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row per query and shard, with the lists to probe there, most promising first."""
+    """One row per query and shard, with the lists to probe there, most promising first.
+
+    A query probes further lists if its first `n_probes` hold no `k` vectors besides itself.
+    """
+    sizes = np.diff(edges)
     first_shard, end_shard = edges[:-1] // SHARD_ROWS, -(-edges[1:] // SHARD_ROWS)
     for rows in _small_batches(batches):
-        for row, lists in enumerate(space.lists_by_promise(space.matrix(rows))[:, :n_probes]):
+        for row, lists in enumerate(space.lists_by_promise(space.matrix(rows))):
+            lists = lists[: max(n_probes, np.cumsum(sizes[lists]).searchsorted(k + 1) + 1)]
             n_shards = end_shard[lists] - first_shard[lists]
             offsets = offsets_of(n_shards)
             shards = np.repeat(first_shard[lists] - offsets[:-1], n_shards) + np.arange(offsets[-1])

@@ -36,6 +36,12 @@ def test_recall_with_uneven_norms_and_a_third_of_the_rows_equal(spark, monkeypat
     assert n_true / (300 * 20) >= 0.93
 
 
+def test_queries_get_k_results_even_if_their_best_list_is_short(spark):
+    matrix = np.random.default_rng(3).standard_normal((60, 4))
+    frame = spark.createDataFrame(list(enumerate(matrix.tolist())), SCHEMA)
+    assert neighbours.nearest(frame, frame, k=20, recall=0.01).count() == 60 * 20
+
+
 def test_pairs_are_abandoned_on_their_first_block_but_near_ones_are_not():
     draws = np.random.default_rng(2)
     queries, vectors = draws.standard_normal((1, 256)), draws.standard_normal((2000, 256))
