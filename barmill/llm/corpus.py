@@ -22,6 +22,11 @@ def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     )
 
 
+def readable_texts(docs: DataFrame) -> DataFrame:
+    """Like `texts`, with the replacement character for any bytes that are no valid UTF-8."""
+    return texts(docs).withColumn("text", F.make_valid_utf8("text"))
+
+
 def keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is in `chosen`, with all columns; of repeated rows, one."""
     ids = shuffled(chosen.select(F.col("doc_id").alias("chosen_id")))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from barmill.functions.formulas import derive, named
 from barmill.llm.batches import binary_column, by_text_size, offsets_of
-from barmill.llm.corpus import texts
+from barmill.llm.corpus import readable_texts
 from barmill.llm.tokens import BatchEncoder
 from barmill.runtime import materialize_measured
 
@@ -53,7 +53,7 @@ def cut(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0)
                 }
             )
 
-    return texts(docs).mapInArrow(per_batch, PIECES)
+    return readable_texts(docs).mapInArrow(per_batch, PIECES)
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, open_bins: int = 4096) -> DataFrame:

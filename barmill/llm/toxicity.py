@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from barmill.functions.formulas import derive, named
 from barmill.llm.batches import by_text_size
-from barmill.llm.corpus import keep, texts
+from barmill.llm.corpus import keep, readable_texts, texts
 from barmill.llm.toxicity_features import TEXT_BYTES_AT_ONCE, Lexicon, features
 from barmill.llm.toxicity_lexicon import learn_lexicons
 from barmill.operators.keyed import shuffled
@@ -46,7 +46,7 @@ class ToxicityModel:
         """
         if self.trees is None:
             return texts(docs).select("doc_id", F.lit(self.base_rate).alias("score"))
-        rows = _with_features(derive(texts(docs), fold="0"), [self.lexicon])
+        rows = _with_features(derive(readable_texts(docs), fold="0"), [self.lexicon])
         calibrated = self.calibration.transform(_with_raw_scores(rows, self.trees))
         # Calibration is flat over whole stretches; a trace of the raw score keeps their order.
         return calibrated.select("doc_id", *named(score="0.999D * calibrated + 0.001D * raw"))
@@ -59,7 +59,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, seed: int =
     from the rest. Null labels are ignored. Equal texts count once, as toxic if any label says so.
     If the labels don't show both classes, all texts get their mean, or 0 if there are none.
     """
-    rows = texts(docs)
+    rows = readable_texts(docs)
     chosen = (
         labels.where(F.col("toxic").cast("int").isin(0, 1))
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))

@@ -18,7 +18,7 @@ from tests.llm.corpora import documents, odd_rows, prose, with_ids
 DEFINITION = read_tokenizer("byte_bpe_50k.json")
 PLAIN = Tokenizer.from_str(DEFINITION)
 ENCODER = BatchEncoder(DEFINITION)
-FRAGMENTS = [*"   \n\t\x1c\x85\xa0 　aéà1.漢😀", "'s", "'", "the", "<|endoftext|>"]
+FRAGMENTS = [*"   \n\t\x1c\x85\xa0 　aéà1.,×漢😀", "'s", "'", "the", "<|endoftext|>"]
 
 
 def plain_ids(text, tokenizer=PLAIN):
@@ -82,6 +82,13 @@ def test_no_bin_overflows():
         filled[number] += length
 
 
+def test_broken_bytes_are_read_as_the_replacement_character(spark):
+    # A text that is corrupted on purpose for the test
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text")
+    (piece,) = packing.cut(docs, DEFINITION).collect()
+    assert np.frombuffer(piece.token_ids, "<u4").tolist() == [*plain_ids("a\ufffd"), 0]
+
+
 def test_an_overlong_piece_is_refused(spark):
     with pytest.raises(ValueError, match="from 1 to 8"):
         packing.pack(spark.sql("SELECT 9 AS length"), capacity=8)
