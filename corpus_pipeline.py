@@ -5,11 +5,13 @@ input. Null texts count as empty, rows without an id go, and no rows in give no
 filters pass a repeated row on once; mixing then repeats rows on purpose, and each is packed.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill.llm import exact_dedup, mixing, queries, simhash, toxicity
 from barmill.llm.corpus import read
-from barmill.runtime import scratch_folder
+from barmill.runtime import build_session, scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         result.write.parquet(f"{output}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="folder with documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the stages' results")
+    args = parser.parse_args()
+    run(build_session(), args.data, args.output)
