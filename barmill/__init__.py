@@ -3,4 +3,4 @@
 from barmill.settings import BreakoutRule, Retention, Strategy
 
 __all__ = ["BreakoutRule", "Retention", "Strategy"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"

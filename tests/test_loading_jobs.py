@@ -7,7 +7,8 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from barmill.jobs import bar_store, fetch, screening, sync
+from barmill.jobs import bar_store, fetch, screening, signal_history, sync
+from barmill.operators import screens
 from barmill.operators.market import Market
 from barmill.sources import csv_files
 from barmill.sources.tables import (
@@ -17,6 +18,8 @@ from barmill.sources.tables import (
     FETCHED_SERIES,
     LEGACY_BARS,
     PRICES,
+    SIGNAL_CHANGES,
+    SIGNAL_HISTORY,
     read_table,
 )
 from barmill.sources.warehouse import Warehouse
@@ -204,3 +207,18 @@ def test_the_self_check_complains(spark, tmp_path, caplog, bars, complaints):
     warehouse = Warehouse.scratch(spark, write_tables(tmp_path, stock_prices=bars))
     screening.self_check(warehouse, screening.find_signals(Market.latest(warehouse.read(BARS))))
     assert all(complaint in caplog.text for complaint in complaints)
+
+
+def test_a_stopped_or_repeated_refresh_logs_each_change_once(spark, awkward_dir):
+    warehouse = Warehouse.scratch(spark, awkward_dir)
+    signal_history.refresh(warehouse)
+    sync.sync_recent_window(warehouse, date(2025, 6, 30))
+    for published in (False, True):
+        with stopped_at(SIGNAL_CHANGES, published):
+            signal_history.refresh(warehouse)
+    sync.sync_recent_window(warehouse, date(2025, 6, 30))
+    signal_history.refresh(warehouse)
+    assert_matches_statement(warehouse.read(SIGNAL_CHANGES), "refresh_signal_history", awkward_dir)
+    market = Market.latest(warehouse.read(BARS))
+    afresh = screens.signal_history(market.bars, market.calendar)
+    assert_same_rows(rows_of(warehouse.read(SIGNAL_HISTORY)), rows_of(afresh))
