@@ -1,5 +1,7 @@
 """Positions that equal stretches of text agree on, wherever they occur."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
 GRAM = 8
@@ -11,29 +13,54 @@ _PLACE_BITS = np.uint64(0xFFFFFFFF)
 class Anchors:
     """A position's anchor is the one of the next `stride` whose GRAM bytes have the least hash.
 
-    It depends on nothing but the `stride + GRAM - 1` bytes there. Anchor i lies at `place[i]` and
-    serves the positions from `first[i]` to just before `first[i + 1]`. Prose has one anchor in
-    about `stride / 2` bytes; in a run of one character, every position is its own.
+    It depends on nothing but the `stride + GRAM - 1` bytes there. Anchor i lies at `place[i]` in
+    text `row[i]` and serves the positions from `first[i]` to just before `first[i + 1]`. Prose has
+    one anchor in about `stride / 2` bytes, and text with a shorter period has one per period.
     """
 
-    def __init__(self, data: np.ndarray, stride: int):
-        n_starts = len(data) - stride - GRAM + 2
-        firsts, places = [], []
-        for base in range(0, n_starts, STARTS_AT_ONCE):
-            n_grams = min(STARTS_AT_ONCE, n_starts - base) + stride - 1
-            keys = np.ndarray(n_grams, "<u8", data, base, (1,)) * _ODD_MULTIPLIER
-            keys &= ~_PLACE_BITS
-            keys |= np.arange(n_grams, dtype=np.uint64)
-            covered = 1
-            while step := min(covered, stride - covered):
-                keys = np.minimum(keys[:-step], keys[step:])
-                covered += step
-            changes = np.append(0, np.flatnonzero(keys[1:] != keys[:-1]) + 1)
-            firsts.append(base + changes)
-            places.append(base + (keys[changes] & _PLACE_BITS).astype(np.int64))
-        self.place, distinct = np.unique(np.concatenate(places), return_index=True)
-        self.first = np.append(np.concatenate(firsts)[distinct], n_starts)
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, stride: int):
+        self._data, self._offsets = data, offsets
+        self.place, self.first = _minimizers(data, stride)
+        self.row = np.searchsorted(offsets, self.place, "right") - 1
+        # Near the end of a text, anchors depend on the next one and so begin or end no phrase.
+        own = self.serving(stride + GRAM - 1)
+        followed = own[:-1] & own[1:] & (self.row[:-1] == self.row[1:])
+        self.phrase_length = np.append(np.diff(self.place) * followed, 0)
 
     def of(self, positions: np.ndarray) -> np.ndarray:
         """The number of each position's anchor."""
         return np.searchsorted(self.first, positions, "right") - 1
+
+    def serving(self, length: int) -> np.ndarray:
+        """Which anchors serve a position of their own text that `length` of its bytes follow."""
+        starts, ends = self._offsets[self.row], self._offsets[self.row + 1]
+        return (self.first[1:] > starts) & (self.first[:-1] <= ends - length)
+
+    def periodic_runs(self, min_length: int) -> Iterator[tuple[int, int, int]]:
+        """(first anchor, last anchor, period) where one phrase repeats for `min_length` bytes."""
+        changes = np.flatnonzero(np.diff(self.phrase_length, prepend=0))
+        for n in np.flatnonzero(np.diff(self.place[changes]) >= min_length):
+            first, last, period = changes[n], changes[n + 1], self.phrase_length[changes[n]]
+            run = self._data[self.place[first] : self.place[last]]
+            if period and np.array_equal(run[period:], run[:-period]):
+                yield first, last, period
+
+
+def _minimizers(data: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray]:
+    n_starts = len(data) - stride - GRAM + 2
+    firsts, places = [], []
+    for base in range(0, n_starts, STARTS_AT_ONCE):
+        n_grams = min(STARTS_AT_ONCE, n_starts - base) + stride - 1
+        keys = np.ndarray(n_grams, "<u8", data, base, (1,)) * _ODD_MULTIPLIER
+        keys &= ~_PLACE_BITS
+        keys |= np.arange(n_grams, dtype=np.uint64)
+        covered = 1
+        while step := min(covered, stride - covered):
+            keys = np.minimum(keys[:-step], keys[step:])
+            covered += step
+        changes = np.append(0, np.flatnonzero(keys[1:] != keys[:-1]) + 1)
+        firsts.append(base + changes)
+        places.append(base + (keys[changes] & _PLACE_BITS).astype(np.int64))
+    place, first = np.concatenate(places), np.concatenate(firsts)
+    distinct = np.diff(place, prepend=-1) > 0
+    return place[distinct], np.append(first[distinct], n_starts)

@@ -9,22 +9,25 @@ corpus some hundred times over, so only the suffixes at anchors are ranked:
 3. Where the ends around a repeated middle differ, its windows are split into smaller bundles with
    a longer common part and reranked, until they are unique or single windows.
 
-Ranks come from comparing bytes, never from hashes, so the result is exact.
+Ranks come from comparing bytes, never from hashes, so the result is exact. Deep inside a long run
+of one short phrase no suffix can ever become unique, so those are not ranked at all.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from barmill.functions.formulas import derive, named
 from barmill.llm.anchors import GRAM, Anchors
-from barmill.llm.batches import binary_column, by_text_size, flat_bytes, gather, offsets_of
+from barmill.llm.batches import binary_column, by_text_size, flat_bytes, gather
 from barmill.llm.corpus import texts
 from barmill.llm.prefix_doubling import doubled_ranks
 from barmill.llm.scratch import Store, scratch_tables
@@ -37,10 +40,14 @@ TEXT_BYTES_AT_ONCE = 1 << 20
 ROWS_AT_ONCE = 1 << 14
 SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
-# A bundle of width w holds the windows that start up to w - 1 bytes before `base`. Its key names
-# the part that they share; `before` and `after` are the bytes that only some of them have.
-BUNDLES = """doc_id LONG, base INT, before BINARY, after BINARY,
-             head_rank LONG, tail_rank LONG, n_phrases INT, rest BINARY"""
+# A bundle of width w holds the windows from `first` to `last`, which start up to w - 1 bytes before
+# `base`. Its key names the part that they share; only some of them have `before` and `after`.
+FIRST_KEY = ["head_rank", "tail_rank", "n_phrases", "rest"]
+BUNDLES = pa.schema(
+    dict.fromkeys(["doc_id", "head_rank", "tail_rank"], pa.int64())
+    | dict.fromkeys(["first", "last", "base", "n_phrases"], pa.int32())
+    | dict.fromkeys(["before", "after", "rest"], pa.binary())
+)
 
 
 @dataclass(frozen=True)
@@ -58,6 +65,11 @@ class _Geometry:
         """The last position in the middle whose own anchor depends on the middle alone."""
         return self.middle - self.stride - GRAM + 1
 
+    @property
+    def long_run(self) -> int:
+        """The bytes from which a periodic run has an inside; all its windows then repeat in it."""
+        return 2 * self.length
+
 
 def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
     """Per document: doc_id, n_bytes, the removed `spans` (start, end) and the bytes `kept`.
@@ -92,7 +104,7 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
 
 
 def _repeated_windows(rows: DataFrame, geometry: _Geometry, store: Store) -> DataFrame:
-    """(doc_id, edges): where runs of repeated windows begin and end, in turn."""
+    """(doc_id, edges): steps up where repeated windows begin, and down after they end."""
     phrases = rows.mapInArrow(
         partial(_phrases, geometry), "doc_id LONG, start INT, end INT, phrase BINARY"
     )
@@ -106,22 +118,20 @@ def _repeated_windows(rows: DataFrame, geometry: _Geometry, store: Store) -> Dat
         .agg(*named(ranks="collect_list(struct(level, start, rank))"))
     )
     ranked_rows = rows.join(shuffled(ranks), "doc_id")
-    bundles = store(ranked_rows.mapInArrow(partial(_bundles, geometry), BUNDLES))
+    bundles = store(ranked_rows.mapInArrow(partial(_bundles, geometry), from_arrow_schema(BUNDLES)))
 
     def edges(windows: DataFrame, sign: int) -> DataFrame:
-        steps = f"stack(2, first, {sign}, last + 1, {-sign}) AS (edge, step)"
+        steps = f"stack(2, first, {sign}, last + 1, {-sign}) AS (at, step)"
         return windows.selectExpr("doc_id", steps)
 
-    suspect = edges(derive(bundles, **_window_range(geometry.stride)), 1)
     cleared = [edges(windows, -1) for windows in _unique_windows(bundles, geometry.stride, store)]
     return (
-        reduce(DataFrame.union, cleared, suspect)
-        .repartition("doc_id")
-        .groupBy("doc_id", "edge")
+        reduce(DataFrame.union, cleared, edges(bundles, 1))
+        .groupBy("doc_id", "at")
         .agg(*named(step="sum(step)"))
         .where("step != 0")
         .groupBy("doc_id")
-        .agg(*named(edges="sort_array(collect_list(edge))"))
+        .agg(*named(edges="sort_array(collect_list(struct(at, step)))"))
     )
 
 
@@ -135,8 +145,7 @@ def _unique_windows(bundles: DataFrame, width: int, store: Store) -> Iterator[Da
     Equal bundles are summed into one, which needs no position: its windows are known to repeat, and
     it stays only for others to match.
     """
-    key = ["head_rank", "tail_rank", "n_phrases", "rest"]
-    bundles = derive(bundles, n="1L")
+    key, bundles = FIRST_KEY, derive(bundles.where("base IS NOT NULL"), n="1L")
     while True:
         variants = bundles.groupBy(*key, "before", "after").agg(
             *named(n="sum(n)", doc_id="min(doc_id)", base="min(base)")
@@ -183,10 +192,15 @@ def _narrowed(bundles: DataFrame, width: int) -> DataFrame:
 def _phrases(geometry: _Geometry, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_text_size(batches, TEXT_BYTES_AT_ONCE):
         data, offsets = flat_bytes(batch["text"])
-        anchors = Anchors(data, geometry.stride)
-        last = anchors.of(offsets[1:] - geometry.stride - GRAM + 1)
-        for row, anchor in _enumerated(anchors.of(offsets[:-1]), last):
-            start, end = anchors.place[anchor], anchors.place[anchor + 1]
+        anchors = Anchors(data, offsets, geometry.stride)
+        wanted = anchors.phrase_length > 0
+        for first, last, period in anchors.periodic_runs(geometry.long_run):
+            # One period of its windows stays for other texts to match, as do those that stick out.
+            margin = geometry.length // period + 2
+            wanted[first + margin : last - margin] = False
+        for anchor in _in_portions(np.flatnonzero(wanted)):
+            row, start = anchors.row[anchor], anchors.place[anchor]
+            end = start + anchors.phrase_length[anchor]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(row),
@@ -198,47 +212,58 @@ def _phrases(geometry: _Geometry, batches: Iterable[pa.RecordBatch]) -> Iterator
 
 
 def _bundles(geometry: _Geometry, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One bundle for each anchor whose middle part is covered by two ranked runs of phrases."""
+    """A bundle per anchor whose middle has ranks, and one without a key per long periodic run."""
     for batch in by_text_size(batches, TEXT_BYTES_AT_ONCE):
         data, offsets = flat_bytes(batch["text"])
-        anchors = Anchors(data, geometry.stride)
-        ranks = np.full((geometry.middle.bit_length(), len(anchors.place)), -1)
-        level, start, rank = (field.to_numpy() for field in batch["ranks"].flatten().flatten())
-        start = start + np.repeat(offsets[:-1], batch["ranks"].value_lengths())
-        ranks[level, np.searchsorted(anchors.place, start)] = rank
-
-        last_window = offsets[1:] - geometry.length
-        for row, anchor in _enumerated(anchors.of(offsets[:-1]), anchors.of(last_window) + 1):
+        anchors = Anchors(data, offsets, geometry.stride)
+        for first, last, _ in anchors.periodic_runs(geometry.long_run):
+            row = anchors.row[first]
+            start, end = anchors.place[[first, last]] - offsets[row]
+            run = {"doc_id": batch["doc_id"][row], "first": start, "last": end - geometry.length}
+            yield pa.RecordBatch.from_pylist([run], BUNDLES)
+
+        rank_at = _rank_lookup(batch["ranks"], offsets)
+        for anchor in _in_portions(np.flatnonzero(anchors.serving(geometry.length))):
             final = anchors.of(anchors.place[anchor] + geometry.last_probe)
             level = np.frexp(final - anchor)[1] - 1
-            head, tail = ranks[level, anchor], ranks[level, final - (1 << level)]
+            head = rank_at(anchors.place[anchor], level)
+            tail = rank_at(anchors.place[final - (1 << level)], level)
             ranked = (head >= 0) & (tail >= 0)
-            row, anchor, final = row[ranked], anchor[ranked], final[ranked]
-            base = anchors.place[anchor]
+            anchor, final = anchor[ranked], final[ranked]
+            row, base = anchors.row[anchor], anchors.place[anchor]
             first = np.maximum(anchors.first[anchor], offsets[row])
-            last = np.minimum(anchors.first[anchor + 1] - 1, last_window[row])
+            last = np.minimum(anchors.first[anchor + 1] - 1, offsets[row + 1] - geometry.length)
             shared_end = base + geometry.middle
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(row),
-                    "base": (base - offsets[row]).astype(np.int32),
-                    "before": binary_column(*gather(data, first, base)),
-                    "after": binary_column(*gather(data, shared_end, last + geometry.length)),
-                    "head_rank": head[ranked],
-                    "tail_rank": tail[ranked],
-                    "n_phrases": (final - anchor).astype(np.int32),
-                    "rest": binary_column(*gather(data, anchors.place[final], shared_end)),
-                }
-            )
+            columns = {
+                "doc_id": batch["doc_id"].take(row),
+                "first": first - offsets[row],
+                "last": last - offsets[row],
+                "base": base - offsets[row],
+                "before": binary_column(*gather(data, first, base)),
+                "after": binary_column(*gather(data, shared_end, last + geometry.length)),
+                "head_rank": head[ranked],
+                "tail_rank": tail[ranked],
+                "n_phrases": final - anchor,
+                "rest": binary_column(*gather(data, anchors.place[final], shared_end)),
+            }
+            yield pa.record_batch(columns, schema=BUNDLES)
+
+
+def _rank_lookup(
+    ranks: pa.ListArray, offsets: np.ndarray
+) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from places in a batch and levels to ranks, or -1 where there is none."""
+    level, start, rank = (field.to_numpy() for field in ranks.flatten().flatten())
+    known = pa.array((start + np.repeat(offsets[:-1], ranks.value_lengths())) << 8 | level)
+
+    def rank_at(places: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        return pc.take(rank, pc.index_in(places << 8 | levels, known)).fill_null(-1).to_numpy()
+
+    return rank_at
 
 
-def _enumerated(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All (row, i) with `starts[row] <= i < stops[row]`, ROWS_AT_ONCE at a time."""
-    offsets = offsets_of(stops - starts)
-    for done in range(0, offsets[-1], ROWS_AT_ONCE):
-        numbers = np.arange(done, min(done + ROWS_AT_ONCE, offsets[-1]))
-        row = np.searchsorted(offsets, numbers, "right") - 1
-        yield row, starts[row] + numbers - offsets[row]
+def _in_portions(numbers: np.ndarray) -> list[np.ndarray]:
+    return np.split(numbers, range(ROWS_AT_ONCE, len(numbers), ROWS_AT_ONCE))
 
 
 def _cut_out(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,11 +284,13 @@ def _cut_out(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         )
 
 
-def _covered(edges: list[int], length: int) -> list[tuple[int, int]]:
-    """The maximal spans of bytes under the windows that start between each two edges."""
+def _covered(edges: list[dict[str, int]], length: int) -> list[tuple[int, int]]:
+    """The maximal spans of bytes under the windows at which the steps so far sum to more than 0."""
     spans: list[tuple[int, int]] = []
-    for start, stop in batched(edges, 2):
-        if spans and start <= spans[-1][1]:
-            start = spans.pop()[0]
-        spans.append((start, stop - 1 + length))
+    depth = 0
+    for edge, following in pairwise(edges):
+        depth += edge["step"]
+        if depth:
+            start = spans.pop()[0] if spans and edge["at"] <= spans[-1][1] else edge["at"]
+            spans.append((start, following["at"] - 1 + length))
     return spans

@@ -45,6 +45,8 @@ def patchwork(length):
     rows += [(603, "c" * (length - 1)), (604, "c" * (length - 1)), (605, prose(3, length) * 2)]
     mostly_zeros = ("".join(draws.choices("01", [length // 4, 1], k=3 * length)) for _ in range(9))
     rows += enumerate(mostly_zeros, 700)
+    rows += [(606, "d" * 50 * length + "e"), (607, "d" * length + "e"), (608, "cab" * length)]
+    rows += [(609, f"<{prose(5, 12) * (length // 4)}>"), (610, (prose(5, 12) * 9)[7 : 7 + length])]
     rows += [(800 + n, prose(4, length)) for n in range(3)]
     return rows
 
