@@ -13,6 +13,7 @@ from barmill.llm.batches import binary_column, flat_bytes, gather, offsets_of
 
 WORDS_PER_LINE = 256
 LINES_AT_ONCE = 64
+BLANKS, STOPS = " \n", ".,"
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -23,8 +24,8 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 class BatchEncoder:
     """Gives the ids that the tokenizer gives for each whole text, without added special tokens.
 
-    Byte-level BPE never joins a visible character with a space after it. For such a tokenizer the
-    texts are cut there, and each distinct word of a batch is encoded only once.
+    Byte-level BPE never joins a visible character with a blank after it, nor a letter with a stop.
+    For such a tokenizer the texts are cut there, and each distinct word of a batch is encoded once.
     """
 
     def __init__(self, definition: str):
@@ -33,7 +34,7 @@ class BatchEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _splits_at_spaces(json.loads(definition))
+        self._by_words = _splits_into_words(json.loads(definition))
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -70,18 +71,24 @@ class BatchEncoder:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For each byte and for the end: is this a space right after a character known to be visible?
+    """For each byte and for the end: is this one of the places at which no token goes on?
 
-    Those are the visible ones of ASCII and all from U+00C0 to U+07FF.
+    Known to be visible are the visible characters of ASCII and all from U+00C0 to U+07FF.
     """
-    visible = (data > 0x20) & (data < 0x7F)
-    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    before, here = data[:-1], data[1:]
+    letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    visible = (before > 0x20) & (before < 0x7F)
+    visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
     starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = visible[:-1] & (data[1:] == 0x20)
+    starts[1:-1] = visible & _among(here, BLANKS) | letter & _among(here, STOPS)
     return starts
 
 
-def _splits_at_spaces(definition: dict) -> bool:
+def _among(data: np.ndarray, characters: str) -> np.ndarray:
+    return np.logical_or.reduce([data == code for code in characters.encode()])
+
+
+def _splits_into_words(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (
         definition.get("normalizer") is None
@@ -90,8 +97,8 @@ def _splits_at_spaces(definition: dict) -> bool:
         and not splitter.get("add_prefix_space", True)
         and all(
             token["content"].isascii()
-            and " " not in token["content"]
-            and not (token["lstrip"] or token["rstrip"])
+            and set(token["content"]).isdisjoint(BLANKS + STOPS)
+            and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition["added_tokens"]
         )
     )
