@@ -18,7 +18,7 @@ from barmill.operators import retention, screens
 from barmill.operators.allocation import outcome_counts
 from barmill.operators.books import Books
 from barmill.operators.calendar import TradingCalendar
-from barmill.operators.keyed import sized
+from barmill.operators.keyed import counted, sized, with_totals
 from barmill.operators.market import Market
 from barmill.operators.orders import IS_OPEN
 from barmill.operators.reports import with_counts
@@ -66,7 +66,7 @@ def sell(warehouse: Warehouse, market: Market) -> DataFrame:
     """Book today's sales and return them."""
     if not _is_booked(warehouse, SALES, market):
         books = _without_past_trades(warehouse)
-        sales = materialize(books.due_sales(market))
+        sales = counted(books.due_sales(market))
         books = books.after_sales(sales)
         warehouse.publish(
             *_rewrite(books, "accounts", "holdings"),
@@ -136,16 +136,22 @@ def _day_writes(
     warehouse: Warehouse, market: Market, signals: DataFrame, keep: Retention, source: str
 ) -> list[Write]:
     spark, strategy, stored = warehouse.spark, market.strategy, read_books(warehouse)
-    standing, (live, live_months), picks = concurrently(
+    (standing, accounts), (live, live_months), market = concurrently(
         spark,
-        lambda: materialize(stored.standing(market, keep)),
+        lambda: materialize_measured(stored.standing(market, keep), n="count(*)"),
         lambda: _with_live_orders(warehouse, stored, market),
-        lambda: materialize(screens.picks(signals, strategy)),
+        market.narrowed,
     )
-    books, outcomes = _sell_and_fill(live.for_one_day(standing), market)
+    (books, outcomes), (picks, picked) = concurrently(
+        spark,
+        lambda: _sell_and_fill(live.for_one_day(standing, accounts["n"]), market),
+        lambda: materialize_measured(screens.picks(signals, strategy), n="count(*)"),
+    )
+    # Ordering needs the accounts' ids, but not the cash that the trades have left them.
+    ordering = dataclasses.replace(books, accounts=standing)
     orders, closing = concurrently(
         spark,
-        lambda: materialize(books.after_ordering(picks, market).orders),
+        lambda: materialize(ordering.after_ordering(picks, market).orders),
         lambda: materialize(_closing(books, standing, market)),
     )
     this_month = _this_month(market)
@@ -176,44 +182,42 @@ def _day_writes(
         *_rewrite(closed, "accounts", "holdings"),
         *pruned,
         replace(OUTCOME_COUNTS, outcome_counts(outcomes, strategy)),
-        replace(DAY_SUMMARY, _summary(closing, orders, picks, source)),
+        replace(DAY_SUMMARY, _summary(closing, orders, picked["n"], source)),
     ]
 
 
 def _sell_and_fill(books: Books, market: Market) -> tuple[Books, DataFrame]:
     """The books after today's trades, and the orders' outcomes."""
-    books = books.after_sales(materialize(books.due_sales(market)))
+    books = books.after_sales(counted(books.due_sales(market)))
     outcomes = books.order_outcomes(market)
-    books = books.after_fills(outcomes, market)
-    return dataclasses.replace(books, holdings=materialize(books.holdings)), outcomes
+    return books.after_fills(outcomes, market), outcomes
 
 
-def _summary(closing: DataFrame, orders: DataFrame, picks: DataFrame, source: str) -> DataFrame:
+def _summary(closing: DataFrame, orders: DataFrame, n_picks: int, source: str) -> DataFrame:
     return with_counts(closing, n_pending=orders.where(IS_OPEN)).select(
         "account_id",
         *named(run_date="nav_date"),
         *("n_sold", "n_bought", "n_holdings", "n_pending", "n_trades"),
         *("available_cash", "total_assets", "daily_pnl"),
-        *named(source=literal(source)),
-        picks.selectExpr("count(*)").scalar().alias("n_picks"),
+        *named(source=literal(source), n_picks=f"bigint({n_picks})"),
     )
 
 
 def _closing(books: Books, standing: DataFrame, market: Market) -> DataFrame:
     """The closing figures, with the day's numbers of trades and the dates that retention drops."""
-    counted = books.trades.groupBy("account_id").agg(
-        *named(n_new="count(*)", n_sold=f"count_if(trade_type = {Side.SELL})")
-    )
-    activity = standing.join(counted, "account_id", "left").fillna(0, ["n_new", "n_sold"])
-    traded_on = f"IF(n_trades + n_new > 0, {market.today}, NULL)"
-    figures = named(
-        n_bought="n_new - n_sold",
-        old_trades=retention.surplus_dates("trades_at_risk", traded_on),
-        old_closes=retention.surplus_dates("history_at_risk", market.today),
-        n_trades="n_trades + n_new",
+    n_trades = "max(earlier_trades) + count(trade_type)"
+    traded_on = f"IF({n_trades} > 0, {market.today}, NULL)"
+    return with_totals(
+        books.closing_figures(market),
+        "account_id",
+        books.trades.select("account_id", "trade_type"),
+        standing.select("account_id", "earlier_trades", "trades_at_risk", "history_at_risk"),
+        n_sold=f"count_if(trade_type = {Side.SELL})",
+        n_bought=f"count_if(trade_type = {Side.BUY})",
+        n_trades=n_trades,
+        old_trades=retention.surplus_dates("max(trades_at_risk)", traded_on),
+        old_closes=retention.surplus_dates("max(history_at_risk)", market.today),
     )
-    activity = activity.select("account_id", "n_sold", *figures)
-    return books.closing_figures(market).join(activity, "account_id")
 
 
 def _pruned(warehouse: Warehouse, write: Write, surplus: DataFrame) -> Write:
@@ -225,8 +229,11 @@ def _pruned(warehouse: Warehouse, write: Write, surplus: DataFrame) -> Write:
         return write
     further = set(seen["months"]) - write.dropped
     stored = warehouse.read(write.table, further)
-    kept = stored.unionByName(write.rows).join(sized(surplus, seen["n"]), surplus.columns, "anti")
-    return replace_months(write.table, kept.select(*stored.columns), write.dropped | further)
+    # An anti join would be pushed into each branch of the union, and send `surplus` out for each.
+    marked = sized(derive(surplus, goes="true"), seen["n"])
+    rows = stored.unionByName(write.rows).join(marked, surplus.columns, "left")
+    kept = rows.where("goes IS NULL").select(*stored.columns)
+    return replace_months(write.table, kept, write.dropped | further)
 
 
 def _with_live_orders(warehouse: Warehouse, books: Books, market: Market) -> tuple[Books, set[int]]:

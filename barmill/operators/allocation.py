@@ -6,7 +6,7 @@ from barmill.codes import Status
 from barmill.functions.exact import micros, positive_or, round_even
 from barmill.functions.formulas import derive, named, struct_of
 from barmill.functions.trading import Purchase, risk_weight
-from barmill.operators.keyed import lookup
+from barmill.operators.keyed import counted, lookup, shuffled, sized, with_totals
 from barmill.operators.market import Market
 from barmill.operators.ranking import top_per_group
 from barmill.runtime import materialize, materialize_measured
@@ -30,19 +30,18 @@ COUNTED_OUTCOMES = (
 def buying_capacity(accounts: DataFrame, holdings: DataFrame, market: Market) -> DataFrame:
     """Per account: what the position limit leaves after today's value of its holdings."""
     strategy = market.strategy
-    held = (
-        holdings.join(market.closing_prices(), "symbol", "left")
-        .groupBy("account_id")
-        .agg(*named(n_holdings="count(*)", invested="sum(shares * raw_close)"))
-    )
-    state = derive(
-        accounts.join(held, "account_id", "left").withColumn("ratio", market.position_ratio()),
-        holdings_value="coalesce(invested, 0) / 100",
-    )
+    held = holdings.join(market.closing_prices(), "symbol", "left")
+    state = with_totals(
+        accounts,
+        "account_id",
+        held.select("account_id", "symbol", "shares", "raw_close"),
+        n_holdings="count(symbol)",
+        holdings_value="coalesce(sum(shares * raw_close), 0) / 100",
+    ).withColumn("ratio", market.position_ratio())
     left = f"{micros('total_assets * ratio')} - {micros('holdings_value')}"
     return state.select(
         "account_id",
-        *named(n_holdings="coalesce(n_holdings, 0)"),
+        "n_holdings",
         "holdings_value",
         *named(
             position_ratio="ratio",
@@ -118,7 +117,7 @@ def allocate(
         ),
         "buy_price_hfq",
     )
-    return materialize(outcomes)
+    return counted(outcomes)
 
 
 def outcome_counts(outcomes: DataFrame, strategy: Strategy) -> DataFrame:
@@ -172,16 +171,17 @@ def _wallet_trails(
             .agg(*named(head="sort_array(collect_list(bid))"))
         )
         served = derive(
-            trails.join(heads, "account_id", "left"),
+            trails.join(shuffled(heads), "account_id", "left"),
             trail=f"IF(can_buy AND head IS NOT NULL, {_serve('head', 'trail', strategy)}, trail)",
         )
         unfinished = f"can_buy AND size(head) = {orders_per_pass} AND trail[0].free_places > 0"
         trails, seen = materialize_measured(
             served.selectExpr("account_id", "can_buy", "trail", f"{unfinished} AS unfinished"),
+            n_accounts="count(*)",
             unfinished="count_if(unfinished)",
         )
         if not seen["unfinished"]:
-            return trails.drop("unfinished")
+            return sized(trails.drop("unfinished"), seen["n_accounts"])
         remaining = queued.join(trails.where("unfinished"), "account_id")
         affordable = remaining.where(_fills("bid", "trail", strategy))
         queued = materialize(affordable.select(*ORDER_KEY, "bid"))

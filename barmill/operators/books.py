@@ -11,7 +11,7 @@ from barmill.codes import Reason, Side, Status
 from barmill.functions.exact import cents
 from barmill.functions.formulas import derive, literal, named, struct_of
 from barmill.operators import allocation, exits, retention, valuation
-from barmill.operators.keyed import insert_missing, upsert_within
+from barmill.operators.keyed import insert_missing, sized, upsert_within, with_totals
 from barmill.operators.market import Market
 from barmill.operators.orders import expire_overdue, orders_for, price_check
 from barmill.operators.performance import performance
@@ -50,7 +50,7 @@ class Books:
     def standing(self, market: Market, keep: Retention) -> DataFrame:
         """All that a trading day needs of the past, from one pass over the five tables.
 
-        Each upgraded account has its `n_orders`, its `n_trades` of today so far, its `last_close`
+        Each upgraded account has its `n_orders`, its `earlier_trades` of today, its `last_close`
         before today, and the trade and history dates that retention may have to drop.
         """
         today, cash = market.today, literal(float(market.strategy.opening_cash))
@@ -73,7 +73,7 @@ class Books:
             *named(
                 **{name: f"coalesce(max({name}), {value})" for name, value in opening.items()},
                 n_orders="count(is_order)",
-                n_trades=f"count_if(trade_date = {today})",
+                earlier_trades=f"count_if(trade_date = {today})",
                 last_close=struct_of(
                     nav_date=f"max({earlier})", total_assets=f"max_by(closed_at, {earlier})"
                 ),
@@ -82,18 +82,18 @@ class Books:
             )
         )
 
-    def for_one_day(self, standing: DataFrame) -> Self:
+    def for_one_day(self, standing: DataFrame, n_accounts: int) -> Self:
         """Upgraded books with an empty ledger, and each account's last close as its history."""
         return replace(
             self._with_typed_orders(),
             accounts=standing.select(*self.accounts.columns),
             trades=self.trades.limit(0),
-            history=standing.select("account_id", "last_close.*"),
+            history=sized(standing.select("account_id", "last_close.*"), n_accounts),
         )
 
     def due_sales(self, market: Market) -> DataFrame:
         """Today's sales. An account sells nothing before it has closed a first day."""
-        seasoned = self.history.where(f"nav_date < {market.today}").select("account_id").distinct()
+        seasoned = self.history.where(f"nav_date < {market.today}")
         sellers = self.accounts.join(seasoned, "account_id", "left_semi")
         return exits.sales(self.holdings, sellers, market)
 
@@ -178,7 +178,6 @@ class Books:
 
     def _paid(self, rows: DataFrame, amount_cents: str) -> DataFrame:
         """The accounts with an amount per row added to their cash."""
-        totals = rows.groupBy("account_id").agg(*named(payment=f"sum({amount_cents})"))
-        cash = f"({cents('available_cash')} + coalesce(payment, 0)) / 100"
-        paid = derive(self.accounts.join(totals, "account_id", "left"), available_cash=cash)
-        return paid.drop("payment")
+        payments = rows.select("account_id", *named(payment=amount_cents))
+        cash = f"({cents('max(available_cash)')} + coalesce(sum(payment), 0)) / 100"
+        return with_totals(self.accounts, "account_id", payments, available_cash=cash)

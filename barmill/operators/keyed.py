@@ -1,10 +1,12 @@
 """Building blocks for keyed tables: versions, merges, lookups and as-of values."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from barmill.functions.formulas import derive, named
+from barmill.runtime import materialize_measured
 
 BROADCAST_ROWS = 100_000
 
@@ -37,6 +39,12 @@ def sized(rows: DataFrame, n_rows: int | None) -> DataFrame:
     return rows.hint("broadcast") if few else shuffled(rows)
 
 
+def counted(rows: DataFrame) -> DataFrame:
+    """The rows computed once and counted on the way, as the `sized` side of several joins."""
+    stored, seen = materialize_measured(rows, n="count(*)")
+    return sized(stored, seen["n"])
+
+
 def upsert(
     stored: DataFrame, incoming: DataFrame, key: list[str], n_incoming: int | None = None
 ) -> DataFrame:
@@ -74,6 +82,23 @@ def lookup(rows: DataFrame, computed: DataFrame, key: list[str], how: str = "lef
     return rows.join(computed.hint("rebalance"), key, how)
 
 
+def with_totals(rows: DataFrame, key: str, *details: DataFrame, **totals: str) -> DataFrame:
+    """Add to rows with a unique key some aggregates over their `details`, if they have any.
+
+    All tables pass one shuffle together, each summed up beforehand, and need no join. Apart from
+    the key, no two of them may have a column name in common.
+    """
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    own = {name: f"max({name})" for name in rows.columns if name != key}
+    return (
+        reduce(union, details, derive(rows, _own="true"))
+        .groupBy(key)
+        .agg(*named(**own | totals, _own="max(_own)"))
+        .where("_own")
+        .drop("_own")
+    )
+
+
 def carried_forward(rows: DataFrame, key: Sequence[str], step: str, last_step: int) -> DataFrame:
     """Repeat each row for every step until the key's next row, or through `last_step`.
 

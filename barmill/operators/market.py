@@ -1,5 +1,6 @@
 """The market as a whole: its latest day, the index's trend and the breadth of each day."""
 
+from copy import copy
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -20,8 +21,9 @@ from barmill.operators.adjust import (
 )
 from barmill.operators.calendar import TradingCalendar
 from barmill.operators.indicators import with_indicators
-from barmill.operators.keyed import carried_forward
+from barmill.operators.keyed import carried_forward, sized
 from barmill.operators.listings import with_board
+from barmill.runtime import materialize_measured
 from barmill.settings import Strategy
 from barmill.sources.tables import BAR_KEY
 
@@ -38,6 +40,7 @@ class Market:
 
     bars: DataFrame
     strategy: Strategy
+    n_bars: int | None = None
 
     @classmethod
     def latest(
@@ -69,11 +72,21 @@ class Market:
         """`day` as a SQL literal."""
         return literal(self.day) if self.day else "CAST(NULL AS DATE)"
 
+    def narrowed(self) -> Self:
+        """The same market with only today's bars and the index's, for many reads of either."""
+        needed = f"tradedate = {self.today} OR symbol = {literal(self.strategy.index_symbol)}"
+        market = copy(self)
+        market.calendar, market.adjusted = self.calendar, self.adjusted
+        market.bars, seen = materialize_measured(self.bars.where(needed), n="count(*)")
+        market.n_bars = seen["n"]
+        return market
+
     def closing_prices(self) -> DataFrame:
         """The day's `raw_close` and back-adjusted `hfq_close` per symbol, in cents."""
-        return self.bars.where(f"tradedate = {self.today}").select(
+        prices = self.bars.where(f"tradedate = {self.today}").select(
             "symbol", *named(raw_close=cents("close"), hfq_close=ADJUSTED_CLOSE)
         )
+        return prices if self.n_bars is None else sized(prices, self.n_bars)
 
     def forward_bars(self, days_back: int) -> DataFrame:
         """Forward-adjusted bars from some calendar days back on, with `hfq_close`, in cents."""

@@ -1,13 +1,12 @@
 """The sections of the daily report, as their reader sees them."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from barmill.functions import labels
 from barmill.functions.exact import cents, change, decimal_product, whole_lots
-from barmill.functions.formulas import derive, named
+from barmill.functions.formulas import derive
 from barmill.functions.symbols import on_growth_board
+from barmill.operators.keyed import with_totals
 from barmill.operators.listings import with_board
 from barmill.operators.orders import IS_OPEN
 from barmill.operators.ranking import numbered, top_per_group
@@ -76,10 +75,6 @@ def statement_lines(trades: DataFrame) -> DataFrame:
 
 def with_counts(accounts: DataFrame, **tables: DataFrame) -> DataFrame:
     """Add one column per keyword: the account's number of rows in that table."""
-    tagged = (rows.selectExpr("account_id", f"'{name}' AS tag") for name, rows in tables.items())
-    counts = (
-        reduce(DataFrame.union, tagged)
-        .groupBy("account_id")
-        .agg(*named(**{name: f"count_if(tag = '{name}')" for name in tables}))
-    )
-    return accounts.join(counts, "account_id", "left").fillna(0, list(tables))
+    tagged = (rows.selectExpr("account_id", f"true AS {name}") for name, rows in tables.items())
+    counts = {name: f"count({name})" for name in tables}
+    return with_totals(accounts, "account_id", *tagged, **counts)

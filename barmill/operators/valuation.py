@@ -7,6 +7,7 @@ from barmill.functions.exact import cents, change, whole_lots
 from barmill.functions.formulas import derive, named
 from barmill.functions.indicators import MEAN_BARS
 from barmill.operators.exits import PURCHASE_BASE
+from barmill.operators.keyed import with_totals
 from barmill.operators.market import Market
 from barmill.operators.orders import IS_OPEN
 from barmill.operators.ranking import top_per_group
@@ -52,19 +53,16 @@ def closing_figures(
 
     `valued` is the result of `portfolio`; `n_holdings` counts the account's rows in it.
     """
-    invested = valued.groupBy("account_id").agg(
-        *named(invested=f"sum({cents('market_value')})", n_holdings="count(*)")
-    )
-    previous = (
-        history.where(f"nav_date < {market.today}")
-        .groupBy("account_id")
-        .agg(*named(previous="max_by(total_assets, nav_date)"))
-    )
-    parts = derive(
-        accounts.join(invested, "account_id", "left").join(previous, "account_id", "left"),
-        cash=cents("available_cash"),
-        invested="coalesce(invested, 0)",
-        previous=cents("coalesce(previous, init_capital)"),
+    earlier = history.where(f"nav_date < {market.today}")
+    parts = with_totals(
+        accounts.select("account_id", "init_capital", "available_cash"),
+        "account_id",
+        valued.select("account_id", "symbol", "market_value"),
+        earlier.select("account_id", "nav_date", "total_assets"),
+        n_holdings="count(symbol)",
+        cash=cents("max(available_cash)"),
+        invested=f"coalesce(sum({cents('market_value')}), 0)",
+        previous=cents("coalesce(max_by(total_assets, nav_date), max(init_capital))"),
     )
     return derive(parts, total="cash + invested").selectExpr(
         "account_id",
@@ -76,7 +74,7 @@ def closing_figures(
         f"IF(previous > 0, rint({change('total', 'previous', 10_000)}) / 10000, 0) AS daily_ret",
         "IF(total > 0, 100 * invested / total, 0) AS position_pct",
         "IF(total > 0, 100 * cash / total, 100) AS cash_pct",
-        "coalesce(n_holdings, 0) AS n_holdings",
+        "n_holdings",
         "init_capital",
     )
 
