@@ -33,7 +33,8 @@ def copy_groups(
     merges different texts.
 
     Null, empty and blank texts are copies of each other. A repeated row is returned and counted as
-    often as it occurs. Rows without an id are left out, and other columns are ignored.
+    often as it occurs. Rows without an id are left out, and other columns are ignored. A text
+    counts whole however long, and no rows give no rows.
     """
 
     def hashed(rows: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def scan(
     passes that on, since the licence further up may not apply. Ties go to the smaller name or id.
 
     A null text is empty, a null path lies at the top, and the null repository is one of its own.
-    Repeated rows are one file. Rows without an id are left out, and other columns are ignored.
+    Repeated rows are one file. Rows without an id are left out, and other columns are ignored. A
+    text counts whole however long, and no rows give no rows.
     """
     identity = ["doc_id", "repository", "path", "is_license_file"]
     passages = materialize(_passages(texts(files, "repository", "path")))

@@ -41,7 +41,8 @@ def plan_mix(
 
     Null is a source like any other, and one without a positive weight gets nothing. Null and blank
     texts have size 0 and come only with their whole source. Each repeated row counts as a document.
-    Rows without an id are left out, and other columns are ignored.
+    Rows without an id are left out, and other columns are ignored. A text counts whole however
+    long, and no rows give no rows.
     """
     sizes = texts(docs, "source").select(
         "doc_id",

@@ -59,7 +59,7 @@ def nearest(
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, take no part, nor
     do rows without an id. Shorter vectors are filled up with zeros. Rows that repeat an id count
-    once, with the greatest of their vectors. Other columns are ignored.
+    once, with the greatest of their vectors. Other columns are ignored, and no rows give no rows.
     """
     figures = {"n_rows": "count(*)", "n_dimensions": "max(size(embedding))"}
     vectors, of_vectors = materialize_measured(_usable(vectors), **figures)

@@ -28,7 +28,8 @@ def cut(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0)
     into `capacity`; otherwise all its pieces but the first are full.
 
     A null or empty text is `end_id` alone. Each repeated row gets its own pieces. Rows without an
-    id are left out, and other columns are ignored.
+    id are left out, and other columns are ignored. A text counts whole however long, and no rows
+    give no rows.
     """
 
     def per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -34,7 +34,8 @@ def shard(docs: DataFrame, n_shards: int = 8, seed: int = 0, leeway: float = 0.0
     number of ranges and samples follows from the shards and shuffle partitions, not from the data.
 
     A null text is empty and has size 1. Each repeated row gets a slot. With few rows, some shards
-    stay empty. Rows without an id are left out, and other columns are ignored.
+    stay empty. Rows without an id are left out, and other columns are ignored. A text counts whole
+    however long, and no rows give no rows.
     """
     key = f"concat({_hex(f'xxhash64({seed}L, text)')}, {_hex('doc_id')})"
     records = derive(texts(docs), size="octet_length(text) + 1L", key=key)

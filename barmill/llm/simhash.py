@@ -39,6 +39,7 @@ def near_copies(
 
     Null and blank texts have the fingerprint zero, which links like any other. A repeated row is
     returned as often as it occurs. Rows without an id are left out, and other columns are ignored.
+    A text counts whole however long, and no rows give no rows.
     """
     if segments not in (2, 4, 8):
         raise ValueError("a fingerprint is cut into 2, 4 or 8 segments")

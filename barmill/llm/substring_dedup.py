@@ -79,7 +79,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
     character. Spans are maximal, with the end excluded.
 
     Null and empty texts have no bytes. Rows that repeat an id are one document, with the greatest
-    of their texts. Rows without an id are left out, and other columns are ignored.
+    of their texts. Rows without an id are left out, and other columns are ignored. A text counts
+    whole however long, and no rows give no rows.
     """
     if min_length <= GRAM:
         raise ValueError(f"repeats must be longer than {GRAM} bytes")

@@ -42,7 +42,8 @@ class ToxicityModel:
         """Per row: doc_id and score, the probability that its whole text is toxic.
 
         Nothing but the text enters a score. Null and empty texts are scored with all features 0. A
-        repeated row is scored as often as it occurs, and rows without an id are left out.
+        repeated row is scored as often as it occurs, and rows without an id are left out. Other
+        columns are ignored, and no rows give no rows.
         """
         if self.trees is None:
             return texts(docs).select("doc_id", F.lit(self.base_rate).alias("score"))
