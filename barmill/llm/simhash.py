@@ -5,9 +5,10 @@ segments. So each segment has a table of buckets, every bucket probes the small
 its value, and only the fingerprints that meet in this way are compared in full.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, combinations, islice, repeat
+from itertools import chain, combinations, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from barmill.runtime import materialize
 
 BITS = 64
 HASH_SEED = 42
+WORDS_AT_ONCE = re.compile(rb"(?s).{1,250000}\S*")
 SHINGLES_AT_ONCE = 1 << 16
 TILE_SIZE = 256
 LINKS_AT_ONCE = 1 << 19
@@ -75,8 +77,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shifted = (islice(words, shift, None) for shift in range(min(shingle_words, len(words))))
+    words = chain.from_iterable(part[0].lower().split() for part in WORDS_AT_ONCE.finditer(text))
+    first_shingle = list(islice(words, shingle_words))
+    readers = tee(chain(first_shingle, words), len(first_shingle))
+    shifted = (islice(reader, shift, None) for shift, reader in enumerate(readers))
     hashes = map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(HASH_SEED))
     votes, n_shingles = np.zeros(BITS, np.int64), 0
     while len(block := np.fromiter(islice(hashes, SHINGLES_AT_ONCE), np.uint64)):
