@@ -4,7 +4,7 @@ import pytest
 
 from barmill import cli
 from barmill.sources.tables import ACCOUNTS, DRAWDOWNS, HISTORY, read_table
-from barmill.sources.warehouse import Warehouse
+from barmill.sources.warehouse import Warehouse, append
 from tests.comparison import assert_matches_statement
 
 
@@ -45,6 +45,15 @@ def test_accounts_are_opened_once(spark, empty_dir, tmp_path):
     assert sorted(opened.collect()) == [(1, 100_000), (2, 100_000), (3, 100_000)]
 
 
+def test_a_detached_warehouse_no_longer_reads_its_source(spark, tiny_dir, tmp_path):
+    history = read_table(spark, tiny_dir, HISTORY)
+    Warehouse(spark, str(tmp_path), tiny_dir).publish(append(HISTORY, history.limit(0)))
+    assert cli.main(["detach", "--warehouse", str(tmp_path)]) == 0
+    detached = Warehouse(spark, str(tmp_path)).read(HISTORY)
+    assert all(str(tmp_path) in file for file in detached.inputFiles())
+    assert detached.count() == history.count()
+
+
 def test_a_stream_works_off_its_inbox(spark, tiny_dir, tmp_path):
     read_table(spark, tiny_dir, HISTORY).write.parquet(f"{tmp_path}/inbox")
     folders = ["--source", tiny_dir, "--warehouse", str(tmp_path), "--inbox", f"{tmp_path}/inbox"]
