@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.operators.keyed import shuffled
+from barmill.operators.ranking import top_per_group
 from barmill.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 WHITESPACE = r"[\x20\x09-\x0D]+"
+ROW_KEY = ["doc_id", "row_hash"]
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -27,6 +29,40 @@ def readable_texts(docs: DataFrame) -> DataFrame:
     return texts(docs).withColumn("text", F.make_valid_utf8("text"))
 
 
+def whole_rows(docs: DataFrame, *more: Column) -> DataFrame:
+    """`doc_id` and `more`, with all columns in the struct `row`, where their names can't clash."""
+    return texts(docs, F.struct("*").alias("row"), *more).drop("text")
+
+
+def row_text() -> Column:
+    """The text of one of the `whole_rows`, never null."""
+    return F.coalesce("row.text", F.lit(""))
+
+
+def row_hash(*more: Column) -> Column:
+    """A hash of the text and `more`, which tells apart the rows that share an id."""
+    return F.xxhash64(F.coalesce("text", F.lit("")), *more).alias("row_hash")
+
+
+def first_rows(rows: DataFrame, group: list[str], *order: str) -> DataFrame:
+    """The first of the `whole_rows` in each group; where `order` ties, their other columns decide.
+
+    Each task passes on one row per group, so a large group shrinks before the shuffle.
+    """
+    described = rows.withColumn("others", F.col("row").dropFields("text").cast("string"))
+    return top_per_group(described, group, [*order, "others"], 1, "place").drop("others", "place")
+
+
+def take(docs: DataFrame, wanted: DataFrame, hashed_by: Column) -> DataFrame:
+    """The rows of `docs` with all columns, as often as `wanted` (doc_id, row_hash, copies) says."""
+    return (
+        first_rows(whole_rows(docs, hashed_by), ROW_KEY)
+        .join(shuffled(wanted.where("copies > 0")), ROW_KEY)
+        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("row.*")
+    )
+
+
 def keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is in `chosen`, with all columns; of repeated rows, one."""
     ids = shuffled(chosen.select(F.col("doc_id").alias("chosen_id")))

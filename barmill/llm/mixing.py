@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.formulas import array_of, derive, literal, named
-from barmill.llm.corpus import WORD, texts
+from barmill.llm.corpus import ROW_KEY, WORD, row_hash, take, texts
 from barmill.llm.skew import salted_join
 from barmill.operators.keyed import shuffled
 from barmill.operators.ranking import numbered
@@ -32,7 +32,7 @@ def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
 def plan_mix(
     docs: DataFrame, weights: DataFrame, budget: float = 1.5, max_copies: int = 2, seed: int = 0
 ) -> DataFrame:
-    """Per row: doc_id, source, size (words), source_size, target (its source's) and copies.
+    """Per row: doc_id, source, size (words), source_size, target (its source's), copies, row_hash.
 
     The sources share `budget` times all words by their `weights` (source, weight). No target is
     above `max_copies` times its source's size; the excess goes to the others, again by weight. A
@@ -40,12 +40,12 @@ def plan_mix(
     many documents of each length to take once more, and a hash of `seed` and id says which.
 
     Null is a source like any other, and one without a positive weight gets nothing. Null and blank
-    texts have size 0 and come only with their whole source. Each repeated row counts as a document.
-    Rows without an id are left out, and other columns are ignored. A text counts whole however
-    long, and no rows give no rows.
+    texts have size 0 and come only with their whole source. Each repeated row counts as a document,
+    and `row_hash` tells different rows under one id apart. Rows without an id are left out, and
+    other columns are ignored. A text counts whole however long, and no rows give no rows.
     """
-    sizes = texts(docs, "source").select(
-        "doc_id",
+    sizes = texts(docs, "source", row_hash(F.expr(SOURCE_KEY))).select(
+        *ROW_KEY,
         "source",
         F.expr(SOURCE_KEY).alias("key"),
         F.regexp_count("text", F.lit(WORD)).cast("long").alias("size"),
@@ -72,7 +72,7 @@ def plan_mix(
         )
     )
     drawn = derive(sizes, draw=f"xxhash64({seed}L, doc_id)")
-    queued = numbered(drawn, ["key", "size"], ["draw", "doc_id"], "place", sql_type="BIGINT")
+    queued = numbered(drawn, ["key", "size"], ["draw", *ROW_KEY], "place", sql_type="BIGINT")
     return salted_join(materialize(queued), quotas, ["key", "size"], "place").select(
         "doc_id",
         "source",
@@ -80,20 +80,14 @@ def plan_mix(
         "source_size",
         "target",
         *named(copies="whole + if(place <= quota, 1, 0)"),
+        "row_hash",
     )
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of `docs` with all columns, each id as often as the `plan` has copies of it."""
-    wanted = plan.groupBy(F.col("doc_id").alias("wanted_id")).agg(*named(copies="sum(copies)"))
-    wanted = shuffled(wanted.where("copies > 0"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).repartition("doc_id")
-    return (
-        rows.dropDuplicates(["doc_id"])
-        .join(wanted, F.col("doc_id") == F.col("wanted_id"))
-        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("row.*")
-    )
+    """The rows of `docs` with all columns, each as often as the `plan` has copies of it."""
+    wanted = plan.groupBy(*ROW_KEY).agg(*named(copies="sum(copies)"))
+    return take(docs, wanted, row_hash(F.expr(SOURCE_KEY)))
 
 
 def _targets(lengths: DataFrame, weights: DataFrame, budget: float, max_copies: int) -> DataFrame:

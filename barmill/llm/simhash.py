@@ -18,9 +18,8 @@ from xxhash import xxh64_intdigest
 
 from barmill.functions.formulas import derive, named
 from barmill.llm.components import components, spanning_links
-from barmill.llm.corpus import keep, texts
+from barmill.llm.corpus import ROW_KEY, row_hash, take, texts
 from barmill.llm.skew import salted_join
-from barmill.operators.keyed import shuffled
 from barmill.runtime import materialize
 
 BITS = 64
@@ -40,29 +39,31 @@ def near_copies(
     by its smallest id. No link is missed, whatever the number of `segments` (2, 4 or 8).
 
     Null and blank texts have the fingerprint zero, which links like any other. A repeated row is
-    returned as often as it occurs. Rows without an id are left out, and other columns are ignored.
-    A text counts whole however long, and no rows give no rows.
+    returned as often as it occurs, and an id that different texts share doesn't link them. Rows
+    without an id are left out, and other columns are ignored. A text counts whole however long, and
+    no rows give no rows.
     """
-    if segments not in (2, 4, 8):
-        raise ValueError("a fingerprint is cut into 2, 4 or 8 segments")
-    prints = materialize(fingerprints(docs, shingle_words))
-    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    # A retried task may pick other links, so they are stored before a shuffle can mix two attempts.
-    roots = components(materialize(_links(nodes, max_distance, segments)))
-    classes = nodes.join(shuffled(roots), "node", "left").select(
-        "fingerprint", F.coalesce("root", "node").alias("component_id")
-    )
-    labelled = salted_join(prints, classes, ["fingerprint"], "doc_id")
+    rooted = _rooted(docs, shingle_words, max_distance, segments)
+    rooted = materialize(rooted.drop("row_hash"))
+    names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    labelled = salted_join(rooted, names, ["root"], "doc_id")
     return labelled.select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
-    """Of each component of `near_copies`, the row with the smallest id, with all columns."""
-    return keep(docs, near_copies(docs, **options).where("doc_id = component_id"))
+def drop_near_copies(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, segments: int = 2
+) -> DataFrame:
+    """Of each component of `near_copies`, one row with the smallest id, with all columns."""
+    firsts = (
+        _rooted(docs, shingle_words, max_distance, segments)
+        .groupBy("root")
+        .agg(F.min(F.struct(*ROW_KEY)).alias("first"))
+    )
+    return take(docs, firsts.select("first.*", F.lit(1).alias("copies")), row_hash())
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """Per row: doc_id and fingerprint, whose bits are those set in over half the shingles' XXH64.
+    """Per row: doc_id, fingerprint (the bits set in over half the shingles' XXH64) and row_hash.
 
     Shingles are runs of words with A to Z in lower case; a shorter text is its own only shingle.
     """
@@ -73,7 +74,21 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             prints = [_fingerprint(text.as_py(), shingle_words) for text in encoded]
             yield batch.set_column(1, "fingerprint", pa.array(prints, pa.int64()))
 
-    return texts(docs).mapInArrow(per_batch, "doc_id LONG, fingerprint LONG")
+    schema = "doc_id LONG, fingerprint LONG, row_hash LONG"
+    return texts(docs, row_hash()).mapInArrow(per_batch, schema)
+
+
+def _rooted(docs: DataFrame, shingle_words: int, max_distance: int, segments: int) -> DataFrame:
+    """The `fingerprints`, each with the smallest fingerprint of its component as `root`."""
+    if segments not in (2, 4, 8):
+        raise ValueError("a fingerprint is cut into 2, 4 or 8 segments")
+    prints = materialize(fingerprints(docs, shingle_words))
+    nodes = materialize(prints.select("fingerprint").distinct())
+    # A retried task may pick other links, so they are stored before a shuffle can mix two attempts.
+    roots = components(materialize(_links(nodes, max_distance, segments)))
+    roots = roots.withColumnRenamed("node", "fingerprint")
+    rooted = salted_join(prints, roots, ["fingerprint"], "doc_id", "left")
+    return derive(rooted, root="coalesce(root, fingerprint)")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -90,7 +105,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def _links(nodes: DataFrame, max_distance: int, segments: int) -> DataFrame:
-    """Enough links (node, parent) to connect all nodes whose fingerprints are near."""
+    """Enough links (node, parent) to connect all fingerprints that are near."""
     width = BITS // segments
     flips = chain.from_iterable(
         combinations(range(width), n) for n in range(max_distance // segments + 1)
@@ -103,7 +118,7 @@ def _links(nodes: DataFrame, max_distance: int, segments: int) -> DataFrame:
         .where("bucket ^ flipped <= bucket")
         .select("segment", *named(bucket="bucket ^ flipped", probing="members"))
     )
-    near = f"bit_count(a.fingerprint ^ b.fingerprint) BETWEEN 1 AND {max_distance}"
+    near = f"bit_count(a ^ b) BETWEEN 1 AND {max_distance}"
     return (
         salted_join(table, probes, ["segment", "bucket"], "tile", rows_per_salt=1)
         .where(f"exists(probing, a -> exists(members, b -> {near}))")
@@ -126,7 +141,7 @@ def _tiles(nodes: DataFrame, segments: int) -> DataFrame:
     return (
         derive(sized, tile=tile)
         .groupBy("segment", "bucket", "tile")
-        .agg(*named(members="collect_list(struct(fingerprint, node))"))
+        .agg(*named(members="collect_list(fingerprint)"))
     )
 
 
@@ -141,10 +156,9 @@ def _verified_links(
     found, n_found = [], 0
     for batch in batches:
         for probing, members in zip(batch["probing"], batch["members"], strict=True):
-            prints_a, nodes_a = (field.to_numpy() for field in probing.values.flatten())
-            prints_b, nodes_b = (field.to_numpy() for field in members.values.flatten())
-            a, b = np.nonzero(np.bitwise_count(_differing(prints_a, prints_b)) <= max_distance)
-            found.append(np.stack([nodes_a[a], nodes_b[b]]))
+            left, right = probing.values.to_numpy(), members.values.to_numpy()
+            a, b = np.nonzero(np.bitwise_count(_differing(left, right)) <= max_distance)
+            found.append(np.stack([left[a], right[b]]))
             n_found += len(a)
             if n_found >= LINKS_AT_ONCE:
                 yield forest(found)

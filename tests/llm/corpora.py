@@ -2,6 +2,8 @@
 
 import random
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,3 +56,11 @@ def with_ids(rows: Iterable[tuple]) -> list[tuple[int, str]]:
 def tuples(frame: DataFrame) -> list[tuple]:
     """A result's rows, sorted."""
     return sorted(map(tuple, frame.collect()))
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """Compute the rows, and return the text of the physical plan that was finally run."""
+    frame.collect()
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
