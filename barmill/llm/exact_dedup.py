@@ -1,12 +1,13 @@
 """Exact duplicates: grouped by a 128-bit hash, then confirmed byte for byte."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.formulas import named
-from barmill.llm.corpus import WHITESPACE, keep, texts
+from barmill.llm.corpus import WHITESPACE, first_rows, row_text, texts, whole_rows
 from barmill.llm.skew import salted_join
 from barmill.operators.keyed import shuffled
 from barmill.runtime import materialize
@@ -33,23 +34,14 @@ def copy_groups(
     merges different texts.
 
     Null, empty and blank texts are copies of each other. A repeated row is returned and counted as
-    often as it occurs. Rows without an id are left out, and other columns are ignored. A text
-    counts whole however long, and no rows give no rows.
+    often as it occurs, and different texts under one id are each grouped by themselves. Rows
+    without an id are left out, and other columns are ignored. A text counts whole however long, and
+    no rows give no rows.
     """
-
-    def hashed(rows: DataFrame) -> DataFrame:
-        text = F.col("text")
-        return (
-            rows.select("doc_id", merit(text).alias("merit"), normalise(text).alias("content"))
-            .withColumn("text_sha256", F.sha2("content", 256))
-            .withColumn("hash", F.substring(F.unhex("text_sha256"), 1, hash_bytes))
-        )
-
     rows = texts(docs)
+    hashed = partial(_hashed, normalise=normalise, merit=merit, hash_bytes=hash_bytes)
     hashes = materialize(hashed(rows).select("doc_id", "text_sha256", "hash"))
-    shared = hashes.groupBy("hash").count().where("count > 1").select("hash")
-    suspect_ids = salted_join(hashes, shared, ["hash"], "doc_id").select("doc_id")
-    suspect_ids = shuffled(materialize(suspect_ids))
+    suspect_ids = _suspect_ids(hashes)
 
     suspects = materialize(hashed(rows.join(suspect_ids, "doc_id", "semi")))
     groups = suspects.groupBy("hash", "content").agg(
@@ -63,6 +55,40 @@ def copy_groups(
     return compared.select(columns).unionByName(single.select(columns))
 
 
-def drop_copies(docs: DataFrame, **options) -> DataFrame:
-    """The rows of `docs` that `copy_groups` keeps, each once and with all columns."""
-    return keep(docs, copy_groups(docs, **options).where("kept"))
+def drop_copies(
+    docs: DataFrame,
+    normalise: Formula = without_whitespace,
+    merit: Formula = F.length,
+    hash_bytes: int = 16,
+) -> DataFrame:
+    """Of each of the `copy_groups`, the row that stays, once and with all columns.
+
+    All rows pass one shuffle, which sets the suspects apart. Only these pass a second.
+    """
+    hashed = partial(_hashed, normalise=normalise, merit=merit, hash_bytes=hash_bytes)
+    suspect_ids = _suspect_ids(materialize(hashed(texts(docs)).select("doc_id", "hash")))
+
+    rows = whole_rows(docs)
+    suspects = rows.join(suspect_ids, "doc_id", "semi").withColumns(
+        {"text": row_text(), "spelling": F.xxhash64(row_text())}
+    )
+    best = first_rows(hashed(suspects), ["hash", "content"], "merit DESC", "doc_id", "spelling")
+    single = rows.join(suspect_ids, "doc_id", "anti")
+    return single.select("row.*").union(best.select("row.*"))
+
+
+def _hashed(rows: DataFrame, normalise: Formula, merit: Formula, hash_bytes: int) -> DataFrame:
+    """Replace `text` by its `merit`, its normalised `content` and that content's digests."""
+    text = F.col("text")
+    return (
+        rows.withColumns({"merit": merit(text), "content": normalise(text)})
+        .withColumn("text_sha256", F.sha2("content", 256))
+        .withColumn("hash", F.substring(F.unhex("text_sha256"), 1, hash_bytes))
+        .drop("text")
+    )
+
+
+def _suspect_ids(hashes: DataFrame) -> DataFrame:
+    """The ids of the rows whose `hash` occurs more than once."""
+    shared = hashes.groupBy("hash").count().where("count > 1").select("hash")
+    return shuffled(materialize(salted_join(hashes, shared, ["hash"], "doc_id").select("doc_id")))

@@ -7,9 +7,10 @@ from hashlib import sha256
 import pytest
 
 from barmill.llm import queries
+from barmill.llm.corpus import read
 from barmill.llm.exact_dedup import copy_groups, drop_copies
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.llm.corpora import documents, odd_rows, prose, tuples, with_ids
+from tests.llm.corpora import documents, executed_plan, odd_rows, prose, tuples, with_ids
 
 ROWS = [
     *odd_rows(),
@@ -38,13 +39,20 @@ def test_groups_are_exact_even_if_all_hashes_collide(spark, hash_bytes):
     assert tuples(copy_groups(documents(spark, ROWS), hash_bytes=hash_bytes)) == by_dictionary(ROWS)
 
 
-def test_dropping_copies_leaves_one_whole_row_per_text(spark):
+@pytest.mark.parametrize("hash_bytes", [16, 0])
+def test_dropping_copies_leaves_one_whole_row_per_text(spark, hash_bytes):
     docs = documents(spark, ROWS)
-    kept = drop_copies(docs)
+    kept = drop_copies(docs, hash_bytes=hash_bytes)
     assert kept.columns == docs.columns
     assert tuples(kept.select("doc_id")) == sorted({(row[1],) for row in by_dictionary(ROWS)})
 
 
+def test_suspects_and_other_rows_share_one_scan_and_shuffle(spark, tiny_dir):
+    plan = executed_plan(drop_copies(read(spark, tiny_dir, "documents")))
+    assert plan.count("FileScan") == 1
+    assert "row_number(), 1, Partial" in plan
+
+
 def test_no_rows(spark):
     assert copy_groups(documents(spark, [])).collect() == []
 
