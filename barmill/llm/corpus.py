@@ -24,9 +24,9 @@ def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     )
 
 
-def readable_texts(docs: DataFrame) -> DataFrame:
+def readable_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     """Like `texts`, with the replacement character for any bytes that are no valid UTF-8."""
-    return texts(docs).withColumn("text", F.make_valid_utf8("text"))
+    return texts(docs, *more).withColumn("text", F.make_valid_utf8("text"))
 
 
 def whole_rows(docs: DataFrame, *more: Column) -> DataFrame:
@@ -61,9 +61,3 @@ def take(docs: DataFrame, wanted: DataFrame, hashed_by: Column) -> DataFrame:
         .select("row", F.explode(F.sequence(F.lit(1), "copies")))
         .select("row.*")
     )
-
-
-def keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is in `chosen`, with all columns; of repeated rows, one."""
-    ids = shuffled(chosen.select(F.col("doc_id").alias("chosen_id")))
-    return docs.join(ids, docs["doc_id"] == ids["chosen_id"], "semi").dropDuplicates(["doc_id"])

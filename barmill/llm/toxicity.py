@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from barmill.functions.formulas import derive, named
 from barmill.llm.batches import by_text_size
-from barmill.llm.corpus import keep, readable_texts, texts
+from barmill.llm.corpus import ROW_KEY, readable_texts, row_hash, take
 from barmill.llm.toxicity_features import TEXT_BYTES_AT_ONCE, Lexicon, features
 from barmill.llm.toxicity_lexicon import learn_lexicons
 from barmill.operators.keyed import shuffled
@@ -45,12 +45,7 @@ class ToxicityModel:
         repeated row is scored as often as it occurs, and rows without an id are left out. Other
         columns are ignored, and no rows give no rows.
         """
-        if self.trees is None:
-            return texts(docs).select("doc_id", F.lit(self.base_rate).alias("score"))
-        rows = _with_features(derive(readable_texts(docs), fold="0"), [self.lexicon])
-        calibrated = self.calibration.transform(_with_raw_scores(rows, self.trees))
-        # Calibration is flat over whole stretches; a trace of the raw score keeps their order.
-        return calibrated.select("doc_id", *named(score="0.999D * calibrated + 0.001D * raw"))
+        return _scored(readable_texts(docs), self).select("doc_id", "score")
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, seed: int = 0) -> ToxicityModel:
@@ -98,8 +93,18 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, seed: int =
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of `docs` that score below `threshold`, each once and with all columns."""
-    return keep(docs, model.score(docs).where(F.col("score") < threshold))
+    """The rows of `docs` whose own text scores below `threshold`, once and with all columns."""
+    harmless = _scored(readable_texts(docs, row_hash()), model).where(F.col("score") < threshold)
+    return take(docs, derive(harmless.select(ROW_KEY).distinct(), copies="1"), row_hash())
+
+
+def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Add a `score` to rows with a readable `text`."""
+    if model.trees is None:
+        return rows.withColumn("score", F.lit(model.base_rate))
+    raw = _with_raw_scores(_with_features(derive(rows, fold="0"), [model.lexicon]), model.trees)
+    # Calibration is flat over whole stretches; a trace of the raw score keeps their order.
+    return derive(model.calibration.transform(raw), score="0.999D * calibrated + 0.001D * raw")
 
 
 def _with_features(rows: DataFrame, lexicons: Sequence[Lexicon]) -> DataFrame:
