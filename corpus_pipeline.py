@@ -3,6 +3,7 @@
 Each stage works on all that the one before kept, and all but the last return the columns of their
 input. Null texts count as empty, rows without an id go, and no rows in give no rows out. The three
 filters pass a repeated row on once; mixing then repeats rows on purpose, and each is packed.
+Different texts under one id are each judged by themselves.
 """
 
 import argparse
