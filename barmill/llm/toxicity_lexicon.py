@@ -6,22 +6,23 @@ texts hold many rare words by chance.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from barmill.functions.formulas import named
-from barmill.llm.batches import by_text_size
+from barmill.functions.formulas import derive, named, struct_of
+from barmill.llm.batches import by_text_size, portions
+from barmill.llm.scratch import scratch_tables
 from barmill.llm.toxicity_features import STEM_LENGTHS, TEXT_BYTES_AT_ONCE, Lexicon, Words
 
-# The most terms, and pairs of term and text, that the selection weighs on the submitting side.
-MAX_CANDIDATES = 20_000
-MAX_POSTINGS = 2_000_000
+# The terms, and pairs of term and text, that one step of the selection fetches. The others wait for
+# a later step, so these sizes bound memory and have no effect on the lexicon.
+TERMS_AT_ONCE = 20_000
+POSTINGS_AT_ONCE = 2_000_000
 WORDS_PER_TEXT = 3
 SHORT_TEXT_WORDS = 300
 # A term's gain is its toxic evidence less CLEAN_PENALTY times its clean evidence. No single
@@ -30,6 +31,12 @@ CLEAN_PENALTY = 1.5
 MIN_WORD_GAIN = 3
 MIN_STEM_GAIN = 4
 
+_TERM = ["is_stem", "term"]
+# Words and stems are selected apart, for each fold that is left out.
+_COVER = ["left_out", "is_stem"]
+_CANDIDATE = [*_COVER, "term"]
+_NO_FOLD = -1
+
 
 class _Occurrences(NamedTuple):
     is_stem: bool
@@ -45,21 +52,53 @@ def learn_lexicons(sample: DataFrame, n_folds: int) -> tuple[Lexicon, list[Lexic
     A text looks more toxic under a lexicon that was learned from it than a new text would, so a
     classifier must be trained on features from the other folds' lexicon.
     """
-    counts = "term STRING, is_stem BOOLEAN, toxic DOUBLE, clean DOUBLE, texts LONG"
-    candidates = (
+    folds = [_NO_FOLD, *range(n_folds)]
+    with scratch_tables(sample.sparkSession) as store:
+        candidates = store(_candidates(sample, folds))
+        gaining = candidates.where("toxic >= cost")
+        postings = store(
+            sample.where("label = 1")
+            .withColumn("text_id", F.xxhash64("doc_id", "text"))
+            .mapInArrow(_postings, "text_id LONG, fold INT, is_stem BOOLEAN, term STRING, n INT")
+            .join(gaining.select(_TERM), _TERM, "semi")
+        )
+        chosen = _explaining(gaining, postings, folds)
+        suspects = candidates.where("suspect").select(_CANDIDATE).collect()
+
+    def terms(rows: list[tuple], *cover: int) -> tuple[str, ...]:
+        return tuple(sorted(row[2] for row in rows if row[:2] == cover))
+
+    whole, *without = (
+        Lexicon(terms(chosen, fold, False), terms(chosen, fold, True), terms(suspects, fold, False))
+        for fold in folds
+    )
+    return whole, without
+
+
+def _candidates(sample: DataFrame, folds: list[int]) -> DataFrame:
+    """For each of the `folds` that is left out, the terms that have a gain or are suspect."""
+    counts = "term STRING, is_stem BOOLEAN, fold INT, toxic DOUBLE, clean DOUBLE"
+    totals = ", ".join(
+        struct_of(
+            left_out=str(fold),
+            toxic=f"sum(if(fold = {fold}, 0D, toxic))",
+            clean=f"sum(if(fold = {fold}, 0D, clean))",
+        )
+        for fold in folds
+    )
+    summed = (
         sample.mapInArrow(_term_counts, counts)
-        .groupBy("term", "is_stem")
-        .agg(*named(toxic="sum(toxic)", lead="round(sum(toxic - clean), 6)", texts="sum(texts)"))
-        .where(f"toxic >= {MIN_WORD_GAIN} AND lead >= 0")
-        .orderBy(F.desc("lead"), "is_stem", "term")
-        .limit(MAX_CANDIDATES)
-        .toArrow()
+        .groupBy(_TERM)
+        .agg(*named(totals=f"array({totals})"))
+        .select(*_TERM, F.inline("totals"))
     )
-    candidates = candidates.filter(np.cumsum(candidates["texts"].to_numpy()) <= MAX_POSTINGS)
-    schema = "doc_id LONG, label INT, fold INT, term INT, evidence DOUBLE"
-    postings = sample.mapInArrow(partial(_postings, candidates), schema).toArrow().sort_by("doc_id")
-    without = (postings.filter(pc.not_equal(postings["fold"], fold)) for fold in range(n_folds))
-    return _select(candidates, postings), [_select(candidates, rest) for rest in without]
+    # Rounding hides the order in which the clean evidence was summed.
+    return derive(
+        summed,
+        lead="round(toxic - clean, 6)",
+        cost=f"round({CLEAN_PENALTY}D * clean + if(is_stem, {MIN_STEM_GAIN}, {MIN_WORD_GAIN}), 6)",
+        suspect="NOT is_stem AND toxic >= round(9 * clean, 6)",
+    ).where(f"toxic >= {MIN_WORD_GAIN} AND (toxic >= cost OR suspect)")
 
 
 def _occurrences(batch: pa.RecordBatch) -> Iterator[_Occurrences]:
@@ -87,70 +126,111 @@ def _counted_pairs(row: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in by_text_size(batches, TEXT_BYTES_AT_ONCE):
+        for fold in batch["fold"].unique():
+            part = batch.filter(pc.equal(batch["fold"], fold))
+            for is_stem, terms, row, term, evidence in _occurrences(part):
+                toxic = part["label"].to_numpy()[row] == 1
+                yield pa.record_batch(
+                    {
+                        "term": terms,
+                        "is_stem": np.full(len(terms), is_stem),
+                        "fold": pa.repeat(fold, len(terms)),
+                        "toxic": np.bincount(term, evidence * toxic, len(terms)).astype(float),
+                        "clean": np.bincount(term, evidence * ~toxic, len(terms)).astype(float),
+                    }
+                )
+
+
+def _postings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every term of every toxic text with its evidence `n`, which is a whole number there."""
     for batch in by_text_size(batches, TEXT_BYTES_AT_ONCE):
         for is_stem, terms, row, term, evidence in _occurrences(batch):
-            toxic = batch["label"].to_numpy()[row] == 1
             yield pa.record_batch(
                 {
-                    "term": terms,
-                    "is_stem": np.full(len(terms), is_stem),
-                    "toxic": np.bincount(term, evidence * toxic, len(terms)).astype(float),
-                    "clean": np.bincount(term, evidence * ~toxic, len(terms)).astype(float),
-                    "texts": np.bincount(term, minlength=len(terms)),
+                    "text_id": batch["text_id"].take(row),
+                    "fold": batch["fold"].take(row),
+                    "is_stem": np.full(len(row), is_stem),
+                    "term": terms.take(term),
+                    "n": evidence.astype(np.int32),
                 }
             )
 
 
-def _postings(candidates: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_text_size(batches, TEXT_BYTES_AT_ONCE):
-        for is_stem, terms, row, term, evidence in _occurrences(batch):
-            of_kind = pc.if_else(pc.equal(candidates["is_stem"], is_stem), candidates["term"], None)
-            candidate = pc.index_in(terms, of_kind).fill_null(-1).to_numpy()[term]
-            found = candidate >= 0
-            yield (
-                batch.select(["doc_id", "label", "fold"])
-                .take(row[found])
-                .append_column("term", pa.array(candidate[found]))
-                .append_column("evidence", pa.array(evidence[found]))
-            )
+def _explaining(candidates: DataFrame, postings: DataFrame, folds: list[int]) -> list[tuple]:
+    """(left_out, is_stem, term) for all that a greedy cover over all `candidates` chooses.
 
-
-def _select(candidates: pa.Table, postings: pa.Table) -> Lexicon:
-    terms, is_stem = candidates["term"].to_numpy(), candidates["is_stem"].to_numpy()
-    term, evidence = postings["term"].to_numpy(), postings["evidence"].to_numpy()
-    text = np.unique(postings["doc_id"].to_numpy(), return_inverse=True)[1]
-    toxic = postings["label"].to_numpy() == 1
-    in_toxic = np.bincount(term, evidence * toxic, len(terms))
-    in_clean = np.bincount(term, evidence * ~toxic, len(terms))
-
-    def explaining(of_kind: np.ndarray, min_gain: int) -> tuple[str, ...]:
-        costs = CLEAN_PENALTY * in_clean + min_gain
-        used = toxic & (of_kind & (in_toxic >= costs))[term]
-        return tuple(terms[_greedy_cover(text[used], term[used], evidence[used], costs)])
-
-    suspect = ~is_stem & (in_toxic >= MIN_WORD_GAIN) & (in_toxic >= 9 * in_clean)
-    return Lexicon(
-        words=explaining(~is_stem, MIN_WORD_GAIN),
-        stems=explaining(is_stem, MIN_STEM_GAIN),
-        suspects=tuple(terms[suspect]),
-    )
-
-
-def _greedy_cover(
-    text: np.ndarray, term: np.ndarray, evidence: np.ndarray, costs: np.ndarray
-) -> list[int]:
+    In each step Spark sums the gains of all candidates, and the postings of the best are fetched.
+    Gains only fall, so the choice among those is exact while it beats the best one left waiting.
+    The very best always does, and the steps go on until none is waiting.
+    """
+    spark, chosen = candidates.sparkSession, []
+    postings = postings.withColumn("left_out", F.explode(F.lit(folds))).where("fold != left_out")
+    while True:
+        unexplained = _unexplained(postings, chosen)
+        best = (
+            unexplained.groupBy(_CANDIDATE)
+            .agg(*named(adds="sum(least(n, missing))", texts="count(*)"))
+            .join(candidates, _CANDIDATE)
+            .select(*_CANDIDATE, "lead", "cost", "texts", *named(gain="adds - cost"))
+            .where("gain >= 0")
+            .orderBy(F.desc("gain"), F.desc("lead"), "term")
+            .take(TERMS_AT_ONCE + 1)
+        )
+        if not best:
+            return chosen
+        sizes = np.array([row.texts for row in best[:TERMS_AT_ONCE]])
+        n_fetched = next(portions(sizes, POSTINGS_AT_ONCE)).stop
+        waiting = best[n_fetched] if n_fetched < len(best) else None
+        head = sorted(best[:n_fetched], key=lambda row: (-row.lead, row.term))
+        numbered = _as_table(head).append_column("number", pa.array(range(len(head)), pa.int32()))
+        fetched = (
+            unexplained.join(F.broadcast(spark.createDataFrame(numbered)), _CANDIDATE)
+            .select("number", "text_id", "n", "missing")
+            .toArrow()
+        )
+        for cover in {row[:2] for row in head}:
+            in_cover = np.array([row[:2] == cover for row in head])[fetched["number"].to_numpy()]
+            chosen += _greedy_cover(head, fetched.filter(in_cover), waiting)
+        if waiting is None:
+            return chosen
+
+
+def _as_table(candidates: list[tuple]) -> pa.Table:
+    return pa.table(dict(zip(_CANDIDATE, zip(*candidates))))
+
+
+def _unexplained(postings: DataFrame, chosen: list[tuple]) -> DataFrame:
+    """The other terms' postings in texts where evidence is `missing` after the `chosen` ones."""
+    if not chosen:
+        return derive(postings, missing=str(WORDS_PER_TEXT))
+    taken = F.broadcast(postings.sparkSession.createDataFrame(_as_table(chosen)))
+    text = [*_COVER, "text_id"]
+    explained = postings.join(taken, _CANDIDATE).groupBy(text).agg(*named(explained="sum(n)"))
+    others = postings.join(taken, _CANDIDATE, "anti").join(F.broadcast(explained), text, "left")
+    return derive(others, missing=f"{WORDS_PER_TEXT} - coalesce(explained, 0)").where("missing > 0")
+
+
+def _greedy_cover(head: list[Row], postings: pa.Table, waiting: Row | None) -> list[tuple]:
     """Terms by what they add in the toxic texts that earlier terms don't explain yet.
 
-    This passes over harmless words that merely stand in many near copies of a toxic text.
+    This passes over harmless words that merely stand in many near copies of a toxic text. It stops
+    where the `waiting` candidate might be a better choice than any in `head`.
     """
+    term, evidence = postings["number"].to_numpy(), postings["n"].to_numpy()
+    _, first, text = np.unique(postings["text_id"], return_index=True, return_inverse=True)
+    missing = postings["missing"].to_numpy()[first]
+    costs = np.array([row.cost for row in head])
     chosen = []
-    missing = np.full(text.max(initial=0) + 1, float(WORDS_PER_TEXT))
     while len(term):
         gains = np.bincount(term, np.minimum(evidence, missing[text]), len(costs)) - costs
-        if gains.max() < 0:
+        gain, row = gains.max(), head[gains.argmax()]
+        if gain < 0:
+            break
+        if waiting and (-gain, -row.lead, row.term) > (-waiting.gain, -waiting.lead, waiting.term):
             break
-        chosen.append(int(gains.argmax()))
-        taken = term == chosen[-1]
+        chosen.append(row[:3])
+        taken = term == gains.argmax()
         missing[text[taken]] -= evidence[taken]
         still_open = (missing[text] > 0) & ~taken & (gains >= 0)[term]
         text, term, evidence = text[still_open], term[still_open], evidence[still_open]

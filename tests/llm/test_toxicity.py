@@ -1,11 +1,12 @@
 """Features by hand, and accuracy on held-out labels. The abusive texts are made up for the test."""
 
 import random
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
 
-from barmill.llm import queries, toxicity
+from barmill.llm import queries, toxicity, toxicity_lexicon
 from barmill.llm.toxicity_features import Lexicon, features
 from tests.llm.corpora import documents, odd_rows, prose, tuples, with_ids
 
@@ -19,6 +20,42 @@ def abusive(seed, n_words):
     return " ".join(words)
 
 
+def learned(spark, rows, n_folds):
+    sample = spark.createDataFrame(rows, "doc_id LONG, text STRING, label INT, fold INT")
+    whole, without = toxicity_lexicon.learn_lexicons(sample, n_folds)
+    return [whole, *without]
+
+
+def plain_lexicon(rows):
+    """One greedy choice at a time over all terms, for short texts without disguises."""
+
+    def select(terms_of, min_gain):
+        toxic, clean = defaultdict(dict), Counter()
+        for doc_id, text, label, _ in rows:
+            for term, n in Counter(t for word in set(text.split()) for t in terms_of(word)).items():
+                if label:
+                    toxic[term][doc_id] = min(n, 3)
+                else:
+                    clean[term] += min(n, 3)
+        total = {term: sum(toxic[term].values()) for term in toxic}
+        missing, chosen = defaultdict(lambda: 3), []
+
+        def rank(term):
+            adds = sum(min(n, missing[doc_id]) for doc_id, n in toxic[term].items())
+            return 1.5 * clean[term] + min_gain - adds, clean[term] - total[term], term
+
+        while toxic and rank(best := min(toxic, key=rank))[0] <= 0:
+            chosen.append(best)
+            for doc_id, n in toxic.pop(best).items():
+                missing[doc_id] = max(missing[doc_id] - n, 0)
+        suspects = (term for term in total if total[term] >= max(3, 9 * clean[term]))
+        return tuple(sorted(chosen)), tuple(sorted(suspects))
+
+    words, suspects = select(lambda word: [word], 3)
+    stems, _ = select(lambda word: [word[:n] for n in range(3, 8) if len(word) >= n], 4)
+    return Lexicon(words, stems, suspects)
+
+
 def test_features_see_through_disguises_and_stay_within_their_text():
     texts = pa.array(["YOU are an 1d10t!! Such a snoooork.", "", "you too, graxel"])
     found = features(texts, Lexicon(words=("snork",), stems=("grax",)))
@@ -54,3 +91,33 @@ def test_without_both_classes_all_texts_score_alike(spark, label, score):
     docs = documents(spark, [(1, "some text"), (2, None)])
     model = toxicity.fit(docs, spark.sql(f"SELECT 1 AS doc_id, {label} AS toxic"))
     assert tuples(model.score(docs)) == [(1, score), (2, score)]
+
+
+def test_thousands_of_near_copies_crowd_out_no_other_toxic_word(spark):
+    copied = " ".join(prose(n, 5).replace(" ", "") for n in range(241))
+    rows = [(n, f"{copied} {prose(n, 3)}", 1, n % 2) for n in range(3000)]
+    rows += [(n, abusive(n, 20), 1, n % 2) for n in range(3000, 3100)]
+    rows += [(n, prose(n, 20), 0, n % 2) for n in range(3100, 4000)]
+    for lexicon in learned(spark, rows, 2):
+        assert set(SLURS) <= set(lexicon.words) & set(lexicon.suspects)
+        assert all(slur.startswith(lexicon.stems) for slur in SLURS)
+
+
+def test_tens_of_thousands_of_suspects_are_all_kept(spark):
+    text = prose(1, 120_000)
+    words = set(text.split())
+    assert len(words) > 25_000
+    (lexicon,) = learned(spark, [(n, text, 1, 0) for n in range(3)], 0)
+    assert len(words ^ set(lexicon.suspects)) == 0
+
+
+@pytest.mark.parametrize("sizes", [{}, {"TERMS_AT_ONCE": 40}, {"POSTINGS_AT_ONCE": 400}])
+def test_lexicons_equal_a_plain_greedy_cover_in_steps_of_any_size(spark, monkeypatch, sizes):
+    for name, size in sizes.items():
+        monkeypatch.setattr(toxicity_lexicon, name, size)
+    rows = [(n, prose(n, 6), int(n % 5 > 0), n % 3) for n in range(150)]
+    # This word is toxic only once the last fold is left out.
+    rows += [(200 + n, "snork", int(n < 4), 0 if n < 4 else 2) for n in range(12)]
+    expected = [plain_lexicon([row for row in rows if row[3] != fold]) for fold in (None, 0, 1, 2)]
+    assert "snork" in expected[-1].words
+    assert learned(spark, rows, 3) == expected
