@@ -10,9 +10,12 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmill.llm import exact_dedup, mixing, queries, simhash, toxicity
+from barmill.functions.formulas import derive
+from barmill.llm import exact_dedup, mixing, packing, queries, simhash, toxicity
 from barmill.llm.corpus import read
-from barmill.runtime import build_session, scratch_folder
+from barmill.llm.tokens import read_tokenizer
+from barmill.operators.keyed import shuffled
+from barmill.runtime import build_session, materialize, scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +40,18 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return queries.packing_manifest(docs)
+    """Each piece of each document, with its token ids and its place in sequences of 2,048 tokens.
+
+    `packing.sequences` joins these pieces into one row per sequence.
+    """
+    pieces = packing.cut(docs, read_tokenizer(queries.TOKENIZER))
+    pieces = materialize(
+        derive(pieces, ids_crc32="crc32(token_ids)", piece_id="monotonically_increasing_id()")
+    )
+    # Placing needs only lengths, so the token ids are kept out of the Python workers' memory.
+    placed = packing.pack(pieces.drop("token_ids"))
+    token_ids = shuffled(pieces.select("piece_id", "token_ids"))
+    return placed.join(token_ids, "piece_id").drop("piece_id")
 
 
 STAGES = [

@@ -1,10 +1,15 @@
 """The five stages together. The abusive texts are made up for the test."""
 
 from collections import Counter
+from zlib import crc32
 
+import numpy as np
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from barmill.llm import packing, queries
+from barmill.llm.tokens import read_tokenizer
 from tests.llm.corpora import documents, odd_rows, prose, with_ids
 
 
@@ -39,6 +44,22 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert Counter(row.doc_id for row in pieces.where("piece = 0").collect()) == n_copies
 
 
+def test_the_last_stage_holds_the_tokens_of_every_sequence(spark):
+    rows = [(n, prose(n, 20 * n)) for n in (0, 1, 2, 2, 10, 20, 150)]
+    placed = corpus_pipeline.pack_sequences(spark, documents(spark, rows), "")
+    packed = {
+        row.sequence_id: np.frombuffer(row.token_ids, "<u4")
+        for row in packing.sequences(placed).collect()
+    }
+    tokenizer = Tokenizer.from_str(read_tokenizer(queries.TOKENIZER))
+    ids = {n: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for n, text in rows}
+    assert sum(map(len, packed.values())) == sum(len(ids[n]) for n, _ in rows)
+    for row in placed.collect():
+        piece = packed[row.sequence_id][row.offset :][: row.length]
+        assert piece.tolist() == ids[row.doc_id][row.start :][: row.length]
+        assert crc32(piece) == row.ids_crc32
+
+
 def test_no_rows(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
