@@ -44,7 +44,7 @@ DETECTORS = (
     Detector("vendor", r"(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[A-Za-z0-9_-]{20,}"),
     Detector("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
     Detector("bearer", r"Bearer\x20([A-Za-z0-9+/_.=-]{20,})", value_group=1),
-    Detector("url", r"://[^\s:@/]{1,64}:([^\s@/]{6,128})(?=@)", value_group=1),
+    Detector("url", r"://[^\s:@/]++:([^\s@/]{6,}+)(?=@)", value_group=1),
     Detector("key", r"BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]{40,})", value_group=1),
 )
 

@@ -58,5 +58,16 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     ]
 
 
+def test_credentials_in_urls_are_found_however_long(spark):
+    logins = [("app", "Zq81mNw7Rt" * 20), ("u" * 65, "Tr0ub4dor"), ("u" * 9000, "Hs3Vx9P" * 9000)]
+    rows = [(n, f"db://{user}:{value}@host") for n, (user, value) in enumerate(logins)]
+    rows += [(10, "db://app:" + "Zq81mNw7Rt" * 9000), (11, "db://app:Zq81m@host")]
+    found = findings(documents(spark, rows), repository="doc_id", owner="source")
+    assert tuples(found.select("doc_id", "kind", "start", "end", "value_hash")) == [
+        (n, "url", 6 + len(user), 6 + len(user + value), sha256(value.encode()).hexdigest())
+        for n, (user, value) in enumerate(logins)
+    ]
+
+
 def test_no_rows(spark):
     assert findings(documents(spark, []), "doc_id", "source").collect() == []
