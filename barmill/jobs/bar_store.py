@@ -50,9 +50,11 @@ class Delivery:
 
     def split_by_year(self) -> list[Self]:
         """One delivery per year, oldest first, written apart so that each is read only once."""
+        years = sorted({day.year for day in self.dates.days})
+        if len(years) < 2:
+            return [self] * len(years)
         spark = self.bars.sparkSession
         folder, counts = scratch_folder(spark), Observation()
-        years = sorted({day.year for day in self.dates.days})
         dated = derive(self.bars, year="year(tradedate)")
         counted = dated.observe(counts, *named(**{str(y): f"count_if(year = {y})" for y in years}))
         counted.write.partitionBy("year").parquet(folder)
@@ -90,32 +92,35 @@ class Load:
             last=later.dates.last.isoformat(),
         )
 
+    def record(self, one_row: DataFrame) -> Write:
+        """The write that makes this the last load, with the columns of `one_row` beside it."""
+        record = derive(
+            one_row,
+            source=literal(self.source),
+            rows_written=f"bigint({self.n_rows})",
+            dates_written=str(self.n_dates),
+            first_written=f"DATE'{self.first}'",
+            last_written=f"DATE'{self.last}'",
+        )
+        return replace(LAST_LOAD, record)
+
+    def logged(self) -> Self:
+        """Log the outcome, as an error if nothing arrived."""
+        if self:
+            log.info("merged %d bars from %s to %s", self.n_rows, self.first, self.last)
+        else:
+            log.error("no usable bar arrived from the %s source", self.source)
+        return self
+
 
 def merge(warehouse: Warehouse, delivery: Delivery) -> Load:
     """Replace or add the delivered bars and their factors, and record the load, all at once."""
     load = Load(delivery.source)
     if delivery:
         load = load.extended(delivery)
-        record = _record(load, warehouse.spark.range(1, numPartitions=1).select())
+        record = load.record(warehouse.spark.range(1, numPartitions=1).select())
         warehouse.publish(*merge_writes(warehouse, delivery), record)
-    return _logged(load)
-
-
-def merge_by_year(warehouse: Warehouse, delivery: Delivery, progress: str) -> Load:
-    """Like `merge`, one year at a time, and with the store's new profile in the record.
-
-    Until that record is published, the mark `progress` holds the `Load` so far. A restart delivers
-    the years after its last date, which may be none.
-    """
-    load = Load(**warehouse.mark(progress, {"source": delivery.source}))
-    for year in delivery.split_by_year() if delivery else []:
-        load = load.extended(year)
-        marks = {progress: dataclasses.asdict(load)}
-        warehouse.publish(*merge_writes(warehouse, year), marks=marks)
-    if load:
-        record = _record(load, store_profile(warehouse.read(BARS)))
-        warehouse.publish(record, marks={progress: None})
-    return _logged(load)
+    return load.logged()
 
 
 def merge_writes(warehouse: Warehouse, delivery: Delivery) -> list[Write]:
@@ -171,23 +176,3 @@ def migrate(warehouse: Warehouse, old_table: str = BARS) -> bool:
 def _completed_factors(warehouse: Warehouse) -> DataFrame:
     from_bars = factors(warehouse.read(BARS), "backfill")
     return insert_missing(warehouse.read(FACTORS), from_bars, BAR_KEY)
-
-
-def _record(load: Load, one_row: DataFrame) -> Write:
-    record = derive(
-        one_row,
-        source=literal(load.source),
-        rows_written=f"bigint({load.n_rows})",
-        dates_written=str(load.n_dates),
-        first_written=f"DATE'{load.first}'",
-        last_written=f"DATE'{load.last}'",
-    )
-    return replace(LAST_LOAD, record)
-
-
-def _logged(load: Load) -> Load:
-    if load:
-        log.info("wrote %d bars from %s to %s", load.n_rows, load.first, load.last)
-    else:
-        log.error("no usable bar arrived from the %s source", load.source)
-    return load

@@ -6,14 +6,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill.functions.dates import target_date
-from barmill.functions.formulas import literal
 from barmill.jobs import bar_store, screening, sync
 from barmill.jobs.bar_store import Load
 from barmill.jobs.report import write_daily_report
 from barmill.jobs.trading import DAY_SUMMARY, run_trading_day
 from barmill.runtime import concurrently
-from barmill.settings import FULL_HISTORY_START, Retention, Strategy
-from barmill.sources.tables import BARS, CSV_LINES, empty_table
+from barmill.settings import Retention, Strategy
+from barmill.sources.tables import CSV_LINES, empty_table
 from barmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -63,10 +62,8 @@ def run_daily(
 
 
 def _sync_feed(warehouse: Warehouse, target: date) -> Load | None:
-    oldest_bars = warehouse.read(BARS).where(f"tradedate <= {literal(FULL_HISTORY_START)}")
-    sync_bars = sync.sync_full_history if oldest_bars.isEmpty() else sync.sync_recent_window
     try:
-        return sync_bars(warehouse, target)
+        return sync.sync_feed(warehouse, target)
     except sync.UnreadableFeed:
         log.exception("the feed could not be read")
         return None

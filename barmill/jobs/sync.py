@@ -3,24 +3,28 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 from datetime import date, timedelta
+from typing import Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from barmill.functions.formulas import literal
-from barmill.jobs.bar_store import Delivery, Load, merge, merge_by_year
+from barmill.jobs.bar_store import Delivery, Load, merge, merge_writes
 from barmill.operators.calendar import TradingCalendar
-from barmill.operators.quality import suspicious_years
+from barmill.operators.quality import store_profile, suspicious_years
 from barmill.runtime import concurrently, materialize_measured
-from barmill.settings import SYNC_TRADING_DAYS
+from barmill.settings import FULL_HISTORY_START, SYNC_TRADING_DAYS
 from barmill.sources import csv_files, feed
-from barmill.sources.tables import CALENDAR, FEED
+from barmill.sources.tables import BARS, CALENDAR, FEED
 from barmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+FULL_SYNC = "full_sync"
+
 # Spark's error conditions for input files that it cannot read.
 _READ_ERRORS = ("[FAILED_READ_FILE", "[PATH_NOT_FOUND]")
 
@@ -29,15 +33,58 @@ class UnreadableFeed(Exception):
     """The feed's files are missing or damaged. Nothing was merged from them."""
 
 
+@dataclass(frozen=True)
+class FullSync:
+    """The last full sync that published anything, with its load `so_far` while it is unfinished."""
+
+    target: date | None = None
+    so_far: Load | None = None
+
+    @classmethod
+    def read(cls, warehouse: Warehouse) -> Self:
+        """What the warehouse remembers; without a target if it has never seen a full sync."""
+        mark = warehouse.mark(FULL_SYNC)
+        if mark is None:
+            return cls()
+        return cls(date.fromisoformat(mark["target"]), mark["so_far"] and Load(**mark["so_far"]))
+
+    @property
+    def marks(self) -> dict[str, dict]:
+        """The same as marks to publish."""
+        return {FULL_SYNC: {**asdict(self), "target": self.target.isoformat()}}
+
+
+def sync_feed(warehouse: Warehouse, target: date) -> Load:
+    """Sync the whole history until the store is complete, and from then on the recent window."""
+    sync = sync_full_history if needs_full_sync(warehouse, target) else sync_recent_window
+    return sync(warehouse, target)
+
+
+def needs_full_sync(warehouse: Warehouse, target: date) -> bool:
+    """True unless the store reaches back to FULL_HISTORY_START and has no gap after that.
+
+    A full sync publishes its oldest year first, after which the store looks complete. So the choice
+    is stored with that year. It holds for any target while the sync is unfinished, and afterwards
+    for the same target, so that a restarted run does what the unbroken one would have done.
+    """
+    last = FullSync.read(warehouse)
+    if last.so_far or last.target == target:
+        return True
+    return warehouse.read(BARS).where(f"tradedate <= {literal(FULL_HISTORY_START)}").isEmpty()
+
+
 def sync_full_history(warehouse: Warehouse, target: date) -> Load:
-    """Merge the feed's bars from the calendar's first date through `target`.
+    """Merge the feed's bars from the calendar's first date through `target`, a year at a time.
 
-    After a stop, a run for the same target continues with the first year that wasn't published.
+    After a stop, a run for the same target continues with the first year that wasn't published. One
+    for another target looks at all years again, since the feed may have corrected them by then.
+    The record of the load holds the store's new profile.
     """
-    progress = f"full_sync/{target}"
+    last = FullSync.read(warehouse)
+    load = last.so_far if last.so_far and last.target == target else Load("feed")
     with _reading_feed():
-        if so_far := warehouse.mark(progress):
-            first = date(date.fromisoformat(so_far["last"]).year + 1, 1, 1)
+        if load:
+            first = date.fromisoformat(load.last) + timedelta(days=1)
         else:
             first = TradingCalendar.of(warehouse.read(CALENDAR), "cal_date").first
         rows = _feed_between(warehouse, first, target)
@@ -46,7 +93,13 @@ def sync_full_history(warehouse: Warehouse, target: date) -> Load:
             lambda: Delivery.of("feed", feed.clean_bars(rows)),
             lambda: _check_convention(rows),
         )
-    return merge_by_year(warehouse, delivery, progress)
+    for year in delivery.split_by_year():
+        load = load.extended(year)
+        warehouse.publish(*merge_writes(warehouse, year), marks=FullSync(target, load).marks)
+    if load:
+        record = load.record(store_profile(warehouse.read(BARS)))
+        warehouse.publish(record, marks=FullSync(target).marks)
+    return load.logged()
 
 
 def sync_recent_window(warehouse: Warehouse, target: date, days: int = SYNC_TRADING_DAYS) -> Load:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -78,6 +78,13 @@ def series(symbol: str, closes: list[float], last: date = LAST_DAY) -> list[dict
     return [bar(symbol, day, close) for day, close in zip(days, closes, strict=True)]
 
 
+def delivery(sequence: int, day: date, close: float, **others) -> dict:
+    """A row of the feed; unless given, it is for `sh1` and all its prices equal the close."""
+    stamp = datetime(day.year, day.month, day.day, 15)
+    sent = {"ingest_seq": sequence, "received_at": stamp, "bar_time": stamp, "instrument": "sh1"}
+    return {**sent, **dict.fromkeys(tables.PRICES, close), **others}
+
+
 def account(account_id: int, cash: float = 100_000.0, assets: float = 100_000.0) -> dict:
     """A row of the account table."""
     return {

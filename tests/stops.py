@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 import pytest
 
@@ -9,12 +10,12 @@ from barmill.sources.warehouse import Warehouse
 
 
 @contextmanager
-def stopped_at(table: str, published: bool) -> Iterator[None]:
-    """The block must fail right before, or right after, it publishes the table."""
-    publish = Warehouse.publish
+def stopped_at(table: str, published: bool, time: int = 1) -> Iterator[None]:
+    """The block must fail right before, or right after, it publishes the table the given time."""
+    publish, times = Warehouse.publish, count(1)
 
     def failing(warehouse: Warehouse, *writes, **options) -> None:
-        fatal = any(write.table == table for write in writes)
+        fatal = any(write.table == table for write in writes) and next(times) >= time
         if published or not fatal:
             publish(warehouse, *writes, **options)
         if fatal:

@@ -17,23 +17,16 @@ from barmill.sources.tables import (
     FACTORS,
     FETCHED_SERIES,
     LEGACY_BARS,
-    PRICES,
     SIGNAL_CHANGES,
     SIGNAL_HISTORY,
     read_table,
 )
 from barmill.sources.warehouse import Warehouse
-from tests.builders import LAST_DAY, arrow_table, bar, session_settings, write_tables
+from tests.builders import LAST_DAY, arrow_table, bar, delivery, session_settings, write_tables
 from tests.comparison import assert_matches_statement, assert_same_rows, rows_of
 from tests.stops import changed_months, files_by_month, stopped_at
 
 
-def delivery(sequence: int, day: date, close: float, **others) -> dict:
-    stamp = datetime(day.year, day.month, day.day, 15)
-    sent = {"ingest_seq": sequence, "received_at": stamp, "bar_time": stamp, "instrument": "sh1"}
-    return {**sent, **dict.fromkeys(PRICES, close), **others}
-
-
 @pytest.mark.parametrize("published", [False, True])
 def test_a_stopped_sync_can_be_repeated(spark, awkward_dir, tmp_path, published):
     with stopped_at(BARS, published):
