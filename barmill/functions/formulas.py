@@ -42,3 +42,9 @@ def struct_of(**fields: str) -> str:
 def all_of(conditions: Iterable[str]) -> str:
     """True if every condition is."""
     return "(" + " AND ".join(f"({condition})" for condition in conditions) + ")"
+
+
+def one_of(value: str, numbers: Iterable[int]) -> str:
+    """True if a value is among some whole numbers, of which there may be none."""
+    listed = ", ".join(map(str, sorted(numbers)))
+    return f"({value} IN ({listed}))" if listed else "false"

@@ -13,6 +13,11 @@ def month_number(day: date) -> int:
     return 100 * day.year + day.month
 
 
+def month_start(month: int) -> date:
+    """The first day of a month."""
+    return date(*divmod(month, 100), 1)
+
+
 def month_of(day: str) -> str:
     """SQL for the month of a date, or UNDATED for null."""
     return f"coalesce(100 * year({day}) + month({day}), {UNDATED})"
@@ -21,9 +26,25 @@ def month_of(day: str) -> str:
 def in_months(day: str, months: Iterable[int]) -> str:
     """SQL, never null, for whether a date lies in one of the months. It can reach the files."""
     months = set(months)
-    starts = {date(*divmod(month, 100), 1) for month in months - {UNDATED}}
+    starts = set(map(month_start, months - {UNDATED}))
     ends = {date(start.year + start.month // 12, start.month % 12 + 1, 1) for start in starts}
     spans = zip(sorted(starts - ends), sorted(ends - starts), strict=True)
     inside = " OR ".join(f"{day} >= {literal(a)} AND {day} < {literal(b)}" for a, b in spans)
     nulls = "IS NULL OR" if UNDATED in months else "IS NOT NULL AND"
     return f"({day} {nulls} ({inside or 'false'}))"
+
+
+def day_bit(day: str) -> str:
+    """SQL for the bit that stands for a date among the days of its month; 0 for null."""
+    return f"coalesce(shiftleft(1, day({day}) - 1), 0)"
+
+
+def days_in(month: int, bits: int) -> list[date]:
+    """The dates that some united `day_bit`s of a month stand for."""
+    return [month_start(month).replace(day=n + 1) for n in range(31) if bits >> n & 1]
+
+
+def dates_of(month: str, bits: str) -> str:
+    """SQL for the array of `days_in`."""
+    offsets = f"filter(sequence(0, 30), n -> getbit({bits}, n) = 1)"
+    return f"transform({offsets}, n -> make_date(int({month} DIV 100), int({month} % 100), n + 1))"

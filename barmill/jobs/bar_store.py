@@ -1,27 +1,44 @@
-"""Upkeep of the bar store and its factor table, both kept by calendar year and month."""
+"""Upkeep of the bar store and its factor table, both kept by calendar year, month and bucket.
+
+A load first compares its bars with the stored ones, and then rewrites only the buckets in which one
+differs. So a repeated load replaces no file, and a late bar costs one bucket however large the store.
+"""
 
 import dataclasses
 import logging
+from collections.abc import Iterable, Sequence
+from itertools import product
 from typing import Self
 
 from pyspark.sql import DataFrame, Observation
 
-from barmill.functions.formulas import derive, literal, named
-from barmill.functions.months import month_number
+from barmill.functions.buckets import SLOT, Layout, Partition, buckets_for
+from barmill.functions.formulas import all_of, derive, literal, named
+from barmill.functions.months import month_number, month_of
+from barmill.jobs import store_facts
 from barmill.operators.adjust import factors
 from barmill.operators.calendar import TradingCalendar
-from barmill.operators.keyed import insert_missing, upsert
-from barmill.operators.quality import PROFILE, store_profile
+from barmill.operators.keyed import differing, insert_missing, upsert
 from barmill.runtime import materialize, materialize_measured, scratch_folder
 from barmill.sources import legacy
-from barmill.sources.tables import BAR_KEY, BARS, FACTORS, SCHEMAS, empty_table
-from barmill.sources.warehouse import Warehouse, Write, replace, replace_months
+from barmill.sources.tables import (
+    BAR_CHANGES,
+    BAR_KEY,
+    BARS,
+    FACTORS,
+    NUMBERS,
+    SCHEMAS,
+    empty_table,
+)
+from barmill.sources.warehouse import Warehouse, Write, append, replace
 
 log = logging.getLogger(__name__)
 
 LAST_LOAD = "last_load"
 QUARANTINE = "quarantined_bars"
 
+_IS_ADDED = "effect = 'added'"
+
 
 @dataclasses.dataclass(frozen=True)
 class Delivery:
@@ -31,21 +48,26 @@ class Delivery:
     bars: DataFrame
     n_rows: int
     dates: TradingCalendar
+    slots: tuple[int, ...]
 
     @classmethod
     def of(cls, source: str, bars: DataFrame) -> Self:
-        """Compute the bars once, noting their number and their dates on the way."""
+        """Compute the bars once, noting their number, dates and symbols' slots on the way."""
         bars, seen = materialize_measured(
-            bars, n_rows="count(*)", dates="sort_array(collect_set(tradedate))"
+            bars,
+            n_rows="count(*)",
+            dates="sort_array(collect_set(tradedate))",
+            slots=f"collect_set({SLOT})",
         )
-        return cls(source, bars, seen["n_rows"], TradingCalendar(tuple(seen["dates"])))
+        dates = TradingCalendar(tuple(seen["dates"]))
+        return cls(source, bars, seen["n_rows"], dates, tuple(seen["slots"]))
 
     def __bool__(self) -> bool:
         return self.n_rows > 0
 
     @property
     def months(self) -> set[int]:
-        """The partitions that the delivery touches."""
+        """The months that the delivery touches."""
         return set(map(month_number, self.dates.days))
 
     def split_by_year(self) -> list[Self]:
@@ -123,27 +145,46 @@ def merge(warehouse: Warehouse, delivery: Delivery) -> Load:
     return load.logged()
 
 
-def merge_writes(warehouse: Warehouse, delivery: Delivery) -> list[Write]:
-    """The writes that upsert a delivery. Other months are neither read nor written."""
+def merge_writes(
+    warehouse: Warehouse, delivery: Delivery, version: Sequence[str] = ()
+) -> list[Write]:
+    """The writes that upsert a delivery: bars, factors, the log of changes, profiles and symbols.
+
+    There are none if the store already holds all its bars. A stored bar also stays if it is greater
+    in the columns `version` than the delivered one.
+    """
     if not delivery:
         return []
-    months, new_factors = delivery.months, factors(delivery.bars, delivery.source)
-
-    def merged(known: DataFrame, new: DataFrame) -> DataFrame:
-        return upsert(known, new, BAR_KEY, delivery.n_rows)
-
-    bars = replace_months(BARS, merged(warehouse.read(BARS, months), delivery.bars), months)
-    if not warehouse.has(FACTORS):
-        return [bars, replace(FACTORS, merged(_completed_factors(warehouse), new_factors))]
-    known_factors = warehouse.read(FACTORS, months)
-    return [bars, replace_months(FACTORS, merged(known_factors, new_factors), months)]
-
-
-def profile_after_load(warehouse: Warehouse) -> DataFrame:
-    """The store's profile right after a load, from that load's record if it has one."""
-    record = warehouse.read(LAST_LOAD)
-    recorded = set(PROFILE) <= set(record.columns)
-    return record.select(*PROFILE) if recorded else store_profile(warehouse.read(BARS))
+    changes, seen = materialize_measured(
+        _changes(warehouse, delivery, version),
+        n="count(*)",
+        n_added=f"count_if({_IS_ADDED})",
+        slots=f"collect_set(({month_of('tradedate')}, {SLOT}))",
+    )
+    if not seen["n"]:
+        return []
+    profiles = store_facts.partial_profiles(warehouse)
+    layout = _grown_layout(warehouse, profiles, changes)
+
+    def merged(table: str, rows: DataFrame) -> Write:
+        partitions = _partitions(seen["slots"], warehouse.layout(table), layout)
+        current = upsert(warehouse.read(table, partitions), rows, BAR_KEY, seen["n"])
+        divided = {month: layout[month] for month, _ in seen["slots"] if month in layout}
+        return Write(table, current, partitions, divided)
+
+    bars, new_factors = merged(BARS, changes.drop("effect")), factors(changes, delivery.source)
+    if warehouse.has(FACTORS):
+        factor_write = merged(FACTORS, new_factors)
+    else:
+        all_factors = upsert(_completed_factors(warehouse), new_factors, BAR_KEY, seen["n"])
+        factor_write = Write(FACTORS, all_factors, None, layout)
+    return [
+        bars,
+        factor_write,
+        append(BAR_CHANGES, _change_counts(changes, delivery)),
+        store_facts.profile_write(profiles, bars),
+        *store_facts.symbol_writes(warehouse, changes.where(_IS_ADDED), seen["n_added"]),
+    ]
 
 
 def backfill_factors(warehouse: Warehouse) -> None:
@@ -169,6 +210,7 @@ def migrate(warehouse: Warehouse, old_table: str = BARS) -> bool:
         replace(BARS, layout.unionByName(bars, allowMissingColumns=True)),
         replace(QUARANTINE, legacy.key_breakers(rows, bars)),
     )
+    store_facts.refresh(warehouse)
     log.info("migrated %s; rows that break the key are in %s", old_table, QUARANTINE)
     return True
 
@@ -176,3 +218,48 @@ def migrate(warehouse: Warehouse, old_table: str = BARS) -> bool:
 def _completed_factors(warehouse: Warehouse) -> DataFrame:
     from_bars = factors(warehouse.read(BARS), "backfill")
     return insert_missing(warehouse.read(FACTORS), from_bars, BAR_KEY)
+
+
+def _changes(warehouse: Warehouse, delivery: Delivery, version: Sequence[str]) -> DataFrame:
+    """The delivered bars that the store lacks or holds otherwise, with their `effect`.
+
+    That is `added`, `revised`, or `confirmed` if the same numbers now come from another delivery.
+    """
+    layout = warehouse.layout(BARS)
+    partitions = _partitions(product(delivery.months, delivery.slots), layout, layout)
+    stored = warehouse.read(BARS, partitions).where(delivery.dates.contains("tradedate"))
+    changes = differing(stored, delivery.bars, BAR_KEY, delivery.n_rows)
+    if version:
+        held = ", ".join(f"old.{name}" for name in version)
+        changes = changes.where(f"struct({held}) <= struct({', '.join(version)})")
+    same = all_of(f"old.{name} <=> {name}" for name in NUMBERS)
+    effect = f"CASE WHEN old IS NULL THEN 'added' WHEN {same} THEN 'confirmed' ELSE 'revised' END"
+    return derive(changes, effect=effect).drop("old")
+
+
+def _partitions(
+    slots: Iterable[tuple[int, int]], stored: Layout, wanted: Layout
+) -> frozenset[Partition]:
+    """Where pairs of month and slot lie. A month that is to be divided anew is taken whole."""
+    kept = dict(stored.items() & wanted.items())
+    return frozenset((month, n % kept[month]) if month in kept else month for month, n in slots)
+
+
+def _grown_layout(warehouse: Warehouse, profiles: DataFrame, changes: DataFrame) -> Layout:
+    """The buckets that each month needs once it also has the added bars; never fewer than now."""
+    added = changes.where(_IS_ADDED).select(*named(month=month_of("tradedate"), n_rows="1L"))
+    sizes = profiles.select(*added.columns).union(added).groupBy("month").sum("n_rows").collect()
+    stored = warehouse.layout(BARS)
+    needed = {month: buckets_for(n_rows, warehouse.bucket_rows) for month, n_rows in sizes}
+    return {**stored, **{month: n for month, n in needed.items() if n > stored.get(month, 1)}}
+
+
+def _change_counts(changes: DataFrame, delivery: Delivery) -> DataFrame:
+    key = named(
+        source=literal(delivery.source),
+        delivered_through=literal(delivery.dates.last),
+        month_start="trunc(tradedate, 'month')",
+    )
+    effects = ("added", "revised", "confirmed")
+    counts = {f"n_{effect}": f"count_if(effect = '{effect}')" for effect in effects}
+    return changes.groupBy(*key).agg(*named(**counts))

@@ -42,7 +42,7 @@ def load_increment(warehouse: Warehouse, run_date: date) -> bool:
     if run_date.weekday() >= SATURDAY:
         log.info("%s is no trading day; nothing to load", run_date)
         return False
-    (latest,) = warehouse.read(FETCHED_SERIES["qfq"]).selectExpr("max(bar_date)").collect()[0]
+    latest = warehouse.latest_date(FETCHED_SERIES["qfq"])
     if latest and latest >= run_date:
         log.info("the tables already reach %s; nothing to load", latest)
         return False
@@ -52,7 +52,7 @@ def load_increment(warehouse: Warehouse, run_date: date) -> bool:
     arrived = materialize(derive(bars, loaded_on=literal(run_date)))
     writes = []
     for series, table in FETCHED_SERIES.items():
-        stored = warehouse.read(table).where(f"bar_date >= {literal(first)}")
+        stored = warehouse.read_span(table, first)
         offered = arrived.where(f"series = '{series}'").select(*stored.columns)
         writes.append(append(table, missing_from(stored, offered, fetched.FETCHED_KEY)))
     warehouse.publish(*writes)

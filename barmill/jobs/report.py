@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmill.jobs import store_facts
 from barmill.jobs.trading import read_books
 from barmill.operators import reports, valuation
 from barmill.operators.comparison import strategy_comparison
@@ -10,7 +11,6 @@ from barmill.operators.market import Market
 from barmill.operators.performance import net_value_curve
 from barmill.runtime import concurrently, materialize
 from barmill.settings import BreakoutRule, Strategy
-from barmill.sources.tables import BARS
 from barmill.sources.warehouse import Warehouse, replace
 
 
@@ -48,7 +48,7 @@ def write_strategy_comparison(
     warehouse: Warehouse, strategy: Strategy = Strategy(), rule: BreakoutRule = BreakoutRule()
 ) -> DataFrame:
     """Write or replace the latest day's comparison of the screens with the index, and return it."""
-    market = Market.latest(warehouse.read(BARS), strategy)
+    market = store_facts.market(warehouse, strategy)
     compared = strategy_comparison(market.bars, market.calendar, strategy, rule)
     table = report_table(market, "strategy_comparison")
     warehouse.publish(replace(table, compared))

@@ -5,12 +5,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from barmill.jobs import store_facts
 from barmill.operators import screens
 from barmill.operators.market import Market
-from barmill.operators.quality import store_profile
 from barmill.runtime import materialize_measured
 from barmill.settings import Strategy
-from barmill.sources.tables import BARS
 from barmill.sources.warehouse import Warehouse, replace
 
 log = logging.getLogger(__name__)
@@ -24,7 +23,7 @@ def rebuild_adjusted(
     warehouse: Warehouse, strategy: Strategy = Strategy(), as_of: date | None = None
 ) -> Market:
     """Replace the table of recent adjusted bars, and return the market that reads from it."""
-    market = Market.latest(warehouse.read(BARS), strategy, as_of)
+    market = store_facts.market(warehouse, strategy, as_of)
     warehouse.publish(replace(ADJUSTED, market.adjusted))
     market.adjusted = warehouse.read(ADJUSTED)
     return market
@@ -46,13 +45,9 @@ def publish_signals(warehouse: Warehouse, signals: DataFrame) -> DataFrame:
     return warehouse.read(SIGNALS)
 
 
-def self_check(
-    warehouse: Warehouse, signals: DataFrame, profile: DataFrame | None = None
-) -> DataFrame:
+def self_check(warehouse: Warehouse, signals: DataFrame) -> DataFrame:
     """Record the store's profile and today's number of signals, and complain if either is empty."""
-    if profile is None:
-        profile = store_profile(warehouse.read(BARS))
-    n_signals = signals.selectExpr("count(*)").scalar()
+    profile, n_signals = store_facts.profile(warehouse), signals.selectExpr("count(*)").scalar()
     warehouse.publish(replace(SELF_CHECK, profile.withColumn("n_signals", n_signals)))
     record = warehouse.read(SELF_CHECK)
     found = record.first()

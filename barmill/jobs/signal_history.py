@@ -1,22 +1,22 @@
 """Keeping the stored history of signals in step with the bars, and logging what changed.
 
-A checksum of each symbol's month of bars is stored with the signals. So a refresh finds the changes
-of any loader, and screens only the symbols and dates that they can affect.
+The warehouse's versions tell which months of bars were written since the last refresh. Only those
+are read, and a checksum of each symbol's month shows whose bars really differ. Then only these
+symbols are screened, and only in the months that the differences can reach.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 
-from barmill.functions.formulas import all_of, derive, literal, named
+from barmill.functions.formulas import all_of, derive, named
 from barmill.functions.months import month_of
+from barmill.jobs import store_facts
 from barmill.operators import screens
 from barmill.operators.calendar import TradingCalendar
 from barmill.operators.keyed import shuffled, sized
-from barmill.runtime import materialize, materialize_measured
+from barmill.runtime import concurrently, materialize, materialize_measured
 from barmill.settings import Strategy
 from barmill.sources.tables import BAR_CHECKSUMS, BARS, NUMBERS, SIGNAL_CHANGES, SIGNAL_HISTORY
-from barmill.sources.warehouse import Warehouse, append, replace, replace_months
+from barmill.sources.warehouse import Warehouse, Write, append, replace, replace_months
 
 SIGNAL_KEY = ["symbol", "signal_date"]
 TOLERANCE = 1e-9
@@ -24,47 +24,80 @@ _SHOWN = {"buy_price": "planned_buy_price", "score": "total_score", "strength":
 _LOGGED = {f"{age}_{name}": f"{age}.{_SHOWN[name]}" for age in ("old", "new") for name in _SHOWN}
 
 
-def refresh(warehouse: Warehouse, strategy: Strategy = Strategy()) -> None:
-    """Write the signal history if there is none; else apply and log the changes, both at once."""
-    bars = warehouse.read(BARS)
+def refresh(warehouse: Warehouse, strategy: Strategy = Strategy(), recheck: bool = False) -> None:
+    """Write the signal history if there is none; else apply and log the changes, both at once.
+
+    `recheck` compares all months, which also finds what was changed in the starting tables.
+    """
     if not warehouse.has(SIGNAL_HISTORY):
-        signals = screens.signal_history(bars, TradingCalendar.of(bars), strategy)
+        bars = warehouse.read(BARS)
+        signals = screens.signal_history(bars, store_facts.calendar(warehouse), strategy)
         warehouse.publish(replace(SIGNAL_HISTORY, signals), replace(BAR_CHECKSUMS, _sums(bars)))
         return
 
-    checksums = materialize(_sums(bars))
-    unmatched = checksums.union(warehouse.read(BAR_CHECKSUMS)).groupBy(*checksums.columns).count()
+    written = None if recheck else warehouse.months_changed_after(BARS, BAR_CHECKSUMS)
+    if written == set():
+        return
+    checksums = materialize(_sums(warehouse.read(BARS, written)))
+    both = checksums.union(warehouse.read(BAR_CHECKSUMS, written))
     stale, seen = materialize_measured(
-        unmatched.where("count = 1").groupBy("symbol").agg(*named(since="min(month_start)")),
-        n="count(*)",
-        since="min(since)",
+        both.groupBy(*checksums.columns).count().where("count = 1").select("symbol", "month_start"),
+        month_starts="collect_set(month_start)",
     )
-    if not seen["n"]:
-        return
-
-    def affected(rows: DataFrame, day: str, reach: int | None) -> DataFrame:
-        rows = rows.join(sized(stale, seen["n"]), "symbol")
-        if reach is not None:
-            earliest = literal(seen["since"] - timedelta(reach))
-            rows = rows.where(f"{day} >= {earliest} AND {day} >= date_sub(since, {reach})")
-        return rows.drop("since")
-
-    context = affected(bars, "tradedate", screens.signal_reach(strategy))
-    screened = screens.signal_history(context, TradingCalendar.of(context), strategy)
-    stored = warehouse.read(SIGNAL_HISTORY)
+    writes = [Write(BAR_CHECKSUMS, checksums, written and frozenset(written))]
+    if seen["month_starts"]:
+        if (reach := screens.signal_reach(strategy)) is None:
+            days = (*store_facts.calendar(warehouse).days, *seen["month_starts"])
+            reach = (max(days) - min(days)).days
+        writes += _rescreened(warehouse, stale, reach, strategy)
+    warehouse.publish(*writes)
+
+
+class _Surroundings:
+    """Each stale month of a symbol, with its months up to some days `before` and `after`."""
+
+    def __init__(self, stale: DataFrame, before: int, after: int):
+        first = f"trunc(date_sub(month_start, {before}), 'month')"
+        starts = f"sequence({first}, date_add(last_day(month_start), {after}), INTERVAL 1 MONTH)"
+        reached = derive(stale, month_start=f"explode({starts})")
+        keys, seen = materialize_measured(
+            reached.select("symbol", *named(month=month_of("month_start"))).distinct(),
+            n="count(*)",
+            months="collect_set(month)",
+        )
+        self._keys, self.months = sized(keys, seen["n"]), seen["months"]
+
+    def among(self, rows: DataFrame, day: str) -> DataFrame:
+        """The rows that lie there."""
+        dated = derive(rows, month=month_of(day))
+        return dated.join(self._keys, ["symbol", "month"], "semi").drop("month")
+
+
+def _rescreened(
+    warehouse: Warehouse, stale: DataFrame, reach: int, strategy: Strategy
+) -> list[Write]:
+    """The writes for the signals near `stale` months, if a signal looks `reach` days back."""
+    affected, context = concurrently(
+        warehouse.spark,
+        lambda: _Surroundings(stale, 0, reach),
+        lambda: _Surroundings(stale, reach, reach),
+    )
+    bars = warehouse.read(BARS, context.months)
+    calendar = TradingCalendar.of(bars)
+    screened = screens.signal_history(context.among(bars, "tradedate"), calendar, strategy)
+    stored = warehouse.read(SIGNAL_HISTORY, affected.months)
     changes, changed = materialize_measured(
-        _changes(affected(stored, "signal_date", 0), affected(screened, "signal_date", 0)),
+        _changes(affected.among(stored, "signal_date"), affected.among(screened, "signal_date")),
         n="count(*)",
         months=f"collect_set({month_of('signal_date')})",
     )
     touched = warehouse.read(SIGNAL_HISTORY, changed["months"])
     unchanged = touched.join(sized(changes, changed["n"]), SIGNAL_KEY, "anti")
     current = unchanged.unionByName(changes.where("new IS NOT NULL").select(*SIGNAL_KEY, "new.*"))
-    warehouse.publish(
+    return [
         replace_months(SIGNAL_HISTORY, current, changed["months"]),
         append(SIGNAL_CHANGES, changes.select(*SIGNAL_KEY, "change_type", *named(**_LOGGED))),
-        replace(BAR_CHECKSUMS, checksums),
-    )
+    ]
 
 
 def _sums(bars: DataFrame) -> DataFrame:

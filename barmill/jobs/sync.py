@@ -12,13 +12,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from barmill.functions.formulas import literal
+from barmill.jobs import store_facts
 from barmill.jobs.bar_store import Delivery, Load, merge, merge_writes
 from barmill.operators.calendar import TradingCalendar
-from barmill.operators.quality import store_profile, suspicious_years
+from barmill.operators.quality import suspicious_years
 from barmill.runtime import concurrently, materialize_measured
 from barmill.settings import FULL_HISTORY_START, SYNC_TRADING_DAYS
 from barmill.sources import csv_files, feed
-from barmill.sources.tables import BARS, CALENDAR, FEED
+from barmill.sources.tables import CALENDAR, FEED
 from barmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -70,7 +71,7 @@ def needs_full_sync(warehouse: Warehouse, target: date) -> bool:
     last = FullSync.read(warehouse)
     if last.so_far or last.target == target:
         return True
-    return warehouse.read(BARS).where(f"tradedate <= {literal(FULL_HISTORY_START)}").isEmpty()
+    return not store_facts.calendar(warehouse).through(FULL_HISTORY_START)
 
 
 def sync_full_history(warehouse: Warehouse, target: date) -> Load:
@@ -97,7 +98,7 @@ def sync_full_history(warehouse: Warehouse, target: date) -> Load:
         load = load.extended(year)
         warehouse.publish(*merge_writes(warehouse, year), marks=FullSync(target, load).marks)
     if load:
-        record = load.record(store_profile(warehouse.read(BARS)))
+        record = load.record(store_facts.profile(warehouse))
         warehouse.publish(record, marks=FullSync(target).marks)
     return load.logged()
 

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 
 from barmill.codes import Side
 from barmill.functions.formulas import derive, literal, named
-from barmill.functions.months import in_months, month_number, month_of
-from barmill.operators import retention, screens
+from barmill.functions.months import month_number, month_of
+from barmill.jobs import book_summary
+from barmill.operators import activity, retention, screens
 from barmill.operators.allocation import outcome_counts
 from barmill.operators.books import Books
-from barmill.operators.calendar import TradingCalendar
 from barmill.operators.keyed import counted, sized, with_totals
 from barmill.operators.market import Market
 from barmill.operators.orders import IS_OPEN
@@ -65,7 +65,7 @@ def open_accounts(
 def sell(warehouse: Warehouse, market: Market) -> DataFrame:
     """Book today's sales and return them."""
     if not _is_booked(warehouse, SALES, market):
-        books = _without_past_trades(warehouse)
+        books = _with_last_closes(warehouse, _without_past_trades(warehouse), market)
         sales = counted(books.due_sales(market))
         books = books.after_sales(sales)
         warehouse.publish(
@@ -104,7 +104,7 @@ def place_orders(warehouse: Warehouse, market: Market, signals: DataFrame) -> No
 def close_accounts(warehouse: Warehouse, market: Market) -> DataFrame:
     """Close the books for today and return each account's closing figures."""
     books, months = read_books(warehouse), _this_month(market)
-    closing = materialize(books.closing_figures(market))
+    closing = materialize(_with_last_closes(warehouse, books, market).closing_figures(market))
     books = dataclasses.replace(books, history=warehouse.read(HISTORY, months))
     closed = books.after_close(closing, market)
     warehouse.publish(
@@ -123,8 +123,9 @@ def run_trading_day(
     """Upgrade, sell, fill, order, close and prune, publishing all tables as one state.
 
     Sales come first so that their cash and places serve the same day's fills. Of orders, ledger and
-    history, only the months that change or lose a row are rewritten. Returns one row per account,
-    with counts from before the pruning; the stored summary adds the bars' `source` and `n_picks`.
+    history, only the months that change or may lose a row are read and rewritten; of the others, the
+    summary that the day before has left tells enough. Returns one row per account, with counts from
+    before the pruning; the stored rows add the bars' `source` and `n_picks`.
     """
     if not _is_booked(warehouse, DAY_SUMMARY, market):
         writes = _day_writes(warehouse, market, signals, keep, source)
@@ -136,16 +137,21 @@ def _day_writes(
     warehouse: Warehouse, market: Market, signals: DataFrame, keep: Retention, source: str
 ) -> list[Write]:
     spark, strategy, stored = warehouse.spark, market.strategy, read_books(warehouse)
-    (standing, accounts), (live, live_months), market = concurrently(
+    this_month = _this_month(market)
+    past = book_summary.read(warehouse, in_detail=this_month)
+    (standing, accounts), live_months, (picks, picked), market = concurrently(
         spark,
-        lambda: materialize_measured(stored.standing(market, keep), n="count(*)"),
-        lambda: _with_live_orders(warehouse, stored, market),
+        lambda: materialize_measured(stored.standing(past, market, keep), n="count(*)"),
+        lambda: activity.live_months(past) | this_month,
+        lambda: materialize_measured(screens.picks(signals, strategy), n="count(*)"),
         market.narrowed,
     )
-    (books, outcomes), (picks, picked) = concurrently(
+    live = dataclasses.replace(stored, orders=warehouse.read(ORDERS, live_months))
+    most_orders = derive(standing, n_orders=f"n_orders + {picked['n']}")
+    (books, outcomes), surplus = concurrently(
         spark,
         lambda: _sell_and_fill(live.for_one_day(standing, accounts["n"]), market),
-        lambda: materialize_measured(screens.picks(signals, strategy), n="count(*)"),
+        lambda: retention.OrderSurplus(most_orders, past, keep.orders, live_months),
     )
     # Ordering needs the accounts' ids, but not the cash that the trades have left them.
     ordering = dataclasses.replace(books, accounts=standing)
@@ -154,18 +160,16 @@ def _day_writes(
         lambda: materialize(ordering.after_ordering(picks, market).orders),
         lambda: materialize(_closing(books, standing, market)),
     )
-    this_month = _this_month(market)
     closed = dataclasses.replace(books, history=warehouse.read(HISTORY, this_month))
     closed = closed.after_close(closing, market)
 
-    settled = stored.orders.where(f"NOT {in_months('signal_date', live_months)}")
-    most_orders = derive(standing, n_orders=f"n_orders + {strategy.top_n}")
+    oldest_orders = warehouse.read(ORDERS, surplus.months - live_months)
     pruned = concurrently(
         spark,
         lambda: _pruned(
             warehouse,
             replace_months(ORDERS, orders, live_months),
-            retention.surplus_orders(orders.unionByName(settled), most_orders, keep.orders),
+            surplus.among(orders.unionByName(oldest_orders)),
         ),
         lambda: _pruned(
             warehouse,
@@ -181,6 +185,7 @@ def _day_writes(
     return [
         *_rewrite(closed, "accounts", "holdings"),
         *pruned,
+        book_summary.write_after(past, *pruned),
         replace(OUTCOME_COUNTS, outcome_counts(outcomes, strategy)),
         replace(DAY_SUMMARY, _summary(closing, orders, picked["n"], source)),
     ]
@@ -238,11 +243,16 @@ def _pruned(warehouse: Warehouse, write: Write, surplus: DataFrame) -> Write:
 
 def _with_live_orders(warehouse: Warehouse, books: Books, market: Market) -> tuple[Books, set[int]]:
     """The books with only the months of orders that today can change, and those months."""
-    live = TradingCalendar.of(books.orders.where(f"{IS_OPEN} OR trade_type IS NULL"), "signal_date")
-    months = {*map(month_number, live.days), *_this_month(market)}
+    months = activity.live_months(book_summary.read(warehouse)) | _this_month(market)
     return dataclasses.replace(books, orders=warehouse.read(ORDERS, months)), months
 
 
+def _with_last_closes(warehouse: Warehouse, books: Books, market: Market) -> Books:
+    """The books with as much of their history as shows each account's last close before today."""
+    summary = book_summary.read(warehouse, in_detail=_this_month(market))
+    return dataclasses.replace(books, history=activity.last_closes(summary))
+
+
 def _this_month(market: Market) -> set[int]:
     return {month_number(market.day)} if market.day else set()
 

@@ -61,22 +61,22 @@ def latest_ratios(bars: DataFrame, *within: str) -> DataFrame:
     return keep_last(usable, ["symbol", *within], "tradedate")
 
 
-def current_ratios(bars: DataFrame, recent: str) -> DataFrame:
-    """The last ratio of each symbol that has a bar meeting the date condition `recent`.
+def current_ratios(recent: DataFrame, older: DataFrame) -> DataFrame:
+    """The last ratio of each symbol that has one of the `recent` bars.
 
-    Older bars are searched only if some symbol has no positive close among the recent ones.
+    The `older` bars are searched only if some symbol has no positive close among the recent ones.
     """
     usable_date = "IF(close > 0, tradedate, NULL)"
     newest = {name: f"max_by({value}, {usable_date})" for name, value in _RATIO.items()}
     ratios, seen = materialize_measured(
-        bars.where(recent).groupBy("symbol").agg(*named(**newest)),
+        recent.groupBy("symbol").agg(*named(**newest)),
         n_missing="count_if(ratio_den IS NULL)",
     )
     if not seen["n_missing"]:
         return ratios
     missing = sized(ratios.where("ratio_den IS NULL"), seen["n_missing"])
-    older = latest_ratios(bars.where(f"NOT {recent}").join(missing, "symbol", "semi"))
-    return materialize(ratios.where("ratio_den IS NOT NULL").union(older.select(*ratios.columns)))
+    found = latest_ratios(older.join(missing, "symbol", "semi"))
+    return materialize(ratios.where("ratio_den IS NOT NULL").union(found.select(*ratios.columns)))
 
 
 def both_adjustments(bars: DataFrame, ratios: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from barmill.codes import Reason, Side, Status
 from barmill.functions.exact import cents
 from barmill.functions.formulas import derive, literal, named, struct_of
 from barmill.operators import allocation, exits, retention, valuation
+from barmill.operators.activity import OF_HISTORY, OF_ORDERS, OF_TRADES
 from barmill.operators.keyed import insert_missing, sized, upsert_within, with_totals
 from barmill.operators.market import Market
 from barmill.operators.orders import expire_overdue, orders_for, price_check
@@ -47,38 +48,32 @@ class Books:
         mentioned = reduce(DataFrame.union, (table.select("account_id") for table in others))
         return self.with_accounts(mentioned, opening_cash, opened_on)._with_typed_orders()
 
-    def standing(self, market: Market, keep: Retention) -> DataFrame:
-        """All that a trading day needs of the past, from one pass over the five tables.
+    def standing(self, summary: DataFrame, market: Market, keep: Retention) -> DataFrame:
+        """All that a trading day needs of the past, from a `summary` with this month in detail.
 
         Each upgraded account has its `n_orders`, its `earlier_trades` of today, its `last_close`
         before today, and the trade and history dates that retention may have to drop.
         """
         today, cash = market.today, literal(float(market.strategy.opening_cash))
-        tables = (
-            self.accounts,
-            self.holdings.select("account_id"),
-            self.orders.selectExpr("account_id", "true AS is_order"),
-            self.trades.select("account_id", "trade_date"),
-            self.history.selectExpr("account_id", "nav_date", "total_assets AS closed_at"),
-        )
+        tables = (self.accounts, self.holdings.select("account_id"), summary)
         opening = dict.fromkeys(("init_capital", "total_assets", "available_cash"), cash)
         opening["updated_at"] = literal(market.day or date.today())
-        earlier = f"IF(nav_date < {today}, nav_date, NULL)"
+        earlier = f"IF({OF_HISTORY} AND last_date < {today}, last_date, NULL)"
 
-        def at_risk(day: str, n: int) -> str:
-            return retention.dates_at_risk(f"collect_set(nullif({day}, {today}))", n)
+        def at_risk(book: str, n: int) -> str:
+            return retention.summarised_at_risk(f"{book} AND NOT last_date <=> {today}", n)
 
         everything = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
         return everything.groupBy("account_id").agg(
             *named(
                 **{name: f"coalesce(max({name}), {value})" for name, value in opening.items()},
-                n_orders="count(is_order)",
-                earlier_trades=f"count_if(trade_date = {today})",
+                n_orders=f"sum(IF({OF_ORDERS}, n_rows, 0))",
+                earlier_trades=f"sum(IF({OF_TRADES} AND last_date = {today}, n_rows, 0))",
                 last_close=struct_of(
-                    nav_date=f"max({earlier})", total_assets=f"max_by(closed_at, {earlier})"
+                    nav_date=f"max({earlier})", total_assets=f"max_by(last_assets, {earlier})"
                 ),
-                trades_at_risk=at_risk("trade_date", keep.trade_dates),
-                history_at_risk=at_risk("nav_date", keep.history_dates),
+                trades_at_risk=at_risk(OF_TRADES, keep.trade_dates),
+                history_at_risk=at_risk(OF_HISTORY, keep.history_dates),
             )
         )
 

@@ -56,6 +56,21 @@ def upsert(
     return kept.unionByName(incoming, allowMissingColumns=True)
 
 
+def differing(
+    stored: DataFrame, incoming: DataFrame, key: list[str], n_incoming: int | None = None
+) -> DataFrame:
+    """The incoming rows that an `upsert` would add or alter, with the rows they replace as `old`.
+
+    If they are known to be few, only the stored rows with their keys are shuffled.
+    """
+    complete = stored.limit(0).unionByName(incoming, allowMissingColumns=True)
+    if n_incoming is not None and n_incoming <= BROADCAST_ROWS:
+        stored = stored.join(sized(incoming.select(*key), n_incoming), key, "left_semi")
+    row = f"struct({', '.join(complete.columns)})"
+    old = stored.selectExpr(*key, f"{row} AS old")
+    return complete.join(sized(old, n_incoming), key, "left").where(f"NOT old <=> {row}")
+
+
 def upsert_within(stored: DataFrame, incoming: DataFrame, key: list[str], scope: str) -> DataFrame:
     """Like `upsert`, if all incoming keys meet a condition: other stored rows bypass the join."""
     in_scope = f"({scope}) IS TRUE"

@@ -2,7 +2,7 @@
 
 from copy import copy
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 from typing import Self
 
@@ -28,6 +28,7 @@ from barmill.settings import Strategy
 from barmill.sources.tables import BAR_KEY
 
 SHORT_MEAN_BARS = 5
+INDEX_TRADING_DAYS = 2 * MEAN_BARS
 FULL_POSITION = "1.0D"
 
 
@@ -64,26 +65,39 @@ class Market:
     @cached_property
     def adjusted(self) -> DataFrame:
         """The newest trading days' bars with both adjustments. A stored copy may be assigned."""
-        window = self.calendar.newest(self.strategy.adjusted_trading_days).spans("tradedate")
-        return both_adjustments(self.bars.where(window), current_ratios(self.bars, window))
+        return self._adjusted_since(self._start_of_newest(self.strategy.adjusted_trading_days))
 
     @property
     def today(self) -> str:
         """`day` as a SQL literal."""
         return literal(self.day) if self.day else "CAST(NULL AS DATE)"
 
+    def bars_since(self, first: date) -> DataFrame:
+        """The bars from a date on."""
+        return self.bars.where(f"tradedate >= {literal(first)}")
+
     def narrowed(self) -> Self:
-        """The same market with only today's bars and the index's, for many reads of either."""
-        needed = f"tradedate = {self.today} OR symbol = {literal(self.strategy.index_symbol)}"
+        """The same market with today's bars and the index's set aside, for many reads of either.
+
+        Older bars of the index are read only if the recent ones are too few for its trend.
+        """
+        is_index = f"symbol = {literal(self.strategy.index_symbol)}"
+        recent = self.bars_since(self._start_of_newest(INDEX_TRADING_DAYS))
+        needed, seen = materialize_measured(
+            recent.where(f"tradedate = {self.today} OR {is_index}"),
+            n="count(*)",
+            n_of_index=f"count_if({is_index})",
+        )
         market = copy(self)
-        market.calendar, market.adjusted = self.calendar, self.adjusted
-        market.bars, seen = materialize_measured(self.bars.where(needed), n="count(*)")
-        market.n_bars = seen["n"]
+        market.adjusted, market.n_bars = self.adjusted, seen["n"]
+        market._todays_bars = needed.where(f"tradedate = {self.today}")
+        if seen["n_of_index"] >= MEAN_BARS:
+            market._index_bars = needed
         return market
 
     def closing_prices(self) -> DataFrame:
         """The day's `raw_close` and back-adjusted `hfq_close` per symbol, in cents."""
-        prices = self.bars.where(f"tradedate = {self.today}").select(
+        prices = self._todays_bars.select(
             "symbol", *named(raw_close=cents("close"), hfq_close=ADJUSTED_CLOSE)
         )
         return prices if self.n_bars is None else sized(prices, self.n_bars)
@@ -94,23 +108,38 @@ class Market:
         inside = days_back <= self.strategy.longest_lookback < self.strategy.adjusted_trading_days
         source = self._recent if inside and not self._knows("adjusted") else self.adjusted
         prices = {name: cents(f"qfq_{name}") for name in OHLC}
-        return source.where(f"{self._since(days_back)} AND last_ratio IS NOT NULL").select(
+        first = literal(self._days_ago(days_back))
+        return source.where(f"tradedate >= {first} AND last_ratio IS NOT NULL").select(
             *BAR_KEY, *named(**prices, hfq_close=cents("hfq_close")), "volume"
         )
 
     def position_ratio(self) -> Column:
         """The share of its assets that an account may have invested today."""
         newest = f"coalesce(max_by(position_ratio, tradedate), {FULL_POSITION})"
-        return _index_trend(self.bars, self.strategy).selectExpr(newest).scalar()
+        return _index_trend(self._index_bars, self.strategy).selectExpr(newest).scalar()
 
     @cached_property
     def _recent(self) -> DataFrame:
         """As much of `adjusted` as the strategy looks back, which takes no calendar to find."""
-        span = self._since(self.strategy.longest_lookback)
-        return both_adjustments(self.bars.where(span), current_ratios(self.bars, span))
+        return self._adjusted_since(self._days_ago(self.strategy.longest_lookback))
+
+    @cached_property
+    def _todays_bars(self) -> DataFrame:
+        return self.bars_since(self._days_ago(0)).where(f"tradedate = {self.today}")
+
+    @cached_property
+    def _index_bars(self) -> DataFrame:
+        return self.bars
+
+    def _adjusted_since(self, first: date) -> DataFrame:
+        recent, older = self.bars_since(first), self.bars.where(f"tradedate < {literal(first)}")
+        return both_adjustments(recent, current_ratios(recent, older))
+
+    def _days_ago(self, days: int) -> date:
+        return (self.day or date.max) - timedelta(days)
 
-    def _since(self, days_back: int) -> str:
-        return f"(tradedate >= date_sub({self.today}, {days_back}))"
+    def _start_of_newest(self, trading_days: int) -> date:
+        return self.calendar.newest(trading_days).first or date.max
 
     def _knows(self, name: str) -> bool:
         return name in vars(self)

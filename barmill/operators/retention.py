@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from barmill.functions.formulas import derive
+from barmill.functions.formulas import derive, named, one_of
+from barmill.functions.months import dates_of
+from barmill.operators.activity import OF_ORDERS
 from barmill.operators.keyed import shuffled, sized
 from barmill.operators.orders import IS_OPEN
 from barmill.operators.ranking import numbered, top_per_group
@@ -36,22 +38,46 @@ def newest_trades(trades: DataFrame, n: int) -> DataFrame:
     return trades.where("trade_date IS NULL").unionByName(kept, allowMissingColumns=True)
 
 
-def surplus_orders(orders: DataFrame, accounts: DataFrame, n: int) -> DataFrame:
-    """The keys that `newest_orders` would drop, given a bound `n_orders` for each account.
+class OrderSurplus:
+    """Finds what `newest_orders` would drop, from only the `months` in which that can lie.
 
-    The orders of accounts that can't be over the limit are not sorted, or not even read.
+    An account loses its oldest closed orders first, and the books' summary tells how far these
+    reach. The orders of later months are certain to stay, and are merely counted.
     """
-    crowded, seen = materialize_measured(
-        accounts.where(f"n_orders > {n}").select("account_id", "n_orders"),
-        n_accounts="count(*)",
-        n_orders="sum(n_orders)",
-    )
-    if not seen["n_accounts"]:
-        return orders.select(*ORDER_KEY).limit(0)
-    theirs = orders.join(sized(crowded, seen["n_accounts"]), "account_id", "semi")
-    marked = derive(theirs, is_open=IS_OPEN)
-    ranked = numbered(marked, ["account_id"], _KEEP_ORDER, "place", seen["n_orders"], "BIGINT")
-    return ranked.where(f"place > {n}").select(*ORDER_KEY)
+
+    def __init__(self, accounts: DataFrame, summary: DataFrame, n: int, changing: set[int]):
+        """`accounts` have a bound `n_orders`; only the `changing` months depart from `summary`."""
+        crowded = accounts.where(f"n_orders > {n}").select("account_id", "n_orders")
+        theirs = summary.where(OF_ORDERS).groupBy("account_id", "month")
+        monthly = theirs.agg(*named(n_rows="sum(n_rows)", n_closed="sum(n_rows - n_live)"))
+        older = "sum(n_closed) OVER (PARTITION BY account_id ORDER BY month) - n_closed"
+        months, self._seen = materialize_measured(
+            derive(crowded.join(monthly, "account_id", "left"), n_older=older),
+            at_risk=f"collect_set(IF(n_older < n_orders - {n}, month, NULL))",
+            n_rows="count(*)",
+            most_orders="max(n_orders)",
+        )
+        self.months = changing.union(self._seen["at_risk"])
+        safe = f"coalesce(sum(IF({one_of('month', self.months)}, 0, n_rows)), 0)"
+        self._room = months.groupBy("account_id").agg(*named(room=f"{n} - {safe}"))
+
+    def among(self, orders: DataFrame) -> DataFrame:
+        """The keys to drop, given all orders of the `months`."""
+        if not self._seen["n_rows"]:
+            return orders.select(*ORDER_KEY).limit(0)
+        theirs = orders.join(sized(self._room, self._seen["n_rows"]), "account_id")
+        marked = theirs.select(*ORDER_KEY, "room", *named(is_open=IS_OPEN))
+        largest = self._seen["most_orders"]
+        ranked = numbered(marked, ["account_id"], _KEEP_ORDER, "place", largest, "BIGINT")
+        return ranked.where("place > room").select(*ORDER_KEY)
+
+
+def summarised_at_risk(counts: str, n: int) -> str:
+    """An aggregate for the `dates_at_risk` in the rows of a summary that meet a condition."""
+    months = f"collect_set(IF({counts} AND days != 0, shiftleft(bigint(month), 32) | days, NULL))"
+    n_dates = f"aggregate({months}, 0, (so_far, m) -> so_far + bit_count(m & {2**32 - 1}))"
+    dates = f"flatten(transform({months}, m -> {dates_of('shiftright(m, 32)', 'm')}))"
+    return f"IF({n_dates} < {n}, array(), {dates_at_risk(dates, n)})"
 
 
 def dates_at_risk(dates: str, n: int) -> str:

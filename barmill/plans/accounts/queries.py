@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmill.jobs import report, trading
-from barmill.operators import ledger, performance, reports, retention, screens, valuation
+from barmill.jobs import book_summary, report, trading
+from barmill.operators import activity, ledger, performance, reports, retention, screens, valuation
 from barmill.plans.common import latest_market, stored_bars
 from barmill.runtime import materialize, scratch_folder
 from barmill.settings import Retention
@@ -36,6 +36,13 @@ def account_key_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.key_figures(materialize(books.closing_figures(market)), market)
 
 
+def account_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's orders, trades and last close per month, from the books' written summary."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    book_summary.refresh(warehouse)
+    return activity.by_month(book_summary.read(warehouse))
+
+
 def net_value_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's net value, running peak and drawdown by date."""
     accounts, history = read_table(spark, data_dir, ACCOUNTS), read_table(spark, data_dir, HISTORY)

@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmill.jobs import screening
-from barmill.operators import quality, screens
+from barmill.jobs import screening, store_facts, sync
+from barmill.operators import profiles, quality, screens
 from barmill.operators.calendar import TradingCalendar, day_index
-from barmill.plans.common import latest_market, stored_bars
+from barmill.plans.common import SYNC_TARGET, latest_market, stored_bars
 from barmill.sources import feed
 from barmill.sources.tables import CALENDAR, FEED, read_table
 from barmill.sources.warehouse import Warehouse
@@ -21,6 +21,15 @@ def post_sync_self_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.self_check(Warehouse.scratch(spark, data_dir), signals)
 
 
+def monthly_store_profile(
+    spark: SparkSession, data_dir: str, target: date = SYNC_TARGET
+) -> DataFrame:
+    """Each month's trading days, size and health, from the profiles that a sync has published."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    sync.sync_recent_window(warehouse, target)
+    return profiles.by_month(store_facts.partial_profiles(warehouse))
+
+
 def bar_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the faulty bars and the missing trading days."""
     return quality.bar_faults(stored_bars(spark, data_dir))

@@ -17,6 +17,8 @@ from barmill.sources.warehouse import Warehouse, replace
 
 # A first load, a run on a Sunday, a week's increment, and a repeat of that run
 FETCH_RUNS = (date(2025, 6, 20), date(2025, 6, 22), date(2025, 6, 27), date(2025, 6, 27))
+# A sync, one a month later, and a repeat of that
+SYNC_RUNS = (date(2025, 5, 30), SYNC_TARGET, SYNC_TARGET)
 
 
 def clean_feed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +59,16 @@ def sync_recent_window(spark: SparkSession, data_dir: str, target: date = SYNC_T
     return warehouse.read(BARS).selectExpr(*BAR_KEY, *NUMBERS, "ingest_seq IS NOT NULL AS synced")
 
 
+def sync_change_log(
+    spark: SparkSession, data_dir: str, targets: Sequence[date] = SYNC_RUNS
+) -> DataFrame:
+    """Per sync and month, the bars that it added, revised or confirmed; a repeat changes none."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    for target in targets:
+        sync.sync_recent_window(warehouse, target)
+    return warehouse.read(tables.BAR_CHANGES)
+
+
 def load_csv_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after restoring the CSV files from their lines and loading that folder."""
     warehouse, folder = Warehouse.scratch(spark, data_dir), scratch_folder(spark)

@@ -25,6 +25,7 @@ HOLDINGS = "virtual_portfolio"
 ORDERS = "pending_orders"
 TRADES = "trade_history"
 HISTORY = "account_history"
+BOOK_SUMMARY = "book_summary"
 LOADED_FILES = "loaded_files"
 ORDER_EVENTS = "order_events"
 WAITING_ORDERS = "waiting_orders"
@@ -38,6 +39,9 @@ STREAMED_CLOSES = "streamed_closes"
 SIGNAL_HISTORY = "signal_history"
 SIGNAL_CHANGES = "signal_changes"
 BAR_CHECKSUMS = "screened_bar_checksums"
+BAR_PROFILES = "bar_profiles"
+STORED_SYMBOLS = "stored_symbols"
+BAR_CHANGES = "bar_changes"
 
 # The tables that a warehouse keeps by month, with the column that dates their rows.
 DATED_BY = {
@@ -49,6 +53,8 @@ DATED_BY = {
     HISTORY: "nav_date",
     DRAWDOWNS: "last_date",
     SIGNAL_HISTORY: "signal_date",
+    BAR_CHECKSUMS: "month_start",
+    **dict.fromkeys(FETCHED_SERIES.values(), "bar_date"),
 }
 
 
@@ -105,6 +111,8 @@ SCHEMAS = {
     SIGNAL_CHANGES: """symbol STRING, signal_date DATE, change_type STRING, old_buy_price DOUBLE,
                        old_score DOUBLE, old_strength DOUBLE, new_buy_price DOUBLE,
                        new_score DOUBLE, new_strength DOUBLE""",
+    BAR_CHANGES: """source STRING, delivered_through DATE, month_start DATE, n_added BIGINT,
+                    n_revised BIGINT, n_confirmed BIGINT""",
 }
 
 

@@ -1,24 +1,29 @@
 """A folder of Parquet tables that jobs update all at once or not at all.
 
-Every write goes to a fresh folder, divided by year and month if the table is dated. When all writes
-of a step are complete, one small numbered JSON file names the folders that now make up each table.
-Readers follow the newest such file, so a job that stops half-way leaves the earlier state whole.
-Nothing is overwritten or deleted, and only one job at a time may write to a warehouse.
+Every write goes to a fresh folder, divided by year and month if the table is dated, and large months
+further into buckets. When all writes of a step are complete, one small numbered JSON file names the
+folders that now make up each table. Readers follow the newest such file, so a job that stops
+half-way leaves the earlier state whole. Nothing is overwritten or deleted, and only one job at a
+time may write to a warehouse.
 """
 
 import json
 import threading
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import date
 from functools import partial
+from pathlib import PurePosixPath
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmill.functions.formulas import derive
-from barmill.functions.months import in_months, month_of
+from barmill.functions.buckets import Layout, Partition, bucket_of
+from barmill.functions.formulas import derive, literal
+from barmill.functions.months import UNDATED, in_months, month_number, month_of, month_start
 from barmill.runtime import concurrently, scratch_folder
+from barmill.settings import BUCKET_ROWS
 from barmill.sources.folders import Folder
 from barmill.sources.tables import DATED_BY, SCHEMAS, empty_table, read_table, table_path
 
@@ -28,11 +33,15 @@ APPENDS_PER_FOLD = 16
 
 @dataclass(frozen=True)
 class Write:
-    """A change to one table: its `dropped` months go, or all if that is None, and the rows come."""
+    """A change to one table: the `dropped` partitions go, or all for None, and the rows come.
+
+    A month keeps its number of buckets, unless it is dropped whole and `layout` names another.
+    """
 
     table: str
     rows: DataFrame
-    dropped: frozenset[int] | None
+    dropped: frozenset[Partition] | None
+    layout: Layout = field(default_factory=dict)
 
 
 def replace(table: str, rows: DataFrame) -> Write:
@@ -55,12 +64,20 @@ class Warehouse:
 
     A table starts as that of the `seed` folder, which is never written to, or else empty. Its rows
     are read from there until their month or the whole table is replaced. Marks are small values,
-    such as the last booked date, that change together with the tables.
+    such as the last booked date, that change together with the tables. Loads divide a month of bars
+    into buckets of at most about `bucket_rows`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        seed: str | None = None,
+        bucket_rows: int = BUCKET_ROWS,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.bucket_rows = bucket_rows
         self._seed = seed
         self._versions = Folder(spark, f"{self.root}/versions")
         self._switching = threading.Lock()
@@ -86,19 +103,62 @@ class Warehouse:
         folder = Folder(self.spark, table_path(self._seed, table)) if self._seed else None
         return folder.absolute_path() if folder and folder.exists() else None
 
-    def read(self, table: str, months: Iterable[int] | None = None) -> DataFrame:
-        """The table's current rows, or those in some months of a dated table."""
+    def layout(self, table: str) -> Layout:
+        """The number of buckets of each of the table's divided months."""
+        return dict(self._state["tables"].get(table, {}).get("layout", []))
+
+    def read(self, table: str, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The table's current rows, or those in some months or buckets of a dated table."""
         entry = self._entry(table)
-        months = None if months is None else set(months)
-        written = self._read_parts(entry["schema"], entry["parts"], months)
-        if not entry["seed"]:
-            return written
-        seeded = read_table(self.spark, entry["seed"], table)
-        if entry["dropped"]:
-            seeded = seeded.where(f"NOT {in_months(DATED_BY[table], entry['dropped'])}")
-        if months is not None:
-            seeded = seeded.where(in_months(DATED_BY[table], months - set(entry["dropped"])))
-        return seeded.unionByName(written) if entry["parts"] else seeded
+        if partitions is None:
+            return self._read(table, entry, _folders(entry["parts"]))
+        wanted = set(partitions)
+        folders = [
+            folder
+            for folder, month in _folders(entry["parts"]).items()
+            if month in wanted or (month, _bucket(folder)) in wanted
+        ]
+        seeded = {part for part in wanted if isinstance(part, int)} - set(entry["dropped"])
+        return self._read(table, entry, folders, in_months(DATED_BY[table], seeded))
+
+    def read_span(
+        self, table: str, first: date | None = None, last: date | None = None
+    ) -> DataFrame:
+        """The rows of a dated table from `first` through `last`. No other month is opened."""
+        entry, day = self._entry(table), DATED_BY[table]
+        months = range(month_number(first or date.min), month_number(last or date.max) + 1)
+        folders = [folder for folder, month in _folders(entry["parts"]).items() if month in months]
+        rows = self._read(table, entry, folders)
+        rows = rows.where(f"{day} >= {literal(first)}" if first else f"{day} IS NOT NULL")
+        return rows.where(f"{day} <= {literal(last)}") if last else rows
+
+    def latest_date(self, table: str, as_of: date | None = None) -> date | None:
+        """A dated table's last date, or its last not after `as_of`, seeking from the newest month."""
+        written = set(_folders(self._entry(table)["parts"]).values()) - {UNDATED}
+        starts = [start for start in map(month_start, written) if start <= (as_of or date.max)]
+        for first in (*sorted(starts, reverse=True), None):
+            newest = self.read_span(table, first, as_of).selectExpr(f"max({DATED_BY[table]})")
+            if found := newest.collect()[0][0]:
+                return found
+        return None
+
+    def months_changed_after(self, table: str, derived: str) -> set[int] | None:
+        """The months of a dated table that were written after a table `derived` from it last was.
+
+        They are told from two version files, without reading rows. None means that any month may
+        have changed.
+        """
+        version = self._state["tables"].get(derived, {}).get("version")
+        if version is None:
+            return None
+        if self._state["tables"].get(table, {}).get("version", 0) <= version:
+            return set()
+        earlier = json.loads(self._versions.read_text(_version_file(version)))["tables"]
+        then, now = earlier.get(table) or self._seed_entry(table), self._entry(table)
+        if then["seed"] != now["seed"]:
+            return None
+        replaced = _folders(then["parts"]).items() ^ _folders(now["parts"]).items()
+        return {month for _, month in replaced} | (set(now["dropped"]) - set(then["dropped"]))
 
     def publish(self, *writes: Write, marks: Mapping[str, Any] | None = None) -> None:
         """Carry out the writes side by side, then switch to all of them and the marks at once.
@@ -106,17 +166,21 @@ class Warehouse:
         A mark of None is forgotten.
         """
         entries = concurrently(self.spark, *(partial(self._store, write) for write in writes))
-        written = {write.table: entry for write, entry in zip(writes, entries, strict=True)}
         with self._switching:
+            version = self._state["version"] + 1
+            written = {
+                write.table: {**entry, "version": version}
+                for write, entry in zip(writes, entries, strict=True)
+            }
             all_marks = {**self._state["marks"], **(marks or {})}
             state = {
-                "version": self._state["version"] + 1,
+                "version": version,
                 "tables": {**self._state["tables"], **written},
                 "marks": {name: value for name, value in all_marks.items() if value is not None},
             }
             draft = f"_{uuid.uuid4().hex}"
             self._versions.write_text(draft, json.dumps(state, indent=1))
-            self._versions.move(draft, f"{self._versions.path}/{state['version']:010d}.json")
+            self._versions.move(draft, f"{self._versions.path}/{_version_file(version)}")
             self._state = state
 
     def detach(self) -> None:
@@ -127,12 +191,12 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """The folders of replaced rows and of stopped jobs, which housekeeping may remove."""
         tables = self._state["tables"]
-        parts = [part for entry in tables.values() for part in entry["parts"]]
-        in_use = {folder for part in parts for folder in part["months"]}
+        in_use = {folder for entry in tables.values() for folder in _folders(entry["parts"])}
+        above_used = {str(parent) for folder in in_use for parent in PurePosixPath(folder).parents}
 
         def unused_below(parent: str) -> Iterable[str]:
             for name in Folder(self.spark, self._path(parent)).names():
-                if any(folder.startswith(f"{parent}/{name}/") for folder in in_use):
+                if f"{parent}/{name}" in above_used:
                     yield from unused_below(f"{parent}/{name}")
                 elif f"{parent}/{name}" not in in_use:
                     yield self._path(f"{parent}/{name}")
@@ -144,59 +208,94 @@ class Warehouse:
 
     def _entry(self, table: str) -> dict[str, Any]:
         """A table's `parts`, one per write, and its `seed` folder with the months `dropped`."""
-        if self.has(table):
-            return self._state["tables"][table]
+        return self._state["tables"].get(table) or self._seed_entry(table)
+
+    def _seed_entry(self, table: str) -> dict[str, Any]:
         seed = (self.seed_path(table) or "").rpartition("/")[0]
         return {"schema": SCHEMAS[table], "parts": [], "seed": seed, "dropped": []}
 
-    def _read_parts(self, schema: str, parts: list[dict], months: set[int] | None) -> DataFrame:
-        paths = [
-            self._path(folder)
-            for part in parts
-            for folder, month in part["months"].items()
-            if months is None or month in months
-        ]
+    def _read(
+        self, table: str, entry: dict[str, Any], folders: Iterable[str], of_seed: str = "true"
+    ) -> DataFrame:
+        """The rows in some folders, and those of the seed that remain and meet a condition."""
+        if not entry["seed"]:
+            return self._read_folders(entry["schema"], folders)
+        seeded = read_table(self.spark, entry["seed"], table).where(of_seed)
+        if entry["dropped"]:
+            seeded = seeded.where(f"NOT {in_months(DATED_BY[table], entry['dropped'])}")
+        if not entry["parts"]:
+            return seeded
+        return seeded.unionByName(self._read_folders(entry["schema"], folders))
+
+    def _read_folders(self, schema: str, folders: Iterable[str]) -> DataFrame:
+        paths = list(map(self._path, folders))
         if not paths:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
     def _store(self, write: Write) -> dict[str, Any]:
         """Write the rows to a fresh folder and describe the table as it will be."""
-        rows, generation = write.rows, None
+        rows, generation, layout = write.rows, None, {**self.layout(write.table), **write.layout}
         schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in rows.dtypes)
         if write.dropped is None:
-            parts, seed, dropped = [], "", []
+            parts, seed, dropped = [], "", set()
         else:
             entry = self._entry(write.table)
-            seed, dropped = entry["seed"], sorted(write.dropped.union(entry["dropped"]))
+            seed, dropped = entry["seed"], write.dropped.union(entry["dropped"])
             parts = [_without(part, write.dropped) for part in entry["parts"]]
             if not write.dropped:
                 parts, folded, generation = _folded(parts)
-                rows = rows.unionByName(self._read_parts(schema, folded, None)) if folded else rows
-        parts.append({"generation": generation, "months": self._write_rows(write.table, rows)})
-        parts = [part for part in parts if part["months"]]
-        return {"schema": schema, "parts": parts, "seed": seed, "dropped": dropped if seed else []}
+                if folded:
+                    rows = rows.unionByName(self._read_folders(schema, _folders(folded)))
+        written = self._write_rows(write.table, rows, layout)
+        parts.append({"generation": generation, "months": written})
+        return {
+            "schema": schema,
+            "parts": [part for part in parts if part["months"]],
+            "layout": sorted(layout.items()),
+            "seed": seed,
+            "dropped": sorted(month for month in dropped if seed and isinstance(month, int)),
+        }
 
-    def _write_rows(self, table: str, rows: DataFrame) -> dict[str, int | None]:
+    def _write_rows(self, table: str, rows: DataFrame, layout: Layout) -> dict[str, int | None]:
         """The new folders that hold the rows, each with its month."""
         folder = f"{table}/{uuid.uuid4().hex}"
         if table not in DATED_BY:
             rows.write.parquet(self._path(folder))
             return {folder: None}
         month = month_of(DATED_BY[table])
-        dated = derive(rows, year=f"{month} DIV 100", month=month).hint("rebalance", "month")
+        levels = {"year": f"{month} DIV 100", "month": month}
+        if layout:
+            levels["bucket"] = bucket_of(month, layout)
+        divided = derive(rows, **levels).hint("rebalance", *levels)
         # Date order lets date filters skip pages.
-        in_order = dated.sortWithinPartitions("year", "month", DATED_BY[table])
-        in_order.write.partitionBy("year", "month").parquet(self._path(folder))
-        return {
-            f"{folder}/{year}/{name}": int(name.removeprefix("month="))
-            for year in Folder(self.spark, self._path(folder)).names()
-            for name in Folder(self.spark, self._path(f"{folder}/{year}")).names()
-        }
+        in_order = divided.sortWithinPartitions(*levels, DATED_BY[table])
+        in_order.write.partitionBy(*levels).parquet(self._path(folder))
+        found = [folder]
+        for _ in levels:
+            listed = ((parent, Folder(self.spark, self._path(parent)).names()) for parent in found)
+            found = [f"{parent}/{name}" for parent, names in listed for name in names]
+        return {leaf: int(leaf.partition("/month=")[2].partition("/")[0]) for leaf in found}
+
+
+def _version_file(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _folders(parts: list[dict]) -> dict[str, int | None]:
+    return {folder: month for part in parts for folder, month in part["months"].items()}
+
+
+def _bucket(folder: str) -> int:
+    return int(folder.partition("/bucket=")[2] or 0)
 
 
-def _without(part: dict, dropped: frozenset[int]) -> dict:
-    kept = {folder: month for folder, month in part["months"].items() if month not in dropped}
+def _without(part: dict, dropped: frozenset[Partition]) -> dict:
+    kept = {
+        folder: month
+        for folder, month in part["months"].items()
+        if month not in dropped and (month, _bucket(folder)) not in dropped
+    }
     return {**part, "months": kept}
 
 

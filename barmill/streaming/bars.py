@@ -1,7 +1,8 @@
 """Keeping the bar store current from arriving feed files or CSV files.
 
 Files may come in any order and no row is too late. So there is no watermark; instead the store
-remembers each bar's version, and an older version never replaces a newer one.
+remembers each bar's version, and an older version never replaces a newer one. A batch reads and
+rewrites only the buckets of its own months and symbols.
 """
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barmill.functions.formulas import named
 from barmill.jobs.bar_store import Delivery, merge_writes
-from barmill.operators.keyed import sized
-from barmill.runtime import materialize, materialize_measured
+from barmill.runtime import materialize
 from barmill.sources import csv_files, feed
-from barmill.sources.tables import BAR_KEY, BARS, FEED, LOADED_FILES, stream_table
+from barmill.sources.tables import BARS, FEED, LOADED_FILES, stream_table
 from barmill.sources.warehouse import Warehouse, Write, append
 from barmill.streaming.sink import publish_batches
 
@@ -21,7 +21,7 @@ def follow_feed(warehouse: Warehouse, inbox: str, interval: str | None = None) -
     """Upsert bars and factors from the feed files that arrive in `inbox`."""
 
     def writes_for(batch: DataFrame) -> list[Write]:
-        return _merge_newer(warehouse, Delivery.of("feed", feed.clean_bars(batch)), "ingest_seq")
+        return merge_writes(warehouse, Delivery.of("feed", feed.clean_bars(batch)), ["ingest_seq"])
 
     stream = stream_table(warehouse.spark, inbox, FEED)
     return publish_batches(stream, warehouse, "feed", writes_for, interval)
@@ -44,7 +44,7 @@ def follow_csv_files(
             )
         )
         delivery = Delivery.of("csv", csv_files.latest_bars(parsed))
-        merged = _merge_newer(warehouse, delivery, "line_seq", "file_name")
+        merged = merge_writes(warehouse, delivery, ["line_seq", "file_name"])
         return [*merged, append(LOADED_FILES, logged)]
 
     stream = csv_files.read_text(warehouse.spark.readStream, inbox)
@@ -70,24 +70,3 @@ def load_log(warehouse: Warehouse) -> DataFrame:
         )
         .where("n_ok IS NOT NULL")
     )
-
-
-def _merge_newer(warehouse: Warehouse, delivery: Delivery, *version: str) -> list[Write]:
-    """Merge the delivered bars, except those of which the store has a greater version.
-
-    Only keys and versions are compared; outdated bars are rare, and then simply left out.
-    """
-
-    def versions(bars: DataFrame, name: str) -> DataFrame:
-        return bars.selectExpr(*BAR_KEY, f"struct({', '.join(version)}) AS {name}")
-
-    stored = warehouse.read(BARS, delivery.months).where(delivery.dates.contains("tradedate"))
-    held = versions(stored.dropna(how="all", subset=list(version)), "held")
-    compared = held.join(sized(versions(delivery.bars, "offered"), delivery.n_rows), BAR_KEY)
-    outdated, seen = materialize_measured(
-        compared.where("held > offered").select(*BAR_KEY), n="count(*)"
-    )
-    if seen["n"]:
-        newer = delivery.bars.join(sized(outdated, seen["n"]), BAR_KEY, "left_anti")
-        delivery = Delivery.of(delivery.source, newer)
-    return merge_writes(warehouse, delivery)

@@ -1,8 +1,10 @@
-"""Stopping a job in the middle, as a crash would, and seeing which files a job has replaced."""
+"""Stopping a job in the middle, as a crash would, and seeing which files it reads or replaces."""
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 
@@ -26,6 +28,25 @@ def stopped_at(table: str, published: bool, time: int = 1) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def unreadable(files: Iterable[str]) -> Iterator[None]:
+    """Within the block, reading one of these files of the test's own fails."""
+    paths = [Path(unquote(urlparse(file).path)) for file in files]
+    contents = {path: path.read_bytes() for path in paths}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
+def files_of(warehouse: Warehouse, *tables: str, months: Iterable[int] | None = None) -> set[str]:
+    """The files from which some tables, or some of their months, are read."""
+    return {file for table in tables for file in warehouse.read(table, months).inputFiles()}
+
+
 def files_by_month(warehouse: Warehouse, table: str, months: Iterable[int]) -> dict[int, set[str]]:
     """The files from which each month of a dated table is read."""
     return {month: set(warehouse.read(table, [month]).inputFiles()) for month in months}

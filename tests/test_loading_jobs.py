@@ -82,7 +82,7 @@ def test_a_stopped_first_sync_repeats_no_year_and_counts_all(two_years, table, p
     assert rewritten_months(two_years, sync.sync_full_history) == left
     record = two_years.read(bar_store.LAST_LOAD).first()
     assert (record.rows_written, record.first_written) == (3, SYNCED_DAYS[202403])
-    assert rewritten_months(two_years, sync.sync_full_history) == list(SYNCED_DAYS)
+    assert rewritten_months(two_years, sync.sync_full_history) == []
 
 
 @pytest.mark.parametrize("published", [False, True])

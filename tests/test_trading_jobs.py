@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from barmill.codes import Reason, Side, Status
-from barmill.jobs import bar_store, daily, report, screening, trading
+from barmill.jobs import bar_store, daily, report, screening, sync, trading
 from barmill.operators import retention
 from barmill.operators.market import Market
 from barmill.plans.common import RUN_TIME
@@ -179,12 +179,13 @@ def test_a_failed_merge_stops_the_run_instead_of_switching_sources(spark, awkwar
     merge_writes = bar_store.merge_writes
 
     def with_full_disk(warehouse, delivery):
-        bars, factors = merge_writes(warehouse, delivery)
+        bars, *others = merge_writes(warehouse, delivery)
         fails = f"IF('{delivery.source}' = 'feed', raise_error('disk full'), true)"
-        return [dataclasses.replace(bars, rows=bars.rows.where(fails)), factors]
+        return [dataclasses.replace(bars, rows=bars.rows.where(fails)), *others]
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="disk full"):
-        patch.setattr(bar_store, "merge_writes", with_full_disk)
+        for loader in (bar_store, sync):
+            patch.setattr(loader, "merge_writes", with_full_disk)
         daily.run_daily(spark, awkward_dir, str(tmp_path), RUN_TIME)
     assert not any(map(Warehouse(spark, str(tmp_path)).has, (BARS, *BOOKS)))
     restarted = daily.run_daily(spark, awkward_dir, str(tmp_path), RUN_TIME)
