@@ -1,4 +1,4 @@
-"""The command line: the daily runs, the streaming jobs and the ready-made queries."""
+"""The command line: the daily runs, single jobs, the streaming jobs and the ready-made queries."""
 
 import argparse
 import logging
@@ -12,7 +12,18 @@ from typing import Self
 from pyspark.sql import SparkSession
 
 from barmill.functions.dates import EXCHANGE_ZONE, target_date
-from barmill.jobs import daily, fetch, trading
+from barmill.jobs import (
+    audit,
+    bar_versions,
+    book_summary,
+    daily,
+    fetch,
+    report,
+    signal_history,
+    store_facts,
+    sync,
+    trading,
+)
 from barmill.plans.directory import all_queries
 from barmill.runtime import build_session
 from barmill.settings import FETCHED_BREAKOUT_RULE, BreakoutRule, Retention, Strategy
@@ -21,6 +32,7 @@ from barmill.streaming import accounts, alerts, bars, orders
 
 SHOWN_ROWS = 40
 STREAMS = ("feed", "csv", "orders", "breakouts", "stops", "drawdowns")
+JOBS = ("sync", "signals", "versions", "audit", "risk", "summaries")
 
 
 @dataclass(frozen=True)
@@ -71,6 +83,25 @@ def _breakout(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _job(spark: SparkSession, args: argparse.Namespace) -> int:
+    warehouse, strategy = Warehouse(spark, args.warehouse, args.source), args.settings.strategy
+    match args.job:
+        case "sync":
+            return 0 if sync.sync_feed(warehouse, target_date(args.at)) else 1
+        case "signals":
+            signal_history.refresh(warehouse, strategy)
+        case "versions":
+            bar_versions.load(warehouse)
+        case "audit":
+            audit.audit_ledger(warehouse, strategy)
+        case "risk":
+            report.write_risk_report(warehouse, strategy).show(SHOWN_ROWS, truncate=False)
+        case "summaries":
+            store_facts.refresh(warehouse)
+            book_summary.refresh(warehouse)
+    return 0
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, args.warehouse, args.source)
     inbox, every, strategy = args.inbox, args.every, args.settings.strategy
@@ -136,6 +167,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--on", type=date.fromisoformat, default=now.date(), help="run date")
     command.set_defaults(run=_breakout)
 
+    command = commands.add_parser("job", parents=[timed], help="run one batch job by itself")
+    command.add_argument("job", choices=JOBS)
+    command.set_defaults(run=_job)
+
     command = commands.add_parser("stream", parents=[job], help="work off arriving files")
     command.add_argument("job", choices=STREAMS)
     command.add_argument("--inbox", required=True, help="folder in which the files arrive")

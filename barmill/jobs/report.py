@@ -1,4 +1,4 @@
-"""Written reports: each account's daily report, the screens' comparison and daily statements."""
+"""Written reports: each account's day and risk, the screens' comparison and daily statements."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +9,10 @@ from barmill.operators import reports, valuation
 from barmill.operators.comparison import strategy_comparison
 from barmill.operators.market import Market
 from barmill.operators.performance import net_value_curve
+from barmill.operators.risk import risk_figures
 from barmill.runtime import concurrently, materialize
 from barmill.settings import BreakoutRule, Strategy
+from barmill.sources.tables import HOLDINGS
 from barmill.sources.warehouse import Warehouse, replace
 
 
@@ -55,6 +57,14 @@ def write_strategy_comparison(
     return warehouse.read(table)
 
 
+def write_risk_report(warehouse: Warehouse, strategy: Strategy = Strategy()) -> DataFrame:
+    """Write or replace the latest day's risk figures of every account, and return them."""
+    market = store_facts.market(warehouse, strategy)
+    table = report_table(market, "risk")
+    warehouse.publish(replace(table, risk_figures(warehouse.read(HOLDINGS), market)))
+    return warehouse.read(table)
+
+
 def write_statements(trades: DataFrame, folder: str) -> DataFrame:
     """Write one statement per trade date into a new folder, and return their lines.
 

@@ -5,7 +5,7 @@ from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 
-from barmill.functions import macd
+from barmill.functions import macd, oscillators
 from barmill.functions.formulas import derive
 from barmill.functions.indicators import (
     ATR,
@@ -83,3 +83,16 @@ def full_history_macd(bars: DataFrame) -> DataFrame:
     return with_indicators(adjusted_closes(bars), lines).selectExpr(
         *BAR_KEY, *in_currency("ema12", "ema26", "macd", "macd_signal", "hist")
     )
+
+
+def oscillator_lines(bars: DataFrame) -> DataFrame:
+    """Relative strength, KDJ and on-balance volume along each symbol's bars with positive prices."""
+    max_bars = len(TradingCalendar.of(bars))
+    usable = adjusted_candles(bars.where("adjclose > 0")).where("least(open, high, low, close) > 0")
+    tape = with_indicators(
+        usable,
+        oscillators.relative_strength(max_bars),
+        oscillators.stochastic(max_bars),
+        oscillators.ON_BALANCE_VOLUME,
+    )
+    return tape.select(*BAR_KEY, "rsi14", "rsv", "kdj_k", "kdj_d", "kdj_j", "obv")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmill.jobs import book_summary, report, trading
+from barmill.jobs import audit, book_summary, report, trading
 from barmill.operators import activity, ledger, performance, reports, retention, screens, valuation
 from barmill.plans.common import latest_market, stored_bars
 from barmill.runtime import materialize, scratch_folder
@@ -17,6 +17,11 @@ def portfolio_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.portfolio(holdings, latest_market(spark, data_dir))
 
 
+def portfolio_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's written one-day risk: volatility, value at risk, shortfall, index exposure."""
+    return report.write_risk_report(Warehouse.scratch(spark, data_dir))
+
+
 def symbol_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where all accounts together are crowded: holdings and open orders against usual volume."""
     holdings, orders = read_table(spark, data_dir, HOLDINGS), read_table(spark, data_dir, ORDERS)
@@ -65,6 +70,13 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.reconciliation(trades, holdings)
 
 
+def trade_ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined trades: those that are incomplete or can't have happened as booked."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    audit.audit_ledger(warehouse)
+    return warehouse.read(audit.QUARANTINED_TRADES)
+
+
 def ledger_daily_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's positions, rebuilt from the ledger and valued on every trading day."""
     return ledger.daily_valuation(read_table(spark, data_dir, TRADES), stored_bars(spark, data_dir))

@@ -1,14 +1,3 @@
 -- Part: the last usable version of each feed bar, with its ingest_seq.
-WITH versions AS (
-    SELECT symbol, bar_time::DATE AS tradedate, ingest_seq,
-           list_transform([high, low, open, close, adjclose, volume, amount],
-                          lambda x: if(isfinite(x), x::DOUBLE, NULL)) AS v
-    FROM feature_bars JOIN {{symbol_directory}} USING (instrument)
-    WHERE bar_time IS NOT NULL),
-winners AS (
-    SELECT *, list_transform(v, lambda x: round_even(x * 100, 0) / 100) AS r FROM versions
-    WHERE v[1] > 0 AND v[2] > 0 AND v[3] > 0 AND v[4] > 0 AND v[5] > 0
-    QUALIFY row_number() OVER (PARTITION BY symbol, tradedate ORDER BY ingest_seq DESC) = 1)
-SELECT symbol, tradedate, r[1] AS high, r[2] AS low, r[3] AS open, r[4] AS close, r[5] AS adjclose,
-       round_even(v[6], 0) AS volume, r[7] AS amount, ingest_seq
-FROM winners
+SELECT * EXCLUDE (received_at) FROM {{usable_feed_rows}}
+QUALIFY row_number() OVER (PARTITION BY symbol, tradedate ORDER BY ingest_seq DESC) = 1

@@ -1,13 +1,13 @@
 """Queries that clean the sources and load the bar store."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmill.jobs import bar_store, fetch, sync
-from barmill.operators import adjust, listings
+from barmill.jobs import bar_store, bar_versions, fetch, sync
+from barmill.operators import adjust, listings, versions
 from barmill.operators.keyed import shuffled
 from barmill.plans.common import SYNC_TARGET
 from barmill.runtime import scratch_folder
@@ -19,6 +19,8 @@ from barmill.sources.warehouse import Warehouse, replace
 FETCH_RUNS = (date(2025, 6, 20), date(2025, 6, 22), date(2025, 6, 27), date(2025, 6, 27))
 # A sync, one a month later, and a repeat of that
 SYNC_RUNS = (date(2025, 5, 30), SYNC_TARGET, SYNC_TARGET)
+# In UTC, the evening of a trading day
+PAST_RUN = datetime(2025, 6, 20, 12)
 
 
 def clean_feed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +71,20 @@ def sync_change_log(
     return warehouse.read(tables.BAR_CHANGES)
 
 
+def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each bar that the feed has delivered, with the time when it was valid."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    bar_versions.load(warehouse)
+    return warehouse.read(tables.BAR_VERSIONS)
+
+
+def bars_as_once_known(
+    spark: SparkSession, data_dir: str, moment: datetime = PAST_RUN
+) -> DataFrame:
+    """The bars that a past run saw; those with a `valid_to` have been corrected since."""
+    return versions.known_at(bar_version_history(spark, data_dir), moment)
+
+
 def load_csv_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after restoring the CSV files from their lines and loading that folder."""
     warehouse, folder = Warehouse.scratch(spark, data_dir), scratch_folder(spark)

@@ -65,6 +65,11 @@ def macd_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.full_history_macd(stored_bars(spark, data_dir))
 
 
+def oscillator_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable bar's relative strength, KDJ stochastic and on-balance volume."""
+    return indicators.oscillator_lines(stored_bars(spark, data_dir))
+
+
 def market_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every trading day, the share of assets that the index's trend allows to be invested."""
     bars = stored_bars(spark, data_dir)

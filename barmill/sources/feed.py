@@ -12,12 +12,12 @@ from barmill.sources.tables import BAR_KEY, NUMBERS, PRICES, STORED_DECIMALS
 IDENTIFIED = f"bar_time IS NOT NULL AND {symbols.is_named('instrument')}"
 
 
-def usable_versions(feed: DataFrame) -> DataFrame:
+def usable_versions(feed: DataFrame, *more_columns: str) -> DataFrame:
     """The identified rows with five positive prices, rounded and keyed like stored bars."""
     priced = all_of(f"{price} > 0 AND {parsing.is_finite(price)}" for price in PRICES)
     rounded = {name: round_even(parsing.finite(name), STORED_DECIMALS[name]) for name in NUMBERS}
     return with_symbol(feed.where(f"{priced} AND {IDENTIFIED}"), "instrument").select(
-        "symbol", *named(tradedate="CAST(bar_time AS DATE)", **rounded), "ingest_seq"
+        "symbol", *named(tradedate="CAST(bar_time AS DATE)", **rounded), "ingest_seq", *more_columns
     )
 
 

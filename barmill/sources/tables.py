@@ -42,12 +42,14 @@ BAR_CHECKSUMS = "screened_bar_checksums"
 BAR_PROFILES = "bar_profiles"
 STORED_SYMBOLS = "stored_symbols"
 BAR_CHANGES = "bar_changes"
+BAR_VERSIONS = "bar_versions"
 
 # The tables that a warehouse keeps by month, with the column that dates their rows.
 DATED_BY = {
     BARS: "tradedate",
     FACTORS: "tradedate",
     EARLY_BARS: "tradedate",
+    BAR_VERSIONS: "tradedate",
     ORDERS: "signal_date",
     TRADES: "trade_date",
     HISTORY: "nav_date",
@@ -113,6 +115,8 @@ SCHEMAS = {
                        new_score DOUBLE, new_strength DOUBLE""",
     BAR_CHANGES: """source STRING, delivered_through DATE, month_start DATE, n_added BIGINT,
                     n_revised BIGINT, n_confirmed BIGINT""",
+    BAR_VERSIONS: f"""symbol STRING, tradedate DATE, version_no INT, ingest_seq BIGINT,
+                      valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ, {_numbers("DOUBLE")}""",
 }
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from barmill.plans.directory import duckdb_statements
 
 STATEMENTS = duckdb_statements()
+SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 @cache
@@ -31,7 +32,7 @@ def columns_of(data_dir: str, statement: str) -> list[tuple[str, str]]:
     """The names and types of a DuckDB statement's columns, in order and as Spark calls them."""
     described = run_sql(data_dir, f"DESCRIBE FROM (\n{statement})")
     types = (column["column_type"].lower() for column in described)
-    spark_types = ({"varchar": "string", "integer": "int"}.get(name, name) for name in types)
+    spark_types = (SPARK_TYPES.get(name, name) for name in types)
     return list(zip((column["column_name"] for column in described), spark_types, strict=True))
 
 

@@ -5,6 +5,7 @@ import pytest
 from barmill import cli
 from barmill.sources.tables import ACCOUNTS, DRAWDOWNS, HISTORY, read_table
 from barmill.sources.warehouse import Warehouse, append
+from tests.builders import LAST_DAY, bar, delivery, holding, write_tables
 from tests.comparison import assert_matches_statement
 
 
@@ -54,6 +55,30 @@ def test_a_detached_warehouse_no_longer_reads_its_source(spark, tiny_dir, tmp_pa
     assert detached.count() == history.count()
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("sync", "stock_prices"),
+        ("signals", "screened_bar_checksums"),
+        ("versions", "bar_versions"),
+        ("audit", "trade_fault_counts"),
+        ("risk", f"reports/{LAST_DAY}/risk"),
+        ("summaries", "bar_profiles"),
+    ],
+)
+def test_a_single_job_publishes_its_table(spark, tmp_path, job, table):
+    source = write_tables(
+        tmp_path / "source",
+        stock_prices=[bar("A", LAST_DAY, 1.0)],
+        trade_calendar=[{"cal_date": LAST_DAY}],
+        feature_bars=[delivery(1, LAST_DAY, 2.0)],
+        virtual_portfolio=[holding(1, "A", 1.0)],
+    )
+    folders = ["--source", source, "--warehouse", str(tmp_path)]
+    assert cli.main(["job", job, *folders, "--at", "2025-07-01T10:00+08:00"]) == 0
+    assert not Warehouse(spark, str(tmp_path)).read(table).isEmpty()
+
+
 def test_a_stream_works_off_its_inbox(spark, tiny_dir, tmp_path):
     read_table(spark, tiny_dir, HISTORY).write.parquet(f"{tmp_path}/inbox")
     folders = ["--source", tiny_dir, "--warehouse", str(tmp_path), "--inbox", f"{tmp_path}/inbox"]

@@ -45,6 +45,23 @@ def test_trailing_macd_equals_a_fresh_recursion_per_bar(spark, decades):
         assert found[day][2:] == pytest.approx(expected, abs=1e-9)
 
 
+def test_oscillators_equal_their_recursions_over_decades(spark, decades):
+    found = indicators.oscillator_lines(frame(spark, BARS, decades)).orderBy("tradedate").toPandas()
+    prices = pd.Series([row["close"] for row in decades])
+
+    def smoothed(values: pd.Series, start: float, step: float) -> pd.Series:
+        seed = pd.Series({values.index[0] - 1: start})
+        return pd.concat([seed, values]).ewm(alpha=step, adjust=False).mean()
+
+    moves = (prices.diff().clip(lower=0), -prices.diff().clip(upper=0))
+    gain, loss = (smoothed(move[15:], move[1:15].mean(), 1 / 14) for move in moves)
+    low, high = prices.rolling(9, min_periods=1).min(), prices.rolling(9, min_periods=1).max()
+    k = smoothed((100 * (prices - low) / (high - low)).fillna(50), 50, 1 / 3)[1:]
+    d = smoothed(k, 50, 1 / 3)[1:]
+    lines = {"rsi14": 100 * gain / (gain + loss), "kdj_k": k, "kdj_d": d, "kdj_j": 3 * k - 2 * d}
+    pd.testing.assert_frame_equal(found[list(lines)], pd.DataFrame(lines), rtol=0, atol=1e-9)
+
+
 def test_prices_that_became_constant_give_exactly_zero(spark):
     bars = frame(spark, BARS, series("A", [7.77, 9e9, 3.33] + [10.1] * 50))
     today = f"tradedate = '{LAST_DAY}'"

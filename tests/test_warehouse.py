@@ -11,6 +11,7 @@ from barmill.runtime import materialize, shared_folder
 from barmill.sources.tables import ACCOUNTS, ORDERS, TRADES
 from barmill.sources.warehouse import Warehouse, append, replace, replace_months
 from tests.builders import account, frame, write_tables
+from tests.stops import files_of, unreadable
 
 
 def ids(rows) -> list[int]:
@@ -82,6 +83,32 @@ def test_replaced_rows_stay_readable_and_are_listed_as_unused(spark, tmp_path):
     assert ids(warehouse.read("t")) == [10, 11]
 
 
+def test_changed_months_are_told_from_two_versions(spark, tmp_path):
+    january, february = date(2025, 1, 1), date(2025, 2, 1)
+    seed = write_tables(tmp_path, trade_history=trades({1: january, 2: february}))
+    warehouse = Warehouse(spark, f"{tmp_path}/w", seed)
+
+    def changed_by(*writes) -> set[int] | None:
+        warehouse.publish(*writes)
+        return Warehouse(spark, warehouse.root, seed).months_changed_after(TRADES, "derived")
+
+    derived, undated = replace("derived", spark.range(1)), frame(spark, TRADES, trades({3: None}))
+    assert changed_by() is None
+    assert changed_by(derived) == set()
+    assert changed_by(replace_months(TRADES, undated.limit(0), [202501])) == {202501}
+    assert changed_by(append(TRADES, undated)) == {202501, UNDATED}
+    assert changed_by(append(TRADES, undated), derived) == set()
+    assert changed_by(replace(TRADES, undated)) is None
+
+
+def test_files_that_a_test_makes_unreadable_do_fail_a_read(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.publish(replace("t", spark.range(2)))
+    with unreadable(files_of(warehouse, "t")), pytest.raises(Exception, match="FAILED_READ_FILE"):
+        warehouse.read("t").count()
+    assert ids(warehouse.read("t")) == [0, 1]
+
+
 def test_a_writer_with_an_outdated_view_is_refused(spark, tmp_path):
     first, second = Warehouse(spark, str(tmp_path)), Warehouse(spark, str(tmp_path))
     first.publish(marks={"by": "first"})
