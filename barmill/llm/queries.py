@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from barmill.functions.formulas import derive, named
 from barmill.llm import (
+    collocations,
     exact_dedup,
+    manifest,
     mixing,
     neighbours,
     packing,
+    quality_rules,
     secret_scan,
     sharding,
     simhash,
@@ -142,3 +145,26 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """A model that has not seen the fifth of the labels on which it is to be judged."""
     return toxicity.fit(docs, labels.where(f"NOT {HELD_OUT}"))
+
+
+def verified_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """The manifest of `docs` with a digest of each proof, and whether `copy` still has that row."""
+    siblings = "array_join(transform(proof, step -> step.before || step.after), '')"
+    return manifest.build(docs).verify(copy).select(
+        *("doc_id", "leaf", "subroot", "root"),
+        *named(proof_sha256=f"sha2({siblings}, 256)"),
+        *("folded_root", "verified"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, whether it fails the base rules, and whether it is kept."""
+    return quality_rules.verdicts(read(spark, data_dir, "documents")).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "distance", "peers"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words."""
+    return collocations.mine(read(spark, data_dir, "documents"))

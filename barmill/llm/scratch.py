@@ -1,8 +1,8 @@
 """Intermediate tables of a job with many steps, kept only as long as the job needs them."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,21 +18,34 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Yield a function that writes rows to the shared folder and reads them back.
 
     Such tables survive the loss of executors, so Spark may release each step's shuffle files at
-    once. They lie in a new folder of this call's own, which is removed at the end; whatever is
-    needed after that must be checkpointed.
+    once. That is a session's setting, so the steps run in a session of their own and the caller's
+    is left alone. The tables lie in a new folder of this call's own, which is removed at the end;
+    whatever is needed after that must be checkpointed.
     """
-    folder, numbers = scratch_folder(spark), count()
+    folder, session = scratch_folder(spark), _session_like(spark)
+    session.conf.set(SHUFFLE_CLEANUP, "true")
+    shared_views = spark.conf.get("spark.sql.globalTempDatabase")
 
     def store(rows: DataFrame) -> DataFrame:
-        path = f"{folder}/{next(numbers)}"
-        rows.write.parquet(path, compression="zstd")
-        return spark.read.schema(rows.schema).parquet(path)
+        name = f"step_{uuid.uuid4().hex}"
+        rows.createGlobalTempView(name)
+        try:
+            step = session.table(f"{shared_views}.{name}")
+            step.write.parquet(f"{folder}/{name}", compression="zstd")
+        finally:
+            spark.catalog.dropGlobalTempView(name)
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-    setting = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield store
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, setting)
         own = spark._jvm.org.apache.hadoop.fs.Path(folder)
         own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
+def _session_like(spark: SparkSession) -> SparkSession:
+    """A new session with all that was set in another since it began."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session

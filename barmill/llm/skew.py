@@ -1,11 +1,12 @@
-"""A join that stays even when one key holds a large share of all rows."""
+"""Joins and numberings that stay even when one key holds a large share of all rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barmill.operators.keyed import shuffled
+from barmill.operators.keyed import BROADCAST_ROWS, shuffled
+from barmill.operators.ranking import numbered
 
 HOT_KEYS = 1_000
 
@@ -31,14 +32,7 @@ def salted_join(
     """
     key = F.xxhash64(*on)
     salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(shuffle_partitions(rows)))
-    hot = (
-        rows.groupBy(key.alias("_hot"))
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), "_hot")
-        .limit(HOT_KEYS)
-        .select("_hot", salts.alias("_salts"))
-    )
+    hot = _hot_keys(rows, on, rows_per_salt).select("_hot", salts.alias("_salts"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = side.withColumn("_hot", key).join(F.broadcast(hot), "_hot", "left")
@@ -47,3 +41,40 @@ def salted_join(
     dealt = salted(rows, f"pmod(xxhash64({spread}), coalesce(_salts, 1))")
     copied = salted(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
     return dealt.join(shuffled(copied), [*on, "_salt"], how).drop("_salt")
+
+
+def with_group_values(
+    rows: DataFrame, groups: DataFrame, on: list[str], n_groups: int, spread: str
+) -> DataFrame:
+    """A left join with one row per group: broadcast if they are counted and few, else salted."""
+    if n_groups <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(groups), on, "left")
+    return salted_join(rows, groups, on, spread, "left")
+
+
+def numbered_copies(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str, hot_rows: int = 1_000
+) -> DataFrame:
+    """Number the rows of each key from 1, where most keys are rare and some may be very common.
+
+    The HOT_KEYS most frequent are sorted in slices. `rows` is read more than once, so it should be
+    stored, and no key may be null.
+    """
+    hot = [row[0] for row in _hot_keys(rows, key, hot_rows).collect()]
+    is_hot = F.xxhash64(*key).isin(hot)
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order)).cast("long")
+    rare = rows.where(~is_hot).withColumn(name, place)
+    if not hot:
+        return rare
+    return rare.unionByName(numbered(rows.where(is_hot), key, order, name, sql_type="BIGINT"))
+
+
+def _hot_keys(rows: DataFrame, key: Sequence[str], above_rows: int) -> DataFrame:
+    """The hashes `_hot` of the most frequent keys, with their `count`."""
+    return (
+        rows.groupBy(F.xxhash64(*key).alias("_hot"))
+        .count()
+        .where(F.col("count") > above_rows)
+        .orderBy(F.desc("count"), "_hot")
+        .limit(HOT_KEYS)
+    )

@@ -1,8 +1,9 @@
-"""The salted join gives a plain join's rows and spreads a hot key."""
+"""The helpers that keep hot keys apart and intermediate tables out of the way."""
 
 from pyspark.sql import functions as F
 
-from barmill.llm.skew import salted_join
+from barmill.llm.scratch import scratch_tables
+from barmill.llm.skew import numbered_copies, salted_join
 from tests.llm.corpora import tuples
 
 
@@ -15,3 +16,18 @@ def test_a_key_with_half_of_the_rows_is_spread_over_tasks(spark):
     joined = salted_join(rows, table, ["key"], "id", "left")
     assert tuples(joined) == tuples(rows.join(table, "key", "left"))
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3_000
+
+
+def test_copies_of_common_and_rare_keys_are_numbered_alike(spark):
+    rows = spark.range(900).selectExpr("id", "IF(id % 3 = 0, -1, id % 200) AS key")
+    expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY id)")
+    assert tuples(numbered_copies(rows, ["key"], ["id"], "copy", hot_rows=10)) == tuples(expected)
+
+
+def test_scratch_steps_follow_the_callers_settings_and_change_none(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "2")
+    before = session.conf.getAll
+    with scratch_tables(session) as store:
+        assert len(store(session.range(6, numPartitions=1)).inputFiles()) == 3
+        assert session.conf.getAll == before
