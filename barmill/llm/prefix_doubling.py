@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from barmill.functions.formulas import named
+from barmill.functions.formulas import derive, named
 from barmill.llm.scratch import Store
 
 POSITION = ["doc_id", "start", "end"]
+SECTION_REACHES = 16
 
 
 def doubled_ranks(phrases: DataFrame, reach: int, store: Store) -> list[DataFrame]:
@@ -25,13 +26,18 @@ def doubled_ranks(phrases: DataFrame, reach: int, store: Store) -> list[DataFram
     """
     levels = []
     ranked = _reranked(phrases, ["phrase"], store)
-    in_order = Window.partitionBy("doc_id").orderBy("start")
+    # A long document is sorted in sections, each of which also sees the start of the next.
+    width = SECTION_REACHES * max(reach, 1)
+    sections = f"explode(sequence(greatest(start - {reach}, 0) DIV {width}, start DIV {width}))"
+    in_order = Window.partitionBy("doc_id", "section").orderBy("start")
     while not ranked.isEmpty():
         # If a prefix of twice the length repeats, so do all between its halves: none has left.
         ahead = F.lead(F.struct("start", "end", "rank"), 2 ** len(levels)).over(in_order)
         levels.append(ranked)
         pairs = (
-            ranked.withColumn("ahead", ahead)
+            derive(ranked, section=sections)
+            .withColumn("ahead", ahead)
+            .where(f"section = start DIV {width}")
             .where(f"ahead.start = end AND ahead.end - start <= {reach}")
             .select("doc_id", "start", *named(end="ahead.end", former="rank", latter="ahead.rank"))
         )

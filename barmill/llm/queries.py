@@ -67,7 +67,10 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every document loses when all repeated strings of 400 bytes are removed."""
+    """What every document loses and keeps when all repeated strings of 400 bytes are removed.
+
+    In the remaining `text`, a character that a cut has split reads as the replacement character.
+    """
     return substring_dedup.remove_repeats(read(spark, data_dir, "documents"), 400).select(
         "doc_id",
         "n_bytes",
@@ -76,6 +79,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
             n_spans="bigint(size(spans))",
             kept_sha256="sha2(kept, 256)",
         ),
+        "spans",
+        *named(text="make_valid_utf8(string(kept))"),
     )
 
 

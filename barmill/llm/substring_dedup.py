@@ -78,9 +78,9 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
     the same document or another, overlapping or not. All occurrences go, and cuts may fall inside a
     character. Spans are maximal, with the end excluded.
 
-    Null and empty texts have no bytes. Rows that repeat an id are one document, with the greatest
-    of their texts. Rows without an id are left out, and other columns are ignored. A text counts
-    whole however long, and no rows give no rows.
+    Null and empty texts have no bytes. A repeated row is one document, and different texts under
+    one id are each a document of their own. Rows without an id are left out, and other columns are
+    ignored. A text counts whole however long, and no rows give no rows.
     """
     if min_length <= GRAM:
         raise ValueError(f"repeats must be longer than {GRAM} bytes")
@@ -88,9 +88,9 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
     while (wider := _Geometry(min_length, geometry.stride * FANOUT)).last_probe > 0:
         geometry = wider
 
-    rows = _one_per_id(derive(texts(docs), text="binary(text)"))
+    rows = _told_apart(derive(texts(docs), text="binary(text)"))
     with scratch_tables(docs.sparkSession) as store:
-        long_rows = rows.where(F.length("text") >= min_length)
+        long_rows = rows.where(F.length("text") >= min_length).drop("given_id")
         edges = materialize(_repeated_windows(long_rows, geometry, store))
     return rows.join(shuffled(edges), "doc_id", "left").mapInArrow(
         partial(_cut_out, min_length),
@@ -98,10 +98,12 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
     )
 
 
-def _one_per_id(rows: DataFrame) -> DataFrame:
+def _told_apart(rows: DataFrame) -> DataFrame:
+    """The distinct rows with their `given_id`, under a `doc_id` that no two of them share."""
+    rows = derive(rows, given_id="doc_id")
     if rows.groupBy("doc_id").count().where("count > 1").isEmpty():
         return rows
-    return rows.groupBy("doc_id").agg(F.max("text").alias("text"))
+    return materialize(derive(rows.distinct(), doc_id="monotonically_increasing_id()"))
 
 
 def _repeated_windows(rows: DataFrame, geometry: _Geometry, store: Store) -> DataFrame:
@@ -277,7 +279,7 @@ def _cut_out(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         ]
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
+                "doc_id": batch["given_id"],
                 "n_bytes": pa.array(map(len, originals), pa.int64()),
                 "spans": pa.array(spans, SPANS),
                 "kept": pa.array(kept, pa.binary()),

@@ -2,25 +2,27 @@
 
 import random
 from collections import Counter
+from hashlib import sha256
 from itertools import groupby
 
 import pytest
 
+from barmill.llm import queries
+from barmill.llm.corpus import read
 from barmill.llm.substring_dedup import remove_repeats
 from tests.llm.corpora import documents, odd_rows, prose, tuples, with_ids
 
 
 def by_counting(rows, length):
-    encoded = {doc_id: text.encode() for doc_id, text in with_ids(rows)}
     windows = {
-        doc_id: [text[start : start + length] for start in range(len(text) - length + 1)]
-        for doc_id, text in encoded.items()
+        (doc_id, text): [text[start : start + length] for start in range(len(text) - length + 1)]
+        for doc_id, text in ((doc_id, text.encode()) for doc_id, text in with_ids(rows))
     }
     counts = Counter(window for of_text in windows.values() for window in of_text)
     expected = []
-    for doc_id, text in encoded.items():
+    for doc_id, text in windows:
         removed = bytearray(len(text))
-        for start, window in enumerate(windows[doc_id]):
+        for start, window in enumerate(windows[doc_id, text]):
             if counts[window] > 1:
                 removed[start : start + length] = b"\1" * length
         runs = [list(run) for gone, run in groupby(range(len(text)), removed.__getitem__) if gone]
@@ -48,6 +50,7 @@ def patchwork(length):
     rows += [(606, "d" * 50 * length + "e"), (607, "d" * length + "e"), (608, "cab" * length)]
     rows += [(609, f"<{prose(5, 12) * (length // 4)}>"), (610, (prose(5, 12) * 9)[7 : 7 + length])]
     rows += [(800 + n, prose(4, length)) for n in range(3)]
+    rows += [(900, prose(6, length) + end) for end in ("one", "other")] + [(900, "short")]
     return rows
 
 
@@ -61,5 +64,14 @@ def test_exactly_the_bytes_under_repeated_windows_go(spark, length):
     assert tuples(remove_repeats(documents(session, rows), length)) == by_counting(rows, length)
 
 
+def test_the_query_reports_what_counting_removes_from_the_sample(spark, tiny_dir):
+    rows = read(spark, tiny_dir, "documents").select("doc_id", "text").collect()
+    assert tuples(queries.repeated_passages(spark, tiny_dir)) == [
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest(), spans, text)
+        for doc_id, size, spans, kept in by_counting(rows, 400)
+        for text in [kept.decode(errors="replace")]
+    ]
+
+
 def test_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
