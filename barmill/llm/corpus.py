@@ -1,5 +1,7 @@
 """The tables of a corpus, and the way into and out of every operator."""
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,3 +63,14 @@ def take(docs: DataFrame, wanted: DataFrame, hashed_by: Column) -> DataFrame:
         .select("row", F.explode(F.sequence(F.lit(1), "copies")))
         .select("row.*")
     )
+
+
+def seeded_sample(rows: DataFrame, key: list[str], size: int, n_rows: int, seed: int) -> DataFrame:
+    """The `size` of `n_rows` rows whose distinct `key` has the least hash.
+
+    A threshold that only a few more will pass keeps every task from sending that many to one place.
+    """
+    draw, with_margin = F.xxhash64(F.lit(seed), *key), size + 10 * isqrt(size) + 50
+    if with_margin < n_rows:
+        rows = rows.where(draw < (with_margin << 64) // n_rows - (1 << 63))
+    return rows.orderBy(draw, *key).limit(size)

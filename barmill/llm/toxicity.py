@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from barmill.functions.formulas import derive, named
 from barmill.llm.batches import by_text_size
-from barmill.llm.corpus import ROW_KEY, readable_texts, row_hash, take
+from barmill.llm.corpus import ROW_KEY, readable_texts, row_hash, seeded_sample, take
 from barmill.llm.toxicity_features import TEXT_BYTES_AT_ONCE, Lexicon, features
 from barmill.llm.toxicity_lexicon import learn_lexicons
 from barmill.operators.keyed import shuffled
@@ -56,14 +56,14 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, seed: int =
     If the labels don't show both classes, all texts get their mean, or 0 if there are none.
     """
     rows = readable_texts(docs)
-    chosen = (
+    labelled, seen = materialize_measured(
         labels.where(F.col("toxic").cast("int").isin(0, 1))
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg(*named(label="max(int(toxic))"))
-        .join(shuffled(rows.select("doc_id")), "doc_id", "semi")
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-        .limit(max_rows)
+        .join(shuffled(rows.select("doc_id")), "doc_id", "semi"),
+        n_rows="count(*)",
     )
+    chosen = seeded_sample(labelled, ["doc_id"], max_rows, seen["n_rows"], seed)
     sample = (
         rows.join(F.broadcast(chosen), "doc_id")
         .groupBy("text")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from barmill.llm.corpus import seeded_sample
 from barmill.llm.scratch import scratch_tables
 from barmill.llm.skew import numbered_copies, salted_join
 from tests.llm.corpora import tuples
@@ -31,3 +32,9 @@ def test_scratch_steps_follow_the_callers_settings_and_change_none(spark):
     with scratch_tables(session) as store:
         assert len(store(session.range(6, numPartitions=1)).inputFiles()) == 3
         assert session.conf.getAll == before
+
+
+def test_a_threshold_leaves_a_seeded_sample_as_it_is(spark):
+    rows = spark.range(50_000)
+    expected = rows.orderBy(F.xxhash64(F.lit(3), "id")).limit(100)
+    assert tuples(seeded_sample(rows, ["id"], 100, 50_000, seed=3)) == tuples(expected)

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from zlib import crc32
 
 import pyarrow as pa
 import pytest
@@ -56,6 +57,26 @@ def plain_lexicon(rows):
     return Lexicon(words, stems, suspects)
 
 
+def test_features_of_a_batch_equal_a_walk_through_each_text():
+    draws, vocabulary = random.Random(2), ["idiot", "snork", "graxel", "YOU", *["calm"] * 20]
+    texts = [draws.choices(vocabulary, k=draws.randrange(1, 200)) for _ in range(50)]
+    found = features(pa.array(map(" ".join, texts)), Lexicon(words=("snork",), stems=("grax",)))
+    for n, words in enumerate(texts):
+        abuse = [at for at, word in enumerate(words) if word in vocabulary[:3]]
+        passages = [sum(start <= at < start + 60 for at in abuse) for start in range(len(words))]
+        expected = {
+            "insult_count": words.count("idiot"),
+            "word_count": words.count("snork"),
+            "stem_density": words.count("graxel") / len(words),
+            "abuse_density": len(abuse) / len(words),
+            "peak_density": max(passages) / 60,
+            "abuse_near_second_person": sum("YOU" in words[max(a - 4, 0) : a + 5] for a in abuse),
+            "shouting_rate": words.count("YOU") / len(words),
+            "capital_rate": 3 * words.count("YOU") / len(" ".join(words)),
+        }
+        assert {name: found[name][n] for name in expected} == expected
+
+
 def test_features_see_through_disguises_and_stay_within_their_text():
     texts = pa.array(["YOU are an 1d10t!! Such a snoooork.", "", "you too, graxel"])
     found = features(texts, Lexicon(words=("snork",), stems=("grax",)))
@@ -71,17 +92,19 @@ def test_features_see_through_disguises_and_stay_within_their_text():
     assert found["exclamation_rate"] == [2 / 35, 0, 0]
 
 
-def test_an_unknown_language_is_learned_without_the_held_out_labels(spark):
+def test_an_unknown_language_is_learned_without_the_held_out_labels(spark, tmp_path):
     rows = [(n, (abusive if n % 8 == 0 else prose)(n, 20 + n % 150)) for n in range(1200)]
     rows += [*odd_rows(), (8000, prose(8000, 30_000) + " " + abusive(1, 40))]
     # The held-out labels are all wrong, so learning from them would show.
     wrong = f"int((doc_id % 8 = 0) != ({queries.HELD_OUT}))"
     labels = spark.range(1200).selectExpr("id AS doc_id").selectExpr("*", f"{wrong} AS toxic")
     labels = labels.union(spark.sql("SELECT 1, NULL UNION ALL SELECT NULL, 1")).union(labels)
-    docs = documents(spark, rows)
-    scores = tuples(queries.toxicity_model(docs, labels).score(docs))
-    assert [doc_id for doc_id, _ in scores] == sorted(doc_id for doc_id, _ in with_ids(rows))
-    for doc_id, score in scores:
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    scores = tuples(queries.toxicity_scores(spark, str(tmp_path)))
+    assert [row[0] for row in scores] == sorted(doc_id for doc_id, _ in with_ids(rows))
+    for doc_id, held_out, score, predicted in scores:
+        assert (held_out, predicted) == (crc32(b"%d" % doc_id) % 5 == 0, int(score >= 0.5))
         assert 0 <= score <= 1
         assert score == pytest.approx(int(doc_id % 8 == 0 and doc_id <= 8000), abs=0.1)
 
