@@ -8,11 +8,13 @@ Beta(d/2, (D - d)/2). A pair whose partial distance is too large for that is aba
 import numpy as np
 import pyarrow as pa
 
-BLOCK_DIMENSIONS = 32
+BLOCK_DIMENSIONS = 16
 # Standard deviations at which the test rejects; it wrongly drops about one pair in a thousand.
 SIGNIFICANCE = 3.5
 ROUNDING = 1e-9
 PAIRS_AT_ONCE = 1 << 13
+# While more of the pairs are left, a product of whole blocks is quicker than picking them out.
+DENSE_SHARE = 0.5
 
 
 def as_matrix(column: pa.Array | pa.ChunkedArray, n_dimensions: int) -> np.ndarray:
@@ -30,24 +32,36 @@ def column_blocks(vectors: np.ndarray, rotation: np.ndarray) -> list[np.ndarray]
 
 
 def surviving_pairs(
-    queries: list[np.ndarray], vectors: list[np.ndarray], needed: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs (query, vector), given as column blocks, that may reach each query's `needed`."""
+    queries: list[np.ndarray], vectors: list[np.ndarray], needed: np.ndarray, exact: bool = False
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """The pairs (query, vector), given as column blocks, that may reach each query's `needed`.
+
+    The third value counts the dimensions read, over all pairs. If `exact`, a pair is abandoned only
+    once its partial distance alone is too large, so that none is lost.
+    """
     norms = sum(map(_squares, queries))[:, None] + sum(map(_squares, vectors))
     radius = norms * (1 + ROUNDING) - 2 * needed[:, None]
     widths = np.cumsum([block.shape[1] for block in vectors])
-    share = widths / widths[-1]
+    share = np.ones(len(widths)) if exact else widths / widths[-1]
     deviation = np.sqrt(2 * share * (1 - share) / (widths[-1] + 2))
-    bounds = np.minimum(share + SIGNIFICANCE * deviation, 1)
-
-    partial = _squares(queries[0])[:, None] + _squares(vectors[0]) - 2 * queries[0] @ vectors[0].T
-    query, vector = np.nonzero(partial <= bounds[0] * radius)
-    partial, radius = partial[query, vector], radius[query, vector]
-    for query_block, vector_block, bound in zip(queries[1:], vectors[1:], bounds[1:], strict=True):
+    blocks = zip(queries, vectors, np.minimum(share + SIGNIFICANCE * deviation, 1), strict=True)
+
+    partial, alive, n_read = np.zeros(radius.shape), np.ones(radius.shape, bool), 0
+    for query_block, vector_block, bound in blocks:
+        partial += -2 * query_block @ vector_block.T
+        partial += _squares(query_block)[:, None] + _squares(vector_block)
+        alive &= partial <= bound * radius
+        n_read += alive.size * query_block.shape[1]
+        if np.count_nonzero(alive) < DENSE_SHARE * alive.size:
+            break
+    query, vector = np.nonzero(alive)
+    partial, radius = partial[alive], radius[alive]
+    for query_block, vector_block, bound in blocks:
         partial += _squares(query_block[query] - vector_block[vector])
         alive = partial <= bound * radius
+        n_read += alive.size * query_block.shape[1]
         query, vector, partial, radius = query[alive], vector[alive], partial[alive], radius[alive]
-    return query, vector
+    return query, vector, n_read
 
 
 class Nearest:
@@ -81,12 +95,13 @@ class Nearest:
             best = order[np.searchsorted(owners[order], touched)[:, None] + np.arange(k)]
             self._scores[touched], self._ids[touched] = all_scores[best], all_ids[best]
 
-    def table(self) -> pa.Table:
-        """query_id, vec_id and score of all that was found."""
+    def table(self, query_keys: np.ndarray) -> pa.Table:
+        """query_id, query_key, vec_id and score of all that was found."""
         found = np.nonzero(self._scores > -np.inf)
         return pa.table(
             {
                 "query_id": self._query_ids[found[0]],
+                "query_key": query_keys[found[0]],
                 "vec_id": self._ids[found],
                 "score": self._scores[found],
             }

@@ -1,26 +1,27 @@
 """Approximate nearest neighbours by inner product: inverted lists and an adaptive dimension scan.
 
 Every vector joins the list of its nearest centroid. The lists are laid end to end and cut into
-shards of equal size, so a crowded list simply spans several. Queries travel in blocks to the shards
-of the lists that they probe.
+shards of equal size, so a crowded list simply spans several. A task loads and rotates its shard once,
+and then all queries that probe one of its lists stream past it in blocks.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barmill.functions.formulas import array_of, derive, named
 from barmill.llm.batches import offsets_of
+from barmill.llm.corpus import seeded_sample
 from barmill.llm.dimension_scan import ROUNDING, Nearest, as_matrix, column_blocks, surviving_pairs
-from barmill.llm.skew import salted_join
-from barmill.operators.keyed import shuffled
+from barmill.llm.skew import shuffle_partitions
 from barmill.operators.ranking import top_per_group
 from barmill.runtime import materialize, materialize_measured
 from barmill.sources.tables import empty_table
@@ -29,10 +30,12 @@ MAX_LISTS = 4096
 FIT_ROWS_PER_LIST = 32
 FIT_PASSES = 8
 TUNING_QUERIES = 256
-SHARD_ROWS = 16_384
+# There are as many shards as tasks, within these bounds on a shard's rows and on its memory.
+MIN_SHARD_ROWS = 8192
+MAX_SHARD_VALUES = 1 << 23
 BLOCK_QUERIES = 1024
 ROWS_AT_ONCE = 128
-FOUND = "query_id LONG, vec_id LONG, score DOUBLE"
+FOUND = "query_id LONG, query_key LONG, vec_id LONG, score DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -47,8 +50,28 @@ class _Space:
         return np.argsort(-queries @ self.centroids.T, axis=1, kind="stable").astype(np.int32)
 
 
+@dataclass(frozen=True)
+class _Search:
+    space: _Space
+    k: int
+    n_probes: int
+    exact: bool
+
+
+class Effort:
+    """Counts the `pairs` that a search compares and the `dimensions` it reads, retries included."""
+
+    def __init__(self, spark: SparkSession):
+        self.pairs, self.dimensions = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+
 def nearest(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.97, seed: int = 0
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    recall: float = 0.97,
+    seed: int = 0,
+    effort: Effort | None = None,
 ) -> DataFrame:
     """Each query's `k` nearest found: query_id, rank (from 1), vec_id and score.
 
@@ -56,46 +79,50 @@ def nearest(
     precision, ties go to the smaller id, and a query never finds its own id. Centroids are fitted
     on at most MAX_LISTS * FIT_ROWS_PER_LIST vectors, but all are indexed. Up to TUNING_QUERIES
     queries are first answered by brute force, to measure how many lists give the wanted `recall`.
+    A `recall` of 1 makes the search exact: it probes all lists and abandons no pair on chance.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, take no part, nor
-    do rows without an id. Shorter vectors are filled up with zeros. Rows that repeat an id count
-    once, with the greatest of their vectors. Other columns are ignored, and no rows give no rows.
+    do rows without an id. Shorter vectors are filled up with zeros. A repeated row counts once, and
+    different vectors under one id are each a candidate or a query of their own. Other columns are
+    ignored, and no rows give no rows.
     """
     figures = {"n_rows": "count(*)", "n_dimensions": "max(size(embedding))"}
     vectors, of_vectors = materialize_measured(_usable(vectors), **figures)
     queries, of_queries = materialize_measured(_usable(queries), **figures)
-    if of_vectors["n_rows"] and of_queries["n_rows"]:
+    n_vectors, n_queries = of_vectors["n_rows"], of_queries["n_rows"]
+    found = empty_table(vectors.sparkSession, FOUND)
+    if n_vectors and n_queries:
         n_dimensions = max(of_vectors["n_dimensions"], of_queries["n_dimensions"])
-        space = _fit(vectors, min(isqrt(of_vectors["n_rows"]), MAX_LISTS), n_dimensions, seed)
-        n_probes = _probes_needed(vectors, _sample(queries, TUNING_QUERIES, seed), space, k, recall)
-        found = _search(vectors, queries, space, n_probes, k)
-    else:
-        found = empty_table(vectors.sparkSession, FOUND)
+        space = _fit(vectors, n_vectors, n_dimensions, seed)
+        n_probes = len(space.centroids)
+        if recall < 1:
+            sample = seeded_sample(queries, ["key"], TUNING_QUERIES, n_queries, seed).toArrow()
+            n_probes = _probes_needed(vectors, sample, space, k, recall)
+        search = _Search(space, k, n_probes, exact=recall >= 1)
+        found = _search(vectors, queries, n_queries, search, effort or Effort(found.sparkSession))
     return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
+    """The distinct rows that take part, with a `key` that tells apart those of one id."""
     finite = "forall(embedding, x -> coalesce(abs(x) < double('Infinity'), false))"
     return (
         rows.select(F.col("vec_id").cast("long"), "embedding")
         .where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
-        .groupBy("vec_id")
-        .agg(F.max("embedding").alias("embedding"))
+        .distinct()
+        .withColumn("key", F.xxhash64("vec_id", "embedding"))
     )
 
 
-def _sample(rows: DataFrame, n_rows: int, seed: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(n_rows).toArrow()
-
-
 def _ranked(found: DataFrame, k: int) -> DataFrame:
-    return top_per_group(found, ["query_id"], ["score DESC", "vec_id"], k, "rank")
+    return top_per_group(found, ["query_id", "query_key"], ["score DESC", "vec_id"], k, "rank")
 
 
-def _fit(vectors: DataFrame, n_lists: int, n_dimensions: int, seed: int) -> _Space:
+def _fit(vectors: DataFrame, n_vectors: int, n_dimensions: int, seed: int) -> _Space:
+    n_lists = min(isqrt(n_vectors), MAX_LISTS)
     # Another seed than for the tuning queries, which would else all be among the fitted rows.
-    sample = _sample(vectors, n_lists * FIT_ROWS_PER_LIST, seed + 1)
-    sample = as_matrix(sample["embedding"], n_dimensions)
+    sample = seeded_sample(vectors, ["key"], n_lists * FIT_ROWS_PER_LIST, n_vectors, seed + 1)
+    sample = as_matrix(sample.toArrow()["embedding"], n_dimensions)
     centroids = sample[:n_lists]
     for _ in range(FIT_PASSES):
         _, lists, sizes = np.unique(
@@ -118,6 +145,7 @@ def _probes_needed(
 ) -> int:
     """The fewest lists per query that hold the share `recall` of the sample's true neighbours."""
     query_ids, queries = sample["vec_id"].to_numpy(), space.matrix(sample)
+    keys = sample["key"].to_numpy()
 
     def brute_force(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = Nearest(query_ids, queries, k)
@@ -126,14 +154,15 @@ def _probes_needed(
             needed = best.needed - ROUNDING * np.abs(best.needed)
             pairs = np.nonzero(queries @ matrix.T >= needed[:, None])
             best.offer(*pairs, rows["vec_id"].to_numpy(), matrix)
-        yield from best.table().to_batches()
+        yield from best.table(keys).to_batches()
 
     truth = _ranked(vectors.mapInArrow(brute_force, FOUND), k)
-    truth = vectors.join(F.broadcast(truth), "vec_id").toArrow()
+    hits = vectors.join(F.broadcast(truth), "vec_id").groupBy("query_key", "rank")
+    truth = hits.agg(*named(embedding="max(embedding)")).toArrow()
     if not len(truth):
         return 1
-    by_id = np.argsort(query_ids)
-    query = by_id[np.searchsorted(query_ids[by_id], truth["query_id"].to_numpy())]
+    by_key = np.argsort(keys)
+    query = by_key[np.searchsorted(keys[by_key], truth["query_key"].to_numpy())]
     places = np.argsort(space.lists_by_promise(queries), axis=1)
     needed = places[query, _nearest_centroids(space.matrix(truth), space.centroids)] + 1
     return int(np.quantile(needed, recall, method="higher"))
@@ -145,32 +174,35 @@ def _small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _search(
-    vectors: DataFrame, queries: DataFrame, space: _Space, n_probes: int, k: int
+    vectors: DataFrame, queries: DataFrame, n_queries: int, search: _Search, effort: Effort
 ) -> DataFrame:
     """The best `k` vectors of each query in each shard that it visits."""
     listed = StructType([*vectors.schema]).add("list", "integer")
-    listed = materialize(vectors.mapInArrow(partial(_with_lists, space), listed))
-    sizes = np.zeros(len(space.centroids), np.int64)
+    listed = materialize(vectors.mapInArrow(partial(_with_lists, search.space), listed))
+    sizes = np.zeros(len(search.space.centroids), np.int64)
     for number, size in listed.groupBy("list").count().collect():
         sizes[number] = size
-    edges = offsets_of(sizes)
-    start, size = (f"{array_of(values.tolist())}[list]" for values in (edges, sizes))
-    index = derive(listed, shard=f"({start} + pmod(xxhash64(vec_id), {size})) DIV {SHARD_ROWS}")
+    edges, n_vectors, n_tasks = offsets_of(sizes), int(sizes.sum()), shuffle_partitions(vectors)
+    shard_rows = max(-(-n_vectors // n_tasks), MIN_SHARD_ROWS)
+    shard_rows = min(shard_rows, MAX_SHARD_VALUES // len(search.space.rotation))
+    n_shards = -(-n_vectors // shard_rows)
+    # A shard is copied only if tasks would be idle, and only for as many queries as it has rows.
+    n_copies = max(min(n_tasks // n_shards, n_queries // shard_rows), 1)
 
+    start, size = (f"{array_of(values.tolist())}[list]" for values in (edges, sizes))
+    index = derive(
+        listed,
+        shard=f"({start} + pmod(key, {size})) DIV {shard_rows}",
+        copy=f"explode(sequence(0L, {n_copies - 1}))",
+    )
     visits = StructType([*queries.schema, *StructType.fromDDL("shard LONG, lists ARRAY<INT>")])
-    visits = materialize(queries.mapInArrow(partial(_visits, space, n_probes, k, edges), visits))
-    blocks = visits.groupBy("shard").agg(*named(n_blocks=f"ceil(count(*) / {BLOCK_QUERIES})"))
-    blocks = materialize(blocks)
-    asking = salted_join(visits, blocks, ["shard"], "vec_id")
-    asking = derive(asking, block="pmod(xxhash64(vec_id), n_blocks)")
-    copies = index.join(shuffled(blocks), "shard")
-    copies = derive(copies, block="explode(sequence(0L, n_blocks - 1))")
-
-    def scan(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _scan_shard(space, k, block, shard)
-
-    groups = asking.groupBy("shard", "block").cogroup(copies.groupBy("shard", "block"))
-    return groups.applyInArrow(scan, FOUND)
+    visits = queries.mapInArrow(partial(_visits, search, edges, shard_rows), visits)
+    return (
+        index.unionByName(derive(visits, copy=f"pmod(key, {n_copies})"), allowMissingColumns=True)
+        .repartitionById(n_shards * n_copies, F.expr(f"int(shard * {n_copies} + copy)"))
+        .sortWithinPartitions(F.asc_nulls_last("list"), "vec_id", "key")
+        .mapInArrow(partial(_scan_shard, search, effort), FOUND)
+    )
 
 
 def _with_lists(space: _Space, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,14 +212,14 @@ def _with_lists(space: _Space, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 
 
 def _visits(
-    space: _Space, n_probes: int, k: int, edges: np.ndarray, batches: Iterable[pa.RecordBatch]
+    search: _Search, edges: np.ndarray, shard_rows: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One row per query and shard, with the lists to probe there, most promising first.
 
     A query probes further lists if its first `n_probes` hold no `k` vectors besides itself.
     """
-    sizes = np.diff(edges)
-    first_shard, end_shard = edges[:-1] // SHARD_ROWS, -(-edges[1:] // SHARD_ROWS)
+    space, k, n_probes, sizes = search.space, search.k, search.n_probes, np.diff(edges)
+    first_shard, end_shard = edges[:-1] // shard_rows, -(-edges[1:] // shard_rows)
     for rows in _small_batches(batches):
         for row, lists in enumerate(space.lists_by_promise(space.matrix(rows))):
             lists = lists[: max(n_probes, np.cumsum(sizes[lists]).searchsorted(k + 1) + 1)]
@@ -201,28 +233,53 @@ def _visits(
             yield visits.append_column("lists", probed)
 
 
-def _scan_shard(space: _Space, k: int, block: pa.Table, shard: pa.Table) -> pa.Table:
-    shard = shard.sort_by([("list", "ascending"), ("vec_id", "ascending")])
-    ids, vectors, lists = shard["vec_id"].to_numpy(), space.matrix(shard), shard["list"].to_numpy()
-    queries = space.matrix(block)
-    lengths = np.linalg.norm(queries, axis=1)
-    directions = column_blocks(queries / lengths[:, None], space.rotation)
-    rotated, norms = column_blocks(vectors, space.rotation), np.linalg.norm(vectors, axis=1)
-    best = Nearest(block["vec_id"].to_numpy(), queries, k)
-
-    for number, asking in _schedule(block["lists"].combine_chunks()):
-        start, end = np.searchsorted(lists, [number, number + 1])
-        for first in range(start, end, ROWS_AT_ONCE):
-            rows = slice(first, min(first + ROWS_AT_ONCE, end))
-            # The test is sharpest if queries and vectors are of about the same length.
-            scale = norms[rows].mean()
-            query, vector = surviving_pairs(
-                [columns[asking] for columns in directions],
-                [columns[rows] / scale for columns in rotated],
-                best.needed[asking] / lengths[asking] / scale,
-            )
-            best.offer(asking[query], vector, ids[rows], vectors[rows])
-    return best.table()
+def _scan_shard(
+    search: _Search, effort: Effort, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Load the shard with which the rows begin, and answer the queries that follow it."""
+    batches, indexed = iter(batches), []
+    for batch in batches:
+        n_indexed = len(batch) - batch["list"].null_count
+        indexed.append(batch[:n_indexed])
+        if n_indexed < len(batch):
+            shard = _Shard(search, pa.Table.from_batches(indexed))
+            for block in _small_batches(chain([batch[n_indexed:]], batches)):
+                yield from shard.answer(block, effort).to_batches()
+
+
+class _Shard:
+    """Vectors in the order of their lists, as they are and rotated into column blocks."""
+
+    def __init__(self, search: _Search, rows: pa.Table):
+        self._search, self._vectors = search, search.space.matrix(rows)
+        self._ids, self._lists = rows["vec_id"].to_numpy(), rows["list"].to_numpy()
+        self._rotated = column_blocks(self._vectors, search.space.rotation)
+        self._norms = np.linalg.norm(self._vectors, axis=1)
+
+    def answer(self, block: pa.RecordBatch, effort: Effort) -> pa.Table:
+        space = self._search.space
+        queries = space.matrix(block)
+        lengths = np.linalg.norm(queries, axis=1)
+        directions = column_blocks(queries / lengths[:, None], space.rotation)
+        best = Nearest(block["vec_id"].to_numpy(), queries, self._search.k)
+
+        for number, asking in _schedule(block["lists"]):
+            start, end = np.searchsorted(self._lists, [number, number + 1])
+            asked = [columns[asking] for columns in directions]
+            for first in range(start, end, ROWS_AT_ONCE):
+                rows = slice(first, min(first + ROWS_AT_ONCE, end))
+                # The test is sharpest if queries and vectors are of about the same length.
+                scale = self._norms[rows].mean()
+                query, vector, n_read = surviving_pairs(
+                    asked,
+                    [columns[rows] / scale for columns in self._rotated],
+                    best.needed[asking] / lengths[asking] / scale,
+                    self._search.exact,
+                )
+                best.offer(asking[query], vector, self._ids[rows], self._vectors[rows])
+                effort.pairs.add(len(asking) * len(self._ids[rows]))
+                effort.dimensions.add(n_read)
+        return best.table(block["key"].to_numpy())
 
 
 def _schedule(probes: pa.ListArray) -> Iterator[tuple[int, np.ndarray]]:

@@ -13,7 +13,7 @@ SCHEMA = "vec_id LONG, embedding ARRAY<FLOAT>"
 
 
 def test_recall_with_uneven_norms_and_a_third_of_the_rows_equal(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "SHARD_ROWS", 400)
+    monkeypatch.setattr(neighbours, "MIN_SHARD_ROWS", 400)
     monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 100)
     monkeypatch.setattr(neighbours, "TUNING_QUERIES", 60)
     draws = np.random.default_rng(1)
@@ -36,13 +36,30 @@ def test_recall_with_uneven_norms_and_a_third_of_the_rows_equal(spark, monkeypat
     assert n_true / (300 * 20) >= 0.93
 
 
+def test_the_exact_search_equals_brute_force_also_under_shared_ids(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MIN_SHARD_ROWS", 250)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 70)
+    matrix = np.random.default_rng(4).integers(-3, 4, (700, 40)).astype(float)
+    ids, effort = [n % 650 for n in range(700)], neighbours.Effort(spark)
+    frame = spark.createDataFrame(list(zip(ids, matrix.tolist())), SCHEMA)
+    expected = [
+        (query_id, rank, vec_id, -negated)
+        for query_id, scores in zip(ids, matrix @ matrix.T)
+        for rank, (negated, vec_id) in enumerate(
+            sorted(hit for hit in zip(-scores, ids) if hit[1] != query_id)[:5], 1
+        )
+    ]
+    assert tuples(neighbours.nearest(frame, frame, 5, recall=1, effort=effort)) == sorted(expected)
+    assert effort.pairs.value == 700 * 700
+
+
 def test_queries_get_k_results_even_if_their_best_list_is_short(spark):
     matrix = np.random.default_rng(3).standard_normal((60, 4))
     frame = spark.createDataFrame(list(enumerate(matrix.tolist())), SCHEMA)
     assert neighbours.nearest(frame, frame, k=20, recall=0.01).count() == 60 * 20
 
 
-def test_pairs_are_abandoned_on_their_first_block_but_near_ones_are_not():
+def test_pairs_are_abandoned_on_their_first_32_dimensions_but_near_ones_are_not():
     draws = np.random.default_rng(2)
     queries, vectors = draws.standard_normal((1, 256)), draws.standard_normal((2000, 256))
     vectors[:200] = queries + 0.5 * vectors[:200]
@@ -50,9 +67,10 @@ def test_pairs_are_abandoned_on_their_first_block_but_near_ones_are_not():
     needed = (vectors[:200] @ queries.T).min(axis=0)
     query_blocks, blocks = column_blocks(queries, rotation), column_blocks(vectors, rotation)
     # Far vectors that are right on target in all later blocks would pass a full comparison.
-    for block, query_block in zip(blocks[1:], query_blocks[1:]):
+    for block, query_block in zip(blocks[2:], query_blocks[2:]):
         block[200:] = query_block
-    _, survivors = surviving_pairs(query_blocks, blocks, needed)
+    _, survivors, n_read = surviving_pairs(query_blocks, blocks, needed)
+    assert n_read < vectors.size / 4
     assert (survivors < 200).sum() >= 199
     assert (survivors >= 200).sum() < 100
 
