@@ -19,6 +19,15 @@ NAMES = {
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 License"],
+    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 License"],
+    "CC-BY-NC-SA-4.0": [
+        "CC BY-NC-SA 4.0",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License",
+    ],
+    "CC-BY-NC-ND-4.0": [
+        "CC BY-NC-ND 4.0",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 License",
+    ],
     "CC0-1.0": ["CC0 1.0 Universal"],
     "Unlicense": ["Unlicense"],
 }
@@ -31,6 +40,18 @@ NOTICES = (
     "This file is distributed under the terms of the {}",
 )
 
+# The titles with which the long licences begin.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+}
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -66,6 +87,12 @@ _BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of
 may be used to endorse or promote products derived from this software without specific prior written
 permission."""
 
+_BSD_OF_THE_REGENTS = (
+    _BSD.format(_BSD_THIRD_CLAUSE.replace("copyright holder", "University"))
+    .replace("COPYRIGHT HOLDERS", "REGENTS")
+    .replace("COPYRIGHT HOLDER", "REGENTS")
+)
+
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
 file except in compliance with the License. You may obtain a copy of the License at"""
 
@@ -96,6 +123,12 @@ If a copy of the MPL was not distributed with this file, You can obtain one at""
 
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *((key, f"SPDX-License-Identifier: {key}") for key in NAMES),
+    *(
+        (key, f"SPDX-License-Identifier: {key}-{scope}")
+        for key in _GNU_FAMILY
+        for scope in ("only", "or-later")
+    ),
+    *TITLES.items(),
     *((key, text.format(name)) for key in NAMES for name in NAMES[key] for text in NOTICES),
     *(
         (key, text.format(**parts))
@@ -107,6 +140,7 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("ISC", _ISC),
     ("BSD-2-Clause", _BSD.format("")),
     ("BSD-3-Clause", _BSD.format(_BSD_THIRD_CLAUSE)),
+    ("BSD-3-Clause", _BSD_OF_THE_REGENTS),
     ("Apache-2.0", _APACHE),
     ("Apache-2.0", f"{_APACHE} {_APACHE_DISCLAIMER}"),
     ("MPL-2.0", _MOZILLA),

@@ -1,16 +1,18 @@
 """The licence of every file: from its own header, or from the nearest licence file above it.
 
 Passages are matched to templates by the cosine of sparse TF-IDF vectors over words and pairs of
-words. Everything here is DataFrame functions.
+words. Related licences differ in very few words, so a match must also agree in its *marks*: the
+versions, the variant words and any SPDX identifier. Everything here is DataFrame functions.
 """
 
 from collections.abc import Sequence
+from math import log1p
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.formulas import derive, literal, named
-from barmill.llm.corpus import texts
+from barmill.llm.corpus import ROW_KEY, row_hash, texts
 from barmill.llm.license_templates import PROPRIETARY, TEMPLATES
 from barmill.llm.skew import salted_join
 from barmill.runtime import materialize
@@ -21,10 +23,29 @@ LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]+(\.\d+)*)?(\.(md|t
 # A passage without any of these words says nothing about a licence.
 CUE = r"(?i)licen[sc]|copyright|rights reserved|public domain|creative commons|cc[ -]?(by|0 )|gpl"
 # A header is a paragraph, a block of comment lines, or a single line or sentence.
-PASSAGE_BREAKS = (r"\n[ \t\r]*\n", r"\n(?![ \t]*(#|//|/?\*|--|;|%))", r"\n|(?<=[.!?])\s")
+PASSAGE_BREAKS = (r"\n[ \t\r#*/]*\n", r"\n(?![ \t]*(#|//|/?\*|--|;|%))", r"\n|(?<=[.!?])\s")
 TERM = r"\d+\.\d+|[\p{L}\d]+"
-# The weight of a term that no template has: a little more than that of one which all have.
-FOREIGN_WEIGHT = 1.0
+# A clause such as "is not released under ..." names a licence that doesn't apply.
+DENIAL = r"(?i)(\bnot|\bnever|\bno\s+longer|n't)[\s#*/]+(\w+[\s#*/]+){0,3}?under\b[^.;]{0,200}"
+
+# Numbers that follow a licence's name or "version", and words that set related licences apart
+VERSION = (
+    r"\b(?:version|v|[al]?gpl|mpl|epl|apache|bsd|mit|cc0|by|sa|nc|nd|licen[sc]e|attribution"
+    r"|sharealike|noncommercial|noderivatives) ?v?(\d(?:\.[1-9])?)(?:\.0)?\b"
+)
+VARIANT = (
+    r"\b(apache|mozilla|eclipse|lesser|library general|affero|nc|nd|sa|non ?commercial"
+    r"|no ?deriv\w*|share ?alike|advertising|evil|commons clause|exception|patents?)\b"
+)
+IDENTIFIER = r"spdx-license-identifier:\s*([\w.-]+?)(?:-only|-or-later)?\.?(?![\w.-])"
+
+# The share of a file's cues that a passage must hold to speak for it, unless it opens the file
+LICENSE_FILE_SHARE = 0.5
+HEADER_SHARE = 0.05
+# A longer passage of a licence file is a licence's own wording rather than a notice.
+NOTICE_CHARACTERS = 300
+# A file up to this length may be nothing but a licence, whatever its name, and is also matched whole.
+SHORT_FILE_CHARACTERS = 3000
 
 DIRECTORY = ["repository_key", "directory"]
 
@@ -33,6 +54,7 @@ def scan(
     files: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     min_similarity: float = 0.7,
+    min_file_similarity: float = 0.9,
 ) -> DataFrame:
     """Per file: doc_id, repository, path, license, similarity, evidence and evidence_id.
 
@@ -43,19 +65,24 @@ def scan(
     names, and else `none` with nulls. A licence file that matches nothing is UNRECOGNISED and
     passes that on, since the licence further up may not apply. Ties go to the smaller name or id.
 
+    A licence file is matched whole, at `min_file_similarity`. Failing that, it is named only by its
+    title or by a notice that is most of what it says on licences, never by one of many paragraphs.
+
     A null text is empty, a null path lies at the top, and the null repository is one of its own.
-    Repeated rows are one file. Rows without an id are left out, and other columns are ignored. A
-    text counts whole however long, and no rows give no rows.
+    Repeated rows are one file, and different texts under one id and path are each a file. Rows
+    without an id are left out, and other columns are ignored. A text counts whole however long, and
+    no rows give no rows.
     """
-    identity = ["doc_id", "repository", "path", "is_license_file"]
-    passages = materialize(_passages(texts(files, "repository", "path")))
+    identity = [*ROW_KEY, "repository", "path", "is_license_file"]
+    passages = materialize(_passages(texts(files, row_hash(), "repository", "path")))
     distinct = passages.where("passage IS NOT NULL").dropDuplicates(["passage_id"])
     matches = _best_matches(distinct, templates).where(F.col("similarity") >= min_similarity)
     strongest = f"(license = '{PROPRIETARY}', -strength, license, similarity)"
+    needed = f"if(is_wording, {literal(float(min_file_similarity))}, 0)"
     own = (
         salted_join(passages.drop("passage"), matches, ["passage_id"], "doc_id", "left")
         .groupBy(*identity)
-        .agg(*named(found=f"min(if(license IS NULL, NULL, {strongest}))"))
+        .agg(*named(found=f"min(if(similarity >= {needed}, {strongest}, NULL))"))
         .select(
             *identity,
             *named(
@@ -85,28 +112,51 @@ def scan(
 
 
 def _passages(files: DataFrame) -> DataFrame:
-    """One row per passage that may state a licence, and one with nulls for a file without any."""
-    is_license_file = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
-    whole = F.array(F.when(is_license_file, F.col("text")))
-    parts = F.concat(whole, *(F.split("text", pattern) for pattern in PASSAGE_BREAKS))
-    cued = F.array_distinct(F.filter(parts, lambda part: part.rlike(CUE)))
-    return files.select(
-        "doc_id",
-        "repository",
-        "path",
-        is_license_file.alias("is_license_file"),
-        F.explode_outer(F.when(F.col("text").rlike(CUE), cued)).alias("passage"),
-    ).withColumn("passage_id", F.unhex(F.sha2("passage", 256)))
+    """One row per passage that may state its file's licence, and one with nulls for other files."""
+    files = files.withColumns(
+        {
+            "is_license_file": F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False)),
+            "text": F.when(F.col("text").rlike(CUE), F.regexp_replace("text", DENIAL, "")),
+        }
+    )
+    text, is_license_file = F.col("text"), F.col("is_license_file")
+    n_cues = F.regexp_count(F.array_join(F.array_distinct(F.split(text, "\n")), "\n"), F.lit(CUE))
+    share = F.when(is_license_file, LICENSE_FILE_SHARE).otherwise(HEADER_SHARE)
+    files = files.withColumns({"cues_needed": share * n_cues, "text": _stripped(text)})
+
+    def speaks_for_file(part: Column) -> Column:
+        needed = F.when(text.startswith(part), 1).otherwise(F.greatest("cues_needed", F.lit(1)))
+        return F.regexp_count(part, F.lit(CUE)) >= needed
+
+    whole = F.array(F.when(is_license_file | (F.length(text) <= SHORT_FILE_CHARACTERS), text))
+    parts = F.concat(whole, *(F.split(text, pattern) for pattern in PASSAGE_BREAKS))
+    passage = F.explode_outer(F.array_distinct(F.filter(parts, speaks_for_file))).alias("passage")
+    return derive(
+        files.select(*ROW_KEY, "repository", "path", is_license_file, passage),
+        passage_id="unhex(sha2(passage, 256))",
+        is_wording=f"is_license_file AND length(passage) > {NOTICE_CHARACTERS}",
+    )
+
+
+def _stripped(text: Column) -> Column:
+    return F.ltrim(text, F.lit(" \t\r\n"))
 
 
 def _term_frequencies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """(key, term, tf) for the column `passage`, with a damped count as `tf`."""
+    """(key, marks, term, tf) for the column `passage`, with a damped count as `tf`."""
     words = rows.withColumn("words", F.regexp_extract_all(F.lower("passage"), F.lit(TERM), 0))
+    spaced = F.array_join("words", " ")
+    marks = F.concat(
+        F.regexp_extract_all(spaced, F.lit(VERSION)),
+        F.regexp_extract_all(spaced, F.lit(VARIANT)),
+        F.regexp_extract_all(F.lower("passage"), F.lit(IDENTIFIER)),
+    )
     pairs = "transform(words, (word, i) -> concat(get(words, i - 1), ' ', word))"
     return (
-        words.selectExpr(*key, f"explode(concat(words, {pairs})) AS term")
+        words.withColumn("marks", F.xxhash64(F.sort_array(F.array_distinct(marks))))
+        .selectExpr(*key, "marks", f"explode(concat(words, {pairs})) AS term")
         .where("term IS NOT NULL")
-        .groupBy(*key, "term")
+        .groupBy(*key, "marks", "term")
         .agg(*named(tf="1 + ln(count(*))"))
     )
 
@@ -125,19 +175,22 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
         .withColumn("idf", F.log1p(n_licenses / n_using))
         .withColumn("unit", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("template"))))
         .groupBy("term", "idf")
-        .agg(*named(postings="collect_list(struct(template, license, unit))"))
+        .agg(*named(postings="collect_list(struct(template, license, marks AS its_marks, unit))"))
     )
 
 
 def _best_matches(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Per passage: the most similar template's license, the cosine, and the weight that agrees."""
+    """Per passage, of the templates with its marks: the best one's license, cosine and strength."""
     index = F.broadcast(_template_index(passages.sparkSession, templates))
     terms = _term_frequencies(passages, ["passage_id"]).join(index, "term", "left")
-    weighted = derive(terms, weight=f"tf * coalesce(idf, {literal(FOREIGN_WEIGHT)})")
+    # A term that no template has may be what makes another licence, so it weighs like the rarest.
+    rarest = literal(log1p(len(dict(templates))))
+    weighted = derive(terms, weight=f"tf * coalesce(idf, {rarest})")
     # Rounding keeps the order of summation from deciding ties.
     return (
         derive(weighted, norm="sqrt(sum(weight * weight) OVER (PARTITION BY passage_id))")
-        .selectExpr("passage_id", "norm", "weight", "inline(postings)")
+        .selectExpr("passage_id", "marks", "norm", "weight", "inline(postings)")
+        .where("marks = its_marks")
         .groupBy("passage_id", "template", "license")
         .agg(
             *named(
@@ -157,7 +210,7 @@ def _inherited(own: DataFrame) -> DataFrame:
     declared = (
         own.where("is_license_file")
         .groupBy("repository_key", F.col("directory").alias("ancestor"))
-        .agg(*named(above=f"min_by({found}, (-coalesce(similarity, 0), doc_id))"))
+        .agg(*named(above=f"min_by({found}, (-coalesce(similarity, 0), doc_id, license))"))
     )
     depths = "explode(sequence(1, size(split(directory, '/'))))"
     ancestry = derive(own.select(*DIRECTORY).distinct(), depth=depths)

@@ -1,14 +1,16 @@
 """Recognition and inheritance of licences in a tree of files that is made up for the test."""
 
 import math
+import random
 import re
 import textwrap
 from collections import Counter
+from pathlib import PurePosixPath
 
 import pytest
 
 from barmill.llm import licenses
-from barmill.llm.license_templates import PROPRIETARY, TEMPLATES
+from barmill.llm.license_templates import PROPRIETARY, TEMPLATES, TITLES
 from tests.llm.corpora import prose
 
 SCHEMA = "doc_id LONG, repository STRING, path STRING, text STRING"
@@ -57,26 +59,91 @@ def test_each_file_gets_its_own_or_the_nearest_licence(spark):
     assert found == [file[3:] for file in FILES]
 
 
-def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
-    templates = [("A", "license to use and use again"), ("B", "license to keep")]
-    text = "a license to use use"
+def long_licence(title, notice):
+    """Many made-up clauses between a title and the notice that a licence recommends."""
+    clauses = (f"{n}. This License {prose(n, 30)}." for n in range(30))
+    return "\n\n".join([f"\n   {title}", *clauses, notice])
+
+
+def test_a_related_licence_gets_its_own_name_or_none(spark):
+    gpl, apache = longest("GPL-2.0"), longest("Apache-2.0")
+    library, first = gpl.replace("GNU", "GNU Library"), gpl.replace("version 2", "version 1")
+    mozilla = apache.replace("Apache", "Mozilla Public").replace("2.0", "1.1")
+    in_any_file = {
+        "SPDX-License-Identifier: CC-BY-ND-4.0": "CC-BY-ND-4.0",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "SPDX-License-Identifier: BSD-3-Clause-Clear": None,
+        "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        "Licensed under CC BY 3.0.": None,
+        "This file is not released under the MIT License.": None,
+        "# This file is not\n# released under the MIT License.": None,
+        longest("MIT") + " The Software shall be used for Good, not Evil.": None,
+        apache.replace("Apache", "Educational Community"): None,
+        **dict.fromkeys((library, first, mozilla)),
+        long_licence("GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991", library): None,
+        long_licence("GNU GENERAL PUBLIC LICENSE\nVersion 1, February 1989", first): None,
+        long_licence(TITLES["GPL-2.0"], gpl): "GPL-2.0",
+    }
+    cases = [(path, *case) for path in ("LICENSE", "a.c") for case in in_any_file.items()]
+    cases += [
+        ("LICENSE", long_licence("The Made-Up License", apache), None),
+        ("LICENSE", f"Copyright Nobody\n\n{longest('MIT')} {prose(1, 70)}", None),
+    ]
+    files = spark.createDataFrame([(n, str(n), *case[:2]) for n, case in enumerate(cases)], SCHEMA)
+    assert [row.license for row in licenses.scan(files).orderBy("doc_id").collect()] == [
+        name or (licenses.UNRECOGNISED if path == "LICENSE" else None) for path, _, name in cases
+    ]
+
+
+def test_different_texts_under_one_id_and_path_are_each_a_file(spark):
+    texts = ("Released under the MIT License.", "Released under the ISC License.", "nothing")
+    files = spark.createDataFrame([(1, "r", "f", text) for text in texts], SCHEMA)
+    found = Counter(row.license for row in licenses.scan(files).collect())
+    assert found == {"MIT": 1, "ISC": 1, None: 1}
+
+
+def test_a_random_tree_equals_plain_cosines_and_a_walk_up_the_directories(spark):
+    draws = random.Random(1)
+    templates = {name: f"license to {prose(n, 9)} use and use" for n, name in enumerate("ABC")}
 
     def terms(passage):
         words = re.findall(r"\w+", passage)
         return Counter([*words, *map(" ".join, zip(words, words[1:]))])
 
-    def vector(passage):
-        using = {term: sum(term in terms(t) for _, t in templates) for term in terms(passage)}
-        return {
-            term: (1 + math.log(n)) * (math.log1p(2 / using[term]) if using[term] else 1)
-            for term, n in terms(passage).items()
-        }
-
-    a, b = vector(text), vector(templates[0][1])
-    cosine = sum(a[t] * b.get(t, 0) for t in a) / math.hypot(*a.values()) / math.hypot(*b.values())
-    files = spark.createDataFrame([(1, "r", "f", text)], SCHEMA)
-    found = licenses.scan(files, templates, min_similarity=0.1).first()
-    assert (found.license, found.similarity) == ("A", pytest.approx(cosine, abs=1e-6))
+    def unit_vector(passage):
+        using = {t: sum(t in terms(text) for text in templates.values()) for t in terms(passage)}
+        counts = terms(passage).items()
+        weights = {t: (1 + math.log(n)) * math.log1p(3 / (using[t] or 1)) for t, n in counts}
+        return {t: weight / math.hypot(*weights.values()) for t, weight in weights.items()}
+
+    def own_licence(text):
+        cosine, name = max(
+            (sum(w * unit_vector(wording).get(t, 0) for t, w in unit_vector(text).items()), name)
+            for name, wording in templates.items()
+        )
+        return (name, round(cosine, 6)) if cosine >= 0.7 else (None, None)
+
+    rows = []
+    for n in range(150):
+        name = draws.choice(["LICENSE", *["file"] * 6])
+        path = "/".join([*draws.choices("xy", k=draws.randrange(5)), name])
+        text = f"{templates[draws.choice('ABC')]} {prose(n + 9, draws.choice([1, 5, 12, 25, 25]))}"
+        rows.append((n, draws.choice("rst"), path, text))
+    own = {n: own_licence(text) for n, _, _, text in rows}
+
+    def expected(n, repository, path, _):
+        if path.endswith("LICENSE"):
+            return (own[n][0] or licenses.UNRECOGNISED, own[n][1], n)
+        if own[n][0]:
+            return (*own[n], n)
+        for folder in PurePosixPath(path).parents:
+            if above := [row for row in rows if row[1:3] == (repository, str(folder / "LICENSE"))]:
+                return expected(*min(above, key=lambda row: (-(own[row[0]][1] or 0), row[0])))
+        return (None, None, None)
+
+    scanned = licenses.scan(spark.createDataFrame(rows, SCHEMA), list(templates.items()))
+    found = scanned.orderBy("doc_id").select("license", "similarity", "evidence_id").collect()
+    assert found == [expected(*row) for row in rows]
 
 
 def test_no_rows(spark):
