@@ -18,7 +18,7 @@ from barmill.llm import (
     substring_dedup,
     toxicity,
 )
-from barmill.llm.corpus import read, texts
+from barmill.llm.corpus import ROW_KEY, read, row_hash, texts
 from barmill.llm.tokens import read_tokenizer
 from barmill.operators.keyed import shuffled
 
@@ -87,7 +87,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def secrets_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets, counted and listed as kind:start:end.
 
-    A document counts as a repository and its source as the owner.
+    A document counts as a repository and its source as the owner. Different texts under one id each
+    get a row.
     """
     docs = read(spark, data_dir, "documents")
     found = secret_scan.findings(docs, repository="doc_id", owner="source")
@@ -105,17 +106,18 @@ def secrets_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spans["label"], ",")
 
     return (
-        texts(docs)
-        .select("doc_id")
+        texts(docs, row_hash())
+        .select(ROW_KEY)
         .distinct()
-        .join(shuffled(found), "doc_id", "left")
-        .groupBy("doc_id")
+        .join(shuffled(found), ROW_KEY, "left")
+        .groupBy(ROW_KEY)
         .agg(
             *(F.count_if(kind == name).alias(f"n_{name}") for name in base),
             F.sha2(listed(base), 256).alias("base_sha256"),
             listed(kinds).alias("spans"),
             *named(n_live="count_if(verdict = 'live')", n_examples="count_if(verdict = 'example')"),
         )
+        .drop("row_hash")
     )
 
 

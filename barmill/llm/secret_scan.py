@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.formulas import named
-from barmill.llm.corpus import texts
+from barmill.llm.corpus import ROW_KEY, row_hash, texts
 from barmill.llm.skew import salted_join
 from barmill.runtime import materialize
 
@@ -61,16 +61,17 @@ def findings(
     copied_repositories: int = 10,
     detectors: tuple[Detector, ...] = DETECTORS,
 ) -> DataFrame:
-    """Per reported span: doc_id, kind, start, end, value_hash, n_repositories, n_owners, verdict.
+    """Per reported span: ROW_KEY, kind, start, end, value_hash, n_repositories, n_owners, verdict.
 
     Matches are leftmost and don't overlap within a kind. A span covers the secret value alone, in
     code points with the end excluded. Its verdict is `example` if `copied_owners` hold the value,
     or several owners in `copied_repositories`; else `placeholder` if it looks made up; else `live`.
     Values themselves never leave the scanning task, only their SHA-256.
 
-    A null owner or repository counts as one of its own. Null and empty texts have no spans, and
-    repeated rows count once. Rows without an id are left out, and other columns are ignored. A text
-    counts whole however long, and no rows give no rows.
+    A null owner or repository counts as one of its own. Null and empty texts have no spans. Repeated
+    rows count once, and different texts under one id are told apart by `row_hash`. Rows without an
+    id are left out, and other columns are ignored. A text counts whole however long, and no rows
+    give no rows.
     """
     rows = texts(docs, F.col(repository).alias("repository"), F.col(owner).alias("owner"))
     spans = materialize(_candidates(rows, detectors))
@@ -91,17 +92,18 @@ def findings(
         salted_join(spans, ownership, ["value_hash"], "doc_id")
         .withColumn("verdict", verdict)
         .where(base | (F.col("verdict") == "live"))
-        .select("doc_id", "kind", "start", "end", "value_hash", n_repositories, n_owners, "verdict")
+        .select(*ROW_KEY, "kind", "start", "end", "value_hash", n_repositories, n_owners, "verdict")
+        .distinct()
     )
 
 
 def _candidates(rows: DataFrame, detectors: tuple[Detector, ...]) -> DataFrame:
     """Spark's regular expressions give no positions, so they are summed from gaps and matches."""
-    document = ["doc_id", "repository", "owner", "text_hash"]
+    document = [*ROW_KEY, "repository", "owner"]
     matches = (
-        rows.withColumn("text_hash", F.xxhash64("text"))
+        rows.withColumn("row_hash", row_hash())
         .select(*document, F.inline(F.concat(*map(_matches, detectors))))
-        .repartition("doc_id")
+        .repartition(*ROW_KEY)
         .distinct()
     )
     in_order = Window.partitionBy(*document, "kind").orderBy("number")
@@ -109,7 +111,7 @@ def _candidates(rows: DataFrame, detectors: tuple[Detector, ...]) -> DataFrame:
         matches.withColumn("end", F.sum("advance").over(in_order))
         .where("counts")
         .withColumn("start", F.col("end") - F.col("length"))
-        .select("doc_id", "repository", "owner", "kind", "start", "end", "value_hash", "made_up")
+        .select(*document, "kind", "start", "end", "value_hash", "made_up")
     )
 
 

@@ -36,6 +36,8 @@ def test_base_spans_equal_a_plain_scan(spark, tmp_path):
         (-1, "token=secret: abcdefghij"),
         (-2, "😀 AKIAQ7RT2MQ7RT2M AKIAQ7RT2MQ7RT2 " * 3000),
         *[(-3, "é token=k2J9x0Qp and token=k2J9x0Qp")] * 2,
+        *((-4, text) for text in ("token=k2J9x0Qp1z", "the token=k2J9x0Qp1z", "nothing")),
+        (-4, "token=k2J9x0Qp1z", "another source"),
         *((n, "".join(draws.choices(FRAGMENTS, k=80))) for n in range(300)),
     ]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
