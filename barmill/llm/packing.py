@@ -1,7 +1,7 @@
 """Packing documents into training sequences of a fixed length, by bounded-space best fit."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from math import ceil
 
 import numpy as np
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from barmill.functions.formulas import derive, named
 from barmill.llm.batches import binary_column, by_text_size, offsets_of
 from barmill.llm.corpus import readable_texts
+from barmill.llm.skew import numbered_copies
 from barmill.llm.tokens import BatchEncoder
 from barmill.runtime import materialize_measured
 
@@ -57,17 +58,29 @@ def cut(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0)
     return readable_texts(docs).mapInArrow(per_batch, PIECES)
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, open_bins: int = 4096) -> DataFrame:
+def pack(
+    pieces: DataFrame,
+    capacity: int = 2048,
+    open_bins: int = 4096,
+    seed: int = 0,
+    identity: Sequence[str] = (),
+) -> DataFrame:
     """Add `sequence_id` and `offset` to rows with a `length` from 1 to `capacity`.
 
     The pieces are dealt into independent streams, each packed online with at most `open_bins`
     unfinished sequences. A stream arrives in waves of about that many pieces, longest first, which
     brings the online result close to that of best fit over all pieces sorted. Only the columns that
     the caller leaves in `pieces` are shuffled.
+
+    Waves and ties are decided by a hash of the `seed`, the columns `identity` (by default all) and
+    a number that spreads a repeated piece. So the result doesn't depend on the partitioning. Other
+    columns pass through whatever their names, except that the two new ones replace their namesakes.
+    No rows give no rows.
     """
-    drawn = pieces.withColumn("_draw", F.xxhash64(F.monotonically_increasing_id()))
-    drawn, measured = materialize_measured(
-        drawn.drop("sequence_id", "offset"),
+    pieces = pieces.drop("sequence_id", "offset")
+    name = F.xxhash64(F.lit(seed), F.struct(*(identity or ["*"])), "length").alias("name")
+    rows, measured = materialize_measured(
+        pieces.select(F.struct("*").alias("piece"), "length", name),
         n_pieces="count(*)",
         n_fitting=f"count_if(length BETWEEN 1 AND {capacity})",
     )
@@ -75,19 +88,20 @@ def pack(pieces: DataFrame, capacity: int = 2048, open_bins: int = 4096) -> Data
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
     n_waves = max(ceil(measured["n_pieces"] / open_bins), 1)
     n_streams = ceil(n_waves / WAVES_PER_STREAM)
-    wave = f"pmod(_draw, {n_waves})"
+    drawn = derive(numbered_copies(rows, ["name"], ["length"], "copy"), draw="xxhash64(name, copy)")
+    wave = f"pmod(draw, {n_waves})"
     arriving = (
-        derive(drawn, _stream=f"{wave} % {n_streams}")
-        .repartition("_stream")
-        .sortWithinPartitions("_stream", F.expr(wave), F.desc("length"), "_draw")
-        .drop("_draw")
+        drawn.select("piece", "length", "draw", *named(stream=f"{wave} % {n_streams}"))
+        .repartition("stream")
+        .sortWithinPartitions("stream", F.expr(wave), F.desc("length"), "draw")
+        .drop("draw")
     )
 
     def per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, bins = None, None
         for batch in batches:
             sequence_ids, offsets = [], []
-            for stream, length in zip(batch["_stream"].to_pylist(), batch["length"].to_pylist()):
+            for stream, length in zip(batch["stream"].to_pylist(), batch["length"].to_pylist()):
                 if stream != current:
                     current, bins = stream, OpenBins(capacity, open_bins)
                 number, offset = bins.place(length)
@@ -97,7 +111,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, open_bins: int = 4096) -> Data
             yield batch.append_column("offset", pa.array(offsets, pa.int64()))
 
     schema = StructType([*arriving.schema]).add("sequence_id", "long").add("offset", "long")
-    return arriving.mapInArrow(per_batch, schema).drop("_stream")
+    return arriving.mapInArrow(per_batch, schema).select("piece.*", "sequence_id", "offset")
 
 
 def sequences(placed: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from barmill.llm import packing
 from barmill.llm.tokens import BatchEncoder, read_tokenizer
-from tests.llm.corpora import documents, odd_rows, prose, with_ids
+from tests.llm.corpora import documents, odd_rows, prose, tuples, with_ids
 
 DEFINITION = read_tokenizer("byte_bpe_50k.json")
 PLAIN = Tokenizer.from_str(DEFINITION)
@@ -74,6 +74,31 @@ def test_the_tightest_bin_is_chosen_and_the_fullest_closes():
     assert bins.place(1) == (2, 7)
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.integers(1, 12), max_size=60), st.integers(1, 5))
+def test_placement_equals_a_search_of_all_open_bins(lengths, limit):
+    bins, open_bins, n_begun = packing.OpenBins(12, limit), [], 0
+    for time, length in enumerate(lengths):
+        # An open bin is its free space, minus the time of its last piece, and its number.
+        best = min((entry for entry in open_bins if entry[0] >= length), default=(12, 0, n_begun))
+        assert bins.place(length) == (best[2], 12 - best[0])
+        n_begun = max(n_begun, best[2] + 1)
+        open_bins = sorted(set(open_bins) - {best})
+        if best[0] > length:
+            open_bins = [*open_bins[len(open_bins) == limit :], (best[0] - length, -time, best[2])]
+
+
+def test_packing_depends_on_the_seed_but_not_on_partitions_or_names(spark):
+    pieces = spark.range(3000).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS name", "1 + name % 7 * 9 AS length", "1 AS stream", "2 AS draw"
+    )
+    placed = tuples(packing.pack(pieces.repartition(2), 64, open_bins=20))
+    again = pieces.repartition(3).selectExpr("*", "'stale' AS offset")
+    assert tuples(packing.pack(again, 64, open_bins=20)) == placed
+    assert [row[:4] for row in placed] == tuples(pieces)
+    assert tuples(packing.pack(pieces, 64, open_bins=20, seed=1)) != placed
+
+
 def test_no_bin_overflows():
     draws, bins, filled = random.Random(1), packing.OpenBins(100, 8), defaultdict(int)
     for length in draws.choices(range(1, 101), k=5000):
