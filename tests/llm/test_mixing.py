@@ -10,6 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from barmill.llm import queries
+from barmill.llm.corpus import read
 from barmill.llm.mixing import apply_mix, fit_budget, plan_mix, repeating_weights
 from tests.llm.corpora import documents, odd_rows, prose, tuples
 
@@ -92,6 +94,23 @@ def test_a_huge_source_is_fitted_exactly_and_keeps_its_lengths():
     assert taken[1:] / counts[1:] == pytest.approx(1 / 3, abs=0.001)
 
 
+def test_the_query_takes_whole_documents_up_to_plain_targets(spark, sample_dir):
+    docs = {doc.doc_id: doc for doc in read(spark, sample_dir, "documents").collect()}
+    found, sizes, taken = queries.source_mix(spark, sample_dir).collect(), Counter(), Counter()
+    assert sorted(row.doc_id for row in found) == sorted(docs)
+    for row in found:
+        assert row.size == len(docs[row.doc_id].text.encode().split())
+        assert row.taken in (0, row.size, 2 * row.size)
+        sizes[docs[row.doc_id].source] += row.size
+        taken[docs[row.doc_id].source] += row.taken
+    targets = plain_targets(sizes)
+    for row in found:
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(float(targets[row.source]))
+        # Right below its cap, a source can't come nearer than half its shortest document.
+        assert abs(taken[row.source] - row.target) <= max(row.size / 2, 1)
+
+
 def test_no_rows(spark):
     docs = documents(spark, [])
     assert apply_mix(docs, plan_mix(docs, repeating_weights(docs, (1,)))).collect() == []

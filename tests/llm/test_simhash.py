@@ -7,8 +7,9 @@ from itertools import combinations
 import pytest
 from xxhash import xxh64_intdigest
 
-from barmill.llm import simhash
+from barmill.llm import queries, simhash
 from barmill.llm.components import components
+from barmill.llm.corpus import read
 from tests.llm.corpora import documents, odd_rows, prose, tuples, with_ids
 
 
@@ -69,5 +70,11 @@ def test_one_row_of_each_group_stays(spark):
     assert tuples(kept.select("doc_id")) == [(3,), (9,)]
 
 
+def test_the_query_gives_fingerprints_in_hexadecimal(spark, tiny_dir):
+    docs = read(spark, tiny_dir, "documents").collect()
+    expected = sorted((doc.doc_id, f"{plain_fingerprint(doc.text):016x}") for doc in docs)
+    assert [row[:2] for row in tuples(queries.near_copy_components(spark, tiny_dir))] == expected
+
+
 def test_no_rows(spark):
     assert simhash.near_copies(documents(spark, [])).collect() == []
