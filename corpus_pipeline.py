@@ -49,7 +49,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
         derive(pieces, ids_crc32="crc32(token_ids)", piece_id="monotonically_increasing_id()")
     )
     # Placing needs only lengths, so the token ids are kept out of the Python workers' memory.
-    placed = packing.pack(pieces.drop("token_ids"))
+    placed = packing.pack(pieces.drop("token_ids"), identity=["doc_id", "piece", "ids_crc32"])
     token_ids = shuffled(pieces.select("piece_id", "token_ids"))
     return placed.join(token_ids, "piece_id").drop("piece_id")
 
