@@ -12,7 +12,6 @@ from barmill.functions.formulas import derive, named
 from barmill.llm.scratch import scratch_tables
 from barmill.llm.skew import salted_join
 from barmill.llm.stripes import extended, merged_stripes
-from barmill.operators.keyed import shuffled
 from barmill.operators.ranking import top_per_group
 from barmill.runtime import materialize
 
@@ -36,8 +35,8 @@ def mine(
     longer one that holds it has `subsumed_percent` of its occurrences. The best score comes first,
     then the more frequent phrase, then the one with the smaller UTF-8 bytes. All counts are exact.
 
-    A null text is empty, and a null `lang` is `und`. Every row counts, as often as it occurs; ids and
-    other columns are ignored. A text counts whole however long, and no rows give no rows.
+    A null text is empty, and a null `lang` is `und`. Every row counts, as often as it occurs; ids
+    and other columns are ignored. A text counts whole however long, and no rows give no rows.
     """
     rows = docs.select(
         F.make_valid_utf8(F.coalesce(F.col("lang").cast("string"), F.lit("und"))).alias("lang"),
@@ -51,7 +50,8 @@ def mine(
             .where(f"total >= {min_count}")
         )
         candidates = extended(stripes.where("prefix != ''"))
-        scored = store(_scored(store(_unsubsumed(candidates, prefixes, subsumed_percent)), prefixes))
+        candidates = store(_unsubsumed(candidates, prefixes, subsumed_percent))
+        scored = store(_scored(candidates, prefixes))
         best = top_per_group(scored, ["lang"], ["score DESC", "a DESC", "phrase"], top, "rank")
         figures = ("phrase", "a", "l", "r", "n", "score", "cut")
         return materialize(best.select("lang", F.col("rank").cast("long"), *figures))

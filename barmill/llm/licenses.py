@@ -44,7 +44,7 @@ LICENSE_FILE_SHARE = 0.5
 HEADER_SHARE = 0.05
 # A longer passage of a licence file is a licence's own wording rather than a notice.
 NOTICE_CHARACTERS = 300
-# A file up to this length may be nothing but a licence, whatever its name, and is also matched whole.
+# A file up to this length may be nothing but a licence, whatever its name, so it is matched whole.
 SHORT_FILE_CHARACTERS = 3000
 
 DIRECTORY = ["repository_key", "directory"]

@@ -3,8 +3,8 @@
 Every part of the dataset, such as a language, has a tree over its rows in the order of their ids,
 and a top tree joins the parts' subroots. A level is a table of numbered nodes. Within blocks of a
 few runs, lag and lead columns at fixed offsets, masked by a node's slot and its run's length, give
-its siblings, and the first child of each run hashes the parent. Proofs are then handed down level by
-level, so that no node ever meets more than its own children.
+its siblings, and the first child of each run hashes the parent. Proofs are then handed down level
+by level, so that no node ever meets more than its own children.
 
 All digests are SHA-256 in lower-case hexadecimal, and are concatenated as that text.
 """
@@ -133,7 +133,7 @@ def build(
 def leaf_digest(fields: Sequence[str] = FIELDS) -> Column:
     """The hash of the fields, each as `-` for null, or as its byte count, `:` and its text."""
     values = (F.col(field).cast("string") for field in fields)
-    encoded = (F.concat(F.octet_length(value).cast("string"), F.lit(":"), value) for value in values)
+    encoded = (F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in values)
     return F.sha2(F.concat(*(F.coalesce(field, F.lit("-")) for field in encoded)), 256)
 
 

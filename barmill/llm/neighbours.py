@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product: inverted lists and an adaptive dimension scan.
 
 Every vector joins the list of its nearest centroid. The lists are laid end to end and cut into
-shards of equal size, so a crowded list simply spans several. A task loads and rotates its shard once,
-and then all queries that probe one of its lists stream past it in blocks.
+shards of equal size, so a crowded list simply spans several. A task loads and rotates its shard
+once, and then all queries that probe one of its lists stream past it in blocks.
 """
 
 from collections.abc import Iterable, Iterator

@@ -41,9 +41,9 @@ def verdicts(
 
     A text fails the base rules if it has fewer than MIN_WORDS words or repeats more than
     MAX_REPEAT_PERCENT of them; it then has no distance. All other texts enter the estimates, which
-    rest on the share `support` of a group. A text is kept unless a normal vector would be as far out
-    with a chance below `significance`. Its `peers` are the texts of its `lang` and `source`; if these
-    are fewer than `min_peers`, those of its language, and failing that all.
+    rest on the share `support` of a group. A text is kept unless a normal vector would be as far
+    out with a chance below `significance`. Its `peers` are the texts of its `lang` and `source`; if
+    these are fewer than `min_peers`, those of its language, and failing that all.
 
     Texts with equal statistics count once in an estimate, so copies can't make themselves the norm.
     A null text has no words, and a null language or source is one of its own. A repeated row is

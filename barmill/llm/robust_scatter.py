@@ -7,7 +7,8 @@ which lie in blocks of bounded size. One counts their distances to find the radi
 share, and one sums the moments within it. Only counts and sums of a group ever meet.
 
 The unit matrix is added to each covariance, as in the regularised form (Boudt et al., 2020). So a
-group whose points mostly agree still has an estimate, and 1 should be the least spread that matters.
+group whose points mostly agree still has an estimate, and 1 should be the least spread that
+matters.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -17,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from barmill.functions.formulas import derive, named
 from barmill.llm.skew import with_group_values
@@ -61,12 +61,12 @@ def raw_estimates(points: DataFrame, n_dimensions: int, support: float = 0.75) -
 def squared_distance(point: Column, centre: Column, whitening: Column) -> Column:
     """The squared Mahalanobis distance of a point under an estimate."""
 
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+    def dot(left: Column, right: Column) -> Column:
+        products = F.zip_with(left, right, lambda x, y: x * y)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
     offset = F.zip_with(point, centre, lambda x, mean: x - mean)
-    whitened = F.transform(whitening, lambda row: total(F.zip_with(row, offset, lambda w, x: w * x)))
-    return total(F.transform(whitened, lambda x: x * x))
+    return F.aggregate(whitening, F.lit(0.0), lambda total, row: total + dot(row, offset) ** 2)
 
 
 def chi_square_quantile(share: float, degrees: int) -> float:
@@ -164,7 +164,7 @@ class _Blocks:
         # An estimate weighs as much as several plain rows.
         per_block = sized(per_block, self._n_blocks * n_dimensions)
         paired = self._rows.join(per_block, ["group", "block"])
-        return paired.mapInArrow(per_batch, StructType.fromDDL(f"{schema}, group STRING, start INT"))
+        return paired.mapInArrow(per_batch, f"{schema}, group STRING, start INT")
 
     def _solved(self, sums: DataFrame, share: float) -> DataFrame:
         """Add up the blocks' `moments`, and turn them into estimates."""

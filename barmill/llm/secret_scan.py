@@ -68,10 +68,10 @@ def findings(
     or several owners in `copied_repositories`; else `placeholder` if it looks made up; else `live`.
     Values themselves never leave the scanning task, only their SHA-256.
 
-    A null owner or repository counts as one of its own. Null and empty texts have no spans. Repeated
-    rows count once, and different texts under one id are told apart by `row_hash`. Rows without an
-    id are left out, and other columns are ignored. A text counts whole however long, and no rows
-    give no rows.
+    A null owner or repository counts as one of its own. Null and empty texts have no spans.
+    Repeated rows count once, and different texts under one id are told apart by `row_hash`. Rows
+    without an id are left out, and other columns are ignored. A text counts whole however long, and
+    no rows give no rows.
     """
     rows = texts(docs, F.col(repository).alias("repository"), F.col(owner).alias("owner"))
     spans = materialize(_candidates(rows, detectors))

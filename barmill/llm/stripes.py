@@ -4,9 +4,10 @@ A task sums the stripes of a few megabytes of text, and the stripes of one prefi
 word by word. The empty word counts the prefix's other occurrences, such as those at the end of a
 piece, so a stripe adds up to the prefix's own frequency.
 
-Prefixes grow by a word with each pass over the texts. A phrase can't be more frequent than its first
-or its last words, so a pass names a following word only if both were frequent in the pass before.
-Tasks learn that from a Bloom filter of bounded size, whose errors cost work but change no count.
+Prefixes grow by a word with each pass over the texts. A phrase can't be more frequent than its
+first or its last words, so a pass names a following word only if both were frequent in the pass
+before. Tasks learn that from a Bloom filter of bounded size, whose errors cost work but change no
+count.
 """
 
 import string
@@ -72,7 +73,8 @@ def extended(stripes: DataFrame) -> DataFrame:
 class _Prefixes:
     """The prefixes of some `length` that get a stripe: all, or those in the Bloom filter `cells`.
 
-    A prefix gets its share of `spread` segments, so fewer than that many are `hot` and have several.
+    A prefix gets its share of `spread` segments, so fewer than that many are `hot` and have
+    several.
     """
 
     length: int
@@ -122,7 +124,7 @@ class _Words:
         self.followed[after_pieces[after_pieces > 0] - 1] = False
 
     def phrases(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each word: the hash of the phrase that starts there, and whether its piece holds it."""
+        """For each word: the hash of the phrase from there on, and if its piece holds it."""
         hashes, whole = _hashed(self.langs)[self.lang_ids], np.ones(len(self.ids), bool)
         for shift in range(length):
             hashes ^= self.word_hashes[np.roll(self.ids, -shift)]

@@ -1,4 +1,4 @@
-"""Exact counts that describe the make-up of texts, computed for a batch of whole texts at a time."""
+"""Exact counts that describe the make-up of texts, computed for a batch of whole texts at once."""
 
 import string
 from collections.abc import Iterable, Iterator

@@ -7,8 +7,6 @@ import textwrap
 from collections import Counter
 from pathlib import PurePosixPath
 
-import pytest
-
 from barmill.llm import licenses
 from barmill.llm.license_templates import PROPRIETARY, TEMPLATES, TITLES
 from tests.llm.corpora import prose

@@ -88,7 +88,8 @@ def test_each_text_is_judged_among_its_peers(spark):
 
     rows = [(n, prose(n, 80 + n % 50), "web") for n in range(100, 160)]
     rows += [(n, with_bars(n), "tables") for n in range(200, 260)]
-    junk = [(1, with_bars(1), "web"), (2, prose(2, 99), "tables"), (3, prose(3, 99).upper(), "rare")]
+    junk = [(1, with_bars(1), "web"), (2, prose(2, 99), "tables")]
+    junk += [(3, prose(3, 99).upper(), "rare")]
     junk += [(1000 + n, with_bars(4), "web") for n in range(300)]
     others = [*odd_rows(), (1, prose(5, 99), "web"), (6, prose(6, 99), "rare")]
     others += [(7, f"{prose(7, 9)} " * 5), (8, prose(8, 9)), (8, prose(8, 9))]
