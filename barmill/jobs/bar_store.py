@@ -1,7 +1,8 @@
 """Upkeep of the bar store and its factor table, both kept by calendar year, month and bucket.
 
 A load first compares its bars with the stored ones, and then rewrites only the buckets in which one
-differs. So a repeated load replaces no file, and a late bar costs one bucket however large the store.
+differs. So a repeated load replaces no file, and a late bar costs one bucket however large the
+store.
 """
 
 import dataclasses

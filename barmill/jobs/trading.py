@@ -123,9 +123,9 @@ def run_trading_day(
     """Upgrade, sell, fill, order, close and prune, publishing all tables as one state.
 
     Sales come first so that their cash and places serve the same day's fills. Of orders, ledger and
-    history, only the months that change or may lose a row are read and rewritten; of the others, the
-    summary that the day before has left tells enough. Returns one row per account, with counts from
-    before the pruning; the stored rows add the bars' `source` and `n_picks`.
+    history, only the months that change or may lose a row are read and rewritten; of the others,
+    the summary that the day before has left tells enough. Returns one row per account, with counts
+    from before the pruning; the stored rows add the bars' `source` and `n_picks`.
     """
     if not _is_booked(warehouse, DAY_SUMMARY, market):
         writes = _day_writes(warehouse, market, signals, keep, source)

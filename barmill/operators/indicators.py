@@ -86,7 +86,7 @@ def full_history_macd(bars: DataFrame) -> DataFrame:
 
 
 def oscillator_lines(bars: DataFrame) -> DataFrame:
-    """Relative strength, KDJ and on-balance volume along each symbol's bars with positive prices."""
+    """Relative strength, KDJ and on-balance volume over the bars with positive prices."""
     max_bars = len(TradingCalendar.of(bars))
     usable = adjusted_candles(bars.where("adjclose > 0")).where("least(open, high, low, close) > 0")
     tape = with_indicators(

@@ -1,10 +1,10 @@
 """A folder of Parquet tables that jobs update all at once or not at all.
 
-Every write goes to a fresh folder, divided by year and month if the table is dated, and large months
-further into buckets. When all writes of a step are complete, one small numbered JSON file names the
-folders that now make up each table. Readers follow the newest such file, so a job that stops
-half-way leaves the earlier state whole. Nothing is overwritten or deleted, and only one job at a
-time may write to a warehouse.
+Every write goes to a fresh folder, divided by year and month if the table is dated, and large
+months further into buckets. When all writes of a step are complete, one small numbered JSON file
+names the folders that now make up each table. Readers follow the newest such file, so a job that
+stops half-way leaves the earlier state whole. Nothing is overwritten or deleted, and only one job
+at a time may write to a warehouse.
 """
 
 import json
@@ -133,7 +133,7 @@ class Warehouse:
         return rows.where(f"{day} <= {literal(last)}") if last else rows
 
     def latest_date(self, table: str, as_of: date | None = None) -> date | None:
-        """A dated table's last date, or its last not after `as_of`, seeking from the newest month."""
+        """A dated table's last date, or its last not after `as_of`, sought newest month first."""
         written = set(_folders(self._entry(table)["parts"]).values()) - {UNDATED}
         starts = [start for start in map(month_start, written) if start <= (as_of or date.max)]
         for first in (*sorted(starts, reverse=True), None):

@@ -55,7 +55,7 @@ def old_books(spark, tmp_path) -> Warehouse:
             order(1, "A", 10.0),
         ],
         trade_history=[{"account_id": 1, "trade_date": day} for day in (*PAST, None)],
-        account_history=[{"account_id": 1, "nav_date": day, "total_assets": 90_000} for day in PAST],
+        account_history=[{"account_id": 1, "nav_date": d, "total_assets": 90_000} for d in PAST],
     )
     warehouse = Warehouse.scratch(spark, seed)
     trading.upgrade_books(warehouse, FIRST_DAY)
@@ -84,7 +84,8 @@ def test_single_steps_take_the_last_close_from_the_summary(old_books):
 
 def test_rows_that_arrive_between_two_days_are_noticed(spark, old_books):
     book_summary.refresh(old_books)
-    late = [{"account_id": n, "nav_date": date(2024, 6, 20), "total_assets": 70_000} for n in (1, 2)]
+    close = {"nav_date": date(2024, 6, 20), "total_assets": 70_000}
+    late = [{"account_id": n, **close} for n in (1, 2)]
     old_books.publish(append(HISTORY, frame(spark, HISTORY, late)))
     with unreadable(files_of(old_books, HISTORY, months=range(202401, 202406))):
         summary = trade(old_books, FIRST_DAY)
