@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 from functools import partial
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.formulas import named
 from barmill.llm.corpus import WHITESPACE, first_rows, row_text, texts, whole_rows
-from barmill.llm.skew import salted_join
+from barmill.llm.skew import salted_join, shuffle_partitions
 from barmill.operators.keyed import shuffled
 from barmill.runtime import materialize
 
@@ -44,8 +45,14 @@ def copy_groups(
     suspect_ids = _suspect_ids(hashes)
 
     suspects = materialize(hashed(rows.join(suspect_ids, "doc_id", "semi")))
-    groups = suspects.groupBy("hash", "content").agg(
-        *named(keep_id="min_by(doc_id, (-merit, doc_id))", group_size="count(*)")
+    # Every task holds a very common text, so their copies of it are gathered in two steps.
+    n_relays = isqrt(shuffle_partitions(docs))
+    groups = (
+        suspects.withColumn("relay", F.spark_partition_id() % n_relays)
+        .groupBy("hash", "content", "relay")
+        .agg(*named(best="min((-merit, doc_id))", n="count(*)"))
+        .groupBy("hash", "content")
+        .agg(*named(keep_id="min(best).doc_id", group_size="sum(n)"))
     )
     compared = salted_join(suspects, groups, ["hash", "content"], "doc_id")
     single = hashes.join(suspect_ids, "doc_id", "anti").withColumns(
