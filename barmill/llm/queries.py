@@ -130,11 +130,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in eight shards of nearly equal size in bytes."""
-    return sharding.shard(read(spark, data_dir, "documents"), n_shards=8).select(
+    """Every document's place in eight shards of nearly equal size in bytes.
+
+    Equal texts share a shard unless they fill over a tenth of one, when even sizes come first.
+    """
+    docs, checksum = read(spark, data_dir, "documents"), named(text_crc32="crc32(text)")
+    return sharding.shard(docs, n_shards=8, split_above=0.1, carried=checksum).select(
         "doc_id",
         "size",
-        *named(text_crc32="crc32(text)", law="'bytes'"),
+        "text_crc32",
+        *named(law="'bytes'"),
         "shard",
         "slot",
         *named(grown_shard="CAST(NULL AS INT)"),

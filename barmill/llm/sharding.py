@@ -5,8 +5,10 @@ equal texts side by side. The keys are cut into many ranges of similar size, eac
 and a shard is a run of consecutive ranges.
 """
 
+from collections import Counter
 from collections.abc import Sequence
-from itertools import groupby
+from itertools import groupby, pairwise
+from math import inf
 
 import numpy as np
 import pandas as pd
@@ -26,12 +28,20 @@ SAMPLES_PER_RANGE = 16
 OVERFULL = 2
 
 
-def shard(docs: DataFrame, n_shards: int = 8, seed: int = 0, leeway: float = 0.025) -> DataFrame:
-    """Per row: doc_id, text, size (UTF-8 bytes plus 1), shard, and slot (gapless from 0).
+def shard(
+    docs: DataFrame,
+    n_shards: int = 8,
+    seed: int = 0,
+    split_above: float = inf,
+    carried: Sequence[Column | str] = ("text",),
+) -> DataFrame:
+    """Per row: doc_id, the `carried` columns, size (UTF-8 bytes plus 1), shard, and slot (from 0).
 
-    Equal texts share a shard, unless that would move a boundary by more than both `leeway` of a
-    shard and half the largest record. The texts are shuffled once, by range and not by shard. The
-    number of ranges and samples follows from the shards and shuffle partitions, not from the data.
+    Equal texts share a shard, however uneven that makes the shards. A caller who prefers even ones
+    sets `split_above`: copies that together exceed this share of a shard may then lie in several
+    neighbouring shards, and all others still share one. What is `carried` is derived from `text`
+    and shuffled once, by range and not by shard. The number of ranges and samples follows from the
+    shards and shuffle partitions, not from the data.
 
     A null text is empty and has size 1. Each repeated row gets a slot. With few rows, some shards
     stay empty. Rows without an id are left out, and other columns are ignored. A text counts whole
@@ -43,13 +53,15 @@ def shard(docs: DataFrame, n_shards: int = 8, seed: int = 0, leeway: float = 0.0
     n_ranges = max(RANGES_PER_SHARD * n_shards, RANGES_PER_TASK * shuffle_partitions(docs))
     splitters, ranges = _even_ranges(keys, n_ranges)
     layout = docs.sparkSession.createDataFrame(
-        _layout(ranges, n_shards, leeway), "range INT, shard INT, first_slot LONG"
+        _layout(ranges, n_shards, split_above), "range INT, shard INT, first_slot LONG"
     )
     place = F.row_number().over(Window.partitionBy("range").orderBy("key"))
     return (
-        records.withColumn("range", _range_of(splitters))
+        records.select(F.struct("doc_id", *carried, "size").alias("record"), "key")
+        .withColumn("range", _range_of(splitters))
         .join(F.broadcast(layout), "range")
-        .select("doc_id", "text", "size", "shard", (F.col("first_slot") + place - 1).alias("slot"))
+        .select("record", "shard", (F.col("first_slot") + place - 1).alias("slot"))
+        .select("record.*", "shard", "slot")
     )
 
 
@@ -128,18 +140,19 @@ def _splitter(key: str, part: Row) -> str:
     return key if _text_hash(part.low) == _text_hash(part.high) else _text_hash(key)
 
 
-def _layout(ranges: list[Row], n_shards: int, leeway: float) -> list[tuple[int, int, int]]:
+def _layout(ranges: list[Row], n_shards: int, split_above: float) -> list[tuple[int, int, int]]:
     """(range, shard, first slot), with each boundary at the edge nearest to its ideal place."""
     edges = offsets_of([part.size for part in ranges])
-    inside_text = [_text_hash(a.high) == _text_hash(b.low) for a, b in zip(ranges, ranges[1:])]
-    between_texts = np.delete(edges, np.flatnonzero(inside_text) + 1)
     share = edges[-1] / n_shards
-    allowed = max([leeway * share, *(part.largest / 2 for part in ranges)])
-
-    ideal = share * np.arange(1, n_shards)
-    whole = _nearest(between_texts, ideal)
-    boundaries = np.where(np.abs(whole - ideal) <= allowed, whole, _nearest(edges, ideal))
-    shards = np.searchsorted(np.sort(boundaries), edges[:-1], "right")
+    # A text that spans several ranges has them to itself.
+    text_sizes = Counter()
+    for part in ranges:
+        text_sizes[_text_hash(part.low)] += part.size
+    borders = ((_text_hash(a.high), _text_hash(b.low)) for a, b in pairwise(ranges))
+    barred = [left == right and text_sizes[left] / share <= split_above for left, right in borders]
+
+    allowed = np.delete(edges, np.flatnonzero(barred) + 1)
+    shards = _nearest(allowed, share * np.arange(1, n_shards)).searchsorted(edges[:-1], "right")
     rows_before = offsets_of([part.n_rows for part in ranges])[:-1]
     first_slots = rows_before - rows_before[np.searchsorted(shards, shards)]
     return list(zip((part.range for part in ranges), shards.tolist(), first_slots.tolist()))

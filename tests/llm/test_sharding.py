@@ -1,10 +1,14 @@
 """Shards are complete, even and reproducible."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import accumulate
 from pathlib import Path
+from zlib import crc32
 
 import pyarrow.parquet as pq
+from xxhash import xxh64_intdigest
 
+from barmill.llm import queries
 from barmill.llm.sharding import shard, write_shards
 from tests.llm.corpora import documents, odd_rows, prose, tuples, with_ids
 
@@ -26,7 +30,7 @@ def by_shard(frame):
 
 def test_shards_are_even_although_a_third_of_the_rows_are_copies(spark):
     docs = documents(spark, ROWS)
-    sharded = shard(docs, n_shards=8)
+    sharded = shard(docs, n_shards=8, split_above=0.1)
     assert [row[:3] for row in tuples(sharded)] == sorted(
         (doc_id, text, len(text.encode()) + 1) for doc_id, text in with_ids(ROWS)
     )
@@ -36,7 +40,28 @@ def test_shards_are_even_although_a_third_of_the_rows_are_copies(spark):
     assert max(sizes) <= 1.06 * min(sizes)
     homes = {(row.text, row.shard) for rows in shards.values() for row in rows}
     assert len({home for home in homes if home[0] != HOT_TEXT}) == len(dict(homes)) - 1
-    assert tuples(shard(docs.repartition(7), n_shards=8)) == tuples(sharded)
+    assert tuples(shard(docs.repartition(7), n_shards=8, split_above=0.1)) == tuples(sharded)
+
+
+def test_by_default_even_a_third_of_the_rows_share_a_shard_if_they_are_copies(spark):
+    homes = shard(documents(spark, ROWS)).select("text", "shard").distinct().collect()
+    assert len(homes) == len(dict(homes))
+
+
+def test_the_query_cuts_the_plainly_sorted_records_near_their_quantiles(spark, tmp_path):
+    documents(spark, ROWS).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.shard_slots(spark, str(tmp_path)).orderBy("shard", "slot").collect()
+    seed = xxh64_intdigest(bytes(8), 42)
+    records = [(doc_id, text.encode()) for doc_id, text in with_ids(ROWS)]
+    records.sort(key=lambda record: (xxh64_intdigest(record[1], seed), record[0] % 2**64))
+    assert [(*row[:4], row.grown_shard) for row in found] == [
+        (doc_id, len(text) + 1, crc32(text), "bytes", None) for doc_id, text in records
+    ]
+    ends = list(accumulate(row.size for row in found))
+    misplaced = Counter()
+    for row, end in zip(found, ends, strict=True):
+        misplaced[row.shard] += row.size * (row.shard != 8 * (end - 1) // ends[-1])
+    assert max(misplaced.values()) <= 0.02 * ends[-1] / 8
 
 
 def test_files_hold_the_slots_in_order_around_a_giant_record(spark, tmp_path):
