@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.jobs import store_facts
-from barmill.jobs.trading import read_books
+from barmill.jobs.trading import closing_figures, live_orders, read_books
 from barmill.operators import reports, valuation
 from barmill.operators.comparison import strategy_comparison
 from barmill.operators.market import Market
@@ -12,7 +12,7 @@ from barmill.operators.performance import net_value_curve
 from barmill.operators.risk import risk_figures
 from barmill.runtime import concurrently, materialize
 from barmill.settings import BreakoutRule, Strategy
-from barmill.sources.tables import HOLDINGS
+from barmill.sources.tables import HOLDINGS, TRADES
 from barmill.sources.warehouse import Warehouse, replace
 
 
@@ -24,19 +24,22 @@ def report_table(market: Market, section: str) -> str:
 def write_daily_report(warehouse: Warehouse, market: Market, signals: DataFrame) -> DataFrame:
     """Write or replace the sections of today's report, and return one summary row per account.
 
-    The books are valued as they stand, so the report can be made with or without trading first.
+    The books are valued as they stand, so the report can be made with or without trading first. Of
+    orders and ledger no settled month is opened; the history is read for the net value curve and
+    the figures that rest on it.
     """
     books = read_books(warehouse)
     closing, picks, open_orders = concurrently(
         warehouse.spark,
-        lambda: materialize(books.closing_figures(market)),
+        lambda: materialize(closing_figures(warehouse, market)),
         lambda: materialize(reports.pick_lists(signals, market.strategy)),
-        lambda: reports.open_orders(books.orders),
+        lambda: reports.open_orders(live_orders(warehouse, market)),
     )
+    trades = warehouse.read_span(TRADES, market.day).where(f"trade_date = {market.today}")
     sections = {
         "picks": picks.where("list_name = 'all'").drop("list_name"),
         "orders": open_orders,
-        "trades": reports.statement_lines(books.trades.where(f"trade_date = {market.today}")),
+        "trades": reports.statement_lines(trades),
         "holdings": valuation.portfolio(books.holdings, market),
         "key_figures": books.key_figures(closing, market),
         "net_value": net_value_curve(books.after_close(closing, market).history, books.accounts),

@@ -48,6 +48,17 @@ def read_books(warehouse: Warehouse) -> Books:
     return Books(**{book: warehouse.read(table) for book, table in _BOOKS.items()})
 
 
+def closing_figures(warehouse: Warehouse, market: Market) -> DataFrame:
+    """Each account's value at today's close, with the close before taken from the summary."""
+    return _with_last_closes(warehouse, read_books(warehouse), market).closing_figures(market)
+
+
+def live_orders(warehouse: Warehouse, market: Market) -> DataFrame:
+    """The orders of this month and of the months that the summary shows to have an open one."""
+    books, _ = _with_live_orders(warehouse, read_books(warehouse), market)
+    return books.orders
+
+
 def upgrade_books(warehouse: Warehouse, opened_on: date, strategy: Strategy = Strategy()) -> None:
     """Write all five tables in their current layout, with typed orders and no unknown account."""
     books = read_books(warehouse).upgraded(strategy.opening_cash, opened_on)
@@ -104,7 +115,7 @@ def place_orders(warehouse: Warehouse, market: Market, signals: DataFrame) -> No
 def close_accounts(warehouse: Warehouse, market: Market) -> DataFrame:
     """Close the books for today and return each account's closing figures."""
     books, months = read_books(warehouse), _this_month(market)
-    closing = materialize(_with_last_closes(warehouse, books, market).closing_figures(market))
+    closing = materialize(closing_figures(warehouse, market))
     books = dataclasses.replace(books, history=warehouse.read(HISTORY, months))
     closed = books.after_close(closing, market)
     warehouse.publish(

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from barmill.codes import Side, Status
-from barmill.jobs import book_summary, screening, trading
+from barmill.jobs import book_summary, report, screening, trading
 from barmill.operators import activity
 from barmill.settings import Retention
 from barmill.sources.tables import (
@@ -82,6 +82,19 @@ def test_single_steps_take_the_last_close_from_the_summary(old_books):
         assert trading.close_accounts(old_books, market).first().daily_pnl == 10_000
 
 
+def test_the_report_opens_no_settled_month_of_orders_or_ledger(old_books):
+    def reported(day: date) -> tuple:
+        market = screening.rebuild_adjusted(old_books, as_of=day)
+        with unreadable(files_of(old_books, ORDERS, TRADES, months=[0, *range(202401, 202407)])):
+            summary = report.write_daily_report(old_books, market, screening.find_signals(market))
+        return summary.select("n_pending", "n_trades", "daily_pnl").first()
+
+    book_summary.refresh(old_books)
+    assert reported(FIRST_DAY) == (1, 0, 10_000)
+    trade(old_books, SECOND_DAY)
+    assert reported(SECOND_DAY) == (0, 1, 9_990.5)
+
+
 def test_rows_that_arrive_between_two_days_are_noticed(spark, old_books):
     book_summary.refresh(old_books)
     close = {"nav_date": date(2024, 6, 20), "total_assets": 70_000}
