@@ -32,7 +32,7 @@ from barmill.streaming import accounts, alerts, bars, orders
 
 SHOWN_ROWS = 40
 STREAMS = ("feed", "csv", "orders", "breakouts", "stops", "drawdowns")
-JOBS = ("sync", "signals", "versions", "audit", "risk", "summaries")
+JOBS = ("sync", "resync", "signals", "versions", "audit", "risk", "summaries")
 
 
 @dataclass(frozen=True)
@@ -88,6 +88,8 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> int:
     match args.job:
         case "sync":
             return 0 if sync.sync_feed(warehouse, target_date(args.at)) else 1
+        case "resync":
+            return 0 if sync.sync_full_history(warehouse, target_date(args.at), recheck=True) else 1
         case "signals":
             signal_history.refresh(warehouse, strategy)
         case "versions":

@@ -17,8 +17,10 @@ def derive(rows: DataFrame, /, **formulas: str) -> DataFrame:
     return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
 
 
-def literal(value: date | str | bool | int | float) -> str:
+def literal(value: date | str | bool | int | float | None) -> str:
     """A Python value as a SQL literal of the matching type."""
+    if value is None:
+        return "NULL"
     if isinstance(value, date):
         return f"DATE'{value.isoformat()}'"
     if isinstance(value, str):

@@ -8,6 +8,7 @@ store.
 import dataclasses
 import logging
 from collections.abc import Iterable, Sequence
+from datetime import date
 from itertools import product
 from typing import Self
 
@@ -43,13 +44,17 @@ _IS_ADDED = "effect = 'added'"
 
 @dataclasses.dataclass(frozen=True)
 class Delivery:
-    """Clean bars from one source, one per key, ready to be merged. It is false if it has none."""
+    """Clean bars from one source, one per key, ready to be merged. It is false if it has none.
+
+    If bars that the store already holds were left out, `through` is the last date with those too.
+    """
 
     source: str
     bars: DataFrame
     n_rows: int
     dates: TradingCalendar
     slots: tuple[int, ...]
+    through: date | None = None
 
     @classmethod
     def of(cls, source: str, bars: DataFrame) -> Self:
@@ -94,7 +99,7 @@ class Delivery:
 
 @dataclasses.dataclass(frozen=True)
 class Load:
-    """What a load has written so far, with dates as ISO text. It is false if that is nothing."""
+    """What a load has merged, with dates as ISO text. It is false if that is nothing."""
 
     source: str
     n_rows: int = 0
@@ -102,19 +107,16 @@ class Load:
     first: str | None = None
     last: str | None = None
 
+    @classmethod
+    def of(cls, source: str, n_rows: int, dates: TradingCalendar) -> Self:
+        """The load of a number of bars on some dates."""
+        if not n_rows:
+            return cls(source)
+        return cls(source, n_rows, len(dates), dates.first.isoformat(), dates.last.isoformat())
+
     def __bool__(self) -> bool:
         return self.n_rows > 0
 
-    def extended(self, later: Delivery) -> Self:
-        """The load once it has also written a delivery of later dates."""
-        return dataclasses.replace(
-            self,
-            n_rows=self.n_rows + later.n_rows,
-            n_dates=self.n_dates + len(later.dates),
-            first=self.first or later.dates.first.isoformat(),
-            last=later.dates.last.isoformat(),
-        )
-
     def record(self, one_row: DataFrame) -> Write:
         """The write that makes this the last load, with the columns of `one_row` beside it."""
         record = derive(
@@ -138,14 +140,17 @@ class Load:
 
 def merge(warehouse: Warehouse, delivery: Delivery) -> Load:
     """Replace or add the delivered bars and their factors, and record the load, all at once."""
-    load = Load(delivery.source)
-    if delivery:
-        load = load.extended(delivery)
-        record = load.record(warehouse.spark.range(1, numPartitions=1).select())
-        warehouse.publish(*merge_writes(warehouse, delivery), record)
+    load = Load.of(delivery.source, delivery.n_rows, delivery.dates)
+    if load:
+        publish_load(warehouse, load, *merge_writes(warehouse, delivery))
     return load.logged()
 
 
+def publish_load(warehouse: Warehouse, load: Load, *writes: Write) -> None:
+    """Publish the writes of a load together with its record."""
+    warehouse.publish(*writes, load.record(warehouse.spark.range(1, numPartitions=1).select()))
+
+
 def merge_writes(
     warehouse: Warehouse, delivery: Delivery, version: Sequence[str] = ()
 ) -> list[Write]:
@@ -258,7 +263,7 @@ def _grown_layout(warehouse: Warehouse, profiles: DataFrame, changes: DataFrame)
 def _change_counts(changes: DataFrame, delivery: Delivery) -> DataFrame:
     key = named(
         source=literal(delivery.source),
-        delivered_through=literal(delivery.dates.last),
+        delivered_through=literal(delivery.through or delivery.dates.last),
         month_start="trunc(tradedate, 'month')",
     )
     effects = ("added", "revised", "confirmed")

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Self
 
@@ -12,11 +12,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from barmill.functions.formulas import literal
-from barmill.jobs import store_facts
-from barmill.jobs.bar_store import Delivery, Load, merge, merge_writes
+from barmill.jobs import store_facts, synced_months
+from barmill.jobs.bar_store import Delivery, Load, merge, merge_writes, publish_load
+from barmill.jobs.synced_months import Increment
 from barmill.operators.calendar import TradingCalendar
-from barmill.operators.quality import suspicious_years
-from barmill.runtime import concurrently, materialize_measured
+from barmill.runtime import materialize_measured
 from barmill.settings import FULL_HISTORY_START, SYNC_TRADING_DAYS
 from barmill.sources import csv_files, feed
 from barmill.sources.tables import CALENDAR, FEED
@@ -36,10 +36,10 @@ class UnreadableFeed(Exception):
 
 @dataclass(frozen=True)
 class FullSync:
-    """The last full sync that published anything, with its load `so_far` while it is unfinished."""
+    """The last full sync that published anything, and whether it is still `unfinished`."""
 
     target: date | None = None
-    so_far: Load | None = None
+    unfinished: bool = False
 
     @classmethod
     def read(cls, warehouse: Warehouse) -> Self:
@@ -47,12 +47,12 @@ class FullSync:
         mark = warehouse.mark(FULL_SYNC)
         if mark is None:
             return cls()
-        return cls(date.fromisoformat(mark["target"]), mark["so_far"] and Load(**mark["so_far"]))
+        return cls(date.fromisoformat(mark["target"]), mark["unfinished"])
 
     @property
     def marks(self) -> dict[str, dict]:
         """The same as marks to publish."""
-        return {FULL_SYNC: {**asdict(self), "target": self.target.isoformat()}}
+        return {FULL_SYNC: {"target": self.target.isoformat(), "unfinished": self.unfinished}}
 
 
 def sync_feed(warehouse: Warehouse, target: date) -> Load:
@@ -69,54 +69,57 @@ def needs_full_sync(warehouse: Warehouse, target: date) -> bool:
     for the same target, so that a restarted run does what the unbroken one would have done.
     """
     last = FullSync.read(warehouse)
-    if last.so_far or last.target == target:
+    if last.unfinished or last.target == target:
         return True
     return not store_facts.calendar(warehouse).through(FULL_HISTORY_START)
 
 
-def sync_full_history(warehouse: Warehouse, target: date) -> Load:
+def sync_full_history(warehouse: Warehouse, target: date, recheck: bool = False) -> Load:
     """Merge the feed's bars from the calendar's first date through `target`, a year at a time.
 
-    After a stop, a run for the same target continues with the first year that wasn't published. One
-    for another target looks at all years again, since the feed may have corrected them by then.
-    The record of the load holds the store's new profile.
+    Months that an earlier sync has merged are passed over unless the feed or the store has changed
+    there, so after a stop any run continues with what is left. `recheck` compares all months, which
+    also finds what was changed in the starting tables. The record of the load counts all bars, and
+    holds the store's new profile.
     """
-    last = FullSync.read(warehouse)
-    load = last.so_far if last.so_far and last.target == target else Load("feed")
     with _reading_feed():
-        if load:
-            first = date.fromisoformat(load.last) + timedelta(days=1)
-        else:
-            first = TradingCalendar.of(warehouse.read(CALENDAR), "cal_date").first
-        rows = _feed_between(warehouse, first, target)
-        delivery, _ = concurrently(
-            warehouse.spark,
-            lambda: Delivery.of("feed", feed.clean_bars(rows)),
-            lambda: _check_convention(rows),
-        )
-    for year in delivery.split_by_year():
-        load = load.extended(year)
-        warehouse.publish(*merge_writes(warehouse, year), marks=FullSync(target, load).marks)
-    if load:
+        increment = Increment.of(warehouse, _whole_history(warehouse, target), recheck)
+    if years := increment.suspicious_years():
+        log.warning("median adjclose/close is below 1 in %s: is the feed back-adjusted?", years)
+    for year in increment.by_year():
+        writes = [*merge_writes(warehouse, year), increment.record(year.through)]
+        warehouse.publish(*writes, marks=FullSync(target, unfinished=True).marks)
+    if load := increment.load:
         record = load.record(store_facts.profile(warehouse))
-        warehouse.publish(record, marks=FullSync(target).marks)
+        warehouse.publish(record, increment.record(), marks=FullSync(target).marks)
     return load.logged()
 
 
-def sync_recent_window(warehouse: Warehouse, target: date, days: int = SYNC_TRADING_DAYS) -> Load:
-    """Merge the feed's bars of the last trading days up to `target`, but no older corrections."""
+def plan_full_history(warehouse: Warehouse, target: date) -> DataFrame:
+    """The `synced_months.plan` of the rows that a full sync would take. Nothing is written."""
+    return synced_months.plan(warehouse, _whole_history(warehouse, target))
+
+
+def sync_recent_window(
+    warehouse: Warehouse, target: date, days: int = SYNC_TRADING_DAYS, recheck: bool = False
+) -> Load:
+    """Merge the feed's bars of the last trading days up to `target`, but no older corrections.
+
+    Months are passed over as in `sync_full_history`, whichever of the two has merged them.
+    """
     with _reading_feed():
-        delivery = Delivery.of("feed", recent_feed_bars(warehouse, target, days))
-    return merge(warehouse, delivery)
+        increment = Increment.of(warehouse, _recent_window(warehouse, target, days), recheck)
+    if load := increment.load:
+        writes = merge_writes(warehouse, increment.at_once())
+        publish_load(warehouse, load, *writes, increment.record())
+    return load.logged()
 
 
 def recent_feed_bars(
     warehouse: Warehouse, target: date, days: int = SYNC_TRADING_DAYS
 ) -> DataFrame:
     """The clean feed bars on exactly the calendar's last `days` dates up to `target`."""
-    window = TradingCalendar.of(warehouse.read(CALENDAR), "cal_date").through(target).newest(days)
-    rows = _feed_between(warehouse, window.first, target)
-    return feed.clean_bars(rows).where(window.contains("tradedate"))
+    return feed.clean_bars(_recent_window(warehouse, target, days))
 
 
 def load_csv_folder(warehouse: Warehouse, folder: str) -> Load:
@@ -145,14 +148,20 @@ def _reading_feed() -> Iterator[None]:
         raise
 
 
+def _whole_history(warehouse: Warehouse, target: date) -> DataFrame:
+    first = TradingCalendar.of(warehouse.read(CALENDAR), "cal_date").first
+    return _feed_between(warehouse, first, target)
+
+
+def _recent_window(warehouse: Warehouse, target: date, days: int = SYNC_TRADING_DAYS) -> DataFrame:
+    window = TradingCalendar.of(warehouse.read(CALENDAR), "cal_date").through(target).newest(days)
+    rows = _feed_between(warehouse, window.first, target)
+    return rows.where(window.contains("CAST(bar_time AS DATE)"))
+
+
 def _feed_between(warehouse: Warehouse, first: date | None, last: date) -> DataFrame:
     """The feed rows in a range of trade dates, as a filter on the stored timestamp."""
     if first is None:
         return warehouse.read(FEED).where("false")
     end = last + timedelta(days=1)
     return warehouse.read(FEED).where(f"bar_time >= {literal(first)} AND bar_time < {literal(end)}")
-
-
-def _check_convention(rows: DataFrame) -> None:
-    if years := sorted(year for (year,) in suspicious_years(rows).collect()):
-        log.warning("median adjclose/close is below 1 in %s: is the feed back-adjusted?", years)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from barmill.functions.dates import business_date
 from barmill.functions.formulas import all_of, array_of, derive, literal, named
+from barmill.functions.months import month_of
 from barmill.functions.parsing import is_finite
 from barmill.functions.series import earlier
 from barmill.operators.calendar import TradingCalendar
@@ -97,23 +98,29 @@ def fetch_plan(
 
 def ratio_medians(feed: DataFrame) -> DataFrame:
     """Per year the exact median of adjclose/close; back-adjusted closes keep it at 1 or above."""
-    ratios = materialize(_feed_ratios(feed))
+    ratios = materialize(_feed_ratios(feed, bar_year="year(bar_time)"))
     sizes = ratios.groupBy("bar_year").agg(*named(n_rows="count(*)"))
     medians = exact_median(ratios, ["bar_year"], "ratio", "median_ratio")
     return derive(sizes.join(medians, "bar_year"), suspicious="median_ratio < 1")
 
 
-def suspicious_years(feed: DataFrame) -> DataFrame:
-    """The years that `ratio_medians` calls suspicious, told in one pass by counting around 1."""
-    sides = _feed_ratios(feed).groupBy("bar_year").agg(
+def ratio_sides(feed: DataFrame) -> DataFrame:
+    """Per `month`, the `surplus` of ratios below 1, and the nearest ratio on either side of 1."""
+    return _feed_ratios(feed, month=month_of("bar_time")).groupBy("month").agg(
         *named(
             surplus="count_if(ratio < 1) - count_if(ratio >= 1)",
             nearest_below="max(ratio) FILTER (WHERE ratio < 1)",
             nearest_above="min(ratio) FILTER (WHERE ratio >= 1)",
         )
     )
-    below_one = "surplus > 0 OR (surplus = 0 AND nearest_below + nearest_above < 2)"
-    return sides.where(below_one).select("bar_year")
+
+
+def suspicious_years(sides: DataFrame) -> DataFrame:
+    """The years that `ratio_medians` calls suspicious, told from their months' `ratio_sides`."""
+    years = sides.groupBy(*named(bar_year="int(month DIV 100)")).agg(
+        *named(surplus="sum(surplus)", middle="max(nearest_below) + min(nearest_above)")
+    )
+    return years.where("surplus > 0 OR (surplus = 0 AND middle < 2)").select("bar_year")
 
 
 def arrival_delays(feed: DataFrame) -> DataFrame:
@@ -182,11 +189,11 @@ def liquidity_cutoffs(
     return _spread(grouped, shares)
 
 
-def _feed_ratios(feed: DataFrame) -> DataFrame:
-    """`bar_year` and `ratio` of every delivery that has both."""
+def _feed_ratios(feed: DataFrame, **period: str) -> DataFrame:
+    """The `period` and the `ratio` of every delivery that has both."""
     usable = all_of(["bar_time IS NOT NULL", "close != 0", *map(is_finite, ("adjclose", "close"))])
-    ratios = feed.where(usable).selectExpr(
-        "ingest_seq", "year(bar_time) AS bar_year", "double(adjclose) / double(close) AS ratio"
+    ratios = feed.where(usable).select(
+        "ingest_seq", *named(**period, ratio="double(adjclose) / double(close)")
     )
     return ratios.distinct().drop("ingest_seq")
 

@@ -19,6 +19,8 @@ from barmill.sources.warehouse import Warehouse, replace
 FETCH_RUNS = (date(2025, 6, 20), date(2025, 6, 22), date(2025, 6, 27), date(2025, 6, 27))
 # A sync, one a month later, and a repeat of that
 SYNC_RUNS = (date(2025, 5, 30), SYNC_TARGET, SYNC_TARGET)
+# The target of a sync in the middle of a month
+EARLIER_SYNC = date(2025, 5, 15)
 # In UTC, the evening of a trading day
 PAST_RUN = datetime(2025, 6, 20, 12)
 
@@ -71,6 +73,17 @@ def sync_change_log(
     return warehouse.read(tables.BAR_CHANGES)
 
 
+def next_sync_workload(
+    spark: SparkSession, data_dir: str, earlier: date = EARLIER_SYNC, target: date = SYNC_TARGET
+) -> DataFrame:
+    """Per month of the feed, its rows and whether an `earlier` sync has left any work there."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    sync.sync_full_history(warehouse, earlier)
+    months = sync.plan_full_history(warehouse, target)
+    month_start = "make_date(int(month DIV 100), month % 100, 1) AS month_start"
+    return months.selectExpr(month_start, "n_deliveries", "state")
+
+
 def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each bar that the feed has delivered, with the time when it was valid."""
     warehouse = Warehouse.scratch(spark, data_dir)

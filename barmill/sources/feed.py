@@ -5,12 +5,15 @@ from pyspark.sql import DataFrame
 from barmill.functions import parsing, symbols
 from barmill.functions.exact import round_even
 from barmill.functions.formulas import all_of, named
+from barmill.functions.months import month_of
 from barmill.operators.keyed import keep_last
 from barmill.operators.listings import with_symbol
 from barmill.sources.tables import BAR_KEY, NUMBERS, PRICES, STORED_DECIMALS
 
 IDENTIFIED = f"bar_time IS NOT NULL AND {symbols.is_named('instrument')}"
 
+_CLEANED_FROM = ("ingest_seq", "bar_time", "instrument", *NUMBERS)
+
 
 def usable_versions(feed: DataFrame, *more_columns: str) -> DataFrame:
     """The identified rows with five positive prices, rounded and keyed like stored bars."""
@@ -24,3 +27,15 @@ def usable_versions(feed: DataFrame, *more_columns: str) -> DataFrame:
 def clean_bars(feed: DataFrame) -> DataFrame:
     """The last usable version of each bar, with its `ingest_seq`."""
     return keep_last(usable_versions(feed), BAR_KEY, "ingest_seq")
+
+
+def month_digests(feed: DataFrame) -> DataFrame:
+    """Per `month` of bars: `n_deliveries`, and a `digest` of all that `clean_bars` reads of them.
+
+    The rows' hashes are summed, so their order doesn't matter and copies don't cancel out.
+    """
+    # The hash skips nulls, so it would miss a value that moves into a neighbouring null column.
+    hashed = ", ".join(f"{name}, {name} IS NULL" for name in _CLEANED_FROM)
+    digest = f"string(sum(CAST(xxhash64({hashed}) AS DECIMAL(28))))"
+    months = feed.groupBy(*named(month=month_of("bar_time")))
+    return months.agg(*named(n_deliveries="count(*)", digest=digest))

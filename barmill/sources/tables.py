@@ -43,6 +43,7 @@ BAR_PROFILES = "bar_profiles"
 STORED_SYMBOLS = "stored_symbols"
 BAR_CHANGES = "bar_changes"
 BAR_VERSIONS = "bar_versions"
+SYNCED_MONTHS = "synced_months"
 
 # The tables that a warehouse keeps by month, with the column that dates their rows.
 DATED_BY = {
@@ -117,6 +118,8 @@ SCHEMAS = {
                     n_revised BIGINT, n_confirmed BIGINT""",
     BAR_VERSIONS: f"""symbol STRING, tradedate DATE, version_no INT, ingest_seq BIGINT,
                       valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ, {_numbers("DOUBLE")}""",
+    SYNCED_MONTHS: """month INT, digest STRING, n_bars BIGINT, days INT, surplus BIGINT,
+                      nearest_below DOUBLE, nearest_above DOUBLE""",
 }
 
 

@@ -59,6 +59,7 @@ def test_a_detached_warehouse_no_longer_reads_its_source(spark, tiny_dir, tmp_pa
     ("job", "table"),
     [
         ("sync", "stock_prices"),
+        ("resync", "synced_months"),
         ("signals", "screened_bar_checksums"),
         ("versions", "bar_versions"),
         ("audit", "trade_fault_counts"),
