@@ -70,8 +70,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses and keeps when all repeated strings of 400 bytes are removed.
 
     In the remaining `text`, a character that a cut has split reads as the replacement character.
+    A passage of over 50 words can be shorter than 400 bytes and then stays, so the last two columns
+    tell how many words, if any, lie in such passages that another document has too.
     """
-    return substring_dedup.remove_repeats(read(spark, data_dir, "documents"), 400).select(
+    docs = read(spark, data_dir, "documents")
+    return substring_dedup.remove_repeats(docs, 400, passage_words=51).select(
         "doc_id",
         "n_bytes",
         *named(
@@ -81,6 +84,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         "spans",
         *named(text="make_valid_utf8(string(kept))"),
+        "n_shared_words",
+        *named(has_repeated_passage="n_shared_words > 0"),
     )
 
 

@@ -31,6 +31,7 @@ from barmill.llm.batches import binary_column, by_text_size, flat_bytes, gather
 from barmill.llm.corpus import texts
 from barmill.llm.prefix_doubling import doubled_ranks
 from barmill.llm.scratch import Store, scratch_tables
+from barmill.llm.shared_passages import shared_words
 from barmill.llm.skew import salted_join
 from barmill.operators.keyed import shuffled
 from barmill.runtime import materialize
@@ -71,31 +72,42 @@ class _Geometry:
         return 2 * self.length
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 400, passage_words: int | None = None
+) -> DataFrame:
     """Per document: doc_id, n_bytes, the removed `spans` (start, end) and the bytes `kept`.
 
     A byte of the UTF-8 text goes if it lies in `min_length` bytes that also start anywhere else, in
     the same document or another, overlapping or not. All occurrences go, and cuts may fall inside a
     character. Spans are maximal, with the end excluded.
 
+    With `passage_words`, `n_shared_words` follows: the words of the original text in runs of that
+    many which another document has too, whatever the whitespace. It has no effect on what goes.
+
     Null and empty texts have no bytes. A repeated row is one document, and different texts under
     one id are each a document of their own. Rows without an id are left out, and other columns are
     ignored. A text counts whole however long, and no rows give no rows.
     """
     if min_length <= GRAM:
         raise ValueError(f"repeats must be longer than {GRAM} bytes")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("a passage must have a word")
     geometry = _Geometry(min_length, 1)
     while (wider := _Geometry(min_length, geometry.stride * FANOUT)).last_probe > 0:
         geometry = wider
 
     rows = _told_apart(derive(texts(docs), text="binary(text)"))
+    schema = "doc_id LONG, n_bytes LONG, spans ARRAY<STRUCT<start: LONG, end: LONG>>, kept BINARY"
     with scratch_tables(docs.sparkSession) as store:
         long_rows = rows.where(F.length("text") >= min_length).drop("given_id")
-        edges = materialize(_repeated_windows(long_rows, geometry, store))
-    return rows.join(shuffled(edges), "doc_id", "left").mapInArrow(
-        partial(_cut_out, min_length),
-        "doc_id LONG, n_bytes LONG, spans ARRAY<STRUCT<start: LONG, end: LONG>>, kept BINARY",
-    )
+        found = _repeated_windows(long_rows, geometry, store)
+        if passage_words:
+            counts = shared_words(rows.drop("given_id"), passage_words, store)
+            found = found.join(shuffled(counts), "doc_id", "full")
+            schema += ", n_shared_words LONG"
+        found = materialize(found)
+    marked = rows.join(shuffled(found), "doc_id", "left")
+    return marked.mapInArrow(partial(_cut_out, min_length), schema)
 
 
 def _told_apart(rows: DataFrame) -> DataFrame:
@@ -277,14 +289,15 @@ def _cut_out(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
             b"".join(text[a:b] for a, b in batched([0, *chain(*removed), len(text)], 2))
             for text, removed in zip(originals, spans, strict=True)
         ]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["given_id"],
-                "n_bytes": pa.array(map(len, originals), pa.int64()),
-                "spans": pa.array(spans, SPANS),
-                "kept": pa.array(kept, pa.binary()),
-            }
-        )
+        columns = {
+            "doc_id": batch["given_id"],
+            "n_bytes": pa.array(map(len, originals), pa.int64()),
+            "spans": pa.array(spans, SPANS),
+            "kept": pa.array(kept, pa.binary()),
+        }
+        if "n_shared_words" in batch.column_names:
+            columns["n_shared_words"] = batch["n_shared_words"].fill_null(0)
+        yield pa.record_batch(columns)
 
 
 def _covered(edges: list[dict[str, int]], length: int) -> list[tuple[int, int]]:

@@ -31,6 +31,22 @@ def by_counting(rows, length):
     return sorted(expected)
 
 
+def shared_by_counting(rows, min_words):
+    """Per (doc_id, n_bytes), the words under windows that several documents have."""
+    windows = {
+        (doc_id, len(text.encode())): list(zip(*(words[shift:] for shift in range(min_words))))
+        for doc_id, text in with_ids(rows)
+        for words in [text.encode().split()]
+    }
+    holders = Counter(window for of_text in windows.values() for window in set(of_text))
+
+    def n_covered(of_text):
+        starts = (start for start, window in enumerate(of_text) if holders[window] > 1)
+        return len({start + shift for start in starts for shift in range(min_words)})
+
+    return {document: n_covered(of_text) for document, of_text in windows.items()}
+
+
 def patchwork(length):
     """Excerpts of one text whose lengths lie around the threshold, and periodic texts."""
     draws, source = random.Random(length), prose(1, 3 * length)
@@ -64,14 +80,34 @@ def test_exactly_the_bytes_under_repeated_windows_go(spark, length):
     assert tuples(remove_repeats(documents(session, rows), length)) == by_counting(rows, length)
 
 
+@pytest.mark.parametrize("min_words", [51, 4])
+def test_shared_words_are_counted_even_where_no_byte_goes(spark, min_words):
+    draws, source = random.Random(min_words), prose(1, 6 * min_words).split()
+    rows = [*odd_rows(20_000), (1, f"{prose(2, min_words)} " * 2), (2, "ha " * 900)]
+    for n in range(10, 60):
+        size, start = draws.randint(min_words - 2, min_words + 9), draws.randrange(4 * min_words)
+        excerpt = draws.choice([" ", "\n", " \t"]).join(source[start : start + size])
+        rows.append((n, f"{prose(n, n % 7)} {excerpt} {prose(n + 99, n % 5)}"))
+    short = " ".join(map(str, range(min_words)))
+    rows += [(100 + n, f"{n}th {short}") for n in range(300)]
+    rows += [(3, "ha " * min_words), (4, "ha " * (min_words - 1))]
+    rows += [(5, prose(5, min_words) + end) for end in (" one", " other")]
+    found = remove_repeats(documents(spark, rows), passage_words=min_words).collect()
+    counted = {(row.doc_id, row.n_bytes): row.n_shared_words for row in found}
+    assert counted == shared_by_counting(rows, min_words)
+    assert [(r.spans, r.n_shared_words) for r in found if r.doc_id == 100] == [([], min_words)]
+
+
 def test_the_query_reports_what_counting_removes_from_the_sample(spark, tiny_dir):
     rows = read(spark, tiny_dir, "documents").select("doc_id", "text").collect()
+    shared = {document: (n, n > 0) for document, n in shared_by_counting(rows, 51).items()}
     assert tuples(queries.repeated_passages(spark, tiny_dir)) == [
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest(), spans, text)
+        + shared[doc_id, size]
         for doc_id, size, spans, kept in by_counting(rows, 400)
         for text in [kept.decode(errors="replace")]
     ]
 
 
 def test_no_rows(spark):
-    assert remove_repeats(documents(spark, [])).collect() == []
+    assert remove_repeats(documents(spark, []), passage_words=51).collect() == []
