@@ -25,7 +25,8 @@ def doubled_ranks(phrases: DataFrame, reach: int, store: Store) -> list[DataFram
     leaves once its prefix is unique or longer than `reach` bytes, though a few unique ones linger.
     """
     levels = []
-    ranked = _reranked(phrases, ["phrase"], store)
+    # Any order of the phrases will do. With a hash first, bytes are compared only where it ties.
+    ranked = _reranked(derive(phrases, hash="xxhash64(phrase)"), ["hash", "phrase"], store)
     # A long document is sorted in sections, each of which also sees the start of the next.
     width = SECTION_REACHES * max(reach, 1)
     sections = f"explode(sequence(greatest(start - {reach}, 0) DIV {width}, start DIV {width}))"
