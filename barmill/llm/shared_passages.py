@@ -19,32 +19,39 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from barmill.functions.formulas import derive, named
-from barmill.llm.batches import by_text_size, offsets_of
-from barmill.llm.scratch import Store
+from barmill.functions.formulas import named
+from barmill.llm.batches import binary_column, by_text_size, flat_bytes, offsets_of
+from barmill.llm.scratch import scratch_tables
 from barmill.operators.keyed import shuffled
+from barmill.runtime import materialize
 
 TEXT_BYTES_AT_ONCE = 1 << 20
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shared_words(rows: DataFrame, min_words: int, store: Store) -> DataFrame:
+def shared_words(rows: DataFrame, min_words: int) -> DataFrame:
     """(doc_id, n_shared_words) for rows with a unique `doc_id` and a binary `text`.
 
     A text that is missing from the result shares no passage.
     """
-    anchors = rows.mapInArrow(partial(_anchors, min_words), "doc_id LONG, names ARRAY<LONG>")
-    suspects = _with_shared_names(store(anchors)).drop("names")
-    windows = rows.join(shuffled(suspects), "doc_id").mapInArrow(
-        partial(_suspect_windows, min_words), "doc_id LONG, names ARRAY<LONG>, starts ARRAY<INT>"
-    )
-    return _with_shared_names(store(windows)).mapInArrow(
-        partial(_covered, min_words), "doc_id LONG, n_shared_words LONG"
-    )
-
-
-def _with_shared_names(lists: DataFrame) -> DataFrame:
-    """The stored rows (doc_id, names) with the names that are `shared`, if they have any."""
+    lists = "doc_id LONG, names ARRAY<LONG>"
+    with scratch_tables(rows.sparkSession) as store:
+        anchors = store(rows.mapInArrow(partial(_anchors, min_words), lists))
+        suspects = _with_own_names(anchors.selectExpr("doc_id", "size(names) AS n"), anchors)
+        suspects = suspects.where("NOT n <=> size(own)")
+        windows = store(
+            rows.join(shuffled(suspects), "doc_id").mapInArrow(
+                partial(_suspect_windows, min_words), f"{lists}, gaps BINARY"
+            )
+        )
+        counts = _with_own_names(windows, windows).mapInArrow(
+            partial(_covered, min_words), "doc_id LONG, n_shared_words LONG"
+        )
+        return materialize(store(counts))
+
+
+def _with_own_names(rows: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add the names in the `lists` that only the row's text has, as `own`; null for none."""
     own = (
         lists.selectExpr("doc_id", "explode(names) AS name")
         .groupBy("name")
@@ -54,9 +61,7 @@ def _with_shared_names(lists: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(*named(own="collect_list(name)"))
     )
-    paired = lists.join(shuffled(own), "doc_id", "left")
-    shared = derive(paired, shared="coalesce(array_except(names, own), names)")
-    return shared.where("size(shared) > 0").drop("own")
+    return rows.join(shuffled(own), "doc_id", "left")
 
 
 class _Windows:
@@ -79,15 +84,12 @@ class _Windows:
         self.row = rows[self.start]
         self.name, self.anchor = (of_all[self.start].view(np.int64) for of_all in (names, anchors))
 
-    def by_text(self, ids: pa.Array, chosen: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
-        """For each text with a `chosen` window, its id and a list of each of their `values`."""
+    def by_text(self, ids: pa.Array, chosen: np.ndarray, names: np.ndarray) -> pa.RecordBatch:
+        """For each text with a `chosen` window, its id and the `names` of those windows."""
         sizes = np.bincount(self.row[chosen])
         rows = np.flatnonzero(sizes)
-        lists = {
-            name: pa.ListArray.from_arrays(offsets_of(sizes[rows]), of_windows[chosen])
-            for name, of_windows in values.items()
-        }
-        return pa.record_batch({"doc_id": ids.take(rows), **lists})
+        lists = pa.ListArray.from_arrays(offsets_of(sizes[rows]), names[chosen])
+        return pa.record_batch({"doc_id": ids.take(rows), "names": lists})
 
 
 def _doubled(runs: np.ndarray, length: int, wanted: int, joined: Callable) -> np.ndarray:
@@ -102,7 +104,7 @@ def _paired(former: np.ndarray, latter: np.ndarray) -> np.ndarray:
 
 
 def _is_shared(names: pa.Array | np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    return np.asarray(pc.is_in(names, batch["shared"].flatten()), bool)
+    return ~np.asarray(pc.is_in(names, batch["own"].flatten()), bool)
 
 
 def _anchors(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,14 +112,18 @@ def _anchors(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         windows = _Windows(batch["text"], min_words)
         first = np.diff(windows.row, prepend=-1) > 0
         first[1:] |= windows.anchor[1:] != windows.anchor[:-1]
-        yield windows.by_text(batch["doc_id"], first, names=windows.anchor)
+        yield windows.by_text(batch["doc_id"], first, windows.anchor)
 
 
 def _suspect_windows(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_text_size(batches, TEXT_BYTES_AT_ONCE):
         windows = _Windows(batch["text"], min_words)
-        suspect, starts = _is_shared(windows.anchor, batch), windows.start.astype(np.int32)
-        yield windows.by_text(batch["doc_id"], suspect, names=windows.name, starts=starts)
+        suspect = _is_shared(windows.anchor, batch)
+        lists = windows.by_text(batch["doc_id"], suspect, windows.name)
+        # The steps from each window's start to the next are mostly 1, and so take little room.
+        gaps = np.diff(windows.start[suspect], prepend=0).astype(np.int32)
+        offsets = lists["names"].offsets.to_numpy().astype(np.int64) * gaps.itemsize
+        yield lists.append_column("gaps", binary_column(gaps.view(np.uint8), offsets))
 
 
 def _covered(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +131,8 @@ def _covered(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
     for batch in batches:
         shared = _is_shared(batch["names"].flatten(), batch)
         rows = np.repeat(np.arange(len(batch)), batch["names"].value_lengths())[shared]
-        gaps = np.diff(batch["starts"].flatten().to_numpy()[shared], prepend=0)
+        starts = np.cumsum(flat_bytes(batch["gaps"])[0].view(np.int32), dtype=np.int64)
+        gaps = np.diff(starts[shared], prepend=0)
         added = np.where(np.diff(rows, prepend=-1) > 0, min_words, np.minimum(gaps, min_words))
         counts = np.bincount(rows, added, len(batch)).astype(np.int64)
         yield pa.record_batch({"doc_id": batch["doc_id"], "n_shared_words": counts})

@@ -98,15 +98,15 @@ def remove_repeats(
 
     rows = _told_apart(derive(texts(docs), text="binary(text)"))
     schema = "doc_id LONG, n_bytes LONG, spans ARRAY<STRUCT<start: LONG, end: LONG>>, kept BINARY"
+    marked = rows
+    if passage_words:
+        counts = shared_words(rows.drop("given_id"), passage_words)
+        marked = marked.join(shuffled(counts), "doc_id", "left")
+        schema += ", n_shared_words LONG"
     with scratch_tables(docs.sparkSession) as store:
         long_rows = rows.where(F.length("text") >= min_length).drop("given_id")
-        found = _repeated_windows(long_rows, geometry, store)
-        if passage_words:
-            counts = shared_words(rows.drop("given_id"), passage_words, store)
-            found = found.join(shuffled(counts), "doc_id", "full")
-            schema += ", n_shared_words LONG"
-        found = materialize(found)
-    marked = rows.join(shuffled(found), "doc_id", "left")
+        edges = materialize(_repeated_windows(long_rows, geometry, store))
+    marked = marked.join(shuffled(edges), "doc_id", "left")
     return marked.mapInArrow(partial(_cut_out, min_length), schema)
 
 
