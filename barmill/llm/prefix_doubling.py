@@ -72,7 +72,7 @@ def _rank_slice(key: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[p
     for batch in filter(len, batches):
         same = np.logical_and.reduce([pc.equal(batch[name][1:], batch[name][:-1]) for name in key])
         ranks = np.where(np.append(False, same), 0, batch["rank"])
-        if last and last.select(key).equals(batch[:1].select(key)):
+        if last and all(last[name].equals(batch[name][:1]) for name in key):
             ranks[0] = last["rank"][0].as_py()
         batch = _replaced(batch, rank=pa.array(np.maximum.accumulate(ranks)))
         first, last = first or batch.take([0]), batch[-1:]
