@@ -111,3 +111,9 @@ def test_the_query_reports_what_counting_removes_from_the_sample(spark, tiny_dir
 
 def test_no_rows(spark):
     assert remove_repeats(documents(spark, []), passage_words=51).collect() == []
+
+
+@pytest.mark.parametrize("texts", [(None, ""), (" ", "é" * 200)])
+def test_texts_without_a_whole_window_share_nothing(spark, texts):
+    found = remove_repeats(documents(spark, enumerate(texts)), passage_words=51)
+    assert tuples(found.select("doc_id", "n_shared_words")) == [(0, 0), (1, 0)]
