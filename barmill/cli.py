@@ -18,6 +18,7 @@ from barmill.jobs import (
     book_summary,
     daily,
     fetch,
+    first_run,
     report,
     signal_history,
     store_facts,
@@ -32,7 +33,7 @@ from barmill.streaming import accounts, alerts, bars, orders
 
 SHOWN_ROWS = 40
 STREAMS = ("feed", "csv", "orders", "breakouts", "stops", "drawdowns")
-JOBS = ("sync", "resync", "signals", "versions", "audit", "risk", "summaries")
+JOBS = ("sync", "resync", "signals", "versions", "audit", "risk", "summaries", "replay")
 
 
 @dataclass(frozen=True)
@@ -101,6 +102,9 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> int:
         case "summaries":
             store_facts.refresh(warehouse)
             book_summary.refresh(warehouse)
+        case "replay":
+            keep, as_of = args.settings.retention, target_date(args.at)
+            first_run.replay_new_accounts(warehouse, strategy, keep, as_of=as_of)
     return 0
 
 

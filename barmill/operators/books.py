@@ -30,6 +30,20 @@ class Books:
     trades: DataFrame
     history: DataFrame
 
+    def of(self, ids: DataFrame, accounts: DataFrame | None = None) -> Self:
+        """The books of each `account_id` in `ids`; their `accounts` may be given ready-made."""
+        books = type(self)(*(rows.join(ids, "account_id", "semi") for rows in vars(self).values()))
+        return books if accounts is None else replace(books, accounts=accounts)
+
+    def without(self, ids: DataFrame) -> Self:
+        """The books of every `account_id` that isn't in `ids`."""
+        return type(self)(*(rows.join(ids, "account_id", "anti") for rows in vars(self).values()))
+
+    def union(self, others: Self) -> Self:
+        """These books together with those of other accounts."""
+        pairs = zip(vars(self).values(), vars(others).values(), strict=True)
+        return type(self)(*(ours.unionByName(theirs) for ours, theirs in pairs))
+
     def with_accounts(self, ids: DataFrame, opening_cash: float, opened_on: date) -> Self:
         """Open an account for each `account_id` that has none."""
         cash = literal(float(opening_cash))

@@ -11,7 +11,7 @@ from barmill.functions.series import Indicator, sum_of_earlier_days
 from barmill.functions.trading import age_bit, profit_pct, stop_bit, stop_pct
 from barmill.operators.indicators import with_indicators
 from barmill.operators.keyed import lookup
-from barmill.operators.market import Market
+from barmill.operators.market import Market, MarketView
 from barmill.settings import Strategy
 from barmill.sources.tables import HOLDING_KEY
 
@@ -43,14 +43,20 @@ def chart_reason(strategy: Strategy) -> str:
     return " + ".join(f"IF({rule}, {bit}, 0)" for bit, rule in rules.items())
 
 
-def exit_signals(holdings: DataFrame, market: Market) -> DataFrame:
-    """The `reason` bits of each holding bought before today, by its symbol's latest recent bar."""
+def latest_charts(market: MarketView) -> DataFrame:
+    """Each symbol's latest recent bar with its `chart_indicators` and its `chart_reason`."""
     strategy = market.strategy
     days = strategy.chart_lookback_days
     indicators = chart_indicators(strategy, max_bars=days + 1)
-    latest = with_indicators(market.forward_bars(days), *indicators).where("next_close IS NULL")
-    charts = latest.select(
-        "symbol", "close", "hfq_close", "chart_mean", *named(chart_reason=chart_reason(strategy))
+    tape = with_indicators(market.forward_bars(days), *indicators)
+    return derive(tape.where("next_close IS NULL"), chart_reason=chart_reason(strategy))
+
+
+def exit_signals(holdings: DataFrame, market: Market) -> DataFrame:
+    """The `reason` bits of each holding bought before today, by its symbol's latest recent bar."""
+    strategy = market.strategy
+    charts = latest_charts(market).select(
+        "symbol", "close", "hfq_close", "chart_mean", "chart_reason"
     )
     held = lookup(holdings.where(f"buy_date < {market.today}"), charts, ["symbol"], "inner")
     stopped = stop_bit("pnl_pct", stop_pct("atr_pct_buy", str(strategy.stop_atrs), strategy))

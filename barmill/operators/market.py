@@ -4,7 +4,7 @@ from copy import copy
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import cached_property
-from typing import Self
+from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame
 
@@ -32,6 +32,19 @@ INDEX_TRADING_DAYS = 2 * MEAN_BARS
 FULL_POSITION = "1.0D"
 
 
+class MarketView(Protocol):
+    """What the rules that read charts need of a `Market`."""
+
+    strategy: Strategy
+
+    @property
+    def today(self) -> str:
+        """SQL for the day on which the bars are seen."""
+
+    def forward_bars(self, days_back: int) -> DataFrame:
+        """Forward-adjusted bars from some calendar days back on, with `hfq_close`, in cents."""
+
+
 @dataclass
 class Market:
     """The stored bars as the strategy sees them on their latest day.

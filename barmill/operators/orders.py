@@ -12,11 +12,25 @@ from barmill.functions.trading import chase_ceiling, fill_kind, fill_price
 from barmill.operators.calendar import TradingCalendar
 from barmill.operators.indicators import with_indicators
 from barmill.operators.keyed import lookup, shuffled
-from barmill.operators.market import Market
+from barmill.operators.market import Market, MarketView
 from barmill.settings import Strategy
 from barmill.sources.tables import HOLDING_KEY, ORDER_KEY
 
 IS_OPEN = f"status = {Status.PENDING}"
+ORDER_OF_PICK = {
+    "symbol": "symbol",
+    "signal_date": "tradedate",
+    "planned_buy_price": "planned_buy_price",
+    "signal_close": "close",
+    "trade_type": str(Side.BUY),
+    "status": str(Status.PENDING),
+    "signal_strength": "signal_strength",
+    "atr_pct": "atr_pct",
+}
+_FILL_PRICES = {
+    "fill_price": "price / 100",
+    "buy_price_hfq": "IF(close > 0, rint(price * hfq_close / close), price) / 100",
+}
 
 
 def price_check(orders: DataFrame, holdings: DataFrame, market: Market) -> DataFrame:
@@ -53,15 +67,28 @@ def price_check(orders: DataFrame, holdings: DataFrame, market: Market) -> DataF
         *ORDER_KEY,
         "trade_gap",
         "verdict",
-        *named(
-            fill_price="price / 100",
-            buy_price_hfq="IF(close > 0, rint(price * hfq_close / close), price) / 100",
-        ),
+        *named(**_FILL_PRICES),
         "atr_pct",
     )
 
 
-def confirmations(market: Market) -> DataFrame:
+def possible_fills(orders: DataFrame, quotes: DataFrame, strategy: Strategy) -> DataFrame:
+    """Each order once per valid day whose quote would fill it, with the prices of `price_check`.
+
+    Days are numbered: orders have a `signal_no`, and quotes a `day_no` and the flag `confirmed`.
+    """
+    days = f"explode(sequence(signal_no, signal_no + {strategy.valid_trading_days}))"
+    waiting = derive(_with_terms(orders, strategy), day_no=days).where("day_no > signal_no")
+    quoted = derive(
+        waiting.join(shuffled(quotes), ["symbol", "day_no"]),
+        kind=fill_kind("limit_price", "ceiling", "open", "low"),
+    )
+    filling = quoted.where("kind = 'strong_open' OR (kind = 'touch' AND confirmed)")
+    priced = derive(filling, price=fill_price("kind", "limit_price", "open"))
+    return priced.select(*orders.columns, "day_no", *named(**_FILL_PRICES))
+
+
+def confirmations(market: MarketView) -> DataFrame:
     """Per symbol with a bar today: "confirmed", or the first quality check that it fails."""
     strategy = market.strategy
     days = strategy.confirm_lookback_days
@@ -140,17 +167,7 @@ def orders_for(picks: DataFrame, accounts: DataFrame, holdings: DataFrame) -> Da
 
     `picks` is the day's short list, which travels to every task as one small array.
     """
-    order = struct_of(
-        symbol="symbol",
-        signal_date="tradedate",
-        planned_buy_price="planned_buy_price",
-        signal_close="close",
-        trade_type=str(Side.BUY),
-        status=str(Status.PENDING),
-        signal_strength="signal_strength",
-        atr_pct="atr_pct",
-    )
-    short_list = picks.selectExpr(f"collect_list({order})").scalar()
+    short_list = picks.selectExpr(f"collect_list({struct_of(**ORDER_OF_PICK)})").scalar()
     offered = accounts.withColumn("picks", short_list).selectExpr("account_id", "inline(picks)")
     return offered.join(holdings, HOLDING_KEY, "left_anti")
 

@@ -21,7 +21,7 @@ from barmill.functions.trading import limit_price
 from barmill.operators.adjust import adjusted_candles, in_currency
 from barmill.operators.calendar import TradingCalendar
 from barmill.operators.indicators import more_indicators, with_indicators
-from barmill.operators.market import Market
+from barmill.operators.market import Market, MarketView
 from barmill.operators.ranking import numbered, top_per_group
 from barmill.runtime import materialize
 from barmill.settings import Strategy
@@ -74,7 +74,7 @@ def squeeze_candidates(market: Market) -> DataFrame:
     )
 
 
-def latest_signals(market: Market) -> DataFrame:
+def latest_signals(market: MarketView) -> DataFrame:
     """Today's signals, found and priced on forward-adjusted bars.
 
     MACD and candles are worked out only for the symbols that pass the cheaper conditions today.

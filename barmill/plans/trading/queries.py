@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmill.jobs import daily, screening, trading
+from barmill.jobs import daily, first_run, screening, trading
 from barmill.operators import allocation, exits, orders, reports, screens
 from barmill.operators.calendar import TradingCalendar
 from barmill.operators.market import Market
@@ -110,6 +110,11 @@ def daily_strategy_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading.run_trading_day(warehouse, market, screens.latest_signals(market))
 
 
+def replay_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account without history and day, its summary when it trades the last 90 trading days."""
+    return first_run.replay_new_accounts(Warehouse.scratch(spark, data_dir))
+
+
 def daily_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Per account, the summary of the daily run: sync, check, trade and report."""
     return daily.run_daily(spark, data_dir, scratch_folder(spark), run_time)

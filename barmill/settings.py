@@ -5,6 +5,7 @@ from datetime import date
 
 BOOTSTRAP_DAYS = 90  # calendar days fetched where nothing is stored yet
 SYNC_TRADING_DAYS = 150  # trading days that an incremental sync revisits
+REPLAY_TRADING_DAYS = 90  # trading days that a new account catches up on
 FULL_HISTORY_START = date(1990, 1, 1)  # a store that reaches back this far is complete
 BUCKET_ROWS = 4_000_000  # the most bars that a change of one bar should rewrite
 

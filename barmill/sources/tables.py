@@ -26,6 +26,7 @@ ORDERS = "pending_orders"
 TRADES = "trade_history"
 HISTORY = "account_history"
 BOOK_SUMMARY = "book_summary"
+REPLAYED_DAYS = "replayed_days"
 LOADED_FILES = "loaded_files"
 ORDER_EVENTS = "order_events"
 WAITING_ORDERS = "waiting_orders"
@@ -95,6 +96,10 @@ SCHEMAS = {
                price DOUBLE, shares BIGINT, reason INT, pnl_pct DOUBLE, fee DOUBLE""",
     HISTORY: """account_id BIGINT, nav_date DATE, total_assets DOUBLE, available_cash DOUBLE,
                 daily_pnl DOUBLE, daily_ret DOUBLE, market_value DOUBLE""",
+    REPLAYED_DAYS: """account_id BIGINT, run_date DATE, n_sold BIGINT, n_bought BIGINT,
+                      n_holdings BIGINT, n_pending BIGINT, n_trades BIGINT, available_cash DOUBLE,
+                      market_value DOUBLE, total_assets DOUBLE, daily_pnl DOUBLE,
+                      daily_ret DOUBLE""",
     LOADED_FILES: """file_name STRING, n_ok BIGINT, n_rejected BIGINT, first_date DATE,
                      last_date DATE""",
     ORDER_EVENTS: """account_id BIGINT, symbol STRING, signal_date DATE, outcome STRING,
