@@ -26,7 +26,9 @@ from barmill.operators.keyed import shuffled
 from barmill.runtime import materialize
 
 TEXT_BYTES_AT_ONCE = 1 << 20
+LONG_WORD_BYTES = 32
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def shared_words(rows: DataFrame, min_words: int) -> DataFrame:
@@ -68,13 +70,10 @@ class _Windows:
     """The windows of a batch: each lies in text `row` from word `start` of the batch on."""
 
     def __init__(self, texts: pa.Array, min_words: int):
-        lists = pc.ascii_split_whitespace(texts.view(pa.string()))
-        parts = lists.flatten().view(pa.binary()).dictionary_encode()
-        vocabulary, ids = parts.dictionary, parts.indices.to_numpy()
-        filled = (pc.binary_length(vocabulary).to_numpy() > 0)[ids]
-        hashes = map(xxh3_64_intdigest, vocabulary.to_numpy(zero_copy_only=False))
-        words = np.fromiter(hashes, np.uint64)[ids[filled]]
-        rows = lists.value_parent_indices().to_numpy()[filled]
+        data, offsets = flat_bytes(texts)
+        starts, ends = _word_bounds(data, offsets)
+        words = _word_hashes(data, starts, ends - starts)
+        rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
 
         half = (min_words + 1) // 2
         halves = _doubled(words, 1, half, _paired)
@@ -92,6 +91,31 @@ class _Windows:
         return pa.record_batch({"doc_id": ids.take(rows), "names": lists})
 
 
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words start and end in texts that are laid end to end."""
+    filled = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    continued = np.zeros(len(data) + 1, bool)
+    continued[1:-1] = filled[1:] & filled[:-1]
+    continued[offsets] = False
+    return np.flatnonzero(filled & ~continued[:-1]), np.flatnonzero(filled & ~continued[1:]) + 1
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of all bytes of each word: eight at a time for all words, and singly for long ones."""
+    octets = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), 0, (1,))
+    first = octets[starts] & _LOW_BYTES.take(lengths, mode="clip")
+    hashes = _paired(first, lengths.view(np.uint64))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, LONG_WORD_BYTES, 8):
+        left = lengths[longer] - done
+        octet = octets[starts[longer] + done] & _LOW_BYTES.take(left, mode="clip")
+        hashes[longer] = _paired(hashes[longer], octet)
+        longer = longer[left > 8]
+    for word in longer:
+        hashes[word] = xxh3_64_intdigest(data[starts[word] :][: lengths[word]])
+    return _mixed(_mixed(hashes))
+
+
 def _doubled(runs: np.ndarray, length: int, wanted: int, joined: Callable) -> np.ndarray:
     """From a value for every run of some `length`, one for every run of the `wanted` length."""
     while step := min(length, wanted - length):
@@ -100,7 +124,16 @@ def _doubled(runs: np.ndarray, length: int, wanted: int, joined: Callable) -> np
 
 
 def _paired(former: np.ndarray, latter: np.ndarray) -> np.ndarray:
-    return (former ^ former >> np.uint64(32)) * _ODD_MULTIPLIER + latter
+    paired = _mixed(former)
+    paired += latter
+    return paired
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    mixed = values >> np.uint64(32)
+    mixed ^= values
+    mixed *= _ODD_MULTIPLIER
+    return mixed
 
 
 def _is_shared(names: pa.Array | np.ndarray, batch: pa.RecordBatch) -> np.ndarray:

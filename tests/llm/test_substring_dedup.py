@@ -9,6 +9,7 @@ import pytest
 
 from barmill.llm import queries
 from barmill.llm.corpus import read
+from barmill.llm.shared_passages import shared_words
 from barmill.llm.substring_dedup import remove_repeats
 from tests.llm.corpora import documents, odd_rows, prose, tuples, with_ids
 
@@ -98,6 +99,16 @@ def test_shared_words_are_counted_even_where_no_byte_goes(spark, min_words):
     assert [(r.spans, r.n_shared_words) for r in found if r.doc_id == 100] == [([], min_words)]
 
 
+def test_words_of_any_length_are_told_apart_by_any_byte(spark):
+    sizes = [*range(1, 43), 5_000]
+    twice = [b"a" * size for size in sizes]
+    once = {word[:at] + b"\0" + word[at + 1 :] for word in twice for at in range(len(word))[-42:]}
+    words = [*twice, *(b"\x0b" + word + b"\r\n" for word in twice), *once]
+    rows = spark.createDataFrame(enumerate(words), "doc_id LONG, text BINARY")
+    shared = shared_words(rows, 1).where("n_shared_words > 0")
+    assert tuples(shared) == [(n, 1) for n in range(2 * len(twice))]
+
+
 def test_the_query_reports_what_counting_removes_from_the_sample(spark, tiny_dir):
     rows = read(spark, tiny_dir, "documents").select("doc_id", "text").collect()
     shared = {document: (n, n > 0) for document, n in shared_by_counting(rows, 51).items()}
