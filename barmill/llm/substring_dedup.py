@@ -43,6 +43,7 @@ SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 # A bundle of width w holds the windows from `first` to `last`, which start up to w - 1 bytes before
 # `base`. Its key names the part that they share; only some of them have `before` and `after`.
+# Where two bundles adjoin, the `last` of one and the `first` of the next cancel, and are null.
 FIRST_KEY = ["head_rank", "tail_rank", "n_phrases", "rest"]
 BUNDLES = pa.schema(
     dict.fromkeys(["doc_id", "head_rank", "tail_rank"], pa.int64())
@@ -137,7 +138,7 @@ def _repeated_windows(rows: DataFrame, geometry: _Geometry, store: Store) -> Dat
 
     def edges(windows: DataFrame, sign: int) -> DataFrame:
         steps = f"stack(2, first, {sign}, last + 1, {-sign}) AS (at, step)"
-        return windows.selectExpr("doc_id", steps)
+        return windows.selectExpr("doc_id", steps).where("at IS NOT NULL")
 
     cleared = [edges(windows, -1) for windows in _unique_windows(bundles, geometry.stride, store)]
     return (
@@ -249,10 +250,11 @@ def _bundles(geometry: _Geometry, batches: Iterable[pa.RecordBatch]) -> Iterator
             first = np.maximum(anchors.first[anchor], offsets[row])
             last = np.minimum(anchors.first[anchor + 1] - 1, offsets[row + 1] - geometry.length)
             shared_end = base + geometry.middle
+            adjoins = first == np.roll(last, 1) + 1
             columns = {
                 "doc_id": batch["doc_id"].take(row),
-                "first": first - offsets[row],
-                "last": last - offsets[row],
+                "first": pa.array(first - offsets[row], pa.int32(), mask=adjoins),
+                "last": pa.array(last - offsets[row], pa.int32(), mask=np.roll(adjoins, -1)),
                 "base": base - offsets[row],
                 "before": binary_column(*gather(data, first, base)),
                 "after": binary_column(*gather(data, shared_end, last + geometry.length)),
