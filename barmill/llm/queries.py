@@ -92,6 +92,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def secrets_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets, counted and listed as kind:start:end.
 
+    A base span is the whole match, so an assignment starts at its name; other spans are the value.
     A document counts as a repository and its source as the owner. Different texts under one id each
     get a row.
     """
@@ -100,10 +101,11 @@ def secrets_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = [detector.kind for detector in secret_scan.DETECTORS]
     base = [detector.kind for detector in secret_scan.DETECTORS if detector.base]
     kind = F.col("kind")
+    start = F.when(kind.isin(base), F.col("match_start")).otherwise(F.col("start"))
     span = F.struct(
-        "start",
+        start,
         F.array_position(F.lit(kinds), kind),
-        F.concat_ws(":", kind, "start", "end").alias("label"),
+        F.concat_ws(":", kind, start, "end").alias("label"),
     )
 
     def listed(which: list[str]) -> Column:

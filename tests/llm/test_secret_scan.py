@@ -19,7 +19,7 @@ FRAGMENTS = [
 
 def plain_scan(doc_id, text):
     spans = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(KINDS)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -45,6 +45,23 @@ def test_base_spans_equal_a_plain_scan(spark, tmp_path):
     assert [row[:6] for row in tuples(found)] == sorted({plain_scan(*r) for r in with_ids(rows)})
 
 
+def test_an_assignment_is_listed_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = f'😀 token = "{"9f3c07be" * 4}" password=short db://app:Tr0ub4dor@host'
+    docs = documents(spark, [(1, text)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    base = "assign:2:43,hex:11:43"
+    assert [row[:6] for row in tuples(queries.secrets_per_document(spark, str(tmp_path)))] == [
+        (1, 1, 0, 1, sha256(base.encode()).hexdigest(), f"{base},url:69:78")
+    ]
+    found = findings(docs, repository="doc_id", owner="source")
+    assert tuples(found.select("kind", "match_start", "start", "end")) == [
+        ("assign", 2, 11, 43),
+        ("hex", 11, 11, 43),
+        ("url", 62, 69, 78),
+    ]
+
+
 def test_ownership_separates_examples_from_live_credentials(spark):
     copied, own = "ghp_" + "Zq81mNc04Lw7Rt5Yb2Kd", "ghp_" + "Hs3Vx96Pe0Ua4Jf8Tn1G"
     rows = [(n, f"{copied} token=Mk4t9Qw2Lp", f"owner{n % 3}") for n in range(600)]
